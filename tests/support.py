@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wordcast.sources.tables import SCHEMAS, table_path
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
 _TO_HEBREW = {ord("a") + place: 0x05D0 + place for place in range(26)}
 
 
@@ -38,6 +42,41 @@ def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
+    """Write a data folder with the given rows; the other input tables are empty."""
+    folder.mkdir(exist_ok=True)
+    for name, columns in SCHEMAS.items():
+        schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
+        pq.write_table(arrow_table(rows.get(name, []), schema), table_path(str(folder), name))
+    return str(folder)
+
+
+def table_rows(data_dir: str, name: str) -> list[tuple]:
+    return tuples(pq.read_table(table_path(data_dir, name), columns=list(SCHEMAS[name])))
+
+
+def yearly(*weighted: tuple[str, int], year: int = 2000, delivery: int = 1) -> list[tuple]:
+    """Corpus rows from (n-gram, weight) pairs whose words are spelled a to z."""
+    return [(*[*hebrew(ngram).split(), None, None][:3], year, weight, delivery) for ngram, weight in weighted]
+
+
+def corpus_frame(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return frame(spark, rows, ", ".join(f"{column} {kind}" for column, kind in SCHEMAS["yearly_ngrams"].items()))
+
+
+def final_plan(table: DataFrame) -> str:
+    """The physical plan as it was executed."""
+    table.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue().partition("== Initial Plan ==")[0]
+
+
+def files_under(folder: Path) -> dict[str, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {str(path): path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with timestamps as naive UTC."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

@@ -13,7 +13,7 @@ from wordcast.functions.text import HEBREW, TRIGRAM
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.evaluation import perplexity, windows
 from wordcast.operators.joins import RepeatedLookup, lookup, lookup_all
-from wordcast.operators.model import attach_counts
+from wordcast.operators.model import attach_counts_to_text
 from wordcast.operators.ordering import number_rows
 from wordcast.sources.scratch import Stored, store
 
@@ -120,7 +120,7 @@ def blend_with_classes(
     emissions = lookup(words, class_weights, ["class_id"]).select(
         F.col("word").alias("w3"), (F.col("weight") / F.col("class_total")).alias("emission")
     )
-    by_words = attach_counts(windows(passages, ["passage_id", "held_out"], alphabet), counts).select(
+    by_words = attach_counts_to_text(windows(passages, ["passage_id", "held_out"], alphabet), counts).select(
         "passage_id", "held_out", *TRIGRAM, (F.col("n3") == 0).alias("unseen"), open_score().alias("by_words")
     )
     by_classes = F.col("transition") * F.coalesce("emission", F.lit(1 / max(words.rows, 1)))

@@ -64,13 +64,13 @@ def count_order(rows: DataFrame, n: int, alphabet: str = HEBREW, by: Sequence[st
 
 def split_by_order(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The word, pair and trigram counts, with their words in columns w1, w2 and w3. Longer grams are left out."""
-    words, pairs, trigrams = (_order_view(counts, TRIGRAM[:n]) for n in ORDERS)
+    words, pairs, trigrams = (_in_words(counts.where(F.col("n") == n), TRIGRAM[:n]) for n in ORDERS)
     return words, pairs, trigrams
 
 
-def _order_view(counts: DataFrame, names: Sequence[str]) -> DataFrame:
+def _in_words(counts: DataFrame, names: Sequence[str]) -> DataFrame:
     others = [column for column in counts.columns if column not in ("n", "gram")]
-    return counts.where(F.col("n") == len(names)).select(*gram_words("gram", names), *others)
+    return counts.select(*gram_words("gram", names), *others)
 
 
 class GramCounts:
@@ -86,9 +86,11 @@ class GramCounts:
         for n in ORDERS:
             of_order = F.col("n") == n
             facts |= {f"rows{n}": F.count_if(of_order), f"size{n}": sum_where(of_order, size)}
-        self.grams = store(counts, partition_by=["n"], **facts)
+        # All longer grams share one part, since each length would cost a small file in every task.
+        self._parts = store(counts.withColumn("part", F.least("n", F.lit(len(ORDERS) + 1))), ["part"], **facts)
+        self.grams = self._parts.select(*counts.columns)
         self.table: DataFrame = self.grams.df
-        self.total: int = self.grams.facts["total"]
+        self.total: int = self._parts.facts["total"]
 
     @classmethod
     def of_corpus(cls, ngrams: DataFrame, alphabet: str = HEBREW, by: Sequence[str] = ()) -> GramCounts:
@@ -97,8 +99,9 @@ class GramCounts:
 
     def order(self, *names: str) -> Stored:
         """The grams of `len(names)` words, with their words in columns of these names."""
-        n, facts = len(names), self.grams.facts
-        return Stored(_order_view(self.table, names), facts[f"rows{n}"], facts[f"size{n}"])
+        n, facts = len(names), self._parts.facts
+        grams = self._parts.df.where(F.col("part") == n).drop("part")
+        return Stored(_in_words(grams, names), facts[f"rows{n}"], facts[f"size{n}"])
 
     @cached_property
     def words(self) -> Stored:

@@ -12,7 +12,7 @@ from wordcast.functions.smoothing import open_score
 from wordcast.functions.text import CONTEXT
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup
-from wordcast.operators.model import attach_counts
+from wordcast.operators.model import attach_counts_to_text
 from wordcast.operators.ordering import running_totals
 from wordcast.operators.paths import END, START, best_layered_paths
 from wordcast.sources.scratch import Stored, store
@@ -64,12 +64,17 @@ def _score(weight: Column) -> Column:
 
 
 def _readings(candidates: DataFrame) -> Stored:
-    """The distinct usable readings, each with an `id`, its slot's `position` from 0, and its scan's `slots`."""
+    """The distinct usable readings, each with an `id`, its slot's `position` from 0, and its scan's `slots`.
+
+    A reading counts as confirmed if any of its rows says so, even one without a usable confidence.
+    """
     confidence = F.col("confidence")
+    usable = F.when((confidence > 0) & (confidence <= 1), confidence)
     readings = store(
-        candidates.where(F.isnotnull("word") & (confidence > 0) & (confidence <= 1))
+        candidates.where(F.isnotnull("word"))
         .groupBy("scan_id", "slot_no", "word")
-        .agg(F.log(F.max(confidence)).alias("log_confidence"), (F.count_if("confirmed") > 0).cast("int").alias("hits"))
+        .agg(F.log(F.max(usable)).alias("log_confidence"), (F.count_if("confirmed") > 0).cast("int").alias("hits"))
+        .where(F.isnotnull("log_confidence"))
     )
     slots = readings.df.select("scan_id", "slot_no").distinct()
     places = running_totals(slots, ["scan_id"], ["slot_no"], F.lit(1)).select(
@@ -97,7 +102,7 @@ def _lattice(candidates: DataFrame, counts: GramCounts) -> tuple[DataFrame, int]
     opening = readings.df.where(F.col("position") == 0).select(_SLOT).distinct()
     states = last_two.unionByName(last.df, allowMissingColumns=True).unionByName(opening, allowMissingColumns=True)
     choices = readings.renamed(*_SLOT, "slots", "log_confidence", "hits", w3="word", id3="id")
-    steps = attach_counts(lookup(states, choices, _SLOT, "inner"), counts)
+    steps = attach_counts_to_text(lookup(states.fillna(""), choices, _SLOT, "inner"), counts)
 
     position = F.col("position")
     entry = F.when(position == 0, START).otherwise(F.concat_ws(" ", "id1", "id2"))

@@ -16,7 +16,7 @@ from wordcast.functions.smoothing import open_score, word_frequency
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, sliding, spaced_tokens
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup
-from wordcast.operators.model import attach_counts, join_context_bigram, usable_model
+from wordcast.operators.model import attach_counts, attach_counts_to_text, join_context_bigram, usable_model
 from wordcast.operators.ordering import running_totals, top_k
 from wordcast.operators.ranking import likeliest_first
 from wordcast.operators.records import all_words
@@ -49,7 +49,7 @@ def perplexity(score: Column, weight: Column) -> Column:
 def score_passages(passages: DataFrame, counts: GramCounts, alphabet: str = HEBREW) -> DataFrame:
     """Each passage's number of `windows`, their summed `log_score`, and its `perplexity` (null without any)."""
     scored = (
-        attach_counts(windows(passages, ["passage_id"], alphabet), counts)
+        attach_counts_to_text(windows(passages, ["passage_id"], alphabet), counts)
         .groupBy("passage_id")
         .agg(F.count("*").alias("windows"), F.sum(F.log(open_score())).alias("log_score"))
         .withColumn("perplexity", F.exp(-F.col("log_score") / F.col("windows")))

@@ -12,32 +12,55 @@ from wordcast.operators.joins import RepeatedLookup, lookup
 from wordcast.operators.model import join_context_bigram
 from wordcast.sources.scratch import Stored, store
 
+# The node for the mass that every word gets alike. No word is empty.
+_EVEN = ""
+_PASSES_PER_CHECKPOINT = 5
+
 
 def stationary_distribution(pairs: Stored, damping: float = 0.85, passes: int = 20) -> DataFrame:
     """The `mass` of each word after `passes` steps of a random walk along (w1, w2, cnt) pairs (PageRank).
 
-    What does not arrive along a pair, be it the random jump or the mass of a word that starts none, is shared
-    evenly. That part is one number, 1 minus the sum of the rest, so each pass is one join and one sum.
+    The random jump, and the mass of words that start no pair, are shared evenly by all words. That even share is
+    kept in one extra node, so a pass is a single join and sum, and only every few passes need to be stored.
     """
-    outgoing = pairs.df.groupBy("w1").agg(F.sum("cnt").alias("outgoing"))
-    shares = lookup(pairs, outgoing, ["w1"]).select(*CONTEXT, (F.col("cnt") / F.col("outgoing")).alias("share"))
-    words = store(pairs.df.select(F.explode(F.array(*CONTEXT)).alias("w1"), F.lit(0.0).alias("inflow")).distinct())
-    # An empty link from each word to itself keeps the words that nothing leads to in the sums.
-    links = store(shares.union(words.df.select("w1", "w1", "inflow")))
+    words = store(pairs.df.select(F.explode(F.array(*CONTEXT)).alias("w1")).distinct())
+    one_share = 1 / max(words.rows, 1)
+    links = store(_links_with_even_share(pairs, words.df, one_share))
 
-    mass = F.lit(1 / max(words.rows, 1))
+    is_even = F.col("w1") == _EVEN
+    nodes = links.df.select(F.col("w2").alias("w1")).distinct()
+    state = saved = store(nodes.withColumn("mass", F.when(is_even, one_share).otherwise(0.0)))
     with RepeatedLookup(links, ["w1"]) as from_word:
-        for _ in range(passes):
-            inflow = (
-                from_word.join(words.select("w1", mass.alias("mass")))
-                .groupBy("w2")
-                .agg((damping * F.sum(F.col("mass") * F.col("share"))).alias("inflow"))
-                .withColumnRenamed("w2", "w1")
+        for pass_no in range(1, passes + 1):
+            arriving = (
+                from_word.join(state)
+                .select(F.col("w2").alias("w1"), (F.col("mass") * F.col("share")).alias("mass"))
+                .groupBy("w1")
+                .agg((damping * F.sum("mass") + F.when(is_even, (1 - damping) * one_share).otherwise(0)).alias("mass"))
             )
-            previous, words = words, store(inflow, arrived=or_zero(F.sum("inflow")))
-            previous.discard()
-            mass = F.col("inflow") + (1 - words.facts["arrived"]) / max(words.rows, 1)
-    return words.df.select(F.col("w1").alias("word"), mass.alias("mass"))
+            state = Stored(arriving, saved.rows, saved.size)
+            if pass_no % _PASSES_PER_CHECKPOINT == 0 or pass_no == passes:
+                state = store(arriving)
+                saved.discard()
+                saved = state
+    even_share = state.df.where(is_even).agg(F.sum("mass")).scalar()
+    return state.df.where(~is_even).select(F.col("w1").alias("word"), (F.col("mass") + even_share).alias("mass"))
+
+
+def _links_with_even_share(pairs: Stored, words: DataFrame, one_share: float) -> DataFrame:
+    """(w1, w2, share) links. Every word holds the even share too, so each link also runs from that node."""
+    outgoing = store(pairs.df.groupBy("w1").agg(F.sum("cnt").alias("outgoing")))
+    along_pairs = lookup(pairs, outgoing, ["w1"]).select(*CONTEXT, (F.col("cnt") / F.col("outgoing")).alias("share"))
+    dead_ends = words.join(outgoing.df, "w1", "anti").select("w1", F.lit(_EVEN), F.lit(one_share))
+    # Each node needs a link into it to stay in the sums.
+    empty = words.select(F.lit(_EVEN), F.explode(F.array("w1", F.lit(_EVEN))), F.lit(0.0))
+    return (
+        along_pairs.union(dead_ends)
+        .withColumn("w1", F.explode(F.array("w1", F.lit(_EVEN))))
+        .union(empty)
+        .groupBy(*CONTEXT)
+        .agg(F.sum("share").alias("share"))
+    )
 
 
 def phrase_chains(counts: GramCounts, min_count: int = 3) -> DataFrame:

@@ -7,8 +7,8 @@ is chosen from measured sizes and the session's `spark.sql.autoBroadcastJoinThre
 2. The rows are few: their keys are broadcast to narrow the table, and the table is not shuffled whole.
 3. Both are large: the rows of each hot key are salted over several tasks, and its table rows are copied there.
 
-Only the rows may be skewed; the table should hold a modest number of rows for each key. The salt is a hash of
-the whole row, which makes task retries safe but keeps identical rows together: sum copies up first.
+Only the rows may be skewed; the table should hold a modest number of rows for each key. A row's salt comes from
+its place in the stored files, so it parts even identical rows and is the same when a task is retried.
 """
 
 from __future__ import annotations
@@ -34,22 +34,21 @@ def lookup(rows: DataFrame | Stored, table: DataFrame | Stored, keys: Keys, how:
 
 def lookup_all(rows: DataFrame | Stored, tables: Sequence[tuple[Stored, Keys]], how: str = "left") -> DataFrame:
     """Several lookups whose keys are all columns of `rows`. One look at the rows finds all their hot keys."""
-    limit = broadcast_limit(as_frame(rows).sparkSession)
-    large = [keys for table, keys in tables if table.size > limit]
+    large = [keys for table, keys in tables if not fits_broadcast(table)]
     if large:
         rows = as_stored(rows)
-    salts = _Salts(rows, large) if large and rows.size > limit else None
+    salts = _Salts(rows, large) if large and not fits_broadcast(rows) else None
 
-    joined = as_frame(rows)
+    joined = salts.rows if salts else as_frame(rows)
     for table, keys in tables:
         keys = list(keys)
-        if table.size <= limit:
+        if fits_broadcast(table):
             joined = joined.join(F.broadcast(table.df), keys, how)
         elif salts is None:
             joined = joined.join(table.df.join(F.broadcast(rows.df.select(keys)), keys, "semi"), keys, how)
         else:
             joined = salts.join(salts.spread(joined, keys), table.df, keys, how)
-    return joined
+    return joined.drop("_row") if salts else joined
 
 
 class RepeatedLookup:
@@ -71,14 +70,13 @@ class RepeatedLookup:
             self._placed.unpersist()
 
     def join(self, table: Stored, how: str = "inner") -> DataFrame:
-        spark = self._rows.df.sparkSession
-        if table.size <= broadcast_limit(spark):
+        if fits_broadcast(table):
             return self._rows.df.join(F.broadcast(table.df), self._keys, how)
         if self._placed is None:
             self._salts = _Salts(self._rows, [self._keys])
-            salted = self._salts.spread(self._rows.df, self._keys)
-            place = [*self._keys, "_salt"]
-            self._placed = salted.repartition(task_count(spark), *place).sortWithinPartitions(place).persist()
+            salted = self._salts.spread(self._salts.rows, self._keys).drop("_row")
+            tasks, place = task_count(salted.sparkSession), [*self._keys, "_salt"]
+            self._placed = salted.repartition(tasks, *place).sortWithinPartitions(place).persist()
             # The planner relies on the partitioning of a cache only once it is filled.
             self._placed.count()
         return self._salts.join(self._placed, table.df, self._keys, how)
@@ -102,9 +100,10 @@ class _Salts:
             .where(F.col("_ways") > 1)
         )
         self._hot = F.broadcast(store(hot).df)
+        self.rows = rows.df.withColumn("_row", F.monotonically_increasing_id())
 
     def spread(self, rows: DataFrame, keys: Keys) -> DataFrame:
-        salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_ways", F.lit(1))).cast("int")
+        salt = F.pmod(F.xxhash64("_row"), F.coalesce("_ways", F.lit(1))).cast("int")
         return self._with_ways(rows, keys).select(*rows.columns, salt.alias("_salt"))
 
     def join(self, spread: DataFrame, table: DataFrame, keys: Keys, how: str) -> DataFrame:
@@ -121,11 +120,11 @@ class _Salts:
         return F.xxhash64(F.lit(" ".join(keys)), *(F.col(key).cast("string") for key in keys))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+def fits_broadcast(table: Stored) -> bool:
+    """Whether the table's measured size is within the session's broadcast threshold."""
+    threshold = table.df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return table.size <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def task_count(spark: SparkSession) -> int:

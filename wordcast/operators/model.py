@@ -11,9 +11,9 @@ from wordcast.functions.numbers import or_zero
 from wordcast.functions.smoothing import probability, trust
 from wordcast.functions.text import HEBREW, TRIGRAM, gram_of
 from wordcast.operators.counting import GramCounts, count_records
-from wordcast.operators.joins import Keys, lookup, lookup_all
+from wordcast.operators.joins import Keys, fits_broadcast, lookup, lookup_all
 from wordcast.operators.ranking import order_model, settle_ties
-from wordcast.sources.scratch import Stored
+from wordcast.sources.scratch import Stored, store
 
 # The words of a trigram whose count fills each slot.
 SLOT_WORDS = {
@@ -65,7 +65,7 @@ def attach_total(rows: DataFrame, total: int) -> DataFrame:
 
 
 def attach_counts(rows: DataFrame | Stored, counts: GramCounts, slots: Sequence[str] = SLOTS) -> DataFrame:
-    """Add the named counts, 0 where absent, and `c0` to distinct (w1, w2, w3) rows of any tokens."""
+    """Add the named counts, 0 where absent, and `c0` to (w1, w2, w3) rows of any tokens."""
     tables = [_slot_table(counts, slot) for slot in slots]
     if counts.by:
         joined = lookup_all(rows, [*tables, (counts.totals, counts.by)])
@@ -74,6 +74,17 @@ def attach_counts(rows: DataFrame | Stored, counts: GramCounts, slots: Sequence[
     return joined.fillna(0, list(slots))
 
 
+def attach_counts_to_text(rows: DataFrame, counts: GramCounts) -> DataFrame:
+    """`attach_counts` for rows of running text, in which the same non-null tokens come again and again.
+
+    Where the lookups need shuffles, each distinct trigram is looked up once, and the rows move once, not five times.
+    """
+    if fits_broadcast(counts.words) and fits_broadcast(counts.pairs):
+        return attach_counts(rows, counts)
+    stored = store(rows)
+    return lookup(stored, attach_counts(stored.df.select(*TRIGRAM).distinct(), counts), TRIGRAM)
+
+
 def trigram_features(counts: GramCounts, contexts: DataFrame | Stored | None = None) -> DataFrame:
     """Every counted trigram, or those of the given (w1, w2) contexts only, with its six counts."""
     trigrams = counts.trigrams

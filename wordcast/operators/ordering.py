@@ -28,23 +28,24 @@ def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Add each row's place in the whole table, from 1, at the cost of one range shuffle."""
     in_order = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    return number_blocks(in_order, F.spark_partition_id(), name)
+    return number_blocks(in_order.withColumn("_task", F.spark_partition_id()), ["_task"], name).drop("_task")
 
 
-def number_blocks(df: DataFrame, block: Column, name: str) -> DataFrame:
+def number_blocks(df: DataFrame, block: Sequence[str], name: str, block_order: Order | None = None) -> DataFrame:
     """Number rows that already lie in order, without a shuffle.
 
-    `block` names the task or file split of a row, and sorts in the order in which the blocks follow each other.
-    Only one summary row for each block passes through a single task and is broadcast.
+    The `block` columns name the task or file split of a row. The blocks follow each other in the order of these
+    columns, or in `block_order`. Only one summary row for each block passes through one task and is broadcast.
     """
-    placed = store(df.withColumns({"_block": block, "_place": F.monotonically_increasing_id()})).df
+    placed = store(df.withColumn("_place", F.monotonically_increasing_id())).df
+    rows_so_far = F.sum("_rows").over(Window.orderBy(*(block_order or block)))
     shifts = (
-        placed.groupBy("_block")
+        placed.groupBy(*block)
         .agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-        .select("_block", (F.sum("_rows").over(Window.orderBy("_block")) - F.col("_last")).alias("_shift"))
+        .select(*block, (rows_so_far - F.col("_last")).alias("_shift"))
     )
     number = F.col("_place") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_block").select(*df.columns, number.alias(name))
+    return placed.join(F.broadcast(shifts), list(block)).select(*df.columns, number.alias(name))
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Order, value: Column | str) -> DataFrame:

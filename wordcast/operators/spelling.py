@@ -10,7 +10,7 @@ from wordcast.functions.smoothing import open_score
 from wordcast.functions.text import HEBREW, TRIGRAM, is_word, short_key, sliding, spaced_tokens
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup
-from wordcast.operators.model import attach_counts
+from wordcast.operators.model import attach_counts_to_text
 from wordcast.operators.paths import END, START, best_paths
 from wordcast.sources.scratch import Stored, store
 
@@ -86,7 +86,7 @@ def correct_unknown_words(passages: DataFrame, counts: GramCounts, alphabet: str
     # The three terms are added in a fixed order, so that candidates with equal terms tie exactly.
     first, second, third = (F.max(F.when(F.col("pos") == pos, F.col("term"))) for pos in range(3))
     return (
-        attach_counts(trials, counts)
+        attach_counts_to_text(trials, counts)
         .withColumn("term", F.log(open_score()))
         .groupBy(*place, "word")
         .agg((first + second + third).alias("score"))

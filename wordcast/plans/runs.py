@@ -30,9 +30,7 @@ def build_model_sequence(spark: SparkSession, data_dir: str, out: str | None = N
 
 def count_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count the text corpus, and return the saved counts with the saved total as the gram '*C0*'."""
-    run = Run(spark, output_folder(spark, out))
-    run.configure(Settings(text_files(spark, data_dir), "text"))
-    steps.count(run)
+    run = steps.start_with_count(spark, output_folder(spark, out), text_files(spark, data_dir), "text")
     total = read_stage(spark, "total", run.total_path).select(F.lit(TOTAL_GRAM), F.lit(0), "c0")
     return steps.saved_counts(run).select("gram", "n", "cnt").union(total)
 
@@ -55,8 +53,7 @@ def calculate_step(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 def sort_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Sort saved probabilities into one file, keeping one line for each probability in a context."""
-    run = Run(spark, output_folder(spark, out))
-    run.configure(Settings(ties="collapse"))
+    run = Run(spark, output_folder(spark, out)).configure(Settings(ties="collapse"))
     steps.adopt(run, "calculate", text_table(spark, data_dir, "sort_input"))
     steps.sort(run)
     return steps.result(run)

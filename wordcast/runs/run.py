@@ -82,12 +82,13 @@ class Run:
             return Settings()
         return Settings(**json.loads(self.files.read_note(self._settings_path)))
 
-    def configure(self, settings: Settings) -> None:
+    def configure(self, settings: Settings) -> Run:
         """Save the settings. A run keeps those that it was started with."""
         if not self.files.exists(self._settings_path):
             self.files.create_note(self._settings_path, json.dumps(asdict(settings), indent=2))
         elif self.settings() != settings:
             raise ValueError(f"run {self.run_id} was started with other settings: {self.settings()}")
+        return self
 
     def is_finished(self, step: str) -> bool:
         return self.files.exists(self._marker(step))

@@ -6,6 +6,7 @@ Within one process a step also hands its typed result to the next, which then ha
 from __future__ import annotations
 
 import logging
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,19 @@ log = logging.getLogger(__name__)
 
 
 def start(
-    spark: SparkSession, root: str, corpus: str, file_format: str, run_id: str | None = None, **options: object
+    spark: SparkSession, root: str, corpus: str, file_format: str, run_id: str | None = None, **options: Any
 ) -> Run:
     """Run all four steps on a folder of corpus files. `options` are further `Settings`."""
-    run = Run(spark, root, run_id)
-    run.configure(Settings(corpus, file_format, **options))
-    return resume(run)
+    return resume(Run(spark, root, run_id).configure(Settings(corpus, file_format, **options)))
+
+
+def start_with_count(
+    spark: SparkSession, root: str, corpus: str, file_format: str, run_id: str | None = None, **options: Any
+) -> Run:
+    """Like `start`, but stop after the count step."""
+    run = Run(spark, root, run_id).configure(Settings(corpus, file_format, **options))
+    count(run)
+    return run
 
 
 def resume(run: Run) -> Run:

@@ -11,6 +11,10 @@ _AT_START = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every Column triples the time that building a plan takes.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterations and stream batches repeat their plans. These two let them reuse the generated code, which is
+    # otherwise evicted early and compiled again for each session's class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _UNLESS_CONFIGURED = {

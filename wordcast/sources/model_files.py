@@ -33,10 +33,11 @@ def write_model(model: DataFrame, path: str, single_file: bool = False) -> None:
 def read_model(spark: SparkSession, path: str) -> DataFrame:
     """The rows of an ordered model file, or of a folder of numbered ones, with `file_no` and `line_no`."""
     scan = spark.read.text(path).withColumnRenamed("value", "line")
-    name, start = F.col("_metadata.file_name"), F.col("_metadata.file_block_start")
-    file_no = F.regexp_extract(name, r"-([0-9]+)", 1).try_cast("int").alias("file_no")
-    rows = scan.select(F.struct(file_no, name, start).alias("split"), *STAGES["model"].columns())
-    return number_blocks(rows, F.col("split"), "line_no").select("split.file_no", "line_no", *TRIGRAM, "p")
+    rows = scan.select("_metadata.file_name", "_metadata.file_block_start", *STAGES["model"].columns())
+    split = ["file_name", "file_block_start"]
+    file_no = F.regexp_extract("file_name", r"-([0-9]+)", 1).try_cast("int")
+    numbered = number_blocks(rows, split, "line_no", [file_no, *split])
+    return numbered.select(file_no.alias("file_no"), "line_no", *TRIGRAM, "p")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -112,8 +112,6 @@ def store(df: DataFrame, partition_by: Sequence[str] = (), **facts: Column) -> S
     observed.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
     found = observation.get
     table = spark.read.schema(df.schema).parquet(folder.path)
-    if partition_by:
-        table = table.select(*df.columns)
     return Stored(table, found.pop("_rows"), found.pop("_size") or 0, found, folder)
 
 
