@@ -11,7 +11,7 @@ from tests.support import table_rows
 
 
 def is_word(token: str | None) -> bool:
-    return bool(token) and all("א" <= letter <= "ת" for letter in token)
+    return bool(token) and all("\u05d0" <= letter <= "\u05ea" for letter in token)
 
 
 def tokens_of(body: str | None) -> list[str]:

@@ -17,11 +17,11 @@ WORDS = [hebrew("".join(letters)) for length in (1, 2, 3, 4) for letters in prod
 LONG_WORDS = [hebrew("d" * 70 + ending) for ending in ("", "a", "b", "c", "aa", "ab", "ac", "ba", "abc")]
 NEVER_FIRST = [hebrew("zz"), hebrew("zy")]
 NOT_WORDS = [
-    ",", '"', "\\", "#", "$", "7", "null", "NaN", "*C0*", "<unk>", "-1", "\U0001d51e", "￮", "ָ",
-    hebrew("aָb"), hebrew("‏ab"), hebrew("a־b"), hebrew("a״b"), hebrew("ab "),
-    hebrew("a b"), hebrew("﻿ab"),
+    ",", '"', "\\", "#", "$", "7", "null", "NaN", "*C0*", "<unk>", "-1", "\U0001d51e", "\uffee", "\u05b8",
+    hebrew("a\u05b8b"), hebrew("\u200fab"), hebrew("a\u05beb"), hebrew("a\u05f4b"), hebrew("ab\u2028"),
+    hebrew("a\u00a0b"), hebrew("\ufeffab"),
 ]
-BAD_NUMBERS = ["", "x", "-2", "5.0", " 5", "5 ", "1e3", "9223372036854775808", "+", "٥", "5\u0085"]
+BAD_NUMBERS = ["", "x", "-2", "5.0", " 5", "5 ", "1e3", "9223372036854775808", "+", "\u0665", "5\u0085"]
 ODD_NUMBERS = ["+5", "007", "0", "3000000000", "0" * 30 + "1"]
 
 
@@ -109,17 +109,17 @@ def _model_lines(rng: random.Random) -> list[str]:
 def _copied_badly(rng: random.Random, lines: list[str]) -> list[str | None]:
     cut = [line[: rng.randrange(len(line))] for line in rng.sample(lines, 40)]
     glued = [a + b for a, b in zip(rng.sample(lines, 5), lines)]
-    return [*lines, *lines[:20], *cut, *glued, None, "", f"﻿{hebrew('y')}{lines[0]}", f"{lines[1]} "]
+    return [*lines, *lines[:20], *cut, *glued, None, "", f"\ufeff{hebrew('y')}{lines[0]}", f"{lines[1]}\u2028"]
 
 
 def _in_files(rng: random.Random, lines: list[str | None]) -> list[tuple]:
-    return [(rng.choice(["r-0", "r-1", "_odd name/א"]), line) for line in lines]
+    return [(rng.choice(["r-0", "r-1", "_odd name/\u05d0"]), line) for line in lines]
 
 
 def _documents(rng: random.Random) -> list[tuple]:
-    pieces = ["The", "the", "cat", "CAT", "Été", "été", "straße", "x1", "42", ",", "...", "\n", "\r\n", " ", HOT_WORD]
+    pieces = ["The", "the", "cat", "CAT", "Été", "été", "straße", "x1", "42", ",", "?!", "\n", "\r\n", "\xa0", HOT_WORD]
     texts = [" ".join(rng.choices(pieces, k=rng.randrange(60))) for _ in range(25)] + [None, "", "two words"]
-    return [(text, rng.choice(["en", "en", "EN", None, "und", "", "a/b=א"])) for text in texts + texts[:3]]
+    return [(text, rng.choice(["en", "en", "EN", None, "und", "", "a/b=\u05d0"])) for text in texts + texts[:3]]
 
 
 def _passages(rng: random.Random) -> list[tuple]:
@@ -131,7 +131,8 @@ def _passages(rng: random.Random) -> list[tuple]:
     def body() -> str:
         return "".join(token() + rng.choice([" "] * 9 + ["  ", "\t", "\r\n"]) for _ in range(rng.randrange(40)))
 
-    bodies = [body() for _ in range(40)] + [None, "", " \t ", " ".join(f"{HOT_WORD} {HOT_WORD} {w}" for w in LONG_WORDS)]
+    long_words = " ".join(f"{HOT_WORD} {HOT_WORD} {word}" for word in LONG_WORDS)
+    bodies = [body() for _ in range(40)] + [None, "", " \t ", long_words]
     genres, years = ["press", "law", "", "unknown", None], [None, 0, 1850, 1990]
     return [
         (place - 3, text, rng.choice(genres), rng.choice(years), rng.random() < 0.3)
@@ -156,8 +157,9 @@ def _requests(rng: random.Random) -> list[tuple]:
 
 def _scans(rng: random.Random) -> list[tuple]:
     confidences = [None, 0.0, -0.5, 1.5, float("nan"), 1.0, *[0.5] * 10, 0.25, 0.25, 0.125, 0.9, 0.3]
+    verdicts = [True, False, None]
     return [
-        (scan_id, slot_no, _cell(rng), rng.choice(confidences), rng.choice([True, False, None]) if scan_id % 2 else None)
+        (scan_id, slot_no, _cell(rng), rng.choice(confidences), rng.choice(verdicts) if scan_id % 2 else None)
         for scan_id in range(40)
         for slot_no in rng.sample(range(-1, 12), rng.randint(1, 7))
         for _ in range(rng.randint(1, 4))

@@ -5,12 +5,15 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests import brute
 from tests.support import assert_rows, corpus_frame, frame, hebrew, run_sql, tuples, yearly
 from wordcast.operators import backoff, serving
 from wordcast.operators.counting import GramCounts
+from wordcast.operators.model import model_of
 from wordcast.plans import exports, inputs_sql, models
+from wordcast.sources.arpa import write_arpa
 
 
 def probabilities(data_dir):
@@ -72,6 +75,15 @@ def test_the_vocabulary_decodes_the_encoded_model(spark, odd_data, tmp_path):
     assert_rows(decoded, [(*trigram, p) for trigram, p in probabilities(odd_data).items()])
 
 
+def test_saved_counts_give_the_saved_model_without_the_corpus(spark, odd_data, tmp_path):
+    written = tuples(models.build_model_table(spark, odd_data, str(tmp_path)))
+    counts = GramCounts.load(spark, f"{tmp_path}/counts")
+    assert_rows(spark.read.parquet(f"{tmp_path}/total"), [(counts.total,)])
+    assert_rows(model_of(counts).select("w1", "w2", "w3", "p"), written)
+    with pytest.raises(AnalysisException, match="already exists"):
+        models.build_model_table(spark, odd_data, str(tmp_path))
+
+
 def test_each_language_gets_a_folder_with_its_ordered_model(spark, odd_data, tmp_path):
     models.build_model_documents(spark, odd_data, str(tmp_path))
     for language in ("en", "und"):
@@ -112,7 +124,7 @@ def test_pruning_keeps_the_grams_whose_loss_would_cost_most(spark, tmp_path):
     grams = [f"{a} {b} {c}" for a in letters for b in letters for c in letters][::4]
     corpus = corpus_frame(spark, yearly(*((gram, 1 + place**2 % 47) for place, gram in enumerate(grams)), ("f", 9)))
     model = backoff.witten_bell(GramCounts.of_corpus(corpus))
-    exports.write_arpa(backoff.in_logs(model), f"{tmp_path}/full.arpa")
+    write_arpa(backoff.in_logs(model), f"{tmp_path}/full.arpa")
     full = Arpa(tmp_path / "full.arpa")
 
     def divergence_without(gram):

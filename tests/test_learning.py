@@ -64,17 +64,20 @@ def test_the_calibration_is_the_isotonic_fit(request, spark, odd_data, tmp_path,
     rows = []
     for context in {window[:2] for window in seen} & set(model):
         word, p = next(iter(model[context].items()))
-        rows.append((*context, p, sum(n for window, n in seen.items() if window[:2] == context), seen[(*context, word)]))
+        started = sum(times for window, times in seen.items() if window[:2] == context)
+        rows.append((*context, p, started, seen[(*context, word)]))
     scores = sorted({round(row[2], 9) for row in rows})
     windows, hits = (np.cumsum([0, *(sum(r[i] for r in rows if round(r[2], 9) == s) for s in scores)]) for i in (3, 4))
 
     def isotonic(place):
         """The largest over all starts of the smallest mean of a run that holds the place."""
-        return max(((hits[place + 1 :] - hits[a]) / (windows[place + 1 :] - windows[a])).min() for a in range(place + 1))
+        means = ((hits[place + 1 :] - hits[a]) / (windows[place + 1 :] - windows[a]) for a in range(place + 1))
+        return max(map(min, means))
 
     expected = [(*row, float(isotonic(scores.index(round(row[2], 9))))) for row in rows]
     assert_rows(learned.calibrate_top_suggestion(spark, odd_data, str(tmp_path)), expected)
-    assert IsotonicRegressionModel.load(f"{tmp_path}/curve").predict(scores[-1]) == pytest.approx(isotonic(len(scores) - 1))
+    saved = IsotonicRegressionModel.load(f"{tmp_path}/curve")
+    assert saved.predict(scores[-1]) == pytest.approx(isotonic(len(scores) - 1))
 
 
 def mutual_information(pairs, class_of):
@@ -90,7 +93,8 @@ def test_learned_classes_are_informative_and_help_on_held_out_text(spark, tmp_pa
     data = data_folder("sf0.01")
     scored = learned.class_smoothed_model(spark, data, str(tmp_path)).where("held_out").collect()
     alone, blended = (
-        sum(row.windows * math.log(row[name]) for row in scored) for name in ("trigram_perplexity", "blended_perplexity")
+        sum(row.windows * math.log(row[name]) for row in scored)
+        for name in ("trigram_perplexity", "blended_perplexity")
     )
     assert blended < alone and scored[0].class_weight > 0
 
@@ -164,7 +168,8 @@ def test_a_prediction_depends_on_the_body_and_never_on_held_out_labels(spark, od
     open_ones = {row[0]: row[1] for row in passages if row[4] or row[label] is None}
     possible = {row[2] for row in passages if row[0] not in open_ones} if label == 2 else set(range(1800, 2010))
     assert predicted.keys() == open_ones.keys() and set(predicted.values()) <= possible
-    assert len({(body, predicted[passage_id]) for passage_id, body in open_ones.items()}) == len(set(open_ones.values()))
+    answers = {(body, predicted[passage_id]) for passage_id, body in open_ones.items()}
+    assert len(answers) == len(set(open_ones.values()))
 
     relabelled = [(*row[:2], "poetry", 1801, True) if row[4] else row for row in reversed(passages)]
     data = write_tables(tmp_path, passages=relabelled, yearly_ngrams=table_rows(odd_data, "yearly_ngrams"))

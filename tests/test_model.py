@@ -40,7 +40,7 @@ def records(spark):
 
 @pytest.fixture(scope="module")
 def counts(records):
-    return GramCounts(count_records(records, "a-z"))
+    return GramCounts.of(count_records(records, "a-z"))
 
 
 def trigrams_of(table):
@@ -48,13 +48,13 @@ def trigrams_of(table):
 
 
 def test_a_record_counts_for_each_prefix_up_to_its_first_foreign_token(counts):
-    words, pairs, trigrams = split_by_order(counts.table)
+    words, pairs, trigrams = split_by_order(counts.grams.df)
     assert_rows(words, [("a", 14), ("b", 10), ("c", 7), ("d", 4)])
     assert {f"{w1} {w2}": cnt for w1, w2, cnt in tuples(pairs)} == {
         "a a": 2, "a b": 10, "b c": 9, "b d": 1, "c a": 6, "c b": 1, "d e": 4,
     }
     assert trigrams.count() == len(EXPECTED)
-    assert counts.total == corpus_total(counts.table).first().c0 == 35
+    assert counts.total == corpus_total(counts.grams.df).first().c0 == 35
 
 
 def test_prefixes_have_any_length_unless_limited(spark):

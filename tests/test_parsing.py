@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import assert_rows, frame
-from wordcast.operators.records import MalformedCorpusError, judge_lines, judge_yearly_lines, parse_records, sift_lines
+from wordcast.operators.records import MalformedCorpusError, check_lines, check_yearly_lines, parse_records, sift_lines
 
 VERDICTS = {
     "a\t1": "ok",
@@ -18,7 +18,7 @@ VERDICTS = {
     "a\t-2": "bad_weight",
     "a\t5.0": "bad_weight",
     "a\t 5": "bad_weight",
-    "a\t5 ": "bad_weight",
+    "a\t5\u2028": "bad_weight",
     "a\t9223372036854775808": "bad_weight",
     " a\tx": "bad_weight",
     " a\t1": "empty_token",
@@ -32,7 +32,7 @@ def lines_of(spark, lines):
 
 
 def test_a_line_gets_the_first_verdict_that_applies(spark):
-    assert_rows(judge_lines(lines_of(spark, VERDICTS)).select("line", "verdict"), VERDICTS.items())
+    assert_rows(check_lines(lines_of(spark, VERDICTS)).select("line", "verdict"), VERDICTS.items())
 
 
 def test_malformed_lines_are_dropped_or_fail_the_job(spark):
@@ -69,4 +69,4 @@ def test_yearly_lines_need_five_sound_fields(spark):
         "a\t1999\t3\t2\tx": "bad_weight",
         " a\t1999\t3\t2\t1": "empty_token",
     }
-    assert_rows(judge_yearly_lines(lines_of(spark, verdicts)).select("line", "verdict"), verdicts.items())
+    assert_rows(check_yearly_lines(lines_of(spark, verdicts)).select("line", "verdict"), verdicts.items())

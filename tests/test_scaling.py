@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, data_folder, final_plan, frame, tuples
-from wordcast.operators.joins import RepeatedLookup, fits_broadcast, lookup, lookup_all
+from wordcast.operators.joins import FixedRows, FixedTable, fits_broadcast, lookup, lookup_all
 from wordcast.operators.ordering import number_rows, running_totals, top_k
 from wordcast.plans import inputs, models
 from wordcast.sources.scratch import Stored, store
@@ -61,13 +61,27 @@ def test_the_broadcast_threshold_of_the_session_decides(spark, threshold, fits):
         assert fits_broadcast(Stored(spark.range(1), rows=1, size=2048)) == fits
 
 
-def test_a_repeated_lookup_shuffles_only_the_table(like_a_cluster, skewed, table):
+def test_fixed_rows_are_not_shuffled_again(like_a_cluster, skewed, table):
     rows = skewed.select(F.col("key").cast("long"))
-    with RepeatedLookup(rows, ["key"]) as repeated:
+    with FixedRows(rows, ["key"]) as repeated:
         joined = repeated.join(table)
         assert_rows(joined, tuples(rows.df.join(table.df, "key")))
         above_the_cache = final_plan(joined).partition("InMemoryTableScan")[0]
-        assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+        assert "ShuffledHashJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
+def test_a_fixed_table_answers_each_pass_and_frees_its_cache(spark, like_a_cluster, skewed, table):
+    with FixedTable(table, ["key"]) as fixed:
+        passes = [fixed.join(skewed.df, how) for how in ("left", "anti")]
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert_rows(passes[0], tuples(skewed.df.join(table.df, "key", "left")))
+    assert_rows(passes[1], tuples(skewed.df.join(table.df, "key", "anti")))
+
+
+def test_a_table_too_large_for_hash_maps_is_sorted_instead(skewed, table):
+    joined = lookup(skewed, Stored(table.df, rows=10**12, size=10**14), ["key"])
+    assert "SortMergeJoin" in final_plan(joined)
+    assert_rows(joined, tuples(skewed.df.join(table.df, "key", "left")))
 
 
 def test_rows_are_numbered_across_tasks(spark, like_a_cluster):
@@ -97,8 +111,8 @@ def test_top_k_limits_each_task_before_the_shuffle_even_after_a_join_on_its_key(
 
 def test_a_large_model_reads_stored_counts_and_broadcasts_only_hot_keys(spark, like_a_cluster):
     plan = final_plan(models.top_next_words(spark, data_folder("sf0.001")))
-    assert plan.count("SortMergeJoin") == 4
-    assert all("[_key#" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert plan.count("ShuffledHashJoin") == 4
+    assert all("[_hash#" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
     assert not re.search("match_count|Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 

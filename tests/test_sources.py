@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_rows, configured, frame, run_sql, tuples
 from wordcast.plans import inputs_sql
 from wordcast.plans.inspection import stage_io
-from wordcast.sources import corpus, model_files, stages
+from wordcast.sources import corpus, files, model_files, stages
 from wordcast.sources.files import Files
 from wordcast.sources.scratch import checkpoint_root, scratch_scope, store
 from wordcast.sources.tables import read_table
@@ -24,13 +24,13 @@ def test_a_table_with_a_missing_or_mistyped_column_is_refused(spark, tmp_path):
 
 
 def test_text_files_keep_quotes_marks_and_odd_separators(spark, tmp_path):
-    lines = [("﻿a\t1",), ('" a\t2',), ("a\\\t \x85",), ("",), ("﻿b\t1",)]
+    lines = [("\ufeffa\t1",), ('" a\t2',), ("a\\\t\u2028\x85",), ("",), ("\ufeffb\t1",)]
     corpus.write_text(frame(spark, lines, "line string").coalesce(1), f"{tmp_path}/text")
     assert_rows(corpus.read_corpus(spark, f"{tmp_path}/text", "text").select("line"), lines)
 
 
 def test_sequence_files_have_long_keys_whatever_their_size(spark, tmp_path):
-    records = [(1, "a\t1"), (2**40, "א \U0001d51e\t2"), (-1, ""), (1, "a\t1")]
+    records = [(1, "a\t1"), (2**40, "\u05d0 \U0001d51e\t2"), (-1, ""), (1, "a\t1")]
     corpus.write_sequencefile(frame(spark, records, "record_key long, line string").coalesce(1), f"{tmp_path}/seq")
     header = (tmp_path / "seq" / "part-00000").read_bytes()[:80]
     assert b"io.LongWritable" in header and b"io.Text" in header
@@ -99,20 +99,42 @@ def test_a_model_written_and_read_by_many_tasks_keeps_its_order(spark, like_a_cl
     model_files.write_model(frame(spark, rng.sample(rows, len(rows)), MODEL_SCHEMA), str(path), single_file)
 
     rows.sort(key=lambda row: (row[0], row[1], -(row[3] or 9), row[2]))
-    files = [path] if single_file else sorted(path.glob("part-*"))
-    written = [line.partition("\t")[0] for file in files for line in file.read_text("utf-8").splitlines()]
+    parts = [path] if single_file else sorted(path.glob("part-*"))
+    written = [line.partition("\t")[0] for part in parts for line in part.read_text("utf-8").splitlines()]
     assert written == [" ".join(row[:3]) for row in rows]
-    assert [entry.name for entry in tmp_path.iterdir()] == ["model"]
+    assert [entry.name for entry in tmp_path.iterdir() if entry.suffix != ".crc"] == ["model"]
     with configured(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 0}):
-        numbered = model_files.read_model(spark, str(path)).drop("file_no")
+        numbered = model_files.read_model(spark, str(path))
     assert_rows(numbered, [(line_no, *row) for line_no, row in enumerate(rows, 1)])
 
 
-def test_one_file_is_also_made_on_a_file_system_without_concat(spark, like_a_cluster, tmp_path):
-    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.plain.link./data", tmp_path.as_uri())
-    lines = spark.range(500).orderBy(F.desc("id")).select(F.col("id").cast("string").alias("line"))
-    model_files.write_single_file(lines, "viewfs://plain/data/numbers.txt")
-    assert (tmp_path / "numbers.txt").read_text().split() == [str(number) for number in reversed(range(500))]
+def countdown(spark):
+    return spark.range(500).orderBy(F.desc("id")).select(F.col("id").cast("string").alias("line"))
+
+
+@pytest.fixture
+def file_system_with_concat(spark):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    settings = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    for key, value in settings.items():
+        hadoop.set(key, value)
+    yield
+    for key in settings:
+        hadoop.unset(key)
+
+
+def test_concat_makes_one_file_of_any_size(spark, like_a_cluster, file_system_with_concat, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "LARGEST_COPY", 0)
+    model_files.write_single_file(countdown(spark), f"{tmp_path}/numbers")
+    assert (tmp_path / "numbers").read_text().split() == [str(number) for number in reversed(range(500))]
+
+
+def test_without_concat_a_huge_file_stays_in_ordered_parts(spark, like_a_cluster, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(files, "LARGEST_COPY", 100)
+    model_files.write_single_file(countdown(spark), f"{tmp_path}/numbers")
+    text = "".join(part.read_text() for part in sorted((tmp_path / "numbers").glob("part-*")))
+    assert text.split() == [str(number) for number in reversed(range(500))]
+    assert "folder of ordered parts" in caplog.text
 
 
 def test_existing_files_are_never_replaced(spark, tmp_path):

@@ -10,7 +10,7 @@ from tests.support import arrow_table, assert_rows, configured, frame, hebrew
 from wordcast.sources.scratch import store
 from wordcast.sources.snapshots import Snapshot
 from wordcast.streaming import corpus, keyboard
-from wordcast.streaming.replay import watch_table, watch_text
+from wordcast.streaming.inbox import watch_table, watch_text
 from wordcast.upkeep.counts import COUNTS, total_of
 
 REQUEST = "request_id long, requested_at timestamp, received_at timestamp, w1 string, w2 string, chosen string"
@@ -51,6 +51,12 @@ def test_a_crash_neither_loses_nor_doubles_corpus_lines(spark, tmp_path, monkeyp
     assert total_of(tables) == 5
 
 
+def test_tables_without_their_checkpoint_are_not_fed_again(spark, tmp_path):
+    Snapshot(spark, f"{tmp_path}/tables").note(batch=3).publish()
+    with pytest.raises(FileNotFoundError, match="checkpoint is gone"):
+        corpus.keep_counts(watch_text(spark, str(tmp_path)), f"{tmp_path}/tables")
+
+
 def test_late_and_repeated_requests_correct_their_hour_once_across_a_crash(spark, tmp_path, monkeypatch):
     inbox, folder = tmp_path / "inbox", str(tmp_path / "tables")
     inbox.mkdir()

@@ -75,8 +75,8 @@ def test_a_retracted_delivery_leaves_no_trace_and_stays_out(spark, tmp_path):
 
 def test_a_refresh_writes_only_the_places_whose_word_changed(spark, tmp_path):
     def refresh(*places):
-        top = frame(spark, [("a", "b", *place) for place in places], "w1 string, w2 string, rank int, w3 string, p double")
-        return refresh_top_words(str(tmp_path), top)
+        schema = "w1 string, w2 string, rank int, w3 string, p double"
+        return refresh_top_words(str(tmp_path), frame(spark, [("a", "b", *place) for place in places], schema))
 
     refresh((1, "x", 0.5), (2, "y", 0.3), (3, "z", 0.1))
     refreshed = refresh((1, "x", 0.6), (2, "z", 0.2))

@@ -12,7 +12,7 @@ from wordcast.functions.smoothing import open_score
 from wordcast.functions.text import HEBREW, TRIGRAM
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.evaluation import perplexity, windows
-from wordcast.operators.joins import RepeatedLookup, lookup, lookup_all
+from wordcast.operators.joins import FixedRows, lookup, lookup_all
 from wordcast.operators.model import attach_counts_to_text
 from wordcast.operators.ordering import number_rows
 from wordcast.sources.scratch import Stored, store
@@ -47,13 +47,13 @@ def learn_classes(pairs: Stored, classes: int = CLASSES, passes: int = 8) -> Dat
     links = store(neighbours.union(words.df.select("word", "word", F.lit(_ITSELF), "weight")))
 
     profiles = words
-    with RepeatedLookup(links, ["other"]) as linked:
+    with FixedRows(links, ["other"]) as linked:
         for pass_no in range(passes):
             previous, profiles = profiles, store(_profiles(linked.join(words.renamed("class_id", other="word"))))
             previous.discard()
             moves = F.pmod(F.xxhash64("word", F.lit(pass_no)), F.lit(_SITTING_OUT)) > 0
             class_id = F.when(moves, _best_class(_affinities(profiles.df, classes))).otherwise(F.col("class_id"))
-            words = Stored(profiles.df.select("word", "weight", class_id.alias("class_id")), words.rows, words.size)
+            words = words.derived(profiles.df.select("word", "weight", class_id.alias("class_id")))
     return words.df
 
 

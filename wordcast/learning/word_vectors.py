@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import CONTEXT
-from wordcast.operators.joins import RepeatedLookup
+from wordcast.operators.joins import FixedRows
 from wordcast.operators.lexicon import with_margins
-from wordcast.sources.scratch import Stored, store
+from wordcast.sources.scratch import store
 
 _EXTRA_DIRECTIONS = 16
 _MAX_PASSES = 12
@@ -34,14 +34,14 @@ def learn_vectors(pairs: DataFrame, size: int = 32) -> DataFrame:
     left = store(_weighted_sums(matrix.df.withColumn("vector", F.expr(f"array({signs})")), "w1", width))
 
     captured = 0.0
-    with RepeatedLookup(matrix, ["w1"]) as by_first, RepeatedLookup(matrix, ["w2"]) as by_second:
+    with FixedRows(matrix, ["w1"]) as by_first, FixedRows(matrix, ["w2"]) as by_second:
         for pass_no in range(1, _MAX_PASSES + 1):
             right = store(_weighted_sums(by_first.join(left), "w2", width))
             rotation, energies = _best_directions(_gram(left.df, width), _gram(right.df, width))
             before, captured = captured, energies[:size].sum()
             if captured - before <= _SETTLED * captured or pass_no == _MAX_PASSES:
                 break
-            turned = Stored(_times(right.df, rotation), right.rows, right.size)
+            turned = right.derived(_times(right.df, rotation))
             previous, left = left, store(_weighted_sums(by_second.join(turned), "w1", width))
             previous.discard()
             right.discard()

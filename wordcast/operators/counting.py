@@ -9,12 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero, sum_where
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, fullmatch, gram_length, gram_words
-from wordcast.operators.records import all_words, records_from_columns, sum_rows, used_rows
+from wordcast.operators.records import all_words, records_from_columns, rows_from_text, sum_rows, used_rows
 from wordcast.sources.scratch import Stored, row_size, store
 
 ORDERS = (1, 2, 3)
@@ -56,6 +56,11 @@ def count_rows(
     return ngram_counts(expand_prefixes(records), by, weights)
 
 
+def count_text(documents: DataFrame, alphabet: str, by: Sequence[str] = ()) -> DataFrame:
+    """The counts of running `text`. Its rows repeat too little within a task to be worth summing first."""
+    return ngram_counts(expand_prefixes(records_from_columns(rows_from_text(documents, alphabet, by), alphabet)), by)
+
+
 def count_order(rows: DataFrame, n: int, alphabet: str = HEBREW, by: Sequence[str] = ()) -> DataFrame:
     """The counts of one order alone, as (w1, ..., cnt). Later token columns are not even read."""
     words = TRIGRAM[:n]
@@ -79,23 +84,30 @@ class GramCounts:
     `total` is the sum of all one-word counts. With `by` columns the table holds several corpora side by side.
     """
 
-    def __init__(self, counts: DataFrame, by: Sequence[str] = ()):
+    def __init__(self, parts: Stored, by: Sequence[str] = ()):
+        self._parts = parts
         self.by = tuple(by)
-        size = row_size(counts)
-        facts = {"total": sum_where(F.col("n") == 1, "cnt")}
-        for n in ORDERS:
-            of_order = F.col("n") == n
-            facts |= {f"rows{n}": F.count_if(of_order), f"size{n}": sum_where(of_order, size)}
+        self.grams = parts.derived(parts.df.drop("part"))
+        self.total: int = parts.facts["total"]
+
+    @classmethod
+    def of(cls, counts: DataFrame, by: Sequence[str] = (), path: str | None = None) -> GramCounts:
+        """Write (n, gram, cnt) rows to scratch, or to a new `path` from which `load` can read them later."""
         # All longer grams share one part, since each length would cost a small file in every task.
-        self._parts = store(counts.withColumn("part", F.least("n", F.lit(len(ORDERS) + 1))), ["part"], **facts)
-        self.grams = self._parts.select(*counts.columns)
-        self.table: DataFrame = self.grams.df
-        self.total: int = self._parts.facts["total"]
+        parts = counts.withColumn("part", F.least("n", F.lit(len(ORDERS) + 1)))
+        return cls(store(parts, ["part"], path, **_facts_by_order(counts)), by)
 
     @classmethod
-    def of_corpus(cls, ngrams: DataFrame, alphabet: str = HEBREW, by: Sequence[str] = ()) -> GramCounts:
+    def of_corpus(
+        cls, ngrams: DataFrame, alphabet: str = HEBREW, by: Sequence[str] = (), path: str | None = None
+    ) -> GramCounts:
         """Count a corpus in columns (w1, w2, w3, match_count)."""
-        return cls(count_rows(used_rows(ngrams), alphabet, by), by)
+        return cls.of(count_rows(used_rows(ngrams), alphabet, by), by, path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, by: Sequence[str] = ()) -> GramCounts:
+        parts = spark.read.parquet(path)
+        return cls(measure(parts, **_facts_by_order(parts.drop("part"))), by)
 
     def order(self, *names: str) -> Stored:
         """The grams of `len(names)` words, with their words in columns of these names."""
@@ -118,4 +130,12 @@ class GramCounts:
     @cached_property
     def totals(self) -> Stored:
         """`c0` for each corpus."""
-        return store(corpus_total(self.table, self.by))
+        return store(self.words.df.groupBy(*self.by).agg(or_zero(F.sum("cnt")).alias("c0")))
+
+
+def _facts_by_order(counts: DataFrame) -> dict[str, Column]:
+    facts = {"total": sum_where(F.col("n") == 1, "cnt")}
+    for n in ORDERS:
+        of_order = F.col("n") == n
+        facts |= {f"rows{n}": F.count_if(of_order), f"size{n}": sum_where(of_order, row_size(counts))}
+    return facts

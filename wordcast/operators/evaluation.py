@@ -148,7 +148,7 @@ def cutoff_tradeoff(trigrams: DataFrame, seen: DataFrame, cutoffs: Sequence[int]
     """For each count cutoff, the size of the model that remains and how many of the counted windows it covers."""
     cnt = F.col("cnt")
     # The largest cutoff that a trigram passes; a context then has one row for each cutoff at most.
-    passed = F.coalesce(*(F.when(cnt >= cutoff, cutoff) for cutoff in sorted(cutoffs, reverse=True)), F.lit(None))
+    passed = F.coalesce(*(F.when(cnt >= cutoff, cutoff) for cutoff in sorted(cutoffs, reverse=True)))
     by_context = (
         trigrams.join(seen, list(TRIGRAM), "full")
         .groupBy(*CONTEXT, passed.alias("passed"))

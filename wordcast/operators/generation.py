@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
 from wordcast.functions.text import CONTEXT, TRIGRAM, gram_of
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import FixedTable, lookup
 from wordcast.operators.ordering import running_totals, top_k
 from wordcast.operators.ranking import top_next_words
 from wordcast.sources.scratch import Stored, store
@@ -55,20 +55,20 @@ def _finish(phrases: DataFrame, *columns: str) -> DataFrame:
 
 def greedy(starts: DataFrame, model: DataFrame, words: int = 10) -> DataFrame:
     """Append the likeliest next word up to `words` times. Gives the `continuation`, `added` and `log_score`."""
-    best = store(top_next_words(model, 1).drop("rank"))
     phrases = _begin(starts)
-    for _ in range(words):
-        phrases = _advance(lookup(phrases, best, CONTEXT))
+    with FixedTable(store(top_next_words(model, 1).drop("rank")), CONTEXT) as best:
+        for _ in range(words):
+            phrases = _advance(best.join(phrases))
     return _finish(phrases, "continuation", "added", "log_score")
 
 
 def beam_search(starts: DataFrame, model: DataFrame, words: int = 4, width: int = 3) -> DataFrame:
     """The `width` best continuations of exactly `words` words that a beam of that width finds for each pair."""
-    options = _beam_options(store(model.select(*TRIGRAM, "p")), width)
     best_first = [F.round("log_score", 9).desc(), "continuation"]
     phrases = _begin(starts)
-    for _ in range(words):
-        phrases = top_k(_advance(lookup(phrases, options, CONTEXT, "inner")), _START, best_first, width)
+    with FixedTable(_beam_options(store(model.select(*TRIGRAM, "p")), width), CONTEXT) as options:
+        for _ in range(words):
+            phrases = top_k(_advance(options.join(phrases, "inner")), _START, best_first, width)
     return _finish(phrases, "rank", "continuation", "log_score")
 
 
@@ -89,24 +89,23 @@ def sample(starts: DataFrame, model: DataFrame, seed: int, samples: int = 10, wo
     data is ordered or split.
     """
     contexts, cells = _lottery(model)
-    numbered = lookup(starts, contexts, CONTEXT, "semi").withColumn(
-        "sample_no", F.explode(F.sequence(F.lit(1), F.lit(samples)))
-    )
-    phrases = _begin(numbered)
-    columns = phrases.columns
     ticket = F.col("ticket")
     band = F.filter("bands", lambda band: band["end"] > ticket)[0]["band"]
-    winner = F.get(F.filter("holders", lambda holder: holder["end"] > ticket), 0)
-    for step in range(words):
-        chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_START, "sample_no", F.lit(step)), 11) / 2.0**53
-        drawn = (
-            lookup(phrases, contexts, CONTEXT)
-            .withColumn("ticket", F.least(F.floor(chance * F.col("total")), F.col("total") - 1))
-            .withColumn("band", band)
-            .select(*columns, "ticket", "band", _cell(ticket).alias("cell"))
-        )
-        won = lookup(drawn, cells, [*CONTEXT, "band", "cell"]).withColumn("winner", winner)
-        phrases = _advance(won.select(*columns, "winner.w3", "winner.p"))
+    winner = F.filter("holders", lambda holder: holder["end"] > ticket)[0]
+    with FixedTable(contexts, CONTEXT) as by_context, FixedTable(cells, [*CONTEXT, "band", "cell"]) as by_cell:
+        sample_no = F.explode(F.sequence(F.lit(1), F.lit(samples)))
+        phrases = _begin(by_context.join(starts, "semi").withColumn("sample_no", sample_no))
+        columns = phrases.columns
+        for step in range(words):
+            chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_START, "sample_no", F.lit(step)), 11) / 2.0**53
+            drawn = (
+                by_context.join(phrases)
+                .withColumn("ticket", F.least(F.floor(chance * F.col("total")), F.col("total") - 1))
+                .withColumn("band", band)
+                .select(*columns, "ticket", "band", _cell(ticket).alias("cell"))
+            )
+            won = by_cell.join(drawn).withColumn("winner", winner)
+            phrases = _advance(won.select(*columns, "winner.w3", "winner.p"))
     return _finish(phrases, "sample_no", "continuation", "added", "log_score")
 
 

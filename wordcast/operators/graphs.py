@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordcast.functions.numbers import or_zero
 from wordcast.functions.text import CONTEXT, TRIGRAM, gram_of, gram_words, last_word
 from wordcast.operators.counting import GramCounts
-from wordcast.operators.joins import RepeatedLookup, lookup
+from wordcast.operators.joins import FixedRows, lookup
 from wordcast.operators.model import join_context_bigram
 from wordcast.sources.scratch import Stored, store
 
@@ -30,7 +30,7 @@ def stationary_distribution(pairs: Stored, damping: float = 0.85, passes: int =
     is_even = F.col("w1") == _EVEN
     nodes = links.df.select(F.col("w2").alias("w1")).distinct()
     state = saved = store(nodes.withColumn("mass", F.when(is_even, one_share).otherwise(0.0)))
-    with RepeatedLookup(links, ["w1"]) as from_word:
+    with FixedRows(links, ["w1"]) as from_word:
         for pass_no in range(1, passes + 1):
             arriving = (
                 from_word.join(state)
@@ -38,7 +38,7 @@ def stationary_distribution(pairs: Stored, damping: float = 0.85, passes: int =
                 .groupBy("w1")
                 .agg((damping * F.sum("mass") + F.when(is_even, (1 - damping) * one_share).otherwise(0)).alias("mass"))
             )
-            state = Stored(arriving, saved.rows, saved.size)
+            state = saved.derived(arriving)
             if pass_no % _PASSES_PER_CHECKPOINT == 0 or pass_no == passes:
                 state = store(arriving)
                 saved.discard()

@@ -1,20 +1,23 @@
 """Joins that stay balanced when one word or context holds a large share of the rows.
 
-Word frequencies follow Zipf's law, so almost every join in the library has hot keys on one side. The strategy
-is chosen from measured sizes and the session's `spark.sql.autoBroadcastJoinThreshold`:
+Word frequencies follow Zipf's law, so almost every join in the library has hot keys on one side, the `rows`. The
+other side, the `table`, holds a modest number of rows for each key. What happens depends on their measured sizes
+and on the session's `spark.sql.autoBroadcastJoinThreshold`:
 
-1. The table is small: it is broadcast, and the rows are not shuffled.
-2. The rows are few: their keys are broadcast to narrow the table, and the table is not shuffled whole.
-3. Both are large: the rows of each hot key are salted over several tasks, and its table rows are copied there.
+1. A small table is broadcast, and the rows are not shuffled.
+2. If the rows are few, the hashes of their keys are broadcast instead, and only matching table rows are shuffled.
+3. If the rows are many, those of each hot key are salted over several tasks, and its table rows are copied there.
 
-Only the rows may be skewed; the table should hold a modest number of rows for each key. A row's salt comes from
-its place in the stored files, so it parts even identical rows and is the same when a task is retried.
+A row's salt comes from its place in the stored files, so it parts even identical rows and is the same when a task
+is retried.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +26,11 @@ from wordcast.sources.scratch import Stored, as_frame, as_stored, store
 
 Keys = Sequence[str]
 
+_BYTES_PER_HASH = 16
 _SAMPLED_ROWS_PER_TASK = 400
 _SAMPLED_ROWS_PER_SALT = 100
+# Up to this size a task keeps its part of a table in a hash map. Beyond it both sides are sorted, which can spill.
+_HASHED_BYTES_PER_TASK = 64 << 20
 
 
 def lookup(rows: DataFrame | Stored, table: DataFrame | Stored, keys: Keys, how: str = "left") -> DataFrame:
@@ -41,45 +47,72 @@ def lookup_all(rows: DataFrame | Stored, tables: Sequence[tuple[Stored, Keys]],
 
     joined = salts.rows if salts else as_frame(rows)
     for table, keys in tables:
-        keys = list(keys)
         if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table.df), keys, how)
-        elif salts is None:
-            joined = joined.join(table.df.join(F.broadcast(rows.df.select(keys)), keys, "semi"), keys, how)
+            joined = joined.join(F.broadcast(table.df), list(keys), how)
+        elif salts:
+            joined = salts.join(salts.spread(joined, keys), _narrowed(table, rows, keys), keys, how)
         else:
-            joined = salts.join(salts.spread(joined, keys), table.df, keys, how)
+            joined = joined.join(_narrowed(table, rows, keys).df.hint(_strategy(table)), list(keys), how)
     return joined.drop("_row") if salts else joined
 
 
-class RepeatedLookup:
-    """The same rows joined with a new table in every pass of an iteration.
+class FixedRows(ExitStack):
+    """The same rows, joined with a new table in every pass of an iteration. Use it in a `with` block.
 
-    The rows are salted, partitioned, sorted and cached once, so each pass moves only the table.
+    Once a table is too large to broadcast, the rows are salted, partitioned and cached, and only tables move.
     """
 
     def __init__(self, rows: Stored, keys: Keys):
-        self._rows, self._keys = rows, list(keys)
-        self._salts: _Salts | None = None
-        self._placed: DataFrame | None = None
-
-    def __enter__(self) -> RepeatedLookup:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        if self._placed is not None:
-            self._placed.unpersist()
+        super().__init__()
+        self._rows, self._keys = rows, keys
 
     def join(self, table: Stored, how: str = "inner") -> DataFrame:
         if fits_broadcast(table):
-            return self._rows.df.join(F.broadcast(table.df), self._keys, how)
-        if self._placed is None:
-            self._salts = _Salts(self._rows, [self._keys])
-            salted = self._salts.spread(self._salts.rows, self._keys).drop("_row")
-            tasks, place = task_count(salted.sparkSession), [*self._keys, "_salt"]
-            self._placed = salted.repartition(tasks, *place).sortWithinPartitions(place).persist()
-            # The planner relies on the partitioning of a cache only once it is filled.
-            self._placed.count()
-        return self._salts.join(self._placed, table.df, self._keys, how)
+            return lookup(self._rows, table, self._keys, how)
+        return self._salts.join(self._placed, table, self._keys, how)
+
+    @cached_property
+    def _salts(self) -> _Salts:
+        return _Salts(self._rows, [self._keys])
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        salted = self._salts.spread(self._salts.rows, self._keys).drop("_row")
+        return _cache_by(salted, [*self._keys, "_salt"], self)
+
+
+class FixedTable(ExitStack):
+    """The same table, joined with new rows in every pass of an iteration. Use it in a `with` block.
+
+    A table that is too large to broadcast is partitioned and cached once. Each pass sends it the distinct keys of
+    its rows, among which none is hot, and goes on with only the table rows that they match.
+    """
+
+    def __init__(self, table: Stored, keys: Keys):
+        super().__init__()
+        self._table, self._keys = table, list(keys)
+
+    def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        if fits_broadcast(self._table):
+            return lookup(rows, self._table, self._keys, how)
+        stored = store(rows)
+        asked = stored.df.select(self._keys).distinct().hint(_strategy(stored))
+        return lookup(stored, self._placed.join(asked, self._keys, "semi"), self._keys, how)
+
+    @cached_property
+    def _placed(self) -> DataFrame:
+        return _cache_by(self._table.df, self._keys, self)
+
+
+def fits_broadcast(table: Stored) -> bool:
+    """Whether the table's measured size is within the session's broadcast threshold."""
+    return table.size <= _broadcast_limit(table.df.sparkSession)
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is spread over before Spark merges small ones."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 class _Salts:
@@ -93,9 +126,10 @@ class _Salts:
     def __init__(self, rows: Stored, key_sets: Sequence[Keys]):
         wanted = _SAMPLED_ROWS_PER_TASK * task_count(rows.df.sparkSession)
         sample = rows.df.sample(min(1.0, wanted / max(rows.rows, 1)), seed=0)
+        hashes = map(_key_hash, dict.fromkeys(map(tuple, key_sets)))
         hot = (
-            sample.select(F.explode(F.array(*map(self._fingerprint, key_sets))).alias("_key"))
-            .groupBy("_key")
+            sample.select(F.explode(F.array(*hashes)).alias("_hash"))
+            .groupBy("_hash")
             .agg(F.ceil(F.count("*") / _SAMPLED_ROWS_PER_SALT).cast("int").alias("_ways"))
             .where(F.col("_ways") > 1)
         )
@@ -106,28 +140,44 @@ class _Salts:
         salt = F.pmod(F.xxhash64("_row"), F.coalesce("_ways", F.lit(1))).cast("int")
         return self._with_ways(rows, keys).select(*rows.columns, salt.alias("_salt"))
 
-    def join(self, spread: DataFrame, table: DataFrame, keys: Keys, how: str) -> DataFrame:
+    def join(self, spread: DataFrame, table: Stored, keys: Keys, how: str) -> DataFrame:
         every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_ways", F.lit(1)) - 1))
-        copies = self._with_ways(table, keys).select(*table.columns, every_salt.alias("_salt"))
-        return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+        copies = self._with_ways(table.df, keys).select(*table.df.columns, every_salt.alias("_salt"))
+        return spread.join(copies.hint(_strategy(table)), [*keys, "_salt"], how).drop("_salt")
 
     def _with_ways(self, df: DataFrame, keys: Keys) -> DataFrame:
-        return df.withColumn("_key", self._fingerprint(keys)).join(self._hot, "_key", "left")
+        return df.withColumn("_hash", _key_hash(keys)).join(self._hot, "_hash", "left")
 
-    @staticmethod
-    def _fingerprint(keys: Keys) -> Column:
-        """Equal for equal keys, also where one side holds them as int and the other as bigint."""
-        return F.xxhash64(F.lit(" ".join(keys)), *(F.col(key).cast("string") for key in keys))
 
+def _key_hash(keys: Keys) -> Column:
+    """Equal for equal keys, also where one side holds them as int and the other as bigint."""
+    return F.xxhash64(F.lit(" ".join(keys)), *(F.col(key).cast("string") for key in keys))
 
-def fits_broadcast(table: Stored) -> bool:
-    """Whether the table's measured size is within the session's broadcast threshold."""
-    threshold = table.df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
-    return table.size <= int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
+def _narrowed(table: Stored, rows: Stored, keys: Keys) -> Stored:
+    """The table without the keys that no row has, if the rows are few enough to tell that by a broadcast."""
+    if 2 * rows.rows > table.rows or rows.rows * _BYTES_PER_HASH > _broadcast_limit(rows.df.sparkSession):
+        return table
+    asked = F.broadcast(rows.df.select(_key_hash(keys).alias("_hash")))
+    matching = table.df.withColumn("_hash", _key_hash(keys)).join(asked, "_hash", "semi").drop("_hash")
+    return table.derived(matching)
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks that a shuffle is spread over before Spark merges small ones."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+def _strategy(table: Stored) -> str:
+    """The join hint for a shuffled table. Without one, Spark would broadcast by the size of compressed files."""
+    return "shuffle_hash" if table.size <= _HASHED_BYTES_PER_TASK * task_count(table.df.sparkSession) else "merge"
+
+
+def _cache_by(df: DataFrame, keys: Keys, until: ExitStack) -> DataFrame:
+    """Partition, sort and cache stored rows. A lost block is computed again from their files."""
+    placed = df.repartition(task_count(df.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    until.callback(placed.unpersist)
+    # The planner relies on the partitioning of a cache only once it is filled.
+    placed.count()
+    return placed
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

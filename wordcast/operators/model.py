@@ -122,7 +122,7 @@ def build_model(
     records: DataFrame, alphabet: str = HEBREW, undefined: str = "null", ties: str = "keep"
 ) -> DataFrame:
     """The whole computation in one call: (ngram, cnt) records to the ordered model."""
-    counts = GramCounts(count_records(records, alphabet, longest=3))
+    counts = GramCounts.of(count_records(records, alphabet, longest=3))
     model = trigram_probability(trigram_features(counts), undefined).select(*TRIGRAM, "p")
     return order_model(settle_ties(model, ties))
 

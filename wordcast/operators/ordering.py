@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
+from wordcast.operators.joins import task_count
 from wordcast.sources.scratch import store
 
 Order = Sequence[Column | str]
@@ -51,16 +52,17 @@ def number_blocks(df: DataFrame, block: Sequence[str], name: str, block_order: O
 def running_totals(df: DataFrame, keys: Sequence[str], order: Order, value: Column | str) -> DataFrame:
     """Add `rank` and the `running` sum of a value within each group, and the group's `members` and `total`.
 
-    The rows are cut into even slices by keys and order, so a large group lies in many slices. Sums run within
-    each piece of a group, and what the earlier pieces hold is added afterwards. Only the groups at the two ends
-    of a slice can have further pieces, which bounds the broadcast at two rows for each slice.
+    The rows are cut into even slices by their non-null keys and their order, so a large group lies in many slices.
+    Sums run within each piece of a group, and what its earlier pieces hold is added afterwards.
     """
     in_piece = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sliced = df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    # Sending each slice to the task of its own number keeps a hash from putting several slices together.
+    slices = task_count(df.sparkSession)
+    sliced = df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
     local = store(
-        sliced.select(
+        sliced.repartitionById(slices, F.col("_slice")).select(
             "*",
             F.count("*").over(so_far).alias("rank"),
             F.sum(value).over(so_far).alias("running"),
@@ -68,12 +70,29 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Order, value: Colu
             F.sum(value).over(whole_piece).alias("total"),
         )
     ).df
+    return local.join(F.broadcast(_other_pieces(local, keys)), ["_slice", *keys], "left").select(
+        *df.columns,
+        (or_zero("_rank") + F.col("rank")).alias("rank"),
+        (or_zero("_running") + F.col("running")).alias("running"),
+        F.coalesce("_members", "members").alias("members"),
+        F.coalesce("_total", "total").alias("total"),
+    )
+
+
+def _other_pieces(local: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What lies before each piece, and in its whole group.
 
-    pieces = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = pieces.rowsBetween(Window.unboundedPreceding, -1)
-    whole_group = pieces.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = (
+    Only the first and the last group of a slice can have other pieces, so this has two rows for each slice at most.
+    """
+    piece = F.struct(*keys, "members", "total")
+    in_group = Window.partitionBy(*keys).orderBy("_slice")
+    earlier = in_group.rowsBetween(Window.unboundedPreceding, -1)
+    whole_group = in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
         local.where(F.col("rank") == 1)
+        .groupBy("_slice")
+        .agg(F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("ends"))
+        .select("_slice", F.inline("ends"))
         .select(
             "_slice",
             *keys,
@@ -81,14 +100,5 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Order, value: Colu
             F.sum("total").over(earlier).alias("_running"),
             F.sum("members").over(whole_group).alias("_members"),
             F.sum("total").over(whole_group).alias("_total"),
-            F.count("*").over(whole_group).alias("_pieces"),
         )
-        .where(F.col("_pieces") > 1)
-    )
-    return local.join(F.broadcast(carried), ["_slice", *keys], "left").select(
-        *df.columns,
-        (or_zero("_rank") + F.col("rank")).alias("rank"),
-        (or_zero("_running") + F.col("running")).alias("running"),
-        F.coalesce("_members", "members").alias("members"),
-        F.coalesce("_total", "total").alias("total"),
     )

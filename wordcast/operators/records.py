@@ -30,7 +30,7 @@ class MalformedCorpusError(ValueError):
     """A strict job met lines that it cannot parse."""
 
 
-def judge_lines(lines: DataFrame, weights: Mapping[str, int] | None = None) -> DataFrame:
+def check_lines(lines: DataFrame, weights: Mapping[str, int] | None = None) -> DataFrame:
     """Add `ngram`, the weights and a `verdict` to corpus lines of the form `n-gram TAB weight [TAB ...]`.
 
     `weights` maps column names to tab fields, by default `cnt` to field 1. The verdict is the first that
@@ -57,7 +57,7 @@ def parse_records(lines: DataFrame, count_field: int = 1, on_malformed: str = "f
     if on_malformed == "fail":
         complaint = F.concat_ws(": ", F.lit("malformed corpus line"), "verdict", "line")
         sound = F.when(sound, True).otherwise(F.raise_error(complaint))
-    return judge_lines(lines, {"cnt": count_field}).where(sound).select("ngram", "cnt")
+    return check_lines(lines, {"cnt": count_field}).where(sound).select("ngram", "cnt")
 
 
 def sift_lines(lines: DataFrame, count_field: int = 1, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -67,7 +67,7 @@ def sift_lines(lines: DataFrame, count_field: int = 1, strict: bool = False) ->
     """
     sound = F.col("verdict") == OK
     summed = store(
-        judge_lines(lines, {"cnt": count_field})
+        check_lines(lines, {"cnt": count_field})
         .groupBy(
             F.when(sound, "").otherwise(F.col("file_name")).alias("file_name"),
             "verdict",
@@ -83,7 +83,7 @@ def sift_lines(lines: DataFrame, count_field: int = 1, strict: bool = False) ->
     return records, rejected
 
 
-def judge_yearly_lines(lines: DataFrame) -> DataFrame:
+def check_yearly_lines(lines: DataFrame) -> DataFrame:
     """Type lines of the form `n-gram TAB year TAB matches TAB pages TAB volumes`, and add a `verdict`."""
     line = F.col("line")
     year = natural_number(tab_field(line, 1), "[0-9]{1,4}").cast("int")
@@ -94,7 +94,7 @@ def judge_yearly_lines(lines: DataFrame) -> DataFrame:
         .otherwise(F.col("verdict"))
     )
     return (
-        judge_lines(lines, {"match_count": 2, "page_count": 3, "volume_count": 4})
+        check_lines(lines, {"match_count": 2, "page_count": 3, "volume_count": 4})
         .withColumn("pub_year", year)
         .withColumns({"n": gram_length("ngram"), "decade": decade_of(F.col("pub_year")), "verdict": verdict})
     )

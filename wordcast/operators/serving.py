@@ -6,7 +6,7 @@ import math
 from fractions import Fraction
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import constant_array
@@ -15,6 +15,7 @@ from wordcast.functions.text import CONTEXT, TRIGRAM
 from wordcast.operators.joins import lookup_all
 from wordcast.operators.ordering import number_rows
 from wordcast.sources.scratch import Stored, store
+from wordcast.sources.tables import one_row
 
 _CODES = 256
 # Probabilities closer together than this on the log scale share one code.
@@ -32,7 +33,7 @@ def assign_shards(model: DataFrame, shards: int = 16) -> DataFrame:
     at_quantile = number_rows(rows.df.select(*TRIGRAM), TRIGRAM, "place").where(F.col("place").isin(quantiles))
     borders = sorted({(row.w1, row.w2) for row in at_quantile.collect()})
 
-    def shard_between(first: int, last: int):
+    def shard_between(first: int, last: int) -> Column:
         if last - first <= 1:
             return F.lit(first)
         middle = (first + last) // 2
@@ -83,7 +84,7 @@ def quantize(model: DataFrame) -> tuple[DataFrame, DataFrame]:
     step = (high - low) / codes
     code = F.least(F.floor(F.try_divide(F.col("log_p") - low, F.lit(step))), F.lit(codes - 1))
     centres = constant_array(np.exp(low + (np.arange(codes) + 0.5) * step))
-    codebook = model.sparkSession.range(1, numPartitions=1).select(F.posexplode(centres).alias("code", "p_approx"))
+    codebook = one_row(model.sparkSession, F.posexplode(centres).alias("code", "p_approx"))
     return rows.df.select(*TRIGRAM, code.cast("int").alias("code")), codebook
 
 

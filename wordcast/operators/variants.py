@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from wordcast.functions.fields import OK
 from wordcast.functions.numbers import best_label, sum_where
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, gram_of, gram_words, unpointed
-from wordcast.operators.counting import GramCounts, count_rows, expand_prefixes, filter_alphabet, ngram_counts
+from wordcast.operators.counting import GramCounts, expand_prefixes, filter_alphabet, ngram_counts
 from wordcast.operators.joins import lookup_all
 from wordcast.operators.lexicon import vocabulary_coverage
 from wordcast.operators.model import model_of, usable_model
-from wordcast.operators.records import judge_lines, records_from_columns, sum_rows
+from wordcast.operators.records import check_lines, records_from_columns, sum_rows
 from wordcast.sources.scratch import Stored, store
 
 UNKNOWN_WORD = "<unk>"
@@ -29,7 +29,7 @@ def min_count_model(rows: DataFrame, min_count: int = 2, alphabet: str = HEBREW)
     They are dropped before counting, so they add nothing to the word and pair counts either.
     """
     frequent = records_from_columns(sum_rows(rows).where(F.col("cnt") >= min_count), alphabet)
-    return model_of(GramCounts(ngram_counts(expand_prefixes(frequent))))
+    return model_of(GramCounts.of(ngram_counts(expand_prefixes(frequent))))
 
 
 def unpointed_model(rows: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def unpointed_model(rows: DataFrame) -> DataFrame:
     clean = [unpointed(token).alias(token) for token in TRIGRAM]
     recovered = F.when(F.struct(*clean) != F.struct(*TRIGRAM), F.col("cnt")).otherwise(0)
     records = records_from_columns(sum_rows(rows).select(*clean, "cnt", recovered.alias("recovered")))
-    return model_of(GramCounts(ngram_counts(expand_prefixes(records), weights=("cnt", "recovered"))))
+    return model_of(GramCounts.of(ngram_counts(expand_prefixes(records), weights=("cnt", "recovered"))))
 
 
 def covering_vocabulary(counts: GramCounts, coverage: float = 0.95) -> DataFrame:
@@ -61,7 +61,7 @@ def close_vocabulary(counts: GramCounts, vocabulary: Stored) -> GramCounts:
         F.when(F.col("n") >= place, F.when(F.col(f"has_{w}"), F.col(w)).otherwise(UNKNOWN_WORD))
         for place, w in enumerate(TRIGRAM, 1)
     )
-    return GramCounts(ngram_counts(lookup_all(grams, known).withColumn("gram", gram_of(*words))))
+    return GramCounts.of(ngram_counts(lookup_all(grams, known).withColumn("gram", gram_of(*words))))
 
 
 def combined_model(counts_by_corpus: Mapping[str, DataFrame]) -> DataFrame:
@@ -69,7 +69,7 @@ def combined_model(counts_by_corpus: Mapping[str, DataFrame]) -> DataFrame:
     labelled = (counts.withColumn("corpus", F.lit(name)) for name, counts in counts_by_corpus.items())
     parts = (sum_where(F.col("corpus") == name, "cnt").alias(f"n3_{name}") for name in counts_by_corpus)
     summed = reduce(DataFrame.unionByName, labelled).groupBy("n", "gram").agg(*parts, F.sum("cnt").alias("cnt"))
-    return model_of(GramCounts(summed))
+    return model_of(GramCounts.of(summed))
 
 
 def compare_weightings(lines: DataFrame, fields: Mapping[str, int], alphabet: str = HEBREW) -> DataFrame:
@@ -79,10 +79,10 @@ def compare_weightings(lines: DataFrame, fields: Mapping[str, int], alphabet: st
     weights are summed in one pass over the corpus.
     """
     names = list(fields)
-    sound = judge_lines(lines, fields).where(F.col("verdict") == OK)
+    sound = check_lines(lines, fields).where(F.col("verdict") == OK)
     records = sound.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in names))
     wide = ngram_counts(filter_alphabet(expand_prefixes(records, 3), alphabet), weights=names)
-    counts = GramCounts(wide.unpivot(["n", "gram"], names, "weighting", "cnt"), by=["weighting"])
+    counts = GramCounts.of(wide.unpivot(["n", "gram"], names, "weighting", "cnt"), by=["weighting"])
 
     columns = []
     for name in names:

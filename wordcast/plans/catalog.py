@@ -22,7 +22,20 @@ from wordcast.plans import (
     words,
 )
 
-MODULES = (runs, models, exports, deliveries, reports, words, passages, keyboard, streams, estimates, learned, inspection)
+MODULES = (
+    runs,
+    models,
+    exports,
+    deliveries,
+    reports,
+    words,
+    passages,
+    keyboard,
+    streams,
+    estimates,
+    learned,
+    inspection,
+)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: member

@@ -31,7 +31,7 @@ def refresh_top_words(spark: SparkSession, data_dir: str, out: str | None = None
     """Update the published likeliest words with the latest delivery, and return the places that changed."""
     out = output_folder(spark, out)
     for rows in _earlier_and_latest(spark, data_dir):
-        counts = GramCounts(apply_deliveries(f"{out}/counts", rows).read(DELIVERED_COUNTS))
+        counts = GramCounts.of(apply_deliveries(f"{out}/counts", rows).read(DELIVERED_COUNTS))
         published = top_words.refresh_top_words(f"{out}/top_words", top_next_words(usable_model(counts)))
     return published.read(top_words.CHANGES)
 

@@ -10,7 +10,7 @@ from wordcast.operators import backoff, serving
 from wordcast.operators.model import usable_model
 from wordcast.plans.inputs import corpus_counts, corpus_model, output_folder
 from wordcast.sources.arpa import write_arpa
-from wordcast.sources.model_files import read_model, write_shards
+from wordcast.sources.model_files import read_shards, write_shards
 from wordcast.sources.scratch import store
 from wordcast.sources.stages import parse_stage
 from wordcast.sources.tables import read_table, save_table
@@ -21,7 +21,7 @@ def sort_model_into_shards(spark: SparkSession, data_dir: str, out: str | None =
     folder = f"{output_folder(spark, out)}/model"
     saved = parse_stage(read_table(spark, data_dir, "sort_input"), "model")
     write_shards(serving.assign_shards(saved.groupBy(*TRIGRAM).agg(F.max("p").alias("p")), shards), folder)
-    return read_model(spark, f"{folder}/shards").withColumnRenamed("file_no", "shard_no")
+    return read_shards(spark, folder)
 
 
 def export_encoded_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -29,8 +29,7 @@ def export_encoded_model(spark: SparkSession, data_dir: str, out: str | None = N
     out = output_folder(spark, out)
     counts = corpus_counts(spark, data_dir)
     model = store(usable_model(counts).select(*TRIGRAM, "p"))
-    vocabulary = store(serving.model_vocabulary(model.df, counts.words.df))
-    save_table(vocabulary.df, f"{out}/vocabulary")
+    vocabulary = store(serving.model_vocabulary(model.df, counts.words.df), at=f"{out}/vocabulary")
     return save_table(serving.encode_model(model, vocabulary).orderBy("id1", "id2", "id3"), f"{out}/trigrams")
 
 

@@ -54,7 +54,7 @@ def corpus_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_by_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word, pair and trigram counts with their words in columns; shorter grams end in nulls."""
-    orders = counting.split_by_order(_counts(spark, data_dir).table)
+    orders = counting.split_by_order(_counts(spark, data_dir).grams.df)
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), orders).select(*TRIGRAM, "cnt")
 
 
@@ -115,7 +115,7 @@ def write_model(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """The model as read back from a folder of consecutive ordered text files."""
     path = f"{output_folder(spark, out)}/model"
     model_files.write_model(trigram_probability(spark, data_dir), path)
-    return model_files.read_model(spark, path).drop("file_no")
+    return model_files.read_model(spark, path)
 
 
 def record_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def stage_io(spark: SparkSession, data_dir: str, out: str | None = None) -> Data
 
 
 def _counts(spark: SparkSession, data_dir: str) -> GramCounts:
-    return GramCounts(ngram_counts(spark, data_dir))
+    return GramCounts.of(ngram_counts(spark, data_dir))
 
 
 def _trigrams_and_counts(spark: SparkSession, data_dir: str) -> tuple[Stored, GramCounts]:

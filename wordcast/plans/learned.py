@@ -31,8 +31,7 @@ def learn_word_classes(spark: SparkSession, data_dir: str, out: str | None = Non
 def class_smoothed_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Blend the model with one over learned word classes, and compare each passage's perplexity under both."""
     counts = corpus_counts(spark, data_dir)
-    classes = store(word_classes.learn_classes(counts.pairs))
-    save_table(classes.df, f"{output_folder(spark, out)}/classes")
+    classes = store(word_classes.learn_classes(counts.pairs), at=f"{output_folder(spark, out)}/classes")
     return word_classes.blend_with_classes(text_table(spark, data_dir, "passages"), counts, classes)
 
 

@@ -5,7 +5,8 @@ from wordcast.plans import inputs_sql as sql
 STREAM_CORPUS_COUNTS = f"SELECT gram, n, cnt FROM {sql.TEXT_COUNTS} WHERE n <= 3"
 
 STREAM_MODEL_UPKEEP = f"""
-SELECT w1, w2, arg_min(w3, rank) AS w3, max(p) AS p, count(*) AS continuations FROM {sql.RANKED_MODEL} GROUP BY w1, w2"""
+SELECT w1, w2, arg_min(w3, rank) AS w3, max(p) AS p, count(*) AS continuations
+FROM {sql.RANKED_MODEL} GROUP BY w1, w2"""
 
 STREAM_SUGGESTIONS = f"""
 SELECT request_id, coalesce(array_to_string(list(w3 ORDER BY rank)[:5], ' '), '') AS suggestions, max(p) AS best_p

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wordcast.functions.fields import OK
 from wordcast.functions.numbers import sum_where
 from wordcast.operators.audits import verdicts_by_file
-from wordcast.operators.records import MalformedCorpusError, judge_lines, judge_yearly_lines
+from wordcast.operators.records import MalformedCorpusError, check_lines, check_yearly_lines
 from wordcast.sources.corpus import read_sequencefile, write_text
 from wordcast.sources.files import Files, workshop_for
 from wordcast.sources.scratch import store
@@ -30,14 +30,14 @@ def validate(lines: DataFrame, folder: str, count_field: int = 1, strict: bool =
 
     Returns the number of lines by file and verdict. If `strict`, one bad line is an error and nothing is written.
     """
-    judged = judge_lines(lines, {"cnt": count_field})
+    checked = check_lines(lines, {"cnt": count_field})
     bad = F.col("verdict") != OK
-    tally = judged.groupBy("file_name", "verdict", F.when(bad, F.col("line")).alias("line"))
+    tally = checked.groupBy("file_name", "verdict", F.when(bad, F.col("line")).alias("line"))
     tally = store(tally.agg(F.count("*").alias("copies")), bad=sum_where(bad, "copies"))
     if strict and tally.facts["bad"]:
         raise MalformedCorpusError(f"{tally.facts['bad']} malformed lines, such as {tally.df.where(bad).first()}")
     tally.df.where(bad).write.parquet(f"{folder}/quarantine")
-    write_text(judged.where(~bad), f"{folder}/sound")
+    write_text(checked.where(~bad), f"{folder}/sound")
     return verdicts_by_file(tally.df)
 
 
@@ -47,24 +47,24 @@ def convert(spark: SparkSession, corpus: str, folder: str) -> DataFrame:
     Returns the table. The folder appears only when it is complete, so a rerun that finds it has nothing to do.
     """
     if not Files(spark, folder).exists(f"{folder}/table"):
-        _write_converted(judge_yearly_lines(read_sequencefile(spark, corpus)), folder)
+        _write_converted(check_yearly_lines(read_sequencefile(spark, corpus)), folder)
     schema = ", ".join(f"{column} {kind}" for column, kind in _CONVERTED.items())
     return spark.read.schema(schema).parquet(f"{folder}/table")
 
 
-def _write_converted(judged: DataFrame, folder: str) -> None:
+def _write_converted(checked: DataFrame, folder: str) -> None:
     """Kept and rejected records share one scan and one write; a rejected one has its whole line as `ngram`."""
     kept = F.col("verdict") == OK
-    rows = judged.withColumns(
+    rows = checked.withColumns(
         {"ngram": F.when(kept, F.col("ngram")).otherwise(F.col("line")), "decade": F.when(kept, F.col("decade"))}
     )
-    with workshop_for(judged.sparkSession, folder) as workshop:
+    with workshop_for(checked.sparkSession, folder) as workshop:
         written, result = f"{workshop.path}/written", f"{workshop.path}/result"
         # Rebalancing gives files of even size, and splits the recent decades, which hold most of the rows.
         balanced = rows.select(*_CONVERTED, "verdict").hint("rebalance", "verdict", "decade")
         balanced.write.partitionBy("verdict", "decade").parquet(written)
         workshop.make_folder(f"{written}/verdict={OK}")
         workshop.move(f"{written}/verdict={OK}", f"{result}/table")
-        rejected = judged.sparkSession.read.schema("record_key bigint, ngram string, verdict string").parquet(written)
+        rejected = checked.sparkSession.read.schema("record_key bigint, ngram string, verdict string").parquet(written)
         rejected.selectExpr("record_key", "verdict AS reason", "ngram AS line").write.parquet(f"{result}/quarantine")
         workshop.move(result, folder)

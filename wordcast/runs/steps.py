@@ -73,8 +73,8 @@ def count(run: Run) -> GramCounts:
         lines = read_corpus(run.spark, settings.corpus, settings.file_format)
         records, rejected = sift_lines(lines, settings.count_field, settings.strict)
         rejected.write.parquet(attempt.quarantine)
-        counts = GramCounts(count_records(records, settings.alphabet))
-        write_stage(counts.table, "counts", attempt.output)
+        counts = GramCounts.of(count_records(records, settings.alphabet))
+        write_stage(counts.grams.df, "counts", attempt.output)
     _save_total(run, counts.total)
     return counts
 
@@ -83,7 +83,7 @@ def join(run: Run, counts: GramCounts | None = None) -> DataFrame:
     """Attach word and pair counts to every trigram, null where absent, and save one line for each lookup."""
     with run.attempt("join") as attempt:
         if counts is None:
-            counts = GramCounts(_largest_counts(_take_over(run, "count", "counts", attempt)))
+            counts = GramCounts.of(_largest_counts(_take_over(run, "count", "counts", attempt)))
         trigrams = counts.trigrams.select(*TRIGRAM, F.col("cnt").alias("n3"))
         joined = store(join_slots(trigrams, counts, LOWER_SLOTS).select(*TRIGRAM, *SLOTS)).df
         write_stage(split_partials(joined), "partials", attempt.output)
@@ -113,7 +113,7 @@ def sort(run: Run, model: DataFrame | None = None) -> None:
 
 def result(run: Run) -> DataFrame:
     """The lines of a finished run's model, as (line_no, w1, w2, w3, p)."""
-    return read_model(run.spark, run.finished("sort").output).drop("file_no")
+    return read_model(run.spark, run.finished("sort").output)
 
 
 def saved_counts(run: Run) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordcast.sources.model_files import write_single_file
 from wordcast.sources.scratch import store
+from wordcast.sources.tables import one_row
 
 _ORDERS = (1, 2, 3)
 
@@ -17,9 +18,7 @@ def write_arpa(model: DataFrame, path: str) -> DataFrame:
     sizes = "\n".join(f"ngram {n}={grams.facts[f'order{n}']}" for n in _ORDERS)
     # A heading sorts before the grams of its order, since its gram is empty.
     headings = [f"\\data\\\n{sizes}", *(f"\n\\{n}-grams:" for n in _ORDERS), "\n\\end\\"]
-    frame = model.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(headings)).alias("n", "line"), F.lit("").alias("gram")
-    )
+    frame = one_row(model.sparkSession, F.posexplode(F.lit(headings)).alias("n", "line"), F.lit("").alias("gram"))
     entries = grams.df.select("n", "gram", F.concat_ws("\t", "log10_p", "gram", "log10_backoff").alias("line"))
     write_single_file(entries.unionByName(frame).orderBy("n", "gram"), path)
     return grams.df

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import UnsupportedOperationException
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+LARGEST_COPY = 4 << 30
+
 _PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.txt")
 _COPY_BUFFER_BYTES = 1 << 20
 
@@ -47,58 +51,50 @@ class Files:
 
     def read_note(self, path: str) -> str:
         """The content of a small metadata file."""
-        stream = self._fs.open(self._path(path))
-        try:
+        with closing(self._fs.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_note(self, path: str, text: str) -> None:
         """Create a small metadata file that appears whole or not at all. Fails if it exists."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
-        try:
+        with closing(self._fs.create(self._path(draft), False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
         self.move(draft, path)
 
     def splice_parts(self, folder: str, target: str) -> None:
         """Turn the text parts that one Spark write left in `folder` into one file, in task order.
 
-        HDFS only relinks blocks for this. A store without `concat` has the bytes streamed across instead.
+        HDFS only relinks blocks for this. On a store that cannot, the bytes are copied, but no more than
+        LARGEST_COPY: a larger target becomes the folder of ordered parts, which Spark reads just the same.
         """
-        # The local file system offers `concat` only beneath its checksum layer.
-        fs = self._fs.getRawFileSystem() if self._fs.getScheme() == "file" else self._fs
-        found = filter(None, map(_PART_FILE.fullmatch, self.names(folder)))
-        parts = [self._path(folder, m[0]) for m in sorted(found, key=lambda m: (int(m[1]), int(m[2])))]
-        parts = [part for part in parts if fs.getFileStatus(part).getLen()]
-        whole = self._path(folder, "whole")
-        fs.create(whole, False).close()
-        if parts:
-            try:
-                fs.concat(whole, self._path_array(parts))
-            except (UnsupportedOperationException, Py4JJavaError):
-                self._copy_into(fs, whole, parts)
+        found = sorted(filter(None, map(_PART_FILE.fullmatch, self.names(folder))), key=_task_and_file_no)
+        sized = [(part, self._fs.getFileStatus(part).getLen()) for part in (self._path(folder, m[0]) for m in found)]
+        parts, whole = [part for part, size in sized if size], self._path(folder, "whole")
+        if parts and self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
+            self._concat(parts, whole)
+        elif sum(size for _, size in sized) <= LARGEST_COPY:
+            self._copy(parts, whole)
+        else:
+            log.warning("%s is too large to be made one file on this store; it is a folder of ordered parts", target)
+            whole = self._path(folder)
         self.move(whole.toString(), target)
 
-    def _path_array(self, paths: list):
-        array = self._gateway.new_array(self._path, len(paths))
-        for index, path in enumerate(paths):
-            array[index] = path
-        return array
+    def _concat(self, parts: list[JavaObject], whole: JavaObject) -> None:
+        sources = self._gateway.new_array(self._path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = part
+        self._fs.create(whole, False).close()
+        self._fs.concat(whole, sources)
 
-    def _copy_into(self, fs, whole, parts: list) -> None:
-        sink = fs.create(whole, True)
-        try:
+    def _copy(self, parts: list[JavaObject], whole: JavaObject) -> None:
+        with closing(self._fs.create(whole, False)) as sink:
             for part in parts:
-                source = fs.open(part)
-                try:
+                with closing(self._fs.open(part)) as source:
                     self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
-                finally:
-                    source.close()
-        finally:
-            sink.close()
+
+
+def _task_and_file_no(part_name: re.Match) -> tuple[int, int]:
+    return int(part_name[1]), int(part_name[2])
 
 
 class OwnFolder(Files):

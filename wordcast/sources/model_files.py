@@ -31,13 +31,25 @@ def write_model(model: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of an ordered model file, or of a folder of numbered ones, with `file_no` and `line_no`."""
-    scan = spark.read.text(path).withColumnRenamed("value", "line")
-    rows = scan.select("_metadata.file_name", "_metadata.file_block_start", *STAGES["model"].columns())
-    split = ["file_name", "file_block_start"]
-    file_no = F.regexp_extract("file_name", r"-([0-9]+)", 1).try_cast("int")
-    numbered = number_blocks(rows, split, "line_no", [file_no, *split])
-    return numbered.select(file_no.alias("file_no"), "line_no", *TRIGRAM, "p")
+    """What `write_model` wrote, as (line_no, w1, w2, w3, p). Even a single file is read by many tasks."""
+    return _read_numbered(spark, path).drop("shard_no")
+
+
+def read_shards(spark: SparkSession, path: str) -> DataFrame:
+    """What `write_shards` wrote, as (shard_no, line_no, w1, w2, w3, p); the lines are numbered across shards."""
+    return _read_numbered(spark, f"{path}/shards")
+
+
+def _read_numbered(spark: SparkSession, path: str) -> DataFrame:
+    scan = spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line")
+    rows = scan.select("_metadata.file_path", "_metadata.file_block_start", *STAGES["model"].columns())
+    split = ["file_path", "file_block_start"]
+    shard_no, part_no = (
+        F.regexp_extract("file_path", pattern, 1).try_cast("int")
+        for pattern in (r"/shard-([0-9]+)\.txt(/[^/]*)?$", r"/part-([0-9]+)-[^/]*$")
+    )
+    numbered = number_blocks(rows, split, "line_no", [shard_no, part_no, *split])
+    return numbered.select(shard_no.alias("shard_no"), "line_no", *TRIGRAM, "p")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

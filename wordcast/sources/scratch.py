@@ -66,16 +66,20 @@ class Stored:
     facts: Mapping[str, Any] = field(default_factory=dict)
     folder: OwnFolder | None = None
 
+    def derived(self, df: DataFrame) -> Stored:
+        """Another table that is known to be no larger than this one, and so need not be written to be measured."""
+        return Stored(df, self.rows, self.size)
+
     def select(self, *columns: Column | str) -> Stored:
-        """Some of the columns, perhaps renamed or split. The bounds still hold."""
-        return Stored(self.df.select(*columns), self.rows, self.size)
+        """Some of the columns, perhaps renamed or split."""
+        return self.derived(self.df.select(*columns))
 
     def renamed(self, *unchanged: str, **old_names: str) -> Stored:
         """Only the named columns; `new="old"` gives one a new name."""
         return self.select(*unchanged, *(F.col(old).alias(new) for new, old in old_names.items()))
 
     def where(self, condition: Column) -> Stored:
-        return Stored(self.df.where(condition), self.rows, self.size)
+        return self.derived(self.df.where(condition))
 
     def in_session(self, spark: SparkSession) -> Stored:
         """The table that `store` returned, read by another session."""
@@ -102,16 +106,31 @@ def _variable_size(column: StructField) -> str | None:
     return None if isinstance(kind, AtomicType) else f"octet_length(to_json({name}))"
 
 
-def store(df: DataFrame, partition_by: Sequence[str] = (), **facts: Column) -> Stored:
-    """Write a table to scratch and read it back. `facts` are aggregates computed on the way, for free."""
+def store(df: DataFrame, partition_by: Sequence[str] = (), at: str | None = None, **facts: Column) -> Stored:
+    """Write a table to scratch, or to the new path `at`, and read it back.
+
+    It is measured while it is written, and so are the `facts`, which are further aggregates.
+    """
     spark = df.sparkSession
-    folder = scratch_folder(spark)
-    measures = {"_rows": F.count("*"), "_size": F.sum(row_size(df)), **facts}
+    folder = None if at else scratch_folder(spark)
+    path = at or folder.path
     observation = Observation()
-    observed = df.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
-    observed.write.partitionBy(*partition_by).parquet(folder.path, mode="append")
-    found = observation.get
-    table = spark.read.schema(df.schema).parquet(folder.path)
+    writer = df.observe(observation, *_measures(df, facts)).write.partitionBy(*partition_by)
+    writer.parquet(path, mode="errorifexists" if at else "append")
+    return _measured(spark.read.schema(df.schema).parquet(path), observation.get, folder)
+
+
+def measure(table: DataFrame, **facts: Column) -> Stored:
+    """Treat a table that is already on disk as stored. It is scanned once, but not copied."""
+    return _measured(table, table.agg(*_measures(table, facts)).first().asDict())
+
+
+def _measures(df: DataFrame, facts: Mapping[str, Column]) -> list[Column]:
+    measures = {"_rows": F.count("*"), "_size": F.sum(row_size(df)), **facts}
+    return [aggregate.alias(name) for name, aggregate in measures.items()]
+
+
+def _measured(table: DataFrame, found: dict[str, Any], folder: OwnFolder | None = None) -> Stored:
     return Stored(table, found.pop("_rows"), found.pop("_size") or 0, found, folder)
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 _LINES = {"file_name": "string", "line": "string"}
 
@@ -89,6 +89,11 @@ def save_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
+    """Constants as a table, made in the JVM. A generator among them may give more rows."""
+    return spark.range(1, numPartitions=1).select(*columns)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Give every core a share of a scanned table that has too few splits. Larger tables are left alone."""
     cores = table.sparkSession.sparkContext.defaultParallelism

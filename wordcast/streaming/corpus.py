@@ -41,6 +41,6 @@ def keep_best_words(
 
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
         snapshot = add_counts(snapshot, count_rows(used_rows(batch), alphabet))
-        return snapshot.rewrite(BEST_WORDS, best_next_word(usable_model(GramCounts(snapshot.read(COUNTS)))))
+        return snapshot.rewrite(BEST_WORDS, best_next_word(usable_model(GramCounts.of(snapshot.read(COUNTS)))))
 
     return maintain(ngrams, folder, update, every)

@@ -11,25 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from wordcast.sources.corpus import named_lines, text_rows
+from wordcast.sources.corpus import text_rows
 from wordcast.sources.scratch import scratch_folder
 from wordcast.sources.tables import spread
+from wordcast.streaming.inbox import watch_table, watch_text
 
 Job = Callable[[DataFrame], StreamingQuery]
 
 
-def watch_text(spark: SparkSession, inbox: str) -> DataFrame:
-    """The (file_name, line) rows of the text files that arrive in a folder."""
-    return named_lines(spark.readStream.option("recursiveFileLookup", True).text(inbox))
-
-
-def watch_table(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
-
-
 def replay_text(lines: DataFrame, job: Job, waves: int = 3) -> None:
     """Replay the `line` column as text files."""
     _replay(text_rows(spread(lines), files_per_task=waves), "text", watch_text, job, waves)

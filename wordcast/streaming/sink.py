@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordcast.sources.files import Files
 from wordcast.sources.scratch import Stored, scratch_scope, store
 from wordcast.sources.snapshots import Snapshot
 
@@ -28,7 +29,9 @@ def maintain(
     The batch's number is committed with the tables, so a batch that Spark repeats after a failure is skipped.
     The query stops when it has read what has arrived, unless `every` gives an interval such as '1 minute'.
     """
-    current = Snapshot.latest(stream.sparkSession, folder)
+    current, checkpoint = Snapshot.latest(stream.sparkSession, folder), f"{folder}/checkpoint"
+    if "batch" in current.notes and not Files(stream.sparkSession, folder).exists(checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which rows the tables already hold")
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         nonlocal current
@@ -39,7 +42,7 @@ def maintain(
         with scratch_scope():
             current = update(current, batch).note(batch=batch_no).publish()
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
