@@ -23,7 +23,8 @@ def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = open_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    """All cores, and a second attempt for a task that fails."""
+    session = open_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

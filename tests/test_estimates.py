@@ -78,7 +78,6 @@ def test_sketched_counts_are_never_too_low_and_rarely_much_too_high(spark, data,
     found = tuples(estimates.approx_count_lookup(spark, data, str(tmp_path)))
     assert {row[:3]: row[3] for row in found} == brute.windows_of(data)
     errors = [row[4] - counts[row[:3]] for row in found]
-    assert min(errors) >= 0
-    assert sum(error <= counts.total() / 100_000 for error in errors) >= 0.98 * len(errors)
-    cells = [row.cell for row in spark.read.parquet(f"{tmp_path}/sketch").select("cell").collect()]
-    assert 0 <= min(cells) and max(cells) < sketches.SKETCH_DEPTH * sketches.SKETCH_WIDTH
+    allowed = counts.total() / 100_000
+    assert min(errors) >= 0 and sum(error <= allowed for error in errors) >= 0.98 * len(errors)
+    assert spark.read.parquet(f"{tmp_path}/sketch").count() == sketches.SKETCH_DEPTH * sketches.SKETCH_WIDTH

@@ -88,6 +88,12 @@ def test_a_bad_format_or_run_id_is_refused_before_anything_is_written(spark, roo
     assert not Path(root).exists()
 
 
+def test_a_mistyped_corpus_path_does_not_use_up_the_run_id(spark, root, corpus):
+    with pytest.raises(FileNotFoundError):
+        steps.create(spark, root, f"{corpus}/*.seq", "seq", "spring")
+    assert steps.count(steps.create(spark, root, f"{corpus}/f*.txt", "text", "spring")).total == 15
+
+
 def test_a_step_quarantines_what_it_cannot_use(spark, root):
     run = Run(spark, root)
     with pytest.raises(FileNotFoundError, match="count step"):

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, configured, data_folder, final_plan, frame, tuples
@@ -104,6 +105,19 @@ def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, like_a_
     assert_rows(found, expected)
 
 
+def test_tasks_that_fail_halfway_change_neither_the_rows_nor_their_measures(like_a_cluster, skewed, table):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("the executor went away")
+
+    joined = lookup(skewed, table, ["key"])
+    stored = store(joined.mapInArrow(fail_once, joined.schema), total=F.sum("value"))
+    expected = tuples(skewed.df.join(table.df, "key", "left"))
+    assert_rows(stored.df, expected)
+    assert (stored.rows, stored.facts["total"]) == (ROWS, sum(value or 0 for _, value in expected))
+
+
 def test_top_k_limits_each_task_before_the_shuffle_even_after_a_join_on_its_key(like_a_cluster, skewed, table):
     plan = final_plan(top_k(lookup(skewed, table, ["key"]), ["key"], ["value"], 3))
     assert re.search(r"Exchange hashpartitioning\(key#\d+, 8\).*\n.*WindowGroupLimit .* Partial", plan)

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,12 @@ def test_existing_files_are_never_replaced(spark, tmp_path):
     assert path.read_text() == "kept"
 
 
+def test_a_cluster_without_a_shared_checkpoint_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
+
+
 def test_scratch_tables_are_measured_and_live_in_the_checkpoint_folder(spark):
     with scratch_scope():
         stored = store(frame(spark, [("abc", 1), (None, 2)], "word string, cnt long"), total=F.sum("cnt"))

@@ -22,16 +22,15 @@ from wordcast.session import open_session
 from wordcast.sources.corpus import FORMATS
 
 _ALPHABETS = {"hebrew": HEBREW, "letters": LETTERS}
-_FROM_CORPUS = {"run": steps.start, "count": steps.start_with_count}
-_FROM_RUN_ID = {"join": steps.join, "calculate": steps.calculate, "sort": steps.sort, "resume": steps.resume}
-_PURPOSES = {
-    "run": "count, join, calculate and sort a corpus",
-    "count": "count a corpus and stop",
-    "join": "attach word and pair counts to a run's trigrams",
-    "calculate": "compute a run's probabilities",
-    "sort": "write a run's ordered model",
-    "resume": "finish a run that stopped",
+_RUN_COMMANDS = {
+    "run": (steps.resume, "count, join, calculate and sort a corpus"),
+    "count": (steps.count, "count a corpus and stop"),
+    "join": (steps.join, "attach word and pair counts to a run's trigrams"),
+    "calculate": (steps.calculate, "compute a run's probabilities"),
+    "sort": (steps.sort, "write a run's ordered model"),
+    "resume": (steps.resume, "finish a run that stopped"),
 }
+_FROM_CORPUS = ("run", "count")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -51,11 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    for name, purpose in _PURPOSES.items():
+    for name, (_, purpose) in _RUN_COMMANDS.items():
         command = commands.add_parser(name, help=purpose)
         command.add_argument("--root", required=True, help="the folder that holds all runs")
-        command.add_argument("--run-id", required=name in _FROM_RUN_ID)
-        command.set_defaults(action=_start_run if name in _FROM_CORPUS else _continue_run)
+        command.add_argument("--run-id", required=name not in _FROM_CORPUS)
+        command.set_defaults(action=_work_on_run)
         if name in _FROM_CORPUS:
             _add_corpus_arguments(command)
 
@@ -79,13 +78,19 @@ def _add_corpus_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--parts", action="store_true", help="leave the model as ordered parts, not as one file")
 
 
-def _session(options: argparse.Namespace) -> SparkSession:
-    return open_session(options.master)
+def _work_on_run(options: argparse.Namespace) -> None:
+    spark = open_session(options.master)
+    run = _create_run(spark, options) if options.command in _FROM_CORPUS else Run(spark, options.root, options.run_id)
+    print(f"run id: {run.run_id}")
+    work, _ = _RUN_COMMANDS[options.command]
+    work(run)
+    if run.is_finished("sort"):
+        print(f"model: {run.finished('sort').output}")
 
 
-def _start_run(options: argparse.Namespace) -> None:
-    run = _FROM_CORPUS[options.command](
-        _session(options),
+def _create_run(spark: SparkSession, options: argparse.Namespace) -> Run:
+    return steps.create(
+        spark,
         options.root,
         options.corpus,
         options.format,
@@ -96,19 +101,6 @@ def _start_run(options: argparse.Namespace) -> None:
         ties=options.ties,
         single_file=not options.parts,
     )
-    _report(run)
-
-
-def _continue_run(options: argparse.Namespace) -> None:
-    run = Run(_session(options), options.root, options.run_id)
-    _FROM_RUN_ID[options.command](run)
-    _report(run)
-
-
-def _report(run: Run) -> None:
-    print(f"run id: {run.run_id}")
-    if run.is_finished("sort"):
-        print(f"model: {run.finished('sort').output}")
 
 
 def _list_jobs(_: argparse.Namespace) -> None:
@@ -119,7 +111,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     settings = dict(_parse_setting(options.name, setting) for setting in options.set)
-    result = JOBS[options.name](_session(options), options.data, **settings)
+    result = JOBS[options.name](open_session(options.master), options.data, **settings)
     if options.result:
         result.write.parquet(options.result)
     else:

@@ -1,19 +1,13 @@
-"""Classes of words that have similar neighbours, and a model that uses them to score unseen word sequences."""
+"""Classes of words that have similar neighbours."""
 
 from __future__ import annotations
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.functions.numbers import constant_array, or_zero
-from wordcast.functions.smoothing import open_score
-from wordcast.functions.text import HEBREW, TRIGRAM
-from wordcast.operators.counting import GramCounts
-from wordcast.operators.evaluation import perplexity, windows
-from wordcast.operators.joins import FixedRows, lookup, lookup_all
-from wordcast.operators.model import attach_counts_to_text
+from wordcast.functions.numbers import constant_array
+from wordcast.operators.joins import FixedRows
 from wordcast.operators.ordering import number_rows
 from wordcast.sources.scratch import Stored, store
 
@@ -23,9 +17,6 @@ CLASSES = 32
 _FOLLOWS, _PRECEDES, _ITSELF = 0, 1, 2
 # In each pass a random quarter of the words sits still, which keeps neighbours from swapping classes for ever.
 _SITTING_OUT = 4
-# Observations that the shorter history is worth when class trigrams are smoothed.
-_CLASS_SMOOTHING = 30.0
-_BLEND_WEIGHTS = [step / 20 for step in range(20)]
 
 
 def learn_classes(pairs: Stored, classes: int = CLASSES, passes: int = 8) -> DataFrame:
@@ -100,58 +91,3 @@ def _best_class(affinities: np.ndarray) -> Column:
         return (F.array_position(fits, F.array_max(fits)) - 1).cast("int")
 
     return F.aggregate("neighbours", constant_array(np.zeros(len(affinities))), add_neighbour, best_place)
-
-
-def blend_with_classes(
-    passages: DataFrame, counts: GramCounts, words: Stored, classes: int = CLASSES, alphabet: str = HEBREW
-) -> DataFrame:
-    """Score passages with the trigram model alone, and blended with a trigram model over the classes of `words`.
-
-    The class model predicts a word's class from those of the two before it, and the word from its class. Its
-    `class_weight` in the blend is fitted on the passages that are not held out, so the others are a fair test.
-    Words without a class share an extra one. Gives one row for each passage that has a window.
-    """
-    labels = [f"class{place}" for place in (1, 2, 3)]
-    class_of = [(words.renamed(**{w: "word", label: "class_id"}), [w]) for w, label in zip(TRIGRAM, labels)]
-    class_counts = lookup_all(counts.trigrams, class_of).fillna(classes, labels).groupBy(labels).agg(F.sum("cnt"))
-    transitions = _class_transitions(class_counts, labels, classes + 1)
-
-    class_weights = words.df.groupBy("class_id").agg(F.sum("weight").alias("class_total"))
-    emissions = lookup(words, class_weights, ["class_id"]).select(
-        F.col("word").alias("w3"), (F.col("weight") / F.col("class_total")).alias("emission")
-    )
-    by_words = attach_counts_to_text(windows(passages, ["passage_id", "held_out"], alphabet), counts).select(
-        "passage_id", "held_out", *TRIGRAM, (F.col("n3") == 0).alias("unseen"), open_score().alias("by_words")
-    )
-    by_classes = F.col("transition") * F.coalesce("emission", F.lit(1 / max(words.rows, 1)))
-    scores = store(
-        lookup_all(by_words, [*class_of, (store(emissions), ["w3"])])
-        .fillna(classes, labels)
-        .join(F.broadcast(transitions), labels)
-        .select("passage_id", "held_out", "unseen", "by_words", by_classes.alias("by_classes"))
-    ).df
-
-    def blended(weight: float) -> Column:
-        return (1 - weight) * F.col("by_words") + weight * F.col("by_classes")
-
-    fits = scores.where(~F.col("held_out")).agg(*(or_zero(F.sum(F.log(blended(w)))) for w in _BLEND_WEIGHTS)).first()
-    best = _BLEND_WEIGHTS[int(np.argmax(list(fits)))]
-    return scores.groupBy("passage_id", "held_out").agg(
-        F.count("*").alias("windows"),
-        F.count_if("unseen").alias("unseen_windows"),
-        F.lit(best).alias("class_weight"),
-        perplexity(F.col("by_words"), F.lit(1)).alias("trigram_perplexity"),
-        perplexity(blended(best), F.lit(1)).alias("blended_perplexity"),
-    )
-
-
-def _class_transitions(class_counts: DataFrame, labels: list[str], size: int) -> DataFrame:
-    """The smoothed chance of each class after each two classes: `size` cubed rows, whatever the corpus."""
-    seen = np.zeros((size, size, size))
-    for first, second, third, count in class_counts.collect():
-        seen[first, second, third] = count
-    chances = np.full(size, 1 / size)
-    for table in (seen.sum(axis=(0, 1)), seen.sum(axis=0), seen):
-        chances = (table + _CLASS_SMOOTHING * chances) / (table.sum(axis=-1, keepdims=True) + _CLASS_SMOOTHING)
-    places = np.indices(seen.shape, dtype=np.int32).reshape(len(labels), -1)
-    return class_counts.sparkSession.createDataFrame(pa.table([*places, chances.ravel()], [*labels, "transition"]))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wordcast.functions.numbers import or_zero, sum_where
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, fullmatch, gram_length, gram_words
 from wordcast.operators.records import all_words, records_from_columns, rows_from_text, sum_rows, used_rows
-from wordcast.sources.scratch import Stored, row_size, store
+from wordcast.sources.scratch import Stored, measure, row_size, store
 
 ORDERS = (1, 2, 3)
 

@@ -51,13 +51,18 @@ def check_lines(lines: DataFrame, weights: Mapping[str, int] | None = None) -> D
 
 def parse_records(lines: DataFrame, count_field: int = 1, on_malformed: str = "fail") -> DataFrame:
     """One record for each well-formed line. A malformed line fails the job, or is dropped."""
+    return parse_weights(lines, {"cnt": count_field}, on_malformed)
+
+
+def parse_weights(lines: DataFrame, weights: Mapping[str, int], on_malformed: str = "fail") -> DataFrame:
+    """Like `parse_records`, for lines that must have a weight in each of several tab fields."""
     if on_malformed not in ON_MALFORMED:
         raise ValueError(f"on_malformed must be one of {ON_MALFORMED}, not {on_malformed!r}")
-    sound = F.col("verdict") == OK
+    record = F.when(F.col("verdict") == OK, F.array(F.struct("ngram", *weights)))
     if on_malformed == "fail":
-        complaint = F.concat_ws(": ", F.lit("malformed corpus line"), "verdict", "line")
-        sound = F.when(sound, True).otherwise(F.raise_error(complaint))
-    return check_lines(lines, {"cnt": count_field}).where(sound).select("ngram", "cnt")
+        record = record.otherwise(F.raise_error(F.concat_ws(": ", F.lit("malformed corpus line"), "verdict", "line")))
+    # A filter would be pushed below the parsing and repeat it for each of its tests. A generator is not.
+    return check_lines(lines, weights).select(F.inline(record))
 
 
 def sift_lines(lines: DataFrame, count_field: int = 1, strict: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +118,8 @@ def with_decade(rows: DataFrame) -> DataFrame:
 def sum_rows(rows: DataFrame, by: Sequence[str] = (), weights: Sequence[str] = ("cnt",)) -> DataFrame:
     """Sum rows with the same tokens.
 
-    A yearly corpus repeats an n-gram about a hundred times, so doing this first leaves little for the alphabet
-    test and the prefix expansion to do.
+    A yearly corpus repeats an n-gram for every year that has it. Summing first means that the alphabet test and
+    the prefix expansion see it only once.
     """
     return rows.groupBy(*by, *TRIGRAM).agg(*(F.sum(weight).alias(weight) for weight in weights))
 

@@ -101,19 +101,20 @@ def _sketch_cells() -> list[Column]:
 
 
 def count_min_sketch(rows: DataFrame, alphabet: str = HEBREW) -> DataFrame:
-    """The nonzero (cell, cnt) of a count-min sketch of the trigrams. Sketches merge by adding their cells."""
-    cells = rows.where(all_words(alphabet)).select(F.explode(F.array(*_sketch_cells())).alias("cell"), "cnt")
-    return cells.groupBy("cell").agg(F.sum("cnt").alias("cnt"))
+    """A count-min sketch of the trigrams: a fixed number of (cell, cnt) rows. Sketches merge by adding cells."""
+    hits = rows.where(all_words(alphabet)).select(F.explode(F.array(*_sketch_cells())).alias("cell"), "cnt")
+    blank = rows.sparkSession.range(SKETCH_DEPTH * SKETCH_WIDTH).select(F.col("id").cast("int"), F.lit(0))
+    return hits.union(blank).groupBy("cell").agg(F.sum("cnt").alias("cnt"))
 
 
 def estimate_counts(trigrams: DataFrame, sketch: DataFrame) -> DataFrame:
     """Add an `estimate` of each trigram's count that is never too low.
 
-    The sketch has at most SKETCH_DEPTH * SKETCH_WIDTH cells whatever the corpus, so it is always broadcast.
+    The sketch has SKETCH_DEPTH * SKETCH_WIDTH cells whatever the corpus, so it is always broadcast.
     """
     joined, readings = trigrams, []
     for row, cell in enumerate(_sketch_cells()):
-        cells = F.broadcast(sketch.select("cell", F.col("cnt").alias(f"_row{row}")))
+        cells = F.broadcast(sketch.where(F.col("cnt") > 0).select("cell", F.col("cnt").alias(f"_row{row}")))
         joined = joined.withColumn("cell", cell).join(cells, "cell", "left")
         readings.append(or_zero(f"_row{row}"))
     return joined.select(*trigrams.columns, F.least(*readings).alias("estimate"))

@@ -10,14 +10,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.functions.fields import OK
 from wordcast.functions.numbers import best_label, sum_where
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, gram_of, gram_words, unpointed
 from wordcast.operators.counting import GramCounts, expand_prefixes, filter_alphabet, ngram_counts
 from wordcast.operators.joins import lookup_all
 from wordcast.operators.lexicon import vocabulary_coverage
 from wordcast.operators.model import model_of, usable_model
-from wordcast.operators.records import check_lines, records_from_columns, sum_rows
+from wordcast.operators.records import parse_weights, records_from_columns, sum_rows
 from wordcast.sources.scratch import Stored, store
 
 UNKNOWN_WORD = "<unk>"
@@ -79,8 +78,7 @@ def compare_weightings(lines: DataFrame, fields: Mapping[str, int], alphabet: st
     weights are summed in one pass over the corpus.
     """
     names = list(fields)
-    sound = check_lines(lines, fields).where(F.col("verdict") == OK)
-    records = sound.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in names))
+    records = parse_weights(lines, fields, "drop").groupBy("ngram").agg(*(F.sum(name).alias(name) for name in names))
     wide = ngram_counts(filter_alphabet(expand_prefixes(records, 3), alphabet), weights=names)
     counts = GramCounts.of(wide.unpivot(["n", "gram"], names, "weighting", "cnt"), by=["weighting"])
 

@@ -27,6 +27,6 @@ def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_count_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the trigram counts as a sketch of bounded size, and look up the passages' trigrams in it."""
+    """Write the trigram counts as a sketch of fixed size, and look up the passages' trigrams in it."""
     sketch = save_table(sketches.count_min_sketch(corpus_rows(spark, data_dir)), f"{output_folder(spark, out)}/sketch")
     return sketches.estimate_counts(count_windows(text_table(spark, data_dir, "passages")), sketch)

@@ -7,7 +7,15 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.functions.text import CONTEXT
-from wordcast.learning import acceptance, calibration, interpolation, naive_bayes, word_classes, word_vectors
+from wordcast.learning import (
+    acceptance,
+    calibration,
+    class_model,
+    interpolation,
+    naive_bayes,
+    word_classes,
+    word_vectors,
+)
 from wordcast.operators.evaluation import count_windows
 from wordcast.operators.ranking import top_next_words
 from wordcast.plans.inputs import corpus_counts, corpus_model, corpus_pairs, corpus_rows, output_folder, text_table
@@ -29,10 +37,12 @@ def learn_word_classes(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def class_smoothed_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Blend the model with one over learned word classes, and compare each passage's perplexity under both."""
+    """Write a model over learned word classes, and show what blending it in does to each passage's perplexity."""
+    out = output_folder(spark, out)
     counts = corpus_counts(spark, data_dir)
-    classes = store(word_classes.learn_classes(counts.pairs), at=f"{output_folder(spark, out)}/classes")
-    return word_classes.blend_with_classes(text_table(spark, data_dir, "passages"), counts, classes)
+    classes = store(word_classes.learn_classes(counts.pairs), at=f"{out}/classes")
+    transitions = save_table(class_model.fit_transitions(counts.trigrams, classes), f"{out}/transitions")
+    return class_model.blend_and_score(text_table(spark, data_dir, "passages"), counts, classes, transitions)
 
 
 def learn_word_vectors(spark: SparkSession, data_dir: str, out: str | None = None, size: int = 32) -> DataFrame:

@@ -30,7 +30,8 @@ def build_model_sequence(spark: SparkSession, data_dir: str, out: str | None = N
 
 def count_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count the text corpus, and return the saved counts with the saved total as the gram '*C0*'."""
-    run = steps.start_with_count(spark, output_folder(spark, out), text_files(spark, data_dir), "text")
+    run = steps.create(spark, output_folder(spark, out), text_files(spark, data_dir), "text")
+    steps.count(run)
     total = read_stage(spark, "total", run.total_path).select(F.lit(TOTAL_GRAM), F.lit(0), "c0")
     return steps.saved_counts(run).select("gram", "n", "cnt").union(total)
 

@@ -6,6 +6,7 @@ Within one process a step also hands its typed result to the next, which then ha
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from wordcast.operators.ranking import settle_ties
 from wordcast.operators.records import sift_lines
 from wordcast.runs.run import STEPS, Attempt, Run, Settings
 from wordcast.sources.corpus import read_corpus, read_text, write_text
+from wordcast.sources.files import Files
 from wordcast.sources.model_files import read_model, write_model, write_single_file
 from wordcast.sources.scratch import store
 from wordcast.sources.stages import parse_stage, read_stage, unusable_lines, write_stage
@@ -33,20 +35,19 @@ from wordcast.sources.stages import parse_stage, read_stage, unusable_lines, wri
 log = logging.getLogger(__name__)
 
 
-def start(
+def create(
     spark: SparkSession, root: str, corpus: str, file_format: str, run_id: str | None = None, **options: Any
 ) -> Run:
-    """Run all four steps on a folder of corpus files. `options` are further `Settings`."""
-    return resume(Run(spark, root, run_id).configure(Settings(corpus, file_format, **options)))
+    """Set up a run on a folder of corpus files without starting it. `options` are further `Settings`."""
+    settings = Settings(corpus, file_format, **options)
+    return Run(spark, root, run_id).configure(replace(settings, corpus=Files(spark, corpus).locate(corpus)))
 
 
-def start_with_count(
+def start(
     spark: SparkSession, root: str, corpus: str, file_format: str, run_id: str | None = None, **options: Any
 ) -> Run:
-    """Like `start`, but stop after the count step."""
-    run = Run(spark, root, run_id).configure(Settings(corpus, file_format, **options))
-    count(run)
-    return run
+    """Create a run and do all four of its steps."""
+    return resume(create(spark, root, corpus, file_format, run_id, **options))
 
 
 def resume(run: Run) -> Run:

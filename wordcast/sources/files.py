@@ -31,6 +31,12 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def locate(self, pattern: str) -> str:
+        """The absolute form of a path or glob pattern, which must match something."""
+        if not self._fs.globStatus(self._path(pattern)):
+            raise FileNotFoundError(f"there is nothing at {pattern}")
+        return self._fs.makeQualified(self._path(pattern)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder in name order; none if it does not exist."""
         if not self.exists(folder):
@@ -45,7 +51,7 @@ class Files:
         """Rename a file or folder. An existing target is never replaced."""
         self._fs.mkdirs(self._path(target).getParent())
         if self.exists(target):
-            raise FileExistsError(target)
+            raise FileExistsError(f"{target} already exists")
         if not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
@@ -116,7 +122,7 @@ class OwnFolder(Files):
 def workshop_for(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
     """A hidden folder beside a new `target`, in which it can be made before it is moved into place."""
     if Files(spark, target).exists(target):
-        raise FileExistsError(target)
+        raise FileExistsError(f"{target} already exists")
     folder = OwnFolder(spark, target.rstrip("/").rpartition("/")[0] or ".", "_workshop")
     try:
         yield folder

@@ -109,7 +109,8 @@ def _variable_size(column: StructField) -> str | None:
 def store(df: DataFrame, partition_by: Sequence[str] = (), at: str | None = None, **facts: Column) -> Stored:
     """Write a table to scratch, or to the new path `at`, and read it back.
 
-    It is measured while it is written, and so are the `facts`, which are further aggregates.
+    It is measured while it is written, and so are the `facts`, which are further aggregates. They are exact
+    even when tasks are retried, because Spark counts each task of a job's last stage only once.
     """
     spark = df.sparkSession
     folder = None if at else scratch_folder(spark)

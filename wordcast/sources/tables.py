@@ -95,6 +95,6 @@ def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a scanned table that has too few splits. Larger tables are left alone."""
+    """Give every core a share of a scanned table that has splits for fewer than half of them."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,8 +59,16 @@ def maintain_by_request(
         # execution, which is off in the session of a stateful query.
         return update(snapshot, store(batch).in_session(spark))
 
+    first_arrivals = requests.mapInArrow(_without_nearby_copies, requests.schema).dropDuplicates(["request_id"])
     with _unless_configured(spark, _STATE_ON_DISK):
-        return maintain(requests.dropDuplicates(["request_id"]), folder, update_once, every)
+        return maintain(first_arrivals, folder, update_once, every)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Thin out repeats before the shuffle, which a stream does not do, so a retry storm cannot swamp one task."""
+    for batch in batches:
+        _, firsts = np.unique(batch["request_id"].to_numpy(), return_index=True)
+        yield batch.take(firsts)
 
 
 @contextmanager
