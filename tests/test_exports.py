@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests import brute
-from tests.support import assert_rows, corpus_frame, frame, hebrew, run_sql, tuples, yearly
+from tests.support import assert_rows, corpus_frame, frame, hebrew, run_sql, tuples, write_tables, yearly
 from wordcast.operators import backoff, serving
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.model import model_of
-from wordcast.plans import exports, inputs_sql, models
+from wordcast.plans import exports, inputs, inputs_sql, models
 from wordcast.sources.arpa import write_arpa
 
 
@@ -75,13 +75,14 @@ def test_the_vocabulary_decodes_the_encoded_model(spark, odd_data, tmp_path):
     assert_rows(decoded, [(*trigram, p) for trigram, p in probabilities(odd_data).items()])
 
 
-def test_saved_counts_give_the_saved_model_without_the_corpus(spark, odd_data, tmp_path):
-    written = tuples(models.build_model_table(spark, odd_data, str(tmp_path)))
-    counts = GramCounts.load(spark, f"{tmp_path}/counts")
-    assert_rows(spark.read.parquet(f"{tmp_path}/total"), [(counts.total,)])
-    assert_rows(model_of(counts).select("w1", "w2", "w3", "p"), written)
+def test_a_build_in_the_data_folder_stands_in_for_the_corpus(spark, odd_data, tmp_path):
+    without_corpus, build = write_tables(tmp_path), f"{tmp_path}/{inputs.BUILD_FOLDER}"
+    written = tuples(models.build_model_table(spark, odd_data, build))
+    assert_rows(spark.read.parquet(f"{build}/total"), [(brute.Model.of(odd_data).total,)])
+    assert_rows(model_of(inputs.corpus_counts(spark, without_corpus)).select("w1", "w2", "w3", "p"), written)
+    assert_rows(inputs.corpus_pairs(spark, without_corpus), tuples(inputs.corpus_pairs(spark, odd_data)))
     with pytest.raises(AnalysisException, match="already exists"):
-        models.build_model_table(spark, odd_data, str(tmp_path))
+        models.build_model_table(spark, odd_data, build)
 
 
 def test_each_language_gets_a_folder_with_its_ordered_model(spark, odd_data, tmp_path):

@@ -86,8 +86,9 @@ def test_the_alphabet_decides_what_a_word_is(spark, records):
     assert model.build_model(records, HEBREW).isEmpty()
 
 
-def test_top_next_words_skip_undefined_contexts(counts):
-    top = ranking.top_next_words(model.usable_model(counts), k=2)
+@pytest.mark.parametrize("undefined", model.UNDEFINED)
+def test_top_next_words_skip_undefined_contexts(counts, undefined):
+    top = ranking.top_next_words(model.trigram_probability(model.trigram_features(counts), undefined), k=2)
     assert sorted(trigrams_of(top.where("rank = 1"))) == ["a a a", "a b c", "b c a", "b d a", "c a b", "c b b"]
     assert sorted(trigrams_of(top.where("rank = 2"))) == ["a b d", "b c x"]
 

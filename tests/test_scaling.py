@@ -94,7 +94,7 @@ def test_rows_are_numbered_across_tasks(spark, like_a_cluster):
 
 @pytest.mark.parametrize("keys", [["key"], []], ids=["by key", "whole table"])
 def test_running_totals_continue_across_the_slices_of_a_hot_group(spark, like_a_cluster, keys):
-    rows = [(20 if number % 2 else number % 41, number, number % 13) for number in range(3000)]
+    rows = [(20 if number % 2 else number % 41, number, number % 13) for number in range(20_000)]
     found = running_totals(frame(spark, rows, "key int, id int, value long"), keys, [F.desc("id")], "value")
 
     expected = []

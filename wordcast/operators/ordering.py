@@ -16,6 +16,8 @@ from wordcast.sources.scratch import store
 
 Order = Sequence[Column | str]
 
+_FEWEST_ROWS_PER_SLICE = 2000
+
 
 def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int) -> DataFrame:
     """The first `k` rows of each group, with their `rank` from 1.
@@ -58,9 +60,10 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Order, value: Colu
     in_piece = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = store(df)
+    slices = min(task_count(df.sparkSession), rows.rows // _FEWEST_ROWS_PER_SLICE + 1)
+    sliced = rows.df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
     # Sending each slice to the task of its own number keeps a hash from putting several slices together.
-    slices = task_count(df.sparkSession)
-    sliced = df.repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id())
     local = store(
         sliced.repartitionById(slices, F.col("_slice")).select(
             "*",
@@ -70,6 +73,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Order, value: Colu
             F.sum(value).over(whole_piece).alias("total"),
         )
     ).df
+    rows.discard()
     return local.join(F.broadcast(_other_pieces(local, keys)), ["_slice", *keys], "left").select(
         *df.columns,
         (or_zero("_rank") + F.col("rank")).alias("rank"),

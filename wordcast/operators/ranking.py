@@ -15,12 +15,12 @@ TIES = ("keep", "collapse")
 
 
 def likeliest_first() -> list[Column]:
-    """The order of the continuations of one context. Words compare by code point."""
-    return [F.desc_nulls_first("p"), F.asc("w3")]
+    """The order in which the continuations of one context are ranked. Words compare by code point."""
+    return [F.desc("p"), F.asc("w3")]
 
 
 def model_order() -> list[Column]:
-    return [F.asc("w1"), F.asc("w2"), *likeliest_first()]
+    return [F.asc("w1"), F.asc("w2"), F.desc_nulls_first("p"), F.asc("w3")]
 
 
 def order_model(model: DataFrame) -> DataFrame:
@@ -44,14 +44,15 @@ def settle_ties(model: DataFrame, ties: str) -> DataFrame:
 
 
 def top_next_words(model: DataFrame, k: int = 5, by: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-    """The `k` likeliest words of each context, as (w1, w2, rank, w3, p), of a model without undefined rows."""
-    columns = model.select(*by, *TRIGRAM, "p", *keep)
-    return top_k(columns, [*by, *CONTEXT], likeliest_first(), k).select(*by, *CONTEXT, "rank", "w3", "p", *keep)
+    """The `k` likeliest words of each context, as (w1, w2, rank, w3, p). Undefined rows are left out."""
+    columns = model.select(*by, *TRIGRAM, F.nanvl("p", F.lit(None)).alias("p"), *keep)
+    top = top_k(columns, [*by, *CONTEXT], likeliest_first(), k).where(F.isnotnull("p"))
+    return top.select(*by, *CONTEXT, "rank", "w3", "p", *keep)
 
 
-def best_next_word(model: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def best_next_word(model: DataFrame) -> DataFrame:
     """The likeliest word of each context, its `p`, and the context's number of `continuations`."""
-    return model.groupBy(*by, *CONTEXT).agg(
+    return model.groupBy(*CONTEXT).agg(
         best_label("w3", F.col("p")).alias("w3"), F.max("p").alias("p"), F.count("*").alias("continuations")
     )
 

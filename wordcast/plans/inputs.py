@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wordcast.functions.text import TRIGRAM
 from wordcast.operators.counting import GramCounts, count_order
 from wordcast.operators.model import usable_model
 from wordcast.operators.records import used_rows
 from wordcast.sources.corpus import write_sequencefile, write_text
+from wordcast.sources.files import Files
 from wordcast.sources.scratch import scratch_folder
 from wordcast.sources.tables import read_table, spread
 
+log = logging.getLogger(__name__)
+
+# Where in a data folder the output of `build_model_table` may be kept.
+BUILD_FOLDER = "build"
 # The file among the archived lines of `calculate_input` that holds the corpus total.
 TOTAL_FILE = "C0"
 
@@ -25,7 +33,7 @@ def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> GramCounts:
-    return GramCounts.of_corpus(read_table(spark, data_dir, "yearly_ngrams"))
+    return _kept_counts(spark, data_dir) or GramCounts.of_corpus(read_table(spark, data_dir, "yearly_ngrams"))
 
 
 def corpus_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +43,31 @@ def corpus_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the (word, cnt) counts of the yearly corpus."""
-    return count_order(corpus_rows(spark, data_dir), 1).withColumnRenamed("w1", "word")
+    return _one_order(spark, data_dir, 1).withColumnRenamed("w1", "word")
 
 
 def corpus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the (w1, w2, cnt) counts of the yearly corpus."""
-    return count_order(corpus_rows(spark, data_dir), 2)
+    return _one_order(spark, data_dir, 2)
 
 
 def corpus_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only the (w1, w2, w3, cnt) counts of the yearly corpus."""
-    return count_order(corpus_rows(spark, data_dir), 3)
+    return _one_order(spark, data_dir, 3)
+
+
+def _one_order(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
+    kept = _kept_counts(spark, data_dir)
+    return kept.order(*TRIGRAM[:n]).df if kept else count_order(corpus_rows(spark, data_dir), n)
+
+
+def _kept_counts(spark: SparkSession, data_dir: str) -> GramCounts | None:
+    """The counts of a finished build that the user has put in the data folder, so that jobs need not recount."""
+    path = f"{data_dir.rstrip('/')}/{BUILD_FOLDER}/counts"
+    if not Files(spark, path).exists(f"{path}/_SUCCESS"):
+        return None
+    log.info("using the counts in %s instead of counting the corpus", path)
+    return GramCounts.load(spark, path)
 
 
 def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
