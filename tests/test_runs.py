@@ -119,6 +119,16 @@ def test_the_command_line_runs_the_steps_one_by_one(spark, tmp_path, root, capsy
     assert written == [row[0] for row in EXPECTED if row[0] not in ("b c y", "d e b")]
 
 
+def test_the_command_line_finishes_a_run_from_files_made_elsewhere(spark, tmp_path, root):
+    slots = ["10 -1 -1 -1 7", "-1 7 -1 -1 7", "-1 -1 10 -1 7", "-1 -1 -1 9 7"]
+    (tmp_path / "joined.txt").write_text("".join(f"a b c\t{line}\n" for line in slots))
+    (tmp_path / "total.txt").write_text("35")
+    where = ["--root", root, "--run-id", "adopted"]
+    files = [f"{tmp_path}/joined.txt", "--total", f"{tmp_path}/total.txt", "--alphabet", "a-z"]
+    assert cli.main(["adopt", "join", *files, *where]) == cli.main(["resume", *where]) == 0
+    assert_rows(steps.result(Run(spark, root, "adopted")), [(1, "a", "b", "c", 0.7091451514562028)])
+
+
 def test_the_command_line_runs_a_job_with_parameters(spark, tmp_path, odd_data, capsys):
     job = ["job", "top_next_words", "--data", odd_data]
     assert cli.main([*job, "--set", "k=2", "--result", f"{tmp_path}/top"]) == 0

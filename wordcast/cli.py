@@ -17,9 +17,9 @@ from wordcast.functions.text import HEBREW, LETTERS
 from wordcast.operators.ranking import TIES
 from wordcast.plans.catalog import JOBS
 from wordcast.runs import steps
-from wordcast.runs.run import Run
+from wordcast.runs.run import STEPS, Run, Settings
 from wordcast.session import open_session
-from wordcast.sources.corpus import FORMATS
+from wordcast.sources.corpus import FORMATS, read_text
 
 _ALPHABETS = {"hebrew": HEBREW, "letters": LETTERS}
 _RUN_COMMANDS = {
@@ -58,6 +58,15 @@ def _parser() -> argparse.ArgumentParser:
         if name in _FROM_CORPUS:
             _add_corpus_arguments(command)
 
+    adopt = commands.add_parser("adopt", help="start a run from a step's files that were made elsewhere")
+    adopt.add_argument("step", choices=STEPS[:-1], help="the step whose output the files are")
+    adopt.add_argument("files", help="the folder of text files")
+    adopt.add_argument("--total", help="the file with the corpus total, for a run without counts")
+    adopt.add_argument("--root", required=True, help="the folder that holds all runs")
+    adopt.add_argument("--run-id")
+    _add_model_arguments(adopt)
+    adopt.set_defaults(action=_adopt)
+
     commands.add_parser("jobs", help="list the ready-made jobs").set_defaults(action=_list_jobs)
     job = commands.add_parser("job", help="run a ready-made job on a data folder")
     job.add_argument("name", choices=JOBS, metavar="NAME")
@@ -72,9 +81,13 @@ def _add_corpus_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("corpus", help="the folder of corpus files")
     command.add_argument("--format", choices=FORMATS, required=True)
     command.add_argument("--count-field", type=int, default=1, help="the tab field that holds the weight")
+    command.add_argument("--strict", action="store_true", help="fail on a malformed line")
+    _add_model_arguments(command)
+
+
+def _add_model_arguments(command: argparse.ArgumentParser) -> None:
     command.add_argument("--alphabet", default="hebrew", help="hebrew, letters, or a range of letters such as a-z")
     command.add_argument("--ties", choices=TIES, default="keep", help="what to do with equally likely words")
-    command.add_argument("--strict", action="store_true", help="fail on a malformed line")
     command.add_argument("--parts", action="store_true", help="leave the model as ordered parts, not as one file")
 
 
@@ -89,18 +102,21 @@ def _work_on_run(options: argparse.Namespace) -> None:
 
 
 def _create_run(spark: SparkSession, options: argparse.Namespace) -> Run:
-    return steps.create(
-        spark,
-        options.root,
-        options.corpus,
-        options.format,
-        options.run_id,
-        count_field=options.count_field,
-        alphabet=_ALPHABETS.get(options.alphabet, options.alphabet),
-        strict=options.strict,
-        ties=options.ties,
-        single_file=not options.parts,
-    )
+    settings = {"count_field": options.count_field, "strict": options.strict, **_model_settings(options)}
+    return steps.create(spark, options.root, options.corpus, options.format, options.run_id, **settings)
+
+
+def _adopt(options: argparse.Namespace) -> None:
+    spark = open_session(options.master)
+    lines, total = read_text(spark, options.files), read_text(spark, options.total) if options.total else None
+    run = Run(spark, options.root, options.run_id).configure(Settings(**_model_settings(options)))
+    print(f"run id: {run.run_id}")
+    steps.adopt(run, options.step, lines, total)
+
+
+def _model_settings(options: argparse.Namespace) -> dict[str, Any]:
+    alphabet = _ALPHABETS.get(options.alphabet, options.alphabet)
+    return {"alphabet": alphabet, "ties": options.ties, "single_file": not options.parts}
 
 
 def _list_jobs(_: argparse.Namespace) -> None:

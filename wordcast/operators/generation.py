@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
 from wordcast.functions.text import CONTEXT, TRIGRAM, gram_of
-from wordcast.operators.joins import FixedTable, lookup
+from wordcast.operators.joins import FixedTable, lookup, over_all_tasks
 from wordcast.operators.ordering import running_totals, top_k
 from wordcast.operators.ranking import top_next_words
 from wordcast.sources.scratch import Stored, store
@@ -24,33 +24,26 @@ _TICKETS_PER_UNIT = 2.0**60
 
 
 def _begin(starts: DataFrame) -> DataFrame:
-    return starts.withColumns(
-        {
-            "start1": F.col("w1"),
-            "start2": F.col("w2"),
-            "continuation": F.lit(""),
-            "added": F.lit(0),
-            "log_score": F.lit(0.0),
-        }
-    )
+    empty = [F.lit("").alias("continuation"), F.lit(0).alias("added"), F.lit(0.0).alias("log_score")]
+    return starts.select("*", F.col("w1").alias("start1"), F.col("w2").alias("start2"), *empty)
 
 
-def _advance(phrases: DataFrame) -> DataFrame:
+def _advance(phrases: DataFrame, *keep: str) -> DataFrame:
     """Append `w3`. A phrase without one gets null for its last word, and so never finds another."""
-    return phrases.withColumns(
-        {
-            "w1": F.col("w2"),
-            "w2": F.col("w3"),
-            "continuation": gram_of("continuation", "w3"),
-            "added": F.col("added") + F.isnotnull("w3").cast("int"),
-            "log_score": F.col("log_score") + or_zero(F.log("p")),
-        }
-    ).drop("w3", "p")
+    return phrases.select(
+        *_START,
+        *keep,
+        F.col("w2").alias("w1"),
+        F.col("w3").alias("w2"),
+        gram_of("continuation", "w3").alias("continuation"),
+        (F.col("added") + F.isnotnull("w3").cast("int")).alias("added"),
+        (F.col("log_score") + or_zero(F.log("p"))).alias("log_score"),
+    )
 
 
 def _finish(phrases: DataFrame, *columns: str) -> DataFrame:
-    named = phrases.withColumns({"w1": F.col("start1"), "w2": F.col("start2"), "continuation": F.ltrim("continuation")})
-    return named.select(*CONTEXT, *columns)
+    trimmed = phrases.withColumn("continuation", F.ltrim("continuation"))
+    return trimmed.select(F.col("start1").alias("w1"), F.col("start2").alias("w2"), *columns)
 
 
 def greedy(starts: DataFrame, model: DataFrame, words: int = 10) -> DataFrame:
@@ -89,23 +82,26 @@ def sample(starts: DataFrame, model: DataFrame, seed: int, samples: int = 10, wo
     data is ordered or split.
     """
     contexts, cells = _lottery(model)
-    ticket = F.col("ticket")
-    band = F.filter("bands", lambda band: band["end"] > ticket)[0]["band"]
-    winner = F.filter("holders", lambda holder: holder["end"] > ticket)[0]
+    ticket, total = F.col("ticket"), F.col("total")
+
+    def holding_the_ticket(ranges: str) -> Column:
+        return F.filter(ranges, lambda candidate: candidate["end"] > ticket)[0]
+
+    band, winner = holding_the_ticket("bands")["band"], holding_the_ticket("holders")
     with FixedTable(contexts, CONTEXT) as by_context, FixedTable(cells, [*CONTEXT, "band", "cell"]) as by_cell:
         sample_no = F.explode(F.sequence(F.lit(1), F.lit(samples)))
-        phrases = _begin(by_context.join(starts, "semi").withColumn("sample_no", sample_no))
+        numbered = by_context.join(starts, "semi").withColumn("sample_no", sample_no)
+        phrases = _begin(over_all_tasks(numbered, numbered.columns))
         columns = phrases.columns
         for step in range(words):
             chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_START, "sample_no", F.lit(step)), 11) / 2.0**53
             drawn = (
                 by_context.join(phrases)
-                .withColumn("ticket", F.least(F.floor(chance * F.col("total")), F.col("total") - 1))
-                .withColumn("band", band)
-                .select(*columns, "ticket", "band", _cell(ticket).alias("cell"))
+                .withColumn("ticket", F.least(F.floor(chance * total), total - 1))
+                .select(*columns, ticket, band.alias("band"))
+                .withColumn("cell", _cell(ticket))
             )
-            won = by_cell.join(drawn).withColumn("winner", winner)
-            phrases = _advance(won.select(*columns, "winner.w3", "winner.p"))
+            phrases = _advance(by_cell.join(drawn).select(*columns, F.inline(F.array(winner))), "sample_no")
     return _finish(phrases, "sample_no", "continuation", "added", "log_score")
 
 

@@ -115,6 +115,11 @@ def task_count(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def over_all_tasks(df: DataFrame, keys: Keys) -> DataFrame:
+    """Partition by keys without letting Spark merge tasks, which it does by their bytes and not by their work."""
+    return df.repartition(task_count(df.sparkSession), *keys)
+
+
 class _Salts:
     """The hot keys of some rows, and over how many tasks each is spread.
 
@@ -170,7 +175,7 @@ def _strategy(table: Stored) -> str:
 
 def _cache_by(df: DataFrame, keys: Keys, until: ExitStack) -> DataFrame:
     """Partition, sort and cache stored rows. A lost block is computed again from their files."""
-    placed = df.repartition(task_count(df.sparkSession), *keys).sortWithinPartitions(*keys).persist()
+    placed = over_all_tasks(df, keys).sortWithinPartitions(*keys).persist()
     until.callback(placed.unpersist)
     # The planner relies on the partitioning of a cache only once it is filled.
     placed.count()

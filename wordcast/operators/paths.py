@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.operators.joins import task_count
+from wordcast.operators.joins import over_all_tasks
 
 START, END = "start", "end"
 TOLERANCE = 1e-9
@@ -47,8 +47,7 @@ def best_paths(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
 
     return (
-        spans.select(*keys, "position", "closes", *_SPAN)
-        .repartition(task_count(spans.sparkSession), *keys)
+        over_all_tasks(spans.select(*keys, "position", "closes", *_SPAN), keys)
         .sortWithinPartitions(*keys, F.desc("position"))
         .mapInArrow(fold_graphs, spans.select(*keys, *_SPAN).schema)
     )

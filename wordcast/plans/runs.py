@@ -47,8 +47,8 @@ def calculate_step(spark: SparkSession, data_dir: str, out: str | None = None) -
     """Merge each trigram's saved lookups and compute its probability under the saved total."""
     run = Run(spark, output_folder(spark, out))
     lines = text_table(spark, data_dir, "calculate_input")
-    steps.adopt(run, "join", lines.where(F.col("file_name") != TOTAL_FILE))
-    steps.adopt_total(run, lines.where(F.col("file_name") == TOTAL_FILE))
+    is_total = F.col("file_name") == TOTAL_FILE
+    steps.adopt(run, "join", lines.where(~is_total), lines.where(is_total))
     return steps.calculate(run)
 
 

@@ -63,4 +63,4 @@ def stream_personal_next_word(spark: SparkSession, data_dir: str, out: str | Non
     model = store(corpus_model(spark, data_dir).select(*TRIGRAM, "p"))
     best = store(top_next_words(model.df, 1))
     _replay_requests(spark, data_dir, lambda requests: keyboard.personalise(requests, model, best, out))
-    return Snapshot.latest(spark, out).read(keyboard.PERSONAL_WORDS)
+    return keyboard.personal_words(Snapshot.latest(spark, out))

@@ -16,6 +16,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -93,6 +94,10 @@ class Run:
     def is_finished(self, step: str) -> bool:
         return self.files.exists(self._marker(step))
 
+    def open_steps(self) -> list[str]:
+        """The steps after the last finished one."""
+        return list(takewhile(lambda step: not self.is_finished(step), reversed(STEPS)))[::-1]
+
     def finished(self, step: str) -> Attempt:
         """The attempt that finished a step."""
         if not self.is_finished(step):

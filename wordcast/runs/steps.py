@@ -25,7 +25,7 @@ from wordcast.operators.model import (
 )
 from wordcast.operators.ranking import settle_ties
 from wordcast.operators.records import sift_lines
-from wordcast.runs.run import STEPS, Attempt, Run, Settings
+from wordcast.runs.run import Attempt, Run, Settings
 from wordcast.sources.corpus import read_corpus, read_text, write_text
 from wordcast.sources.files import Files
 from wordcast.sources.model_files import read_model, write_model, write_single_file
@@ -51,17 +51,14 @@ def start(
 
 
 def resume(run: Run) -> Run:
-    """Do whatever a run has not finished yet. An error in a step ends the run; call this again to go on."""
-    handed_over = None
-    for name, step in zip(STEPS, (count, join, calculate, sort)):
-        if run.is_finished(name):
-            log.info("run %s: the %s step is already finished", run.run_id, name)
-            handed_over = None
-        else:
-            log.info("run %s: starting the %s step", run.run_id, name)
-            handed_over = step(run) if handed_over is None else step(run, handed_over)
-        if name == "count":
-            restore_total(run)
+    """Do the steps after the last finished one. An error in a step ends the run; call this again to go on."""
+    if run.is_finished("count"):
+        restore_total(run)
+    work = {"count": count, "join": join, "calculate": calculate, "sort": sort}
+    handed_over = ()
+    for step in run.open_steps():
+        log.info("run %s: starting the %s step", run.run_id, step)
+        handed_over = (work[step](run, *handed_over),)
     return run
 
 
@@ -134,15 +131,12 @@ def restore_total(run: Run) -> None:
         _save_total(run, corpus_total(_largest_counts(saved_counts(run))).first().c0)
 
 
-def adopt(run: Run, step: str, lines: DataFrame) -> None:
-    """Take over raw lines that were produced elsewhere as the finished output of a step."""
+def adopt(run: Run, step: str, lines: DataFrame, total_lines: DataFrame | None = None) -> None:
+    """Take over raw lines that were made elsewhere as the finished output of a step, and perhaps as the total."""
     with run.attempt(step) as attempt:
         write_text(lines, attempt.output)
-
-
-def adopt_total(run: Run, lines: DataFrame) -> None:
-    """Take over the raw lines of a total file that was produced elsewhere."""
-    write_single_file(lines, run.total_path)
+        if total_lines is not None:
+            write_single_file(total_lines, run.total_path)
 
 
 def _save_total(run: Run, total: int) -> None:

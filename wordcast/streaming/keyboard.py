@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordcast.functions.numbers import best_label
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM
 from wordcast.operators.completion import QUESTION, suggest
 from wordcast.operators.joins import lookup
@@ -17,10 +16,12 @@ from wordcast.operators.ranking import top_next_words
 from wordcast.operators.records import all_words
 from wordcast.sources.scratch import Stored, store
 from wordcast.sources.snapshots import Snapshot, Table
-from wordcast.streaming.sink import maintain_by_request
+from wordcast.streaming.sink import first_arrivals, maintain_with_state
 
 _MICROS_PER_MINUTE = 60_000_000
 _USER_CONTEXT = ("user_id", *CONTEXT)
+# Counted beside each chosen word, this gives the uses of its context. No word is empty.
+_ANY_WORD = ""
 
 ANSWERS = Table("answers", "request_id bigint, suggestions string, best_p double")
 HOURS = Table(
@@ -35,17 +36,12 @@ UNSEEN_BY_USER = Table(
     keys=(*TRIGRAM, "user_id"),
     merge={"uses": "sum", "first_seen": "min", "last_seen": "max"},
 )
-USER_COUNTS = Table(
-    "user_counts",
-    "user_id bigint, w1 string, w2 string, w3 string, picks bigint",
-    keys=(*_USER_CONTEXT, "w3"),
-    merge={"picks": "sum"},
-)
-PERSONAL_WORDS = Table(
-    "personal_words",
-    "user_id bigint, w1 string, w2 string, uses bigint, w3 string, score double",
+# `best` is the word with the most support so far, as (minus its support, word).
+PERSONAL = Table(
+    "personal",
+    "user_id bigint, w1 string, w2 string, uses bigint, best struct<lack double, w3 string>",
     keys=_USER_CONTEXT,
-    merge=dict.fromkeys(("uses", "w3", "score"), "latest"),
+    merge={"uses": "max", "best": "min"},
 )
 
 
@@ -55,7 +51,7 @@ def answer_requests(requests: DataFrame, model: Stored, folder: str, every: str
     def update(snapshot: Snapshot, batch: Stored) -> Snapshot:
         return snapshot.upsert(ANSWERS, suggest(batch.df, model))
 
-    return maintain_by_request(requests.select("request_id", *QUESTION), folder, update, every)
+    return maintain_with_state(first_arrivals(requests.select("request_id", *QUESTION)), folder, update, every)
 
 
 def offered_words(model: DataFrame, k: int = 5) -> Stored:
@@ -87,7 +83,7 @@ def monitor_hits(
         )
         return snapshot.upsert(HOURS, hours)
 
-    return maintain_by_request(requests.where(asked.isNotNull()), folder, update, every)
+    return maintain_with_state(first_arrivals(requests.where(asked.isNotNull())), folder, update, every)
 
 
 def hit_rates(snapshot: Snapshot) -> DataFrame:
@@ -115,7 +111,7 @@ def collect_unseen(
         )
         return snapshot.upsert(UNSEEN_BY_USER, lookup(uses, known.select(*TRIGRAM), TRIGRAM, "anti"))
 
-    return maintain_by_request(_entered_trigrams(requests, alphabet), folder, update, every)
+    return maintain_with_state(first_arrivals(_entered_trigrams(requests, alphabet)), folder, update, every)
 
 
 def unseen_trigrams(snapshot: Snapshot) -> DataFrame:
@@ -140,33 +136,36 @@ def personalise(
     alphabet: str = HEBREW,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep in PERSONAL_WORDS each user's likeliest word after each pair that the user has typed.
+    """Keep in PERSONAL each user's likeliest word after each pair that the user has typed.
 
-    The model counts as much as `model_weight` of the user's own choices. `best` holds its likeliest (w1, w2, w3, p)
-    for each context: no other word that the user never chose can win. A batch rescores only the pairs it touches.
+    A word's support is how often the user chose it plus `model_weight` times its `p`. The choices are counted in
+    the stream's state. Support only grows, so the words of a batch just challenge the best so far, and nothing
+    older is read. `best` holds the model's likeliest (w1, w2, w3, p): no other word that was never chosen can win.
     """
+    is_any_word = F.col("w3") == _ANY_WORD
+    lack = -(F.col("picks") + model_weight * F.col("p"))
+
+    def update(snapshot: Snapshot, changed: Stored) -> Snapshot:
+        chosen = lookup(changed.where(~is_any_word), model.select(*TRIGRAM, "p"), TRIGRAM)
+        contexts = changed.where(is_any_word).renamed(*_USER_CONTEXT, uses="picks")
+        challengers = (
+            chosen.unionByName(lookup(contexts, best.select(*TRIGRAM, "p"), CONTEXT), allowMissingColumns=True)
+            .fillna(0, ["picks", "p"])
+            .groupBy(*_USER_CONTEXT)
+            .agg(F.max("uses").alias("uses"), F.min(F.struct(lack.alias("lack"), "w3")).alias("best"))
+        )
+        return snapshot.upsert(PERSONAL, challengers).note(model_weight=model_weight)
 
-    def update(snapshot: Snapshot, batch: Stored) -> Snapshot:
-        snapshot = snapshot.upsert(USER_COUNTS, batch.df.groupBy(*USER_COUNTS.keys).agg(F.count("*").alias("picks")))
-        touched = batch.df.select(*_USER_CONTEXT).distinct()
-        picks = store(lookup(snapshot.read(USER_COUNTS), touched, _USER_CONTEXT, "semi"))
-        return snapshot.upsert(PERSONAL_WORDS, _blend(picks, model, best, model_weight))
-
-    known_users = _entered_trigrams(requests, alphabet).where(F.isnotnull("user_id"))
-    return maintain_by_request(known_users, folder, update, every)
+    picks = (
+        first_arrivals(_entered_trigrams(requests, alphabet).where(F.isnotnull("user_id")))
+        .withColumn("w3", F.explode(F.array("w3", F.lit(_ANY_WORD))))
+        .groupBy(*_USER_CONTEXT, "w3")
+        .agg(F.count("*").alias("picks"))
+    )
+    return maintain_with_state(picks, folder, update, every)
 
 
-def _blend(picks: Stored, model: Stored, best: Stored, model_weight: int) -> DataFrame:
-    own = lookup(picks, model.select(*TRIGRAM, "p"), TRIGRAM)
-    favourite = lookup(picks.df.select(*_USER_CONTEXT).distinct(), best.select(*TRIGRAM, "p"), CONTEXT, "inner")
-    support, uses = F.col("picks") + model_weight * F.col("p"), F.sum("picks")
-    return (
-        own.unionByName(favourite, allowMissingColumns=True)
-        .fillna(0, ["picks", "p"])
-        .groupBy(*_USER_CONTEXT)
-        .agg(
-            uses.alias("uses"),
-            best_label("w3", support).alias("w3"),
-            (F.max(support) / (uses + model_weight)).alias("score"),
-        )
-    )
+def personal_words(snapshot: Snapshot) -> DataFrame:
+    """Each user's contexts with their `uses`, the best word `w3`, and its support as a share, `score`."""
+    score = -F.col("best.lack") / (F.col("uses") + snapshot.notes.get("model_weight", 0))
+    return snapshot.read(PERSONAL).select(*_USER_CONTEXT, "uses", "best.w3", score.alias("score"))

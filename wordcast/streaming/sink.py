@@ -14,7 +14,7 @@ from wordcast.sources.files import Files
 from wordcast.sources.scratch import Stored, scratch_scope, store
 from wordcast.sources.snapshots import Snapshot
 
-# A repeat may arrive at any time, so the ids seen are kept for good. They belong on disk, not on the heap.
+# A repeat may arrive at any time, so state is kept for good. It belongs on disk, not on the heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,24 +44,28 @@ def maintain(
         with scratch_scope():
             current = update(current, batch).note(batch=batch_no).publish()
 
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def maintain_by_request(
-    requests: DataFrame, folder: str, update: Callable[[Snapshot, Stored], Snapshot], every: str | None = None
+def maintain_with_state(
+    stream: DataFrame, folder: str, update: Callable[[Snapshot, Stored], Snapshot], every: str | None = None
 ) -> StreamingQuery:
-    """Like `maintain`, but `update` sees each `request_id` once, however often or late it is logged."""
-    spark = requests.sparkSession
+    """`maintain` for a stream that drops repeats or aggregates. A batch holds its new and changed rows."""
+    spark = stream.sparkSession
 
     def update_once(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        # Storing the batch runs the stateful step once. Reading it in the outer session brings back adaptive
+        # Storing the batch runs the stateful steps once. Reading it in the outer session brings back adaptive
         # execution, which is off in the session of a stateful query.
         return update(snapshot, store(batch).in_session(spark))
 
-    first_arrivals = requests.mapInArrow(_without_nearby_copies, requests.schema).dropDuplicates(["request_id"])
     with _unless_configured(spark, _STATE_ON_DISK):
-        return maintain(first_arrivals, folder, update_once, every)
+        return maintain(stream, folder, update_once, every)
+
+
+def first_arrivals(requests: DataFrame) -> DataFrame:
+    """Each `request_id` of a stream once, however often or late it is logged."""
+    return requests.mapInArrow(_without_nearby_copies, requests.schema).dropDuplicates(["request_id"])
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
