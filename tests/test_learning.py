@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 import statistics
 from collections import Counter, defaultdict
 
@@ -10,10 +11,11 @@ import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
 
 from tests import brute
-from tests.support import assert_rows, data_folder, frame, table_rows, tuples, write_tables
-from wordcast.learning import word_classes, word_vectors
+from tests.support import assert_rows, data_folder, frame, table_rows, tuples, write_tables, yearly
+from wordcast.learning import class_model, word_classes, word_vectors
 from wordcast.plans import inputs, learned
 from wordcast.sources.scratch import store
+from wordcast.sources.tables import read_table
 
 
 def test_interpolation_weights_match_the_plain_iteration(spark, odd_data):
@@ -104,6 +106,43 @@ def test_learned_classes_are_informative_and_help_on_held_out_text(spark, tmp_pa
     assert mutual_information(pairs, {row.word: row.class_id for row in words}) > 4 * mutual_information(pairs, dealt)
 
 
+def test_classes_recover_a_planted_grammar_among_odd_rows(spark, odd_data, tmp_path):
+    rng = random.Random(4)
+    kinds = [[kind + "".join(rng.choices("abcdefgh", k=4)) for _ in range(60)] for kind in "rstu"]
+    planted = [(f"{rng.choice(kinds[k % 4])} {rng.choice(kinds[(k + 1) % 4])}", 50) for k in range(6000)]
+    odd = [row for row in table_rows(odd_data, "yearly_ngrams") if (row[4] or 0) < 100]
+    data = write_tables(tmp_path, yearly_ngrams=yearly(*planted) + odd)
+    class_of = {row.word: row.class_id for row in learned.learn_word_classes(spark, data).collect()}
+    assert class_of.keys() == {word for pair in brute.Model.of(data).order(2) for word in pair}
+    assert mutual_information(brute.Model(yearly(*planted)).order(2), class_of) > 0.9 * math.log(len(kinds))
+
+
+def test_the_blend_of_words_and_classes_matches_plain_arithmetic(spark, odd_data):
+    model = brute.Model.of(odd_data)
+    known = {word: (count, len(word) % 3) for (word,), count in model.order(1).items()}
+    rows = [(word, *rest) for word, rest in known.items()]
+    words = store(frame(spark, rows, "word string, weight long, class_id int"))
+    counts = inputs.corpus_counts(spark, odd_data)
+    transitions = class_model.fit_transitions(counts.trigrams, words, classes=3)
+    chance = {row[:3]: row[3] for row in tuples(transitions)}
+    assert all(sum(chance[(*cell[:2], third)] for third in range(4)) == pytest.approx(1) for cell in chance)
+
+    def log_scores(body, weight):
+        tokens, scores = brute.tokens_of(body), []
+        for window in (w for w in zip(tokens, tokens[1:], tokens[2:]) if all(map(brute.is_word, w))):
+            classes = tuple(known[word][1] if word in known else 3 for word in window)
+            class_total = sum(count for count, class_id in known.values() if class_id == classes[2])
+            within_class = known[window[2]][0] / class_total if class_total else 1 / len(known)
+            scores.append(math.log((1 - weight) * model.score(*window) + weight * chance[classes] * within_class))
+        return scores
+
+    passages = [row for row in table_rows(odd_data, "passages") if log_scores(row[1], 0)]
+    best = max(np.arange(20) / 20, key=lambda w: sum(sum(log_scores(row[1], w)) for row in passages if not row[4]))
+    found = class_model.blend_and_score(read_table(spark, odd_data, "passages"), counts, words, transitions, classes=3)
+    expected = [(row[0], float(best), math.exp(-statistics.mean(log_scores(row[1], best)))) for row in passages]
+    assert_rows(found.select("passage_id", "class_weight", "blended_perplexity"), expected)
+
+
 def test_every_word_gets_the_same_class_however_the_work_is_split(request, spark, odd_data):
     pairs = inputs.corpus_pairs(spark, odd_data)
     first = tuples(word_classes.learn_classes(store(pairs), classes=4, passes=2))

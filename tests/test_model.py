@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests import brute
 from tests.support import assert_rows, corpus_frame, frame, hebrew, tuples
+from wordcast.functions.smoothing import LOWER_SLOTS, SLOTS
 from wordcast.functions.text import HEBREW, TRIGRAM
 from wordcast.operators import audits, model, ranking
 from wordcast.operators.counting import GramCounts, corpus_total, count_records, expand_prefixes, split_by_order
@@ -66,7 +67,7 @@ def test_prefixes_have_any_length_unless_limited(spark):
 @pytest.mark.parametrize("setting", ["spark", "like_a_cluster"])
 def test_counts_and_probabilities(request, counts, setting):
     request.getfixturevalue(setting)
-    found = model.model_of(counts).select(*TRIGRAM, *model.SLOTS, "p")
+    found = model.model_of(counts).select(*TRIGRAM, *SLOTS, "p")
     assert_rows(found, [(*gram.split(), *rest) for gram, *rest in EXPECTED], tolerance=1e-12)
 
 
@@ -99,7 +100,7 @@ def test_record_volumes(records):
 
 
 def test_partials_merge_back_into_the_counts(counts):
-    joined = model.join_slots(counts.trigrams.renamed(*TRIGRAM, n3="cnt"), counts, model.LOWER_SLOTS)
+    joined = model.join_slots(counts.trigrams.renamed(*TRIGRAM, n3="cnt"), counts, LOWER_SLOTS)
     partials = model.split_partials(joined)
     assert_rows(
         partials.where("w1 = 'a' AND w2 = 'a'").drop(*TRIGRAM),

@@ -8,6 +8,7 @@ from itertools import product
 import pytest
 
 from tests import brute
+from tests.odd_tables import WORDS
 from tests.support import assert_rows, corpus_frame, frame, hebrew, table_rows, write_tables, yearly
 from wordcast.operators import decoding, spelling
 from wordcast.operators.counting import GramCounts
@@ -35,14 +36,28 @@ def best_reading(model, slots, weight):
     return brute.smallest_of_the_best((score(path), path) for path in product(*slots.values()))
 
 
-@pytest.mark.parametrize(("weight", "block"), [(0.5, 256), (0.5, 2), (0.0, 2)])
-def test_decoding_finds_the_best_of_all_paths_whatever_the_block_size(spark, odd_data, weight, block):
-    model, expected = brute.Model.of(odd_data), []
-    for scan_id, slots in slots_by_scan(table_rows(odd_data, "scan_candidates")).items():
+def best_readings(data_dir, weight):
+    model = brute.Model.of(data_dir)
+    for scan_id, slots in slots_by_scan(table_rows(data_dir, "scan_candidates")).items():
         score, path = best_reading(model, slots, weight)
-        expected.append((scan_id, len(slots), " ".join(path), score))
-    candidates = read_table(spark, odd_data, "scan_candidates")
-    assert_rows(decoding.decode(candidates, inputs.corpus_counts(spark, odd_data), weight, block), expected)
+        yield scan_id, len(slots), " ".join(path), score
+
+
+def test_decoding_finds_the_best_of_all_paths(spark, odd_data):
+    assert_rows(passages.decode_scanned_lines(spark, odd_data), best_readings(odd_data, 0.5))
+
+
+@pytest.mark.parametrize("weight", [0.5, 0.0], ids=["with the model", "full of ties"])
+def test_decoding_in_tiny_blocks_finds_the_same_paths(spark, odd_data, weight):
+    candidates, counts = read_table(spark, odd_data, "scan_candidates"), inputs.corpus_counts(spark, odd_data)
+    assert_rows(decoding.decode(candidates, counts, weight, block=2), best_readings(odd_data, weight))
+
+
+def test_slots_may_have_many_readings(spark, odd_data, tmp_path):
+    rng = random.Random(2)
+    wide = [(1, slot_no, word, rng.random(), None) for slot_no in range(3) for word in WORDS]
+    data = write_tables(tmp_path, yearly_ngrams=table_rows(odd_data, "yearly_ngrams"), scan_candidates=wide)
+    assert_rows(passages.decode_scanned_lines(spark, data), best_readings(data, 0.5))
 
 
 def test_a_very_long_scan_is_decoded_whole(spark, like_a_cluster):

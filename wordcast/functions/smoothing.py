@@ -1,9 +1,6 @@
 """The interpolation formula of the model (Thede and Harper, ACL 1999).
 
-The expressions read these count columns of a trigram `w1 w2 w3`:
-
-    n1 = count(w3)    n2 = count(w2 w3)    n3 = count(w1 w2 w3)
-    c0 = all words    c1 = count(w2)       c2 = count(w1 w2)
+The expressions read the corpus total `c0` and the five counts in SLOTS from columns of those names.
 """
 
 from __future__ import annotations
@@ -13,6 +10,17 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
 
+# The words of a trigram whose count fills each slot.
+SLOT_WORDS = {
+    "c1": ("w2",),
+    "n1": ("w3",),
+    "c2": ("w1", "w2"),
+    "n2": ("w2", "w3"),
+    "n3": ("w1", "w2", "w3"),
+}
+SLOTS = tuple(SLOT_WORDS)
+LOWER_SLOTS = ("c1", "n1", "c2", "n2")
+
 
 def trust(count: Column) -> Column:
     """The weight of an estimate that rests on `count` observations: 0.5 for none, rising towards 1."""

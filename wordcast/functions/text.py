@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 HEBREW = r"\x{05D0}-\x{05EA}"
 LETTERS = r"\p{L}"
 
+ORDERS = (1, 2, 3)
 CONTEXT = ("w1", "w2")
 TRIGRAM = ("w1", "w2", "w3")
 

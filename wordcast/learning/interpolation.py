@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import constant_array, digit_count, or_zero
 from wordcast.functions.smoothing import word_frequency
+from wordcast.functions.text import ORDERS
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.evaluation import perplexity
 from wordcast.operators.model import attach_counts
@@ -15,7 +16,6 @@ from wordcast.sources.scratch import store
 
 # A 64-bit count has 0 to 19 digits.
 _GROUPS = 20
-_ORDERS = (1, 2, 3)
 
 
 def fit_weights(seen: DataFrame, counts: GramCounts, passes: int = 20) -> DataFrame:
@@ -36,13 +36,13 @@ def fit_weights(seen: DataFrame, counts: GramCounts, passes: int = 20) -> DataFr
     )
     groups = estimates.df.groupBy("c2_digits")
     windows = F.col("windows")
-    weights = np.full((_GROUPS, len(_ORDERS)), 1 / len(_ORDERS))
+    weights = np.full((_GROUPS, len(ORDERS)), 1 / len(ORDERS))
 
     def weight(order: int) -> Column:
         return constant_array(weights[:, order - 1])[F.col("c2_digits")]
 
     def terms() -> list[Column]:
-        return [weight(order) * F.col(f"f{order}") for order in _ORDERS]
+        return [weight(order) * F.col(f"f{order}") for order in ORDERS]
 
     for _ in range(passes):
         parts = terms()
@@ -53,6 +53,6 @@ def fit_weights(seen: DataFrame, counts: GramCounts, passes: int = 20) -> DataFr
 
     return groups.agg(
         F.sum(windows).alias("windows"),
-        *(weight(order).alias(f"weight{order}") for order in _ORDERS),
+        *(weight(order).alias(f"weight{order}") for order in ORDERS),
         perplexity(sum(terms()), windows).alias("perplexity"),
     )

@@ -13,12 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero, sum_where
-from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, fullmatch, gram_length, gram_words
+from wordcast.functions.text import CONTEXT, HEBREW, ORDERS, TRIGRAM, fullmatch, gram_length, gram_words
 from wordcast.operators.records import all_words, records_from_columns, rows_from_text, sum_rows, used_rows
 from wordcast.sources.scratch import Stored, measure, row_size, store
 
-ORDERS = (1, 2, 3)
-
 
 def expand_prefixes(records: DataFrame, longest: int | None = None) -> DataFrame:
     """Replace `ngram` by one row (n, gram) for each of its prefixes, of any length or up to `longest` tokens."""
@@ -38,9 +36,9 @@ def ngram_counts(prefixes: DataFrame, by: Sequence[str] = (), weights: Sequence[
     return prefixes.groupBy(*by, "n", "gram").agg(*(F.sum(weight).alias(weight) for weight in weights))
 
 
-def corpus_total(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`c0`, the sum of the one-word counts: one row, or one for each corpus."""
-    return counts.where(F.col("n") == 1).groupBy(*by).agg(or_zero(F.sum("cnt")).alias("c0"))
+def corpus_total(counts: DataFrame) -> DataFrame:
+    """One row with `c0`, the sum of the one-word counts."""
+    return counts.where(F.col("n") == 1).agg(or_zero(F.sum("cnt")).alias("c0"))
 
 
 def count_records(records: DataFrame, alphabet: str = HEBREW, longest: int | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
-from wordcast.functions.text import CONTEXT, TRIGRAM, gram_of, gram_words, last_word
+from wordcast.functions.text import CONTEXT, gram_of, gram_words, last_word
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import FixedRows, lookup
 from wordcast.operators.model import join_context_bigram
@@ -28,6 +28,7 @@ def stationary_distribution(pairs: Stored, damping: float = 0.85, passes: int =
     links = store(_links_with_even_share(pairs, words.df, one_share))
 
     is_even = F.col("w1") == _EVEN
+    jump = F.when(is_even, (1 - damping) * one_share).otherwise(0.0)
     nodes = links.df.select(F.col("w2").alias("w1")).distinct()
     state = saved = store(nodes.withColumn("mass", F.when(is_even, one_share).otherwise(0.0)))
     with FixedRows(links, ["w1"]) as from_word:
@@ -36,7 +37,7 @@ def stationary_distribution(pairs: Stored, damping: float = 0.85, passes: int =
                 from_word.join(state)
                 .select(F.col("w2").alias("w1"), (F.col("mass") * F.col("share")).alias("mass"))
                 .groupBy("w1")
-                .agg((damping * F.sum("mass") + F.when(is_even, (1 - damping) * one_share).otherwise(0)).alias("mass"))
+                .agg((damping * F.sum("mass") + jump).alias("mass"))
             )
             state = saved.derived(arriving)
             if pass_no % _PASSES_PER_CHECKPOINT == 0 or pass_no == passes:
@@ -69,7 +70,7 @@ def phrase_chains(counts: GramCounts, min_count: int = 3) -> DataFrame:
     A trigram is firm if it has `min_count` and nine tenths of its context's count. A phrase begins with a firm
     trigram that no firm one leads to, and follows firm trigrams until they end or come back to one already used.
     """
-    frequent = counts.trigrams.where(F.col("cnt") >= min_count).select(*TRIGRAM, "cnt")
+    frequent = counts.trigrams.where(F.col("cnt") >= min_count)
     nearly_certain = F.col("cnt").cast("decimal(19,0)") * 10 >= F.col("c2").cast("decimal(19,0)") * 9
     firm = store(
         join_context_bigram(frequent, counts)
@@ -77,8 +78,7 @@ def phrase_chains(counts: GramCounts, min_count: int = 3) -> DataFrame:
         .select(gram_of("w1", "w2").alias("node"), gram_of("w2", "w3").alias("next"), "cnt")
     )
     led_to = firm.df.select(F.col("next").alias("node")).distinct()
-    links = lookup(firm, firm.renamed(next="node"), ["next"], "semi").select("node", "next")
-    links = store(links)
+    links = store(lookup(firm, firm.renamed(next="node"), ["next"], "semi").select("node", "next"))
     visits = _walk(links.df.select("node").join(led_to, "node", "anti"), links)
 
     in_order = F.sort_array(F.collect_list(F.struct("step", last_word("next").alias("word"))))["word"]

@@ -8,24 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
-from wordcast.functions.smoothing import probability, trust
+from wordcast.functions.smoothing import LOWER_SLOTS, SLOT_WORDS, SLOTS, probability, trust
 from wordcast.functions.text import HEBREW, TRIGRAM, gram_of
 from wordcast.operators.counting import GramCounts, count_records
 from wordcast.operators.joins import Keys, fits_broadcast, lookup, lookup_all
 from wordcast.operators.ranking import order_model, settle_ties
 from wordcast.sources.scratch import Stored, store
 
-# The words of a trigram whose count fills each slot.
-SLOT_WORDS = {
-    "c1": ("w2",),
-    "n1": ("w3",),
-    "c2": ("w1", "w2"),
-    "n2": ("w2", "w3"),
-    "n3": ("w1", "w2", "w3"),
-}
-SLOTS = tuple(SLOT_WORDS)
-LOWER_SLOTS = ("c1", "n1", "c2", "n2")
-
 UNDEFINED = ("null", "nan")
 
 

@@ -12,17 +12,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcast.functions.smoothing import LOWER_SLOTS, SLOTS
 from wordcast.functions.text import TRIGRAM
 from wordcast.operators.counting import GramCounts, corpus_total, count_records
-from wordcast.operators.model import (
-    LOWER_SLOTS,
-    SLOTS,
-    attach_total,
-    join_slots,
-    merge_partials,
-    split_partials,
-    trigram_probability,
-)
+from wordcast.operators.model import attach_total, join_slots, merge_partials, split_partials, trigram_probability
 from wordcast.operators.ranking import settle_ties
 from wordcast.operators.records import sift_lines
 from wordcast.runs.run import Attempt, Run, Settings
@@ -82,7 +75,7 @@ def join(run: Run, counts: GramCounts | None = None) -> DataFrame:
     with run.attempt("join") as attempt:
         if counts is None:
             counts = GramCounts.of(_largest_counts(_take_over(run, "count", "counts", attempt)))
-        trigrams = counts.trigrams.select(*TRIGRAM, F.col("cnt").alias("n3"))
+        trigrams = counts.trigrams.renamed(*TRIGRAM, n3="cnt")
         joined = store(join_slots(trigrams, counts, LOWER_SLOTS).select(*TRIGRAM, *SLOTS)).df
         write_stage(split_partials(joined), "partials", attempt.output)
     return joined

@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.fields import natural_number, tab_field
+from wordcast.functions.smoothing import SLOTS
 from wordcast.functions.text import HEBREW, TRIGRAM, fullmatch, gram_length, gram_of, gram_words
 from wordcast.sources.corpus import read_text
 
-_SLOTS = ("c1", "n1", "c2", "n2", "n3")
 _UNSET = "-1"
 _PROBABILITY = r"(?:NaN|[0-9]++\.[0-9]++(?:E-?[0-9]++)?)"
 # The file format has no word for infinity, but a number this large reads back as it.
@@ -54,21 +54,21 @@ def _usable_counts(alphabet: str) -> Column:
 
 
 def _slot_values() -> list[Column]:
-    return [slot.try_cast("long") for slot in gram_words(_value(), _SLOTS)]
+    return [slot.try_cast("long") for slot in gram_words(_value(), SLOTS)]
 
 
 def _usable_partials(alphabet: str) -> Column:
-    shaped = _three_words_and(" ".join([f"(?:{_UNSET}|[0-9]++)"] * len(_SLOTS)), alphabet)
+    shaped = _three_words_and(" ".join([f"(?:{_UNSET}|[0-9]++)"] * len(SLOTS)), alphabet)
     return reduce(and_, map(F.isnotnull, _slot_values()), shaped)
 
 
 def _printed_partials() -> Column:
-    slots = (F.coalesce(F.col(slot).cast("string"), F.lit(_UNSET)) for slot in _SLOTS)
+    slots = (F.coalesce(F.col(slot).cast("string"), F.lit(_UNSET)) for slot in SLOTS)
     return F.concat_ws("\t", gram_of(*TRIGRAM), F.concat_ws(" ", *slots))
 
 
 def _partial_columns() -> list[Column]:
-    slots = (F.when(value >= 0, value).alias(slot) for slot, value in zip(_SLOTS, _slot_values()))
+    slots = (F.when(value >= 0, value).alias(slot) for slot, value in zip(SLOTS, _slot_values()))
     return [*gram_words(_key(), TRIGRAM), *slots]
 
 

@@ -1,6 +1,6 @@
 """Serving and learning from a stream of keyboard requests.
 
-`model` is a stored table of (w1, w2, w3, p) without undefined rows. It stays fixed while a query runs.
+`model` is a stored table of (w1, w2, w3, p) without undefined rows. A new model needs a new folder.
 """
 
 from __future__ import annotations
