@@ -1,4 +1,4 @@
-"""Decoding, word splitting and the graph walks, against trying every possibility. All scans are made up."""
+"""Decoding, spelling, similarity and graph walks, against trying every possibility. All scans are made up."""
 
 import math
 import random
@@ -9,10 +9,20 @@ import pytest
 
 from tests import brute
 from tests.odd_tables import WORDS
-from tests.support import assert_rows, corpus_frame, frame, hebrew, table_rows, write_tables, yearly
-from wordcast.operators import decoding, spelling
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    configured,
+    corpus_frame,
+    frame,
+    hebrew,
+    table_rows,
+    write_tables,
+    yearly,
+)
+from wordcast.operators import decoding, similarity, spelling
 from wordcast.operators.counting import GramCounts
-from wordcast.plans import inputs, passages, words
+from wordcast.plans import inputs, passages, words, words_sql
 from wordcast.sources.scratch import store
 from wordcast.sources.tables import read_table
 
@@ -120,6 +130,32 @@ def test_neither_the_pieces_nor_their_number_are_limited(spark):
     assert found.score == pytest.approx(2000 * math.log(0.75) + math.log(0.25))
 
 
+def test_long_words_find_their_near_spellings_and_a_giant_token_does_not_stall(spark):
+    word = "ab" * 700
+    near = [word[1:], word + "c", word[:900] + "c" + word[901:]]
+    tokens = frame(spark, zip([*near, word[2:], "ba" * 700, "abc" * 100_000]), "token string")
+    found = spelling.one_edit_apart(tokens, frame(spark, [(word,), ("a",)], "word string"))
+    assert_rows(found, [(token, word) for token in near])
+
+
+def test_similar_words_are_the_same_however_the_product_is_divided(spark, odd_data, tmp_path, monkeypatch):
+    asked = [(word, None) for word in WORDS[:12]]
+    data = write_tables(tmp_path, yearly_ngrams=table_rows(odd_data, "yearly_ngrams"), word_pairs=asked)
+    monkeypatch.setattr(similarity, "COMMON_FOLLOWERS", 3)
+    monkeypatch.setattr(similarity, "WORDS_AT_A_TIME", 4)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        nearest = words.similar_words(spark, data, k=2)
+        assert_matches_sql(nearest, data, f"FROM ({words_sql.SIMILAR_WORDS}) WHERE rank <= 2")
+    assert nearest.select("word").distinct().count() > 2 * similarity.WORDS_AT_A_TIME
+
+
+def test_many_words_with_the_same_followers_tie_in_alphabetical_order(spark):
+    alike = [(f"w{no:04}", follower, 1 + no % 7) for no in range(5000) for follower in "abcde"]
+    pairs, asked = frame(spark, alike, "w1 string, w2 string, cnt long"), frame(spark, [("w0001",)], "word string")
+    expected = [("w0001", rank, neighbour, 1.0, 5) for rank, neighbour in enumerate(["w0000", "w0002", "w0003"], 1)]
+    assert_rows(similarity.similar_words(store(pairs), asked, k=3), expected)
+
+
 def test_variants_follow_a_long_chain_of_parents(spark):
     chain = ["b" * changed + "a" * (11 - changed) for changed in range(12)]
     counts = frame(spark, [(word, 5**place) for place, word in enumerate(chain)], "word string, cnt long")

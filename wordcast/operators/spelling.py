@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from wordcast.operators.model import attach_counts_to_text
 from wordcast.operators.paths import END, START, best_paths
 from wordcast.sources.scratch import Stored, store
 
+_STRETCH = 512
+
 
 def unknown_words(passages: DataFrame, words: DataFrame, alphabet: str = HEBREW) -> DataFrame:
     """The words of the passages that have no count, with how often and where they occur."""
@@ -32,6 +36,11 @@ def unknown_words(passages: DataFrame, words: DataFrame, alphabet: str = HEBREW)
     )
 
 
+def _length_counts(table: DataFrame, name: str) -> dict[int, int]:
+    """How many texts of a column have each length. There are few: n different lengths take n²/2 letters."""
+    return dict(table.groupBy(F.length(name)).count().collect())
+
+
 def _masked(word: str, replaced: Column) -> Column:
     """A key for the word with a blank at `place`, which takes the room of `replaced` (0 or 1) letters.
 
@@ -41,19 +50,23 @@ def _masked(word: str, replaced: Column) -> Column:
 
 
 def one_edit_apart(tokens: DataFrame, words: DataFrame) -> DataFrame:
-    """Each `token` with each `word` that one inserted, deleted or replaced letter turns it into."""
+    """Each `token` with each `word` that one inserted, deleted or replaced letter turns it into.
 
-    def masks(table: DataFrame, name: str) -> DataFrame:
+    Masking takes time in the square of the length, so a text that no other is near in length is left out first.
+    """
+
+    def masks(table: DataFrame, name: str, other_lengths: Iterable[int]) -> DataFrame:
         replaced = F.col("replaced")
         return (
-            table.select(name, short_key(name).alias(f"{name}_key"), F.explode(F.lit([0, 1])).alias("replaced"))
+            table.where(F.length(name).isin({length + more for length in other_lengths for more in (-1, 0, 1)}))
+            .select(name, short_key(name).alias(f"{name}_key"), F.explode(F.lit([0, 1])).alias("replaced"))
             .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(name) + 1 - replaced)))
             .select(f"{name}_key", _masked(name, replaced).alias("mask"))
         )
 
     return (
-        masks(tokens, "token")
-        .join(masks(words, "word"), "mask")
+        masks(tokens, "token", _length_counts(words, "word"))
+        .join(masks(words, "word", _length_counts(tokens, "token")), "mask")
         .select("token_key", "word_key")
         .where(F.col("token_key") != F.col("word_key"))
         .distinct()
@@ -106,16 +119,8 @@ def split_run_on_words(unknown: DataFrame, words: Stored) -> DataFrame:
     """
     words = words.where(F.col("cnt") > 0)
     total, lengths = words.df.agg(F.sum("cnt"), F.collect_set(F.length("word"))).first()
-    lengths = sorted(lengths) or [1]
+    substrings = _substrings(unknown, sorted(lengths) or [1])
     start, stop = F.col("position"), F.col("position") + F.col("length")
-    substrings = (
-        unknown.select("word", short_key("word").alias("key"), "occurrences", F.length("word").alias("letters"))
-        .withColumn("position", F.explode(F.sequence(F.lit(0), F.col("letters") - 1)))
-        .withColumn("rest", F.substr("word", start + 1, F.lit(lengths[-1])))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where(stop <= F.col("letters"))
-        .select("key", "occurrences", "letters", "position", "length", F.left("rest", F.col("length")).alias("text"))
-    )
     closes = stop == F.col("letters")
     spans = lookup(substrings, words.renamed("cnt", text="word"), ["text"], "inner").withColumns(
         {
@@ -133,6 +138,24 @@ def split_run_on_words(unknown: DataFrame, words: Stored) -> DataFrame:
     )
 
 
+def _substrings(tokens: DataFrame, lengths: list[int]) -> DataFrame:
+    """Every `text` of one of the ascending lengths in each `word`, with its `position` from 0.
+
+    Finding a position in UTF-8 means reading up to it, so a long word is first cut into overlapping stretches.
+    """
+    letters, stretch_start, position = F.col("letters"), F.col("stretch_start"), F.col("position")
+    return (
+        tokens.select("word", short_key("word").alias("key"), "occurrences", F.length("word").alias("letters"))
+        .withColumn("stretch_start", F.explode(F.sequence(F.lit(0), letters - 1, F.lit(_STRETCH))))
+        .withColumn("stretch", F.substr("word", stretch_start + 1, F.lit(_STRETCH + lengths[-1])))
+        .withColumn("position", F.explode(F.sequence(stretch_start, F.least(stretch_start + _STRETCH, letters) - 1)))
+        .withColumn("length", F.explode(F.lit(lengths)))
+        .where(position + F.col("length") <= letters)
+        .withColumn("text", F.substr("stretch", position - stretch_start + 1, F.col("length")))
+        .select("key", "occurrences", "letters", "position", "length", "text")
+    )
+
+
 def variant_groups(words: DataFrame, min_letters: int = 3, ratio: int = 5) -> DataFrame:
     """Link each (word, cnt) to the commonest word one replaced letter away that is `ratio` times as common.
 
@@ -144,8 +167,10 @@ def variant_groups(words: DataFrame, min_letters: int = 3, ratio: int = 5) -> Da
     words = words.where((F.length("word") >= min_letters) & (F.col("cnt") > 0))
     words = store(words.withColumn("key", short_key("word"))).df
     commonest = F.min(F.struct((-F.col("cnt")).alias("loss"), "letter")).over(Window.partitionBy("mask"))
+    shared_lengths = [length for length, count in _length_counts(words, "word").items() if count > 1]
     swaps = (
-        words.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("word"))))
+        words.where(F.length("word").isin(shared_lengths))
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length("word"))))
         .withColumns({"mask": _masked("word", F.lit(1)), "letter": F.substr("word", F.col("place"), F.lit(1))})
         .select("key", "cnt", "place", commonest.alias("best"))
         .where(whole_quotient(-F.col("best.loss"), F.lit(ratio)) >= F.col("cnt"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators import graphs, lexicon, spelling, trends
+from wordcast.operators import graphs, lexicon, similarity, spelling, trends
 from wordcast.operators.counting import count_rows
 from wordcast.plans.inputs import corpus_counts, corpus_pairs, corpus_rows, corpus_trigrams, corpus_words
 from wordcast.sources.scratch import store
@@ -35,7 +35,7 @@ def wildcard_fillers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def similar_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each of an analyst's words, find those that are followed by the most similar words."""
     asked = read_table(spark, data_dir, "word_pairs").select(F.explode(F.array("w1", "w2")).alias("word"))
-    return lexicon.similar_words(store(corpus_pairs(spark, data_dir)), asked, k)
+    return similarity.similar_words(store(corpus_pairs(spark, data_dir)), asked, k)
 
 
 def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
