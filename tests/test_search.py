@@ -139,8 +139,9 @@ def test_long_words_find_their_near_spellings_and_a_giant_token_does_not_stall(s
 
 
 def test_similar_words_are_the_same_however_the_product_is_divided(spark, odd_data, tmp_path, monkeypatch):
-    asked = [(word, None) for word in WORDS[:12]]
-    data = write_tables(tmp_path, yearly_ngrams=table_rows(odd_data, "yearly_ngrams"), word_pairs=asked)
+    rng, asked = random.Random(6), [(word, None) for word in WORDS[:10]]
+    more = [(word, follower, None, 2000, rng.randint(1, 3), 1) for word in WORDS for follower in rng.sample(WORDS, 6)]
+    data = write_tables(tmp_path, yearly_ngrams=table_rows(odd_data, "yearly_ngrams") + more, word_pairs=asked)
     monkeypatch.setattr(similarity, "COMMON_FOLLOWERS", 3)
     monkeypatch.setattr(similarity, "WORDS_AT_A_TIME", 4)
     with configured(spark, {"spark.sql.shuffle.partitions": 2}):
