@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -32,3 +33,8 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of the session's work is done on this machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from wordcast.session import is_local
 from wordcast.sources.files import Files
 from wordcast.sources.scratch import Stored, scratch_scope, store
 from wordcast.sources.snapshots import Snapshot
@@ -59,7 +60,11 @@ def maintain_with_state(
         # execution, which is off in the session of a stateful query.
         return update(snapshot, store(batch).in_session(spark))
 
-    with _unless_configured(spark, _STATE_ON_DISK):
+    settings = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Every state partition is a store that each batch opens and commits; the default 200 swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with _unless_configured(spark, settings):
         return maintain(stream, folder, update_once, every)
 
 
