@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,3 +39,16 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
 def is_local(spark: SparkSession) -> bool:
     """Whether all of the session's work is done on this machine."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change SQL settings of the session until the block ends."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
