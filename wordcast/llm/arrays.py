@@ -1,0 +1,70 @@
+"""Ragged arrays inside tasks: the items of many rows in one flat array, and the offsets at which the rows begin."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def offsets_of(sizes: np.ndarray) -> np.ndarray:
+    """Where rows of these sizes begin when they are laid end to end, and where the last one ends."""
+    return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+
+
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """The integers from each start up to start + size, end to end."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
+def owners(sizes: np.ndarray) -> np.ndarray:
+    """The row of each item."""
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def run_offsets(*columns: np.ndarray) -> np.ndarray:
+    """The offsets of the runs in which no column changes."""
+    if not len(columns[0]):
+        return np.zeros(1, np.int64)
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.concatenate([[True], changes, [True]]))
+
+
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Consecutive rows whose sizes, but for that of the last row, add up to less than `limit`."""
+    return (slice(*bounds) for bounds in pairwise(run_offsets(offsets_of(sizes)[:-1] // limit).tolist()))
+
+
+def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about `limit` bytes of `text`, so that work arrays stay small."""
+    for batch in batches:
+        for rows in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
+            yield batch[rows]
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows that are sorted by numeric keys, in batches that part no group, each with the offsets of its groups."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        rows = pa.concat_batches([*unfinished, batch])
+        offsets = run_offsets(*(rows[key].to_numpy() for key in keys))[:-1]
+        unfinished = [rows.slice(offsets[-1])]
+        if offsets[-1]:
+            yield rows.slice(0, offsets[-1]), offsets
+    for rows in unfinished:
+        yield rows, np.array([0, len(rows)])
+
+
+def to_binary(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each row's items."""
+    buffers = [None, pa.py_buffer(offsets * items.itemsize), pa.py_buffer(np.ascontiguousarray(items))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
+def from_binary(values: pa.Array, dtype: type) -> np.ndarray:
+    """Binary values of equal length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values.to_numpy(zero_copy_only=False)), dtype).reshape(len(values), -1)
