@@ -2,18 +2,27 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordcast.llm.extraction import extract_text
 from wordcast.llm.language import fit_languages, identify_languages
 from wordcast.llm.mixing import cycled_weights, plan_mix
+from wordcast.llm.near_duplicates import near_duplicate_groups
 from wordcast.llm.packing import pack
+from wordcast.llm.pii import replace_pii
 from wordcast.llm.quality import judge_quality
+from wordcast.llm.similar_vectors import similar_vector_groups
+from wordcast.llm.substrings import remove_repeats
 from wordcast.llm.tokens import tokenize
 from wordcast.llm.url_filter import judge_urls
-from wordcast.sources.tables import one_row, read_columns, table_path
+from wordcast.llm.words import words_of
+from wordcast.sources.tables import one_row, read_columns, spread, table_path
+
+log = logging.getLogger(__name__)
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
@@ -26,6 +35,8 @@ URL_RULES = (
     ("net", "/fr/", "block"),
 )
 FOLDS = 5
+# Spark hides the values of settings with "secret" in their names from its logs.
+SURROGATE_KEY_SETTING = "spark.wordcast.surrogate.secret"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SHARE = 1.5
 MAX_EPOCHS = 2
@@ -34,12 +45,23 @@ END_ID = 1
 SEQUENCE_TOKENS = 4096
 
 
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words every document loses in runs of 13 that an earlier one has, and a digest of those it keeps."""
+    cleaned = remove_repeats(spread(_documents(spark, data_dir)), window=13).withColumn("kept", words_of("text"))
+    return cleaned.select(
+        "doc_id",
+        (F.size("kept") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"),
+    )
+
+
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document, learned without the fifth of them that is `held_out` to measure it on."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", held_out)
     model = fit_languages(docs.where(~F.col("held_out")))
-    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    return identify_languages(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +71,16 @@ def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(_pages(spark, data_dir).drop("html"), rules).drop("url")
 
 
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every embedding, where a cosine of 0.95 or more links two."""
+    return similar_vector_groups(spark.read.parquet(table_path(data_dir, "embeddings")), threshold=0.95)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where sharing 80% of their word pairs links two."""
+    return near_duplicate_groups(spread(_documents(spark, data_dir)), shingle_words=2, threshold=0.8)
+
+
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality measures of every document, and whether it and its source pass."""
     judged = judge_quality(_documents(spark, data_dir, "source"), host="source")
@@ -57,10 +89,21 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
-    pieces = token_pieces(_documents(spark, data_dir), tokenizer_dir)
+    pieces = token_pieces(spread(_documents(spark, data_dir)), tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in the place of its personal data, and where they are."""
+    return replace_pii(_documents(spark, data_dir), surrogate_key(spark))
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page as plain text."""
+    size = F.length("text").cast("long").alias("n_chars")
+    return extract_text(_pages(spark, data_dir)).select("page_id", "url", "text", size, "n_shared_lines")
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document go into the training mix."""
     planned = training_mix(_documents(spark, data_dir, "source"))
@@ -77,6 +120,14 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
     return tokenize(docs, tokenizer_file, END_ID, SEQUENCE_TOKENS, by_word=True)
 
 
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, a public key makes trial runs repeatable."""
+    secret = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not secret:
+        log.warning("%s is not set, so anyone can test a guess against the surrogates", SURROGATE_KEY_SETTING)
+    return (secret or "public trial key").encode()
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     columns = {name: DOCUMENTS[name] for name in ("doc_id", "text", *more)}
     return read_columns(spark, table_path(data_dir, "documents"), columns)

@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
 
 # 2^64 divided by the golden ratio, the usual multiplier for hashing.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: Column | str) -> Column:
@@ -53,6 +53,6 @@ def hash_grams(word_hashes: np.ndarray, size: int) -> np.ndarray:
     hashes = np.zeros(max(len(word_hashes) - size + 1, 0), np.uint64)
     for place in range(size):
         hashes += word_hashes[place : place + len(hashes)]
-        hashes *= _GOLDEN
+        hashes *= GOLDEN
         hashes ^= hashes >> np.uint64(32)
     return hashes
