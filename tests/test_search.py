@@ -6,13 +6,13 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.odd_tables import WORDS
 from tests.support import (
     assert_matches_sql,
     assert_rows,
-    configured,
     corpus_frame,
     frame,
     hebrew,
@@ -20,9 +20,11 @@ from tests.support import (
     write_tables,
     yearly,
 )
-from wordcast.operators import decoding, similarity, spelling
+from wordcast.operators import decoding, paths, similarity, spelling
 from wordcast.operators.counting import GramCounts
+from wordcast.operators.joins import over_all_tasks
 from wordcast.plans import inputs, passages, words, words_sql
+from wordcast.session import configured
 from wordcast.sources.scratch import store
 from wordcast.sources.tables import read_table
 
@@ -58,9 +60,9 @@ def test_decoding_finds_the_best_of_all_paths(spark, odd_data):
 
 
 @pytest.mark.parametrize("weight", [0.5, 0.0], ids=["with the model", "full of ties"])
-def test_decoding_in_tiny_blocks_finds_the_same_paths(spark, odd_data, weight):
+def test_decoding_in_tiny_sections_finds_the_same_paths(spark, odd_data, weight):
     candidates, counts = read_table(spark, odd_data, "scan_candidates"), inputs.corpus_counts(spark, odd_data)
-    assert_rows(decoding.decode(candidates, counts, weight, block=2), best_readings(odd_data, weight))
+    assert_rows(decoding.decode(candidates, counts, weight, spans_per_task=6), best_readings(odd_data, weight))
 
 
 def test_slots_may_have_many_readings(spark, odd_data, tmp_path):
@@ -70,6 +72,31 @@ def test_slots_may_have_many_readings(spark, odd_data, tmp_path):
     assert_rows(passages.decode_scanned_lines(spark, data), best_readings(data, 0.5))
 
 
+def test_a_very_wide_scan_is_shared_among_tasks(spark, monkeypatch):
+    rng, fold, loads = random.Random(4), paths._fold, []
+    wide = [(1, slot_no, f"w{number}", rng.random(), None) for slot_no in range(6) for number in range(400)]
+
+    def watched(spans, keys, weights):
+        tasks = over_all_tasks(spans, [*keys, "share"]).groupBy(F.spark_partition_id()).count()
+        loads.extend(load for _, load in tasks.collect())
+        return fold(spans, keys, weights)
+
+    monkeypatch.setattr(paths, "_fold", watched)
+    counts = GramCounts.of_corpus(corpus_frame(spark, yearly(("a b c", 1))))
+    best = [max(wide[start : start + 400], key=lambda row: row[3])[2] for start in range(0, len(wide), 400)]
+    assert decoding.decode(frame(spark, wide, SCANS), counts).first().reading == " ".join(best)
+    assert sum(loads) >= 800_400 and max(loads) < 100_000
+
+
+def test_ties_between_readings_with_spaces_go_by_the_whole_text(spark):
+    slots = [["a", "a b", "", "a\t"], ["c", " c", "a"], ["z", "b z"]]
+    scans = {1: slots, 2: [slots[0][:2], ["c"]], 3: [slots[0][:2], ["a"]]}
+    rows = [(scan, no, word, 0.5, None) for scan, own in scans.items() for no, slot in enumerate(own) for word in slot]
+    counts = GramCounts.of_corpus(corpus_frame(spark, yearly(("a b c", 1))))
+    decoded = decoding.decode(frame(spark, rows, SCANS), counts).select("scan_id", "reading")
+    assert_rows(decoded, [(scan, min(map(" ".join, product(*own)))) for scan, own in scans.items()])
+
+
 def test_a_very_long_scan_is_decoded_whole(spark, like_a_cluster):
     corpus = yearly(("a b c", 50), ("b c a", 50), ("c a b", 50))
     right = hebrew("a b c " * 400).split()
@@ -119,13 +146,16 @@ def test_run_on_words_get_the_best_of_all_cuts(spark, odd_data):
             expected.append((token, occurrences, " ".join(cut), score))
     assert len(expected) > 10
     assert_rows(passages.split_run_on_words(spark, odd_data), expected)
+    unknown = frame(spark, [row[:2] for row in expected], "word string, occurrences long")
+    known = store(inputs.corpus_words(spark, odd_data))
+    assert_rows(spelling.split_run_on_words(unknown, known, spans_per_task=6), expected)
 
 
 def test_neither_the_pieces_nor_their_number_are_limited(spark):
     long_word = "b" * 1500
     known = store(frame(spark, [("a", 3), (long_word, 1)], "word string, cnt long"))
     unknown = frame(spark, [("a" * 2000 + long_word, 1)], "word string, occurrences long")
-    (found,) = spelling.split_run_on_words(unknown, known).collect()
+    (found,) = spelling.split_run_on_words(unknown, known, spans_per_task=800).collect()
     assert found.pieces == "a " * 2000 + long_word
     assert found.score == pytest.approx(2000 * math.log(0.75) + math.log(0.25))
 

@@ -7,45 +7,45 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.functions.numbers import sum_where
+from wordcast.functions.max_plus import END
+from wordcast.functions.numbers import or_zero, sum_where
 from wordcast.functions.smoothing import open_score
 from wordcast.functions.text import CONTEXT
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup
 from wordcast.operators.model import attach_counts_to_text
 from wordcast.operators.ordering import running_totals
-from wordcast.operators.paths import END, START, best_layered_paths
+from wordcast.operators.paths import SPANS_PER_TASK, best_paths
 from wordcast.sources.scratch import Stored, store
 
 WEIGHT_PCTS = (0, 5, 10, 25, 50, 100, 200)
 
+_SCAN = ["scan_id", "slots"]
 _SLOT = ["scan_id", "position"]
 
 
-def decode(candidates: DataFrame, counts: GramCounts, weight: float = 0.5, block: int = 256) -> DataFrame:
+def decode(
+    candidates: DataFrame, counts: GramCounts, weight: float = 0.5, spans_per_task: int = SPANS_PER_TASK
+) -> DataFrame:
     """The exact best reading of each scan, as (scan_id, slots, reading, score).
 
     A reading scores the log of each word's confidence plus `weight` times the log of the model's score for it.
     """
-    steps, longest = _lattice(candidates, counts)
-    spans = steps.withColumn("score", _score(F.lit(weight)))
-    best = best_layered_paths(spans, ["scan_id", "slots"], longest, block)
+    best = best_paths(_lattice(candidates, counts), _SCAN, [weight], spans_per_task)
     return best.select("scan_id", "slots", F.col("text").alias("reading"), "score")
 
 
 def tune_weight(candidates: DataFrame, counts: GramCounts, weight_pcts: Sequence[int] = WEIGHT_PCTS) -> DataFrame:
     """Decode the proofread scans under each weight, in percent, and count the slots that come out right.
 
-    The model is looked up once; only the path search is repeated. The best weight is the smallest of the best.
+    All weights are tried on one lattice, in one search. The best weight is the smallest of the best.
     """
     proofread = candidates.where(F.isnotnull("confirmed")).select("scan_id").distinct()
-    steps, longest = _lattice(lookup(candidates.distinct(), proofread, ["scan_id"], "semi"), counts)
-    spans = steps.withColumn("weight_pct", F.explode(F.lit(list(weight_pcts))))
-    spans = spans.withColumn("score", _score(F.col("weight_pct") / 100))
-    best = best_layered_paths(spans, ["scan_id", "slots", "weight_pct"], longest)
+    lattice = _lattice(lookup(candidates.distinct(), proofread, ["scan_id"], "semi"), counts)
+    best = best_paths(lattice, _SCAN, [pct / 100 for pct in weight_pcts])
 
     def trial(pct: int) -> Column:
-        slots, right = (sum_where(F.col("weight_pct") == pct, name) for name in ("slots", "hits"))
+        slots, right = (sum_where(F.col("trial") == weight_pcts.index(pct), name) for name in ("slots", "hits"))
         return F.struct(F.lit(pct).alias("weight_pct"), slots.alias("slots"), right.alias("right_slots"))
 
     right = F.col("trials.right_slots")
@@ -59,33 +59,34 @@ def tune_weight(candidates: DataFrame, counts: GramCounts, weight_pcts: Sequence
     )
 
 
-def _score(weight: Column) -> Column:
-    return F.col("log_confidence") + weight * F.col("log_model")
-
-
 def _readings(candidates: DataFrame) -> Stored:
-    """The distinct usable readings, each with an `id`, its slot's `position` from 0, and its scan's `slots`.
+    """The distinct usable readings, each with an `id` in its scan, its slot's `position` from 0, and the `slots`.
 
     A reading counts as confirmed if any of its rows says so, even one without a usable confidence.
     """
-    confidence = F.col("confidence")
+    confidence, slot = F.col("confidence"), ["scan_id", "slot_no"]
     usable = F.when((confidence > 0) & (confidence <= 1), confidence)
-    readings = store(
+    # A row without a word heads each slot, so one running sum numbers both the slots and the readings.
+    headed = (
         candidates.where(F.isnotnull("word"))
-        .groupBy("scan_id", "slot_no", "word")
-        .agg(F.log(F.max(usable)).alias("log_confidence"), (F.count_if("confirmed") > 0).cast("int").alias("hits"))
+        .withColumn("usable", usable)
+        .groupingSets([[*slot, "word"], slot], *slot, "word")
+        .agg(F.log(F.max("usable")).alias("log_confidence"), (F.count_if("confirmed") > 0).cast("int").alias("hits"))
         .where(F.isnotnull("log_confidence"))
     )
-    slots = readings.df.select("scan_id", "slot_no").distinct()
-    places = running_totals(slots, ["scan_id"], ["slot_no"], F.lit(1)).select(
-        "scan_id", "slot_no", (F.col("rank") - 1).alias("position"), F.col("members").cast("int").alias("slots")
-    )
-    placed = lookup(readings, places, ["scan_id", "slot_no"]).drop("slot_no")
-    return store(placed.withColumn("id", F.monotonically_increasing_id()), longest=F.max("slots"))
+    numbered = running_totals(headed, ["scan_id"], ["slot_no", "word"], F.isnull("word").cast("int"))
+    places = {"id": F.col("rank"), "position": F.col("running") - 1, "slots": F.col("total").cast("int")}
+    readings = numbered.where(F.isnotnull("word")).withColumns(places)
+    return store(readings.select("scan_id", "word", "log_confidence", "hits", *places))
+
+
+def _state(earlier_id: Column, last_id: Column) -> Column:
+    """The node after two readings. Ids count from 1, so without either this is START."""
+    return F.shiftleft(or_zero(earlier_id), 32) + or_zero(last_id)
 
 
-def _lattice(candidates: DataFrame, counts: GramCounts) -> tuple[DataFrame, int]:
-    """Every step from a state to a reading of the next slot, and the length of the longest scan.
+def _lattice(candidates: DataFrame, counts: GramCounts) -> DataFrame:
+    """A span for every step from a state to a reading of the next slot.
 
     A state is the last reading, together with the one before it only if the two are a counted pair. Otherwise no
     trigram starts with them and the earlier one cannot matter, which keeps wide slots from growing cubically.
@@ -104,17 +105,15 @@ def _lattice(candidates: DataFrame, counts: GramCounts) -> tuple[DataFrame, int]
     choices = readings.renamed(*_SLOT, "slots", "log_confidence", "hits", w3="word", id3="id")
     steps = attach_counts_to_text(lookup(states.fillna(""), choices, _SLOT, "inner"), counts)
 
-    position = F.col("position")
-    entry = F.when(position == 0, START).otherwise(F.concat_ws(" ", "id1", "id2"))
-    state_after = F.concat_ws(" ", F.when(F.col("n2") > 0, F.col("id2")), "id3")
-    steps = steps.select(
+    state_after = _state(F.when(F.col("n2") > 0, F.col("id2")), F.col("id3"))
+    return steps.select(
         *_SLOT,
         "slots",
-        entry.alias("entry"),
-        F.when(position == F.col("slots") - 1, END).otherwise(state_after).alias("exit"),
+        F.lit(1).alias("length"),
+        _state(F.col("id1"), F.col("id2")).alias("entry"),
+        F.when(F.col("position") == F.col("slots") - 1, END).otherwise(state_after).alias("exit"),
         F.col("w3").alias("text"),
         "hits",
-        "log_confidence",
-        F.log(open_score()).alias("log_model"),
+        F.col("log_confidence").alias("score"),
+        F.log(open_score()).alias("weighted"),
     )
-    return steps, readings.facts["longest"] or 0

@@ -1,112 +1,98 @@
-"""Exact best paths through many small graphs: the dynamic programme behind decoding and word splitting.
-
-A graph is given as spans. A span leads from the node `entry` to the node `exit` and adds a `score`, a piece of
-`text` and a number of `hits` to any path through it. `position` grows along every path, and `closes` marks the
-spans after which a path ends. A whole path leads from START to END.
+"""Exact best paths through many graphs: the dynamic programme behind decoding and word splitting.
 
+A graph is given as spans. A span leads from the integer node `entry`, at `position`, to the node `exit`, `length`
+positions further on. To any path through it, it adds a piece of `text`, a number of `hits`, and its `score` plus a
+weight times its `weighted` score. The spans of one entry differ in their text. A whole path leads from START to END.
 Of the paths within TOLERANCE of the best score, that with the smallest text is chosen.
+
+A task gets whole graphs, as long as they are small. A large one is cut into sections, which are solved in passes from
+its end, each pass handing the next only the best ways onward. A position with too many spans is a section by itself,
+and is divided among tasks by entry.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import chain, groupby, islice
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordcast.operators.joins import over_all_tasks
+from wordcast.functions.arrays import owners, whole_groups
+from wordcast.functions.max_plus import END, EVERY_TRIAL, START, fold
+from wordcast.operators.joins import lookup, over_all_tasks
+from wordcast.operators.ordering import running_totals
+from wordcast.sources.scratch import Stored, store
 
-START, END = "start", "end"
-TOLERANCE = 1e-9
+SPANS_PER_TASK = 30_000
 
-_SPAN = ("entry", "exit", "score", "text", "hits")
-_OUTPUT_BATCH_ROWS = 4096
+_FOUND = {"trial": "int", "score": "double", "text": "string", "hits": "long"}
 
-# Inside a task a path is a linked list: (score, hits, text of the first span, rest of the path or None).
-_Path = tuple[float, int, str, "_Path | None"]
 
+def best_paths(
+    spans: DataFrame, keys: Sequence[str], weights: Sequence[float] = (0.0,), spans_per_task: int = SPANS_PER_TASK
+) -> DataFrame:
+    """(keys, trial, score, text, hits) for each graph that has a whole path, and each `trial`, an index of `weights`.
 
-def best_paths(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Fold the spans of each graph into one span for each pair of its first and last nodes.
-
-    Near ties are all kept until a path is whole, since what they are joined to decides between them.
+    All trials are run on one copy of the spans.
     """
-    width = len(keys)
-
-    def fold_graphs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = next(batches, None)
-        if first is None:
-            return
-        schema = first.select([*keys, *_SPAN]).schema
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in chain([first], batches))
-        graphs = groupby(rows, key=lambda row: row[:width])
-        folded = (key + span for key, graph in graphs for span in _fold(row[width:] for row in graph))
-        while chunk := list(islice(folded, _OUTPUT_BATCH_ROWS)):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=schema)
-
-    return (
-        over_all_tasks(spans.select(*keys, "position", "closes", *_SPAN), keys)
-        .sortWithinPartitions(*keys, F.desc("position"))
-        .mapInArrow(fold_graphs, spans.select(*keys, *_SPAN).schema)
+    nodes = (F.col(name).cast("long").alias(name) for name in ("position", "entry", "exit", "hits"))
+    spans = spans.select(*keys, *nodes, "length", "score", "weighted", "text")
+    stored = store(spans.withColumn("trial", F.lit(EVERY_TRIAL)))
+    sizes = stored.df.groupBy(*keys).agg(F.count("*").alias("spans"), F.max("length").alias("reach"))
+    large = store(sizes.where(F.col("spans") > spans_per_task).drop("spans"))
+    small = lookup(stored, large, keys, "anti") if large.rows else stored.df
+    found = _fold(small.withColumns({"share": F.lit(0), "wanted": F.col("entry") == START}), keys, weights)
+    if large.rows:
+        found = reduce(DataFrame.union, _fold_in_passes(stored, large, keys, weights, spans_per_task), found)
+    return found.where(F.col("entry") == START).select(*keys, *_FOUND)
+
+
+def _fold(spans: DataFrame, keys: Sequence[str], weights: Sequence[float]) -> DataFrame:
+    """The best ways from the `wanted` entries to END, within each `share` of a graph."""
+    shares, origin = [*keys, "share"], [*keys, "position", "entry"]
+
+    def fold_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, shares):
+            firsts, found = fold(rows, owners(np.diff(offsets)), weights)
+            yield pa.record_batch({name: rows[name].take(firsts) for name in origin} | found)
+
+    schema = spans.select(*origin, *(F.lit(None).cast(kind).alias(name) for name, kind in _FOUND.items())).schema
+    return over_all_tasks(spans.drop("length"), shares).sortWithinPartitions(*shares).mapInArrow(fold_shares, schema)
+
+
+def _fold_in_passes(
+    spans: Stored, large: Stored, keys: Sequence[str], weights: Sequence[float], spans_per_task: int
+) -> Iterator[DataFrame]:
+    layers, sections = _sections(spans, large, keys, spans_per_task)
+    pass_of_layer = lookup(layers, sections, [*keys, "section"]).select(*keys, "position", "pass_no")
+    by_pass = store(lookup(spans, pass_of_layer, [*keys, "position"], "inner"), ["pass_no"])
+    # Only the nodes near the beginning of a section can be reached from the sections before it.
+    wanted = F.col("position") < F.col("beginning") + F.col("reach")
+    onward = None
+    for pass_no in range(1, sections.facts["passes"] + 1):
+        now = sections.where(F.col("pass_no") == pass_no).select(*keys, "shares", "beginning", "reach")
+        rows = lookup(by_pass.where(F.col("pass_no") == pass_no), now, keys, "inner")
+        rows = rows.withColumn("share", F.pmod(F.xxhash64("entry"), F.col("shares")))
+        if onward:
+            to_every_share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+            as_spans = {"exit": F.lit(END), "weighted": F.lit(0.0), "share": to_every_share}
+            rows = rows.unionByName(lookup(onward, now, keys, "inner").withColumns(as_spans), allowMissingColumns=True)
+        onward = store(_fold(rows.select(*spans.df.columns, "share", wanted.alias("wanted")), keys, weights))
+        yield onward.df
+
+
+def _sections(spans: Stored, large: Stored, keys: Sequence[str], spans_per_task: int) -> tuple[Stored, Stored]:
+    """The `section` of each position of the large graphs, and each section's `beginning`, `shares` and `pass_no`."""
+    counted = lookup(spans, large, keys, "inner").groupBy(*keys, "reach", "position").agg(F.count("*").alias("spans"))
+    tasks_before = F.floor((F.col("running") - F.col("spans")) / spans_per_task)
+    section = 2 * tasks_before + (F.col("spans") > spans_per_task).cast("int")
+    layers = store(running_totals(counted, keys, [F.desc("position")], "spans").withColumn("section", section))
+    sections = (
+        layers.df.groupBy(*keys, "reach", "section")
+        .agg(F.min("position").alias("beginning"), F.ceil(F.max("spans") / spans_per_task).alias("shares"))
+        .withColumn("pass_no", F.row_number().over(Window.partitionBy(*keys).orderBy("section")))
     )
-
-
-def best_layered_paths(spans: DataFrame, keys: Sequence[str], layers: int, block: int = 256) -> DataFrame:
-    """The best whole path of each graph whose spans lead from each `position` (0, 1, ...) to the next.
-
-    A task folds at most `block` positions of a graph at a time, and the folded blocks are folded again, so one
-    very long graph is shared among many tasks. `layers` is the number of positions of the longest graph.
-    """
-    while True:
-        position = F.col("position")
-        closes = (position % block == block - 1) | (F.col("exit") == END)
-        blocks = spans.withColumns({"block": F.floor(position / block), "closes": closes})
-        spans = best_paths(blocks, [*keys, "block"]).withColumnRenamed("block", "position")
-        layers = -(-layers // block)
-        if layers <= 1:
-            return spans.select(*keys, "score", "text", "hits")
-
-
-def _fold(spans: Iterable[tuple]) -> Iterator[tuple]:
-    """Work backwards through one graph, keeping the best paths from each node to each closing node."""
-    onward: dict[str, dict[str, list[_Path]]] = {}
-    for _, layer in groupby(spans, key=lambda span: span[0]):
-        entries = set()
-        for _, closes, entry, exit_node, score, text, hits in layer:
-            entries.add(entry)
-            fronts = onward.setdefault(entry, {})
-            if closes:
-                _offer(fronts, exit_node, (score, hits, text, None))
-                continue
-            for end, tails in onward.get(exit_node, {}).items():
-                for tail in tails:
-                    _offer(fronts, end, (score + tail[0], hits + tail[1], text, tail))
-    for entry in sorted(entries):
-        for end, front in onward[entry].items():
-            if (entry, end) == (START, END):
-                yield entry, end, front[0][0], _text(front[-1]), front[-1][1]
-            else:
-                yield from ((entry, end, path[0], _text(path), path[1]) for path in front)
-
-
-def _offer(fronts: dict[str, list[_Path]], end: str, path: _Path) -> None:
-    """Add a path to the front that leads to `end`: the near-best paths, by falling score and falling text."""
-    front = fronts.get(end)
-    if front is None or path[0] > front[0][0] + TOLERANCE:
-        fronts[end] = [path]
-    elif path[0] >= front[0][0] - TOLERANCE:
-        best, *others = sorted([*front, path], key=lambda rival: (-rival[0], _text(rival)))
-        fronts[end] = front = [best]
-        for rival in others:
-            if rival[0] >= best[0] - TOLERANCE and _text(rival) < _text(front[-1]):
-                front.append(rival)
-
-
-def _text(path: _Path | None) -> str:
-    pieces = []
-    while path is not None:
-        _, _, piece, path = path
-        pieces.append(piece)
-    return " ".join(pieces)
+    return layers.select(*keys, "position", "section"), store(sections, passes=F.coalesce(F.max("pass_no"), F.lit(0)))

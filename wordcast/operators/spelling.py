@@ -7,13 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordcast.functions.max_plus import END
 from wordcast.functions.numbers import best_label, whole_quotient
 from wordcast.functions.smoothing import open_score
 from wordcast.functions.text import HEBREW, TRIGRAM, is_word, short_key, sliding, spaced_tokens
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup
 from wordcast.operators.model import attach_counts_to_text
-from wordcast.operators.paths import END, START, best_paths
+from wordcast.operators.paths import SPANS_PER_TASK, best_paths
 from wordcast.sources.scratch import Stored, store
 
 _STRETCH = 512
@@ -112,7 +113,7 @@ def correct_unknown_words(passages: DataFrame, counts: GramCounts, alphabet: str
     )
 
 
-def split_run_on_words(unknown: DataFrame, words: Stored) -> DataFrame:
+def split_run_on_words(unknown: DataFrame, words: Stored, spans_per_task: int = SPANS_PER_TASK) -> DataFrame:
     """Cut each unknown (word, occurrences) into its likeliest sequence of known (word, cnt) rows, if it has one.
 
     Only substrings as long as some known word are tried; there is no other limit on the pieces.
@@ -120,21 +121,18 @@ def split_run_on_words(unknown: DataFrame, words: Stored) -> DataFrame:
     words = words.where(F.col("cnt") > 0)
     total, lengths = words.df.agg(F.sum("cnt"), F.collect_set(F.length("word"))).first()
     substrings = _substrings(unknown, sorted(lengths) or [1])
-    start, stop = F.col("position"), F.col("position") + F.col("length")
-    closes = stop == F.col("letters")
+    stop = F.col("position") + F.col("length")
     spans = lookup(substrings, words.renamed("cnt", text="word"), ["text"], "inner").withColumns(
         {
-            "entry": F.when(start == 0, START).otherwise(start.cast("string")),
-            "exit": F.when(closes, END).otherwise(stop.cast("string")),
-            "closes": closes,
+            "entry": F.col("position"),
+            "exit": F.when(stop == F.col("letters"), END).otherwise(stop),
             "score": F.log(F.col("cnt") / F.lit(total)),
+            "weighted": F.lit(0.0),
             "hits": F.lit(0),
         }
     )
-    return (
-        best_paths(spans, ["key", "occurrences"])
-        .where(F.col("entry") == START)
-        .select(F.replace("text", F.lit(" ")).alias("token"), "occurrences", F.col("text").alias("pieces"), "score")
+    return best_paths(spans, ["key", "occurrences"], spans_per_task=spans_per_task).select(
+        F.replace("text", F.lit(" ")).alias("token"), "occurrences", F.col("text").alias("pieces"), "score"
     )
 
 
