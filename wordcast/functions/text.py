@@ -71,8 +71,8 @@ def spaced_tokens(text: Column | str) -> Column:
 
 
 def letter_tokens(text: Column | str, alphabet: str) -> Column:
-    """The runs of letters, and the runs of other visible characters between them."""
-    return F.regexp_extract_all(text, F.lit(rf"[{alphabet}]+|[^{alphabet}\s]+"), 0)
+    """The runs of letters, and an empty token for each run of other visible characters between them."""
+    return F.regexp_extract_all(text, F.lit(rf"([{alphabet}]+)|[^{alphabet}\s]+"), 1)
 
 
 def sliding(items: Column | str, names: Sequence[str]) -> Column:

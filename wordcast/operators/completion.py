@@ -24,7 +24,7 @@ def shortlists(candidates: DataFrame | Stored, questions: DataFrame, keys: Seque
     questions and the candidates of a hot key are never paired with each other.
     """
     asked = store(questions.select(*keys, "typed").distinct())
-    lengths = asked.df.groupBy(*keys).agg(F.collect_set(F.length("typed")).alias("lengths"))
+    lengths = asked.derived(asked.df.groupBy(*keys).agg(F.collect_set(F.length("typed")).alias("lengths")))
     prefixes = (
         lookup(candidates, lengths, keys, "inner")
         .withColumn("length", F.explode("lengths"))
@@ -60,7 +60,8 @@ def complete_words(requests: DataFrame, counts: GramCounts, k: int = 5) -> DataF
     fewer than `k` words together, so that all its duplicates are among them. Equal questions are answered once.
     """
     requests = store(_as_questions(requests).distinct())
-    questions = requests.df.select(*QUESTION).distinct()
+    questions = store(requests.df.select(*QUESTION).distinct())
+    contexts = questions.derived(questions.df.select(*CONTEXT).distinct())
 
     def level(number: int, history: Column) -> list[Column]:
         return [F.lit(number).alias("level"), history.alias("history")]
@@ -71,11 +72,11 @@ def complete_words(requests: DataFrame, counts: GramCounts, k: int = 5) -> DataF
     by_both, by_last, by_none = level(3, gram_of(*CONTEXT)), level(2, F.col("w2")), level(1, F.lit(""))
     pairs = lookup(counts.order("w2", "w3"), counts.words.renamed(w2="word", c1="cnt"), ["w2"])
     candidates = (
-        offer(usable_model(counts, questions.select(*CONTEXT).distinct()), by_both, F.col("p"))
+        offer(usable_model(counts, contexts), by_both, F.col("p"))
         .union(offer(pairs, by_last, F.try_divide("cnt", "c1")))
         .union(offer(counts.order("w3").df, by_none, F.try_divide("cnt", F.lit(counts.total))))
     )
-    asks = questions.select("*", F.inline(F.array(*(F.struct(*key) for key in (by_both, by_last, by_none)))))
+    asks = questions.df.select("*", F.inline(F.array(*(F.struct(*key) for key in (by_both, by_last, by_none)))))
     keys = ["level", "history"]
     # A question has at most 3k rows from here on.
     merged = (

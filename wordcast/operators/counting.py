@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero, sum_where
-from wordcast.functions.text import CONTEXT, HEBREW, ORDERS, TRIGRAM, fullmatch, gram_length, gram_words
+from wordcast.functions.text import CONTEXT, HEBREW, ORDERS, TRIGRAM, fullmatch, gram_length, gram_of, gram_words
 from wordcast.operators.records import all_words, records_from_columns, rows_from_text, sum_rows, used_rows
 from wordcast.sources.scratch import Stored, measure, row_size, store
 
@@ -55,8 +55,15 @@ def count_rows(
 
 
 def count_text(documents: DataFrame, alphabet: str, by: Sequence[str] = ()) -> DataFrame:
-    """The counts of running `text`. Its rows repeat too little within a task to be worth summing first."""
-    return ngram_counts(expand_prefixes(records_from_columns(rows_from_text(documents, alphabet, by), alphabet)), by)
+    """The counts of running `text`, `in_columns`. Its rows repeat too little in a task to be worth summing first."""
+    w1, w2, w3 = map(F.col, TRIGRAM)
+    orders = F.when(w1 == "", None).when(w2 == "", F.lit([1])).when(w3 == "", F.lit([1, 2])).otherwise(F.lit([1, 2, 3]))
+    return (
+        rows_from_text(documents, alphabet, by)
+        .withColumn("n", F.explode(orders))
+        .groupBy(*by, "n", w1, F.when(F.col("n") > 1, w2).alias("w2"), F.when(F.col("n") > 2, w3).alias("w3"))
+        .agg(F.count("*").alias("cnt"))
+    )
 
 
 def count_order(rows: DataFrame, n: int, alphabet: str = HEBREW, by: Sequence[str] = ()) -> DataFrame:
@@ -65,19 +72,28 @@ def count_order(rows: DataFrame, n: int, alphabet: str = HEBREW, by: Sequence[st
     return rows.where(all_words(alphabet, words)).groupBy(*by, *words).agg(F.sum("cnt").alias("cnt"))
 
 
+def in_columns(counts: DataFrame) -> DataFrame:
+    """Replace `gram` by its words w1, w2 and w3. A shorter gram ends in nulls; a longer one has its rest in w3."""
+    after_pair = F.substr("gram", F.length(F.substring_index("gram", " ", 2)) + 2)
+    words = (*gram_words("gram", CONTEXT), after_pair)
+    named = (F.when(F.col("n") >= n, word).alias(name) for n, name, word in zip(ORDERS, TRIGRAM, words))
+    return counts.select(*named, *counts.drop("gram").columns)
+
+
 def split_by_order(counts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The word, pair and trigram counts, with their words in columns w1, w2 and w3. Longer grams are left out."""
-    words, pairs, trigrams = (_in_words(counts.where(F.col("n") == n), TRIGRAM[:n]) for n in ORDERS)
+    words, pairs, trigrams = (_named(in_columns(counts).where(F.col("n") == n), TRIGRAM[:n]) for n in ORDERS)
     return words, pairs, trigrams
 
 
-def _in_words(counts: DataFrame, names: Sequence[str]) -> DataFrame:
-    others = [column for column in counts.columns if column not in ("n", "gram")]
-    return counts.select(*gram_words("gram", names), *others)
+def _named(grams: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Grams of one order, with these names for their words."""
+    others = [column for column in grams.columns if column not in ("n", "part", *TRIGRAM)]
+    return grams.select(*(F.col(word).alias(name) for word, name in zip(TRIGRAM, names)), *others)
 
 
 class GramCounts:
-    """A count table, written once and divided by order, since a model reads it five times.
+    """A count table, written once, `in_columns` and divided by order, since a model reads it five times.
 
     `total` is the sum of all one-word counts. With `by` columns the table holds several corpora side by side.
     """
@@ -85,16 +101,21 @@ class GramCounts:
     def __init__(self, parts: Stored, by: Sequence[str] = ()):
         self._parts = parts
         self.by = tuple(by)
-        self.grams = parts.derived(parts.df.drop("part"))
         self.total: int = parts.facts["total"]
 
     @classmethod
     def of(cls, counts: DataFrame, by: Sequence[str] = (), path: str | None = None) -> GramCounts:
-        """Write (n, gram, cnt) rows to scratch, or to a new `path` from which `load` can read them later."""
+        """Write counts, by `gram` or in columns, to scratch or to a new `path` from which `load` can read them."""
+        counts = in_columns(counts) if "gram" in counts.columns else counts
         # All longer grams share one part, since each length would cost a small file in every task.
         parts = counts.withColumn("part", F.least("n", F.lit(len(ORDERS) + 1)))
         return cls(store(parts, ["part"], path, **_facts_by_order(counts)), by)
 
+    @classmethod
+    def over(cls, written: DataFrame) -> GramCounts:
+        """Use counts in columns where they are, in files that are divided by `n`."""
+        return cls(measure(written.withColumn("part", F.col("n")), **_facts_by_order(written)))
+
     @classmethod
     def of_corpus(
         cls, ngrams: DataFrame, alphabet: str = HEBREW, by: Sequence[str] = (), path: str | None = None
@@ -110,8 +131,13 @@ class GramCounts:
     def order(self, *names: str) -> Stored:
         """The grams of `len(names)` words, with their words in columns of these names."""
         n, facts = len(names), self._parts.facts
-        grams = self._parts.df.where(F.col("part") == n).drop("part")
-        return Stored(_in_words(grams, names), facts[f"rows{n}"], facts[f"size{n}"])
+        return Stored(_named(self._parts.df.where(F.col("part") == n), names), facts[f"rows{n}"], facts[f"size{n}"])
+
+    @cached_property
+    def grams(self) -> Stored:
+        """All orders, as (n, gram, cnt)."""
+        others = self._parts.df.drop("n", "part", *TRIGRAM).columns
+        return self._parts.select("n", gram_of(*TRIGRAM).alias("gram"), *others)
 
     @cached_property
     def words(self) -> Stored:
@@ -134,6 +160,6 @@ class GramCounts:
 def _facts_by_order(counts: DataFrame) -> dict[str, Column]:
     facts = {"total": sum_where(F.col("n") == 1, "cnt")}
     for n in ORDERS:
-        of_order = F.col("n") == n
-        facts |= {f"rows{n}": F.count_if(of_order), f"size{n}": sum_where(of_order, row_size(counts))}
+        of_order, size = F.col("n") == n, row_size(counts.drop("n", *TRIGRAM[n:]))
+        facts |= {f"rows{n}": F.count_if(of_order), f"size{n}": sum_where(of_order, size)}
     return facts

@@ -109,6 +109,11 @@ def fits_broadcast(table: Stored) -> bool:
     return table.size <= _broadcast_limit(table.df.sparkSession)
 
 
+def ready_to_sort(joined: DataFrame, largest_table: Stored) -> DataFrame:
+    """A sort runs the stage before it twice, first to sample it. So if that stage is a shuffled join, store it."""
+    return joined if fits_broadcast(largest_table) else store(joined).df
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that a shuffle is spread over before Spark merges small ones."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

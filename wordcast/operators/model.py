@@ -11,7 +11,7 @@ from wordcast.functions.numbers import or_zero
 from wordcast.functions.smoothing import LOWER_SLOTS, SLOT_WORDS, SLOTS, probability, trust
 from wordcast.functions.text import HEBREW, TRIGRAM, gram_of
 from wordcast.operators.counting import GramCounts, count_records
-from wordcast.operators.joins import Keys, fits_broadcast, lookup, lookup_all
+from wordcast.operators.joins import Keys, fits_broadcast, lookup, lookup_all, ready_to_sort
 from wordcast.operators.ranking import order_model, settle_ties
 from wordcast.sources.scratch import Stored, store
 
@@ -113,7 +113,7 @@ def build_model(
     """The whole computation in one call: (ngram, cnt) records to the ordered model."""
     counts = GramCounts.of(count_records(records, alphabet, longest=3))
     model = trigram_probability(trigram_features(counts), undefined).select(*TRIGRAM, "p")
-    return order_model(settle_ties(model, ties))
+    return order_model(ready_to_sort(settle_ties(model, ties), counts.pairs))
 
 
 def split_partials(joined: DataFrame) -> DataFrame:

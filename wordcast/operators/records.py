@@ -138,9 +138,9 @@ def records_from_columns(rows: DataFrame, alphabet: str = HEBREW) -> DataFrame:
 
 
 def rows_from_text(documents: DataFrame, alphabet: str, by: Sequence[str] = ()) -> DataFrame:
-    """Corpus rows (w1, w2, w3, cnt = 1): every three consecutive tokens in a line of the lower-cased `text`."""
+    """Every three consecutive tokens (w1, w2, w3) in a line of the lower-cased `text`. All but words are empty."""
     return (
         documents.select(*by, F.explode(F.split(F.lower("text"), "\n")).alias("line"))
         .select(*by, letter_tokens("line", alphabet).alias("tokens"))
-        .select(*by, F.inline(sliding("tokens", TRIGRAM)), F.lit(1).cast("long").alias("cnt"))
+        .select(*by, F.inline(sliding("tokens", TRIGRAM)))
     )
