@@ -1,18 +1,20 @@
 """Input tables, corpus files, step files and ordered model files."""
 
 import random
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, frame, run_sql, tuples
+from tests.support import assert_rows, frame, run_sql, tuples
 from wordcast.plans import inputs_sql
 from wordcast.plans.inspection import stage_io
-from wordcast.sources import corpus, files, model_files, stages
+from wordcast.session import configured
+from wordcast.sources import corpus, model_files, stages
 from wordcast.sources.files import Files
-from wordcast.sources.scratch import checkpoint_root, scratch_scope, store
+from wordcast.sources.scratch import checkpoint_root, frees_scratch, scratch_scope, store
 from wordcast.sources.tables import read_table
 
 MODEL_SCHEMA = "w1 string, w2 string, w3 string, p double"
@@ -38,11 +40,17 @@ def test_sequence_files_have_long_keys_whatever_their_size(spark, tmp_path):
     assert_rows(corpus.read_sequencefile(spark, f"{tmp_path}/seq"), records)
 
 
-def test_compressed_sequence_files_of_another_writer_are_read(spark, tmp_path):
-    records = [(2**33 + key, f"a b c\t{key}") for key in range(100)]
+def test_a_block_compressed_sequence_file_is_read_in_several_splits(spark, tmp_path):
+    rng = random.Random(0)
+    records = [(2**33 + key, f"a b {rng.random()}\t{key}") for key in range(50_000)]
     codec = "org.apache.hadoop.io.compress.DefaultCodec"
-    spark.sparkContext.parallelize(records, 2).saveAsSequenceFile(f"{tmp_path}/seq", codec)
-    assert_rows(corpus.read_sequencefile(spark, f"{tmp_path}/seq"), records)
+    with hadoop_settings(spark, {"io.seqfile.compress.blocksize": "5000"}):
+        spark.sparkContext.parallelize(records, 1).saveAsSequenceFile(f"{tmp_path}/seq", codec)
+    # The two flags before the codec's name say "compressed" and "in blocks".
+    assert b"\x01\x01" + bytes([len(codec)]) + codec.encode() in (tmp_path / "seq" / "part-00000").read_bytes()[:200]
+    read = tuples(corpus.read_sequencefile(spark, f"{tmp_path}/seq").withColumn("split", F.spark_partition_id()))
+    assert sorted(row[:2] for row in read) == records
+    assert len({row[2] for row in read}) >= min(spark.sparkContext.defaultParallelism, 4)
 
 
 @pytest.mark.parametrize(
@@ -113,31 +121,31 @@ def countdown(spark):
     return spark.range(500).orderBy(F.desc("id")).select(F.col("id").cast("string").alias("line"))
 
 
-@pytest.fixture
-def file_system_with_concat(spark):
+@contextmanager
+def hadoop_settings(spark, settings):
     hadoop = spark.sparkContext._jsc.hadoopConfiguration()
-    settings = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    before = {key: hadoop.get(key) for key in settings}
     for key, value in settings.items():
         hadoop.set(key, value)
-    yield
-    for key in settings:
-        hadoop.unset(key)
-
-
-def test_concat_makes_one_file_of_any_size(spark, like_a_cluster, file_system_with_concat, tmp_path, monkeypatch):
-    monkeypatch.setattr(files, "LARGEST_COPY", 0)
-    model_files.write_single_file(countdown(spark), f"{tmp_path}/numbers")
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            hadoop.unset(key) if value is None else hadoop.set(key, value)
+
+
+@pytest.mark.parametrize("store_kind", ["with concat", "mounted", "streams only"])
+def test_many_parts_become_one_file_on_every_kind_of_store(spark, like_a_cluster, tmp_path, store_kind):
+    settings = {"fs.viewfs.mounttable.store.link./out": tmp_path.as_uri(), "fs.viewfs.impl.disable.cache": "true"}
+    if store_kind == "with concat":
+        settings |= {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    folder = "viewfs://store/out" if store_kind == "streams only" else tmp_path
+    with hadoop_settings(spark, settings):
+        model_files.write_single_file(countdown(spark), f"{folder}/numbers")
+        assert spark.read.text(f"{folder}/numbers").count() == 500
     assert (tmp_path / "numbers").read_text().split() == [str(number) for number in reversed(range(500))]
 
 
-def test_without_concat_a_huge_file_stays_in_ordered_parts(spark, like_a_cluster, tmp_path, monkeypatch, caplog):
-    monkeypatch.setattr(files, "LARGEST_COPY", 100)
-    model_files.write_single_file(countdown(spark), f"{tmp_path}/numbers")
-    text = "".join(part.read_text() for part in sorted((tmp_path / "numbers").glob("part-*")))
-    assert text.split() == [str(number) for number in reversed(range(500))]
-    assert "folder of ordered parts" in caplog.text
-
-
 def test_existing_files_are_never_replaced(spark, tmp_path):
     path = tmp_path / "precious"
     path.write_text("kept")
@@ -161,3 +169,15 @@ def test_scratch_tables_are_measured_and_live_in_the_checkpoint_folder(spark):
         assert stored.folder.path.startswith(checkpoint_root(spark)) and folder.is_dir()
         assert (stored.rows, stored.size, stored.facts) == (2, 2 * 24 + 3, {"total": 3})
     assert not folder.exists() and folder.parent.is_dir()
+
+
+def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
+    tables = []
+
+    @frees_scratch
+    def job():
+        tables.extend(store(spark.range(size)) for size in (1, 2, 3))
+        return tables[1].df.select(F.col("id") + tables[2].df.agg(F.sum("id")).scalar())
+
+    assert_rows(job(), [(3,), (4,)])
+    assert [Path(table.folder.path.removeprefix("file:")).exists() for table in tables] == [False, True, True]

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import ORDERS
-from wordcast.sources.model_files import write_single_file
+from wordcast.sources.model_files import write_ordered
 from wordcast.sources.scratch import store
 from wordcast.sources.tables import one_row
 
 
-def write_arpa(model: DataFrame, path: str) -> DataFrame:
-    """Write (gram, n, log10_p, log10_backoff) rows as one new ARPA file, and return the rows written."""
+def write_arpa(model: DataFrame, path: str, single_file: bool = True) -> DataFrame:
+    """Write (gram, n, log10_p, log10_backoff) rows as a new ARPA file or its consecutive parts, and return them."""
     grams = store(model, **{f"order{n}": F.count_if(F.col("n") == n) for n in ORDERS})
     sizes = "\n".join(f"ngram {n}={grams.facts[f'order{n}']}" for n in ORDERS)
     # A heading sorts before the grams of its order, since its gram is empty.
     headings = [f"\\data\\\n{sizes}", *(f"\n\\{n}-grams:" for n in ORDERS), "\n\\end\\"]
     frame = one_row(model.sparkSession, F.posexplode(F.lit(headings)).alias("n", "line"), F.lit("").alias("gram"))
     entries = grams.df.select("n", "gram", F.concat_ws("\t", "log10_p", "gram", "log10_backoff").alias("line"))
-    write_single_file(entries.unionByName(frame).orderBy("n", "gram"), path)
+    write_ordered(entries.unionByName(frame).orderBy("n", "gram"), path, single_file)
     return grams.df

@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-log = logging.getLogger(__name__)
-
-LARGEST_COPY = 4 << 30
-
-_PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.txt")
-_COPY_BUFFER_BYTES = 1 << 20
-
 
 class Files:
     """The Hadoop file system that holds a path."""
@@ -35,7 +25,10 @@ class Files:
         """The absolute form of a path or glob pattern, which must match something."""
         if not self._fs.globStatus(self._path(pattern)):
             raise FileNotFoundError(f"there is nothing at {pattern}")
-        return self._fs.makeQualified(self._path(pattern)).toString()
+        return self.absolute(pattern)
+
+    def absolute(self, path: str) -> str:
+        return self._fs.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
         """The visible entries of a folder in name order; none if it does not exist."""
@@ -67,40 +60,20 @@ class Files:
             stream.write(bytearray(text.encode()))
         self.move(draft, path)
 
-    def splice_parts(self, folder: str, target: str) -> None:
-        """Turn the text parts that one Spark write left in `folder` into one file, in task order.
-
-        HDFS only relinks blocks for this. On a store that cannot, the bytes are copied, but no more than
-        LARGEST_COPY: a larger target becomes the folder of ordered parts, which Spark reads just the same.
-        """
-        found = sorted(filter(None, map(_PART_FILE.fullmatch, self.names(folder))), key=_task_and_file_no)
-        sized = [(part, self._fs.getFileStatus(part).getLen()) for part in (self._path(folder, m[0]) for m in found)]
-        parts, whole = [part for part, size in sized if size], self._path(folder, "whole")
-        if parts and self._fs.hasPathCapability(whole, "fs.capability.paths.concat"):
-            self._concat(parts, whole)
-        elif sum(size for _, size in sized) <= LARGEST_COPY:
-            self._copy(parts, whole)
-        else:
-            log.warning("%s is too large to be made one file on this store; it is a folder of ordered parts", target)
-            whole = self._path(folder)
-        self.move(whole.toString(), target)
-
-    def _concat(self, parts: list[JavaObject], whole: JavaObject) -> None:
-        sources = self._gateway.new_array(self._path, len(parts))
-        for index, part in enumerate(parts):
-            sources[index] = part
-        self._fs.create(whole, False).close()
-        self._fs.concat(whole, sources)
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The bytes of each entry of a folder, by name."""
+        return {status.getPath().getName(): status.getLen() for status in self._fs.listStatus(self._path(folder))}
 
-    def _copy(self, parts: list[JavaObject], whole: JavaObject) -> None:
-        with closing(self._fs.create(whole, False)) as sink:
-            for part in parts:
-                with closing(self._fs.open(part)) as source:
-                    self._hadoop.io.IOUtils.copyBytes(source, sink, _COPY_BUFFER_BYTES)
+    def can_concat(self, path: str) -> bool:
+        return self._fs.hasPathCapability(self._path(path), "fs.capability.paths.concat")
 
-
-def _task_and_file_no(part_name: re.Match) -> tuple[int, int]:
-    return int(part_name[1]), int(part_name[2])
+    def concat(self, parts: list[str], target: str) -> None:
+        """Make a new file of the blocks of others."""
+        sources = self._gateway.new_array(self._path, len(parts))
+        for index, part in enumerate(parts):
+            sources[index] = self._path(part)
+        self._fs.create(self._path(target), False).close()
+        self._fs.concat(self._path(target), sources)
 
 
 class OwnFolder(Files):
@@ -112,6 +85,10 @@ class OwnFolder(Files):
         self.make_folder(self.path)
         self._fs.deleteOnExit(self._path(self.path))
 
+    def keep(self) -> None:
+        """Let the folder outlast the application."""
+        self._fs.cancelDeleteOnExit(self._path(self.path))
+
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._fs.delete(self._path(self.path), True)

@@ -1,7 +1,7 @@
 """Ordered text files.
 
 Sorting, printing and writing always run in parallel. Where a consumer needs one file, the finished parts are
-spliced by the file system afterwards, so no task ever holds the whole output.
+spliced afterwards. Whether the result is a file or a folder depends on the caller alone, never on its size.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from wordcast.operators.ordering import number_blocks
 from wordcast.operators.ranking import model_order, order_model
 from wordcast.sources.corpus import write_text
 from wordcast.sources.files import workshop_for
+from wordcast.sources.splicing import splice
 from wordcast.sources.stages import STAGES, print_stage
 
 
@@ -21,13 +22,17 @@ def write_single_file(lines: DataFrame, path: str) -> None:
     """Write the `line` column, in the order of the DataFrame, as one new file that appears all at once."""
     with workshop_for(lines.sparkSession, path) as workshop:
         write_text(lines, f"{workshop.path}/lines")
-        workshop.splice_parts(f"{workshop.path}/lines", path)
+        splice(lines.sparkSession, workshop, {f"{workshop.path}/lines": path})
+
+
+def write_ordered(lines: DataFrame, path: str, single_file: bool) -> None:
+    """Write the `line` column in the order of the DataFrame: as one file, or as a folder of consecutive parts."""
+    (write_single_file if single_file else write_text)(lines, path)
 
 
 def write_model(model: DataFrame, path: str, single_file: bool = False) -> None:
     """Write `w1 w2 w3 TAB p` lines in model order: as a folder of consecutive parts, or as one file."""
-    lines = print_stage(order_model(model.select(*TRIGRAM, "p")), "model")
-    (write_single_file if single_file else write_text)(lines, path)
+    write_ordered(print_stage(order_model(model.select(*TRIGRAM, "p")), "model"), path, single_file)
 
 
 def read_model(spark: SparkSession, path: str) -> DataFrame:
@@ -46,7 +51,7 @@ def _read_numbered(spark: SparkSession, path: str) -> DataFrame:
     split = ["file_path", "file_block_start"]
     shard_no, part_no = (
         F.regexp_extract("file_path", pattern, 1).try_cast("int")
-        for pattern in (r"/shard-([0-9]+)\.txt(/[^/]*)?$", r"/part-([0-9]+)-[^/]*$")
+        for pattern in (r"/shard-([0-9]+)\.txt$", r"/part-([0-9]+)-[^/]*$")
     )
     numbered = number_blocks(rows, split, "line_no", [shard_no, part_no, *split])
     return numbered.select(shard_no.alias("shard_no"), "line_no", *TRIGRAM, "p")
@@ -66,8 +71,8 @@ def write_shards(sharded: DataFrame, path: str) -> None:
         parts, result = f"{workshop.path}/parts", f"{workshop.path}/result"
         lines.write.partitionBy("shard_no").text(parts)
         workshop.make_folder(f"{result}/shards")
-        for name in workshop.names(parts):
-            shard_no = int(name.removeprefix("shard_no="))
-            workshop.splice_parts(f"{parts}/{name}", f"{result}/shards/shard-{shard_no:05d}.txt")
+        numbers = (int(name.removeprefix("shard_no=")) for name in workshop.names(parts))
+        files = {f"{parts}/shard_no={number}": f"{result}/shards/shard-{number:05d}.txt" for number in numbers}
+        splice(sharded.sparkSession, workshop, files)
         index.write.parquet(f"{result}/index")
         workshop.move(result, path)

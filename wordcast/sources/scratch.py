@@ -7,20 +7,22 @@ lineage, survives the loss of any executor, and measures it, so that later joins
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass, field, replace
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType, StructField, StructType
 
 from wordcast.session import is_local
 from wordcast.sources.files import OwnFolder
 
 _scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+_tables: ContextVar[list[OwnFolder] | None] = ContextVar("stored_tables", default=None)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,6 +58,38 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job remove the tables that it stored, when it returns or fails, but for those that its result reads."""
+
+    @wraps(job)
+    def tidy_job(*args: Any, **kwargs: Any) -> DataFrame:
+        made: list[OwnFolder] = []
+        token, read = _tables.set(made), ""
+        try:
+            result = job(*args, **kwargs)
+            read = _folders_read(result) if made else ""
+            return result
+        finally:
+            _tables.reset(token)
+            for folder in made:
+                if folder.path.rpartition("/")[2] not in read:
+                    folder.remove()
+                elif (outer := _tables.get()) is not None:
+                    outer.append(folder)
+
+    return tidy_job
+
+
+def _folders_read(df: DataFrame) -> str:
+    """The folders that a plan and its subqueries scan. Unlike `inputFiles` this neither optimises nor lists."""
+    jvm, plan = df.sparkSession.sparkContext._jvm, df._jdf.queryExecution().analyzed()
+    as_list, folders = jvm.scala.jdk.javaapi.CollectionConverters.asJava, []
+    for leaf in (leaf for part in [plan, *as_list(plan.subqueriesAll())] for leaf in as_list(part.collectLeaves())):
+        if leaf.nodeName() == "LogicalRelation" and leaf.relation().getClass().getSimpleName() == "HadoopFsRelation":
+            folders.append(leaf.relation().location().rootPaths().toString())
+    return " ".join(folders)
+
+
 @dataclass(frozen=True)
 class Stored:
     """A written table with upper bounds on its number of rows and on its uncompressed size in bytes."""
@@ -93,12 +127,18 @@ class Stored:
 
 def row_size(df: DataFrame) -> Column:
     """The bytes that a row takes in memory."""
-    variable = filter(None, map(_variable_size, df.schema))
-    return F.expr(" + ".join([f"{8 * (len(df.schema) + 1)}L", *(f"coalesce({size}, 0)" for size in variable)]))
+    return F.expr(_size_of(df.schema))
+
 
+def _size_of(fields: StructType, parent: str = "") -> str:
+    variable = filter(None, (_variable_size(column, parent) for column in fields))
+    return " + ".join([f"{8 * (len(fields) + 1)}L", *(f"coalesce({size}, 0)" for size in variable)])
 
-def _variable_size(column: StructField) -> str | None:
-    name, kind = f"`{column.name}`", column.dataType
+
+def _variable_size(column: StructField, parent: str) -> str | None:
+    name, kind = f"{parent}`{column.name.replace('`', '``')}`", column.dataType
+    if isinstance(kind, StructType):
+        return _size_of(kind, f"{name}.")
     if isinstance(kind, (StringType, BinaryType)):
         return f"octet_length({name})"
     if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
@@ -114,6 +154,8 @@ def store(df: DataFrame, partition_by: Sequence[str] = (), at: str | None = None
     """
     spark = df.sparkSession
     folder = None if at else scratch_folder(spark)
+    if folder and (made := _tables.get()) is not None:
+        made.append(folder)
     path = at or folder.path
     observation = Observation()
     writer = df.observe(observation, *_measures(df, facts)).write.partitionBy(*partition_by)
