@@ -1,4 +1,4 @@
-"""Naming the genre and the year of passages from their words and word pairs.
+"""Naming the genre and the year of passages from their grams.
 
 A model is a table of (gram, label, points), and a passage scores the points of its distinct grams. With each
 label's gram frequencies smoothed towards those of all labels together, a gram that a label never had adds the
@@ -8,11 +8,13 @@ priors. Points are whole numbers, so that their sums do not depend on the order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import best_label, decade_of
-from wordcast.functions.text import HEBREW, gram_length, spaced_tokens
+from wordcast.functions.text import HEBREW, TRIGRAM, gram_length, gram_of, sliding, spaced_tokens
 from wordcast.operators.counting import expand_prefixes
 from wordcast.operators.joins import lookup
 from wordcast.operators.records import records_from_columns
@@ -21,19 +23,21 @@ from wordcast.sources.scratch import store
 FIRST_YEAR, LAST_YEAR = 1800, 2009
 
 _POINTS_PER_NAT = 1_000_000
+_GENRE_ORDER, _DECADE_ORDER = 2, 3
 # How many observations of a gram it takes to outweigh the frequencies of all labels together.
 _GENRE_SMOOTHING = 20
 _DECADE_SMOOTHING = 50
-# Words and the pairs that hold them are not independent evidence, so each counts half when dating.
+# Words and the grams that hold them are not independent evidence, so each counts half when dating.
 _DECADE_EVIDENCE = 0.5
 
 
-def _grams(passages: DataFrame, keep: Column | str) -> DataFrame:
-    """One row for the empty gram and for each distinct token and pair of adjacent tokens of a passage."""
-    tokens = F.col("tokens")
-    following = F.slice(tokens, 2, F.size(tokens))
-    pairs = F.array_compact(F.zip_with(tokens, following, lambda first, second: F.concat(first, F.lit(" "), second)))
-    grams = F.array_distinct(F.concat(F.lit([""]), tokens, pairs))
+def _grams(passages: DataFrame, keep: Column | str, longest: int) -> DataFrame:
+    """One row for the empty gram and for each distinct run of up to `longest` tokens of a passage."""
+
+    def runs(names: Sequence[str]) -> Column:
+        return F.transform(sliding("tokens", names), lambda run: gram_of(*(run[name] for name in names)))
+
+    grams = F.array_distinct(F.concat(F.lit([""]), "tokens", *(runs(TRIGRAM[:n]) for n in range(2, longest + 1))))
     tokenised = passages.select(keep, spaced_tokens(F.coalesce("body", F.lit(""))).alias("tokens"))
     return tokenised.withColumn("gram", F.explode(grams)).drop("tokens")
 
@@ -50,8 +54,8 @@ def _fit(observations: DataFrame, smoothing: float, evidence: float = 1.0) -> Da
     return lookup(counts, shares, ["n", "label"]).select("gram", "label", points.alias("points"))
 
 
-def _scores(passages: DataFrame, model: DataFrame) -> DataFrame:
-    matches = lookup(_grams(passages, "passage_id"), model, ["gram"], "inner")
+def _scores(passages: DataFrame, model: DataFrame, longest: int) -> DataFrame:
+    matches = lookup(_grams(passages, "passage_id", longest), model, ["gram"], "inner")
     return matches.groupBy("passage_id", "label").agg(F.sum("points").alias("points"))
 
 
@@ -62,13 +66,13 @@ def is_training(label: str) -> Column:
 
 def fit_genres(training: DataFrame) -> DataFrame:
     """The model of passages with a `genre`."""
-    return _fit(_grams(training, F.col("genre").alias("label")), _GENRE_SMOOTHING)
+    return _fit(_grams(training, F.col("genre").alias("label"), _GENRE_ORDER), _GENRE_SMOOTHING)
 
 
 def predict_genres(passages: DataFrame, model: DataFrame) -> DataFrame:
     """Each passage's `predicted_genre`; null if the model is empty."""
     genre = best_label("label", F.col("points")).alias("predicted_genre")
-    predicted = _scores(passages, model).groupBy("passage_id").agg(genre)
+    predicted = _scores(passages, model, _GENRE_ORDER).groupBy("passage_id").agg(genre)
     return passages.select("passage_id").join(predicted, "passage_id", "left")
 
 
@@ -76,13 +80,14 @@ def fit_decades(rows: DataFrame, training: DataFrame, alphabet: str = HEBREW) ->
     """The model of decades, from corpus rows and from passages, both with a `pub_year`.
 
     A corpus row counts once whatever its weight, since the repeats of a phrase in one year are not independent.
-    The priors come from the passages, plus one for each decade so that none is ruled out.
+    The priors come from the passages, plus one for each decade so that none is ruled out. A passage from before
+    or after the years that can be predicted counts for the first or the last decade.
     """
     in_range = F.col("pub_year").between(FIRST_YEAR, LAST_YEAR)
-    label = decade_of(F.col("pub_year")).alias("label")
-    from_corpus = expand_prefixes(records_from_columns(rows.where(in_range), alphabet), 2).select(label, "gram")
+    label = decade_of(F.least(F.greatest("pub_year", F.lit(FIRST_YEAR)), F.lit(LAST_YEAR))).alias("label")
+    from_corpus = expand_prefixes(records_from_columns(rows.where(in_range), alphabet)).select(label, "gram")
     decades = rows.sparkSession.range(FIRST_YEAR, LAST_YEAR, 10, 1).select(F.col("id").cast("int"), F.lit(""))
-    observations = from_corpus.union(_grams(training.where(in_range), label)).union(decades)
+    observations = from_corpus.union(_grams(training, label, _DECADE_ORDER)).union(decades)
     return _fit(observations, _DECADE_SMOOTHING, _DECADE_EVIDENCE)
 
 
@@ -94,7 +99,7 @@ def predict_years(passages: DataFrame, model: DataFrame) -> DataFrame:
     belief, excess = F.col("belief"), F.col("excess")
     years_into_decade = F.least(F.floor(10 * (1 - F.try_divide(excess, belief))), F.lit(9))
     return (
-        _scores(passages, model)
+        _scores(passages, model, _DECADE_ORDER)
         .withColumn("belief", F.exp((F.col("points") - F.max("points").over(whole)) / _POINTS_PER_NAT))
         .withColumn("excess", F.sum(belief).over(so_far) - F.sum(belief).over(whole) / 2)
         .where(excess >= 0)

@@ -15,7 +15,6 @@ from wordcast.operators.lexicon import with_margins
 from wordcast.sources.scratch import store
 
 _EXTRA_DIRECTIONS = 16
-_MAX_PASSES = 12
 # The gain shrinks by more than half with each pass, so less than this share is left after a gain this small.
 _SETTLED = 0.05
 _NEGLIGIBLE = 1e-12
@@ -35,11 +34,12 @@ def learn_vectors(pairs: DataFrame, size: int = 32) -> DataFrame:
 
     captured = 0.0
     with FixedRows(matrix, ["w1"]) as by_first, FixedRows(matrix, ["w2"]) as by_second:
-        for pass_no in range(1, _MAX_PASSES + 1):
+        # What is captured is bounded, so it cannot keep growing by a fixed share.
+        while True:
             right = store(_weighted_sums(by_first.join(left), "w2", width))
             rotation, energies = _best_directions(_gram(left.df, width), _gram(right.df, width))
             before, captured = captured, energies[:size].sum()
-            if captured - before <= _SETTLED * captured or pass_no == _MAX_PASSES:
+            if captured - before <= _SETTLED * captured:
                 break
             turned = right.derived(_times(right.df, rotation))
             previous, left = left, store(_weighted_sums(by_second.join(turned), "w1", width))
