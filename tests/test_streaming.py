@@ -6,7 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import arrow_table, assert_rows, configured, frame, hebrew
+from tests.support import arrow_table, assert_rows, corpus_frame, frame, hebrew, tuples, yearly
+from wordcast.operators.counting import GramCounts
+from wordcast.operators.model import usable_model
+from wordcast.operators.ranking import best_next_word
+from wordcast.session import configured
 from wordcast.sources.scratch import store
 from wordcast.sources.snapshots import Snapshot
 from wordcast.streaming import corpus, keyboard
@@ -77,3 +81,61 @@ def test_late_and_repeated_requests_correct_their_hour_once_across_a_crash(spark
     hours = [(datetime(2025, 3, 1, 12), 2, 1, 2, 1, 0.5), (datetime(2025, 3, 8, 12), 1, 0, 0, 0, None)]
     assert_rows(keyboard.hit_rates(Snapshot.latest(spark, folder)), hours)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_the_served_model_survives_crashes_and_takes_bounded_room(spark, tmp_path, monkeypatch):
+    inbox, folder = tmp_path / "inbox", tmp_path / "tables"
+    batches = [yearly(("a b c", 2), ("b c", 1), (f"a b {word}", weight)) for weight, word in enumerate("defg", 5)]
+
+    def start():
+        rows = watch_table(spark, str(inbox), corpus_frame(spark, []).schema)
+        return corpus.keep_best_words(rows, str(folder), keep_versions=2)
+
+    for number, rows in enumerate(batches):
+        corpus_frame(spark, rows).coalesce(1).write.parquet(str(inbox), mode="append")
+        if number < 2:
+            crash(monkeypatch, start, after_publishing=bool(number))
+        start().awaitTermination()
+
+    assert [len(list((folder / table.name).iterdir())) for table in (corpus.GRAMS, corpus.BEST_WORDS)] == [2, 2]
+    for version in (3, 4):
+        counts = GramCounts.of_corpus(corpus_frame(spark, sum(batches[:version], [])))
+        served = Snapshot.published(spark, str(folder), version).read(corpus.BEST_WORDS)
+        assert_rows(served, tuples(best_next_word(usable_model(counts))))
+
+
+@pytest.mark.parametrize("job", ["suggestions", "unseen trigrams", "personal words"])
+def test_requests_count_once_across_crashes_before_and_after_publishing(spark, tmp_path, monkeypatch, job):
+    inbox, folder, schema = tmp_path / "inbox", str(tmp_path / "tables"), f"{REQUEST}, user_id long, typed string"
+    inbox.mkdir()
+    model = store(frame(spark, [(*hebrew("abc"), 0.1)], "w1 string, w2 string, w3 string, p double"))
+    a, b, c, d = hebrew("abcd")
+    begin, read, expected = {
+        "suggestions": (
+            lambda requests: keyboard.answer_requests(requests, model, folder),
+            lambda tables: tables.read(keyboard.ANSWERS),
+            [(1, c, 0.1), (2, c, 0.1)],
+        ),
+        "unseen trigrams": (
+            lambda requests: keyboard.collect_unseen(requests, model, folder),
+            lambda tables: keyboard.unseen_trigrams(tables).drop("first_seen", "last_seen"),
+            [(a, b, d, 2, 1)],
+        ),
+        "personal words": (
+            lambda requests: keyboard.personalise(requests, model, model, folder),
+            keyboard.personal_words,
+            [(7, a, b, 2, d, 2 / 7)],
+        ),
+    }[job]
+
+    def start():
+        return begin(watch_table(spark, str(inbox), schema))
+
+    first, second = ((request_id, NOON, NOON, a, b, d, 7, "") for request_id in (1, 2))
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        pq.write_table(arrow_table([first], schema), inbox / "first.parquet")
+        crash(monkeypatch, start, after_publishing=False)
+        crash(monkeypatch, start, after_publishing=True)
+        pq.write_table(arrow_table([first, second], schema), inbox / "second.parquet")
+        start().awaitTermination()
+    assert_rows(read(Snapshot.latest(spark, folder)), expected)

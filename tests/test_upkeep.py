@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support import assert_rows, corpus_frame, files_under, frame, hebrew, yearly
+from tests.support import assert_rows, corpus_frame, files_under, frame, hebrew, write_tables, yearly
+from wordcast.plans import deliveries
 from wordcast.sources import snapshots
 from wordcast.sources.snapshots import Snapshot, Table
 from wordcast.upkeep.counts import COUNTS, LEDGER, apply_deliveries, retract_deliveries, total_of
-from wordcast.upkeep.top_words import CHANGES, TOP_WORDS, refresh_top_words
+from wordcast.upkeep.top_words import CHANGES, TOP_WORDS, with_top_words
 
 TALLY = Table("tally", "key string, cnt bigint, label string", ["key"], {"cnt": "sum", "label": "latest"})
 
@@ -74,12 +75,35 @@ def test_a_retracted_delivery_leaves_no_trace_and_stays_out(spark, tmp_path):
 
 
 def test_a_refresh_writes_only_the_places_whose_word_changed(spark, tmp_path):
-    def refresh(*places):
+    def refresh(snapshot, *places):
         schema = "w1 string, w2 string, rank int, w3 string, p double"
-        return refresh_top_words(str(tmp_path), frame(spark, [("a", "b", *place) for place in places], schema))
+        return with_top_words(snapshot, frame(spark, [("a", "b", *place) for place in places], schema))
 
-    refresh((1, "x", 0.5), (2, "y", 0.3), (3, "z", 0.1))
-    refreshed = refresh((1, "x", 0.6), (2, "z", 0.2))
+    first = refresh(Snapshot(spark, str(tmp_path)), (1, "x", 0.5), (2, "y", 0.3), (3, "z", 0.1))
+    refreshed = refresh(first, (1, "x", 0.6), (2, "z", 0.2))
     assert_rows(refreshed.read(CHANGES), [("a", "b", 2, "y", "z", 0.2), ("a", "b", 3, "z", None, None)])
     assert_rows(refreshed.read(TOP_WORDS), [("a", "b", 1, "x"), ("a", "b", 2, "z")])
-    assert refresh((1, "x", 0.7), (2, "z", 0.2)).version == refreshed.version
+
+
+def test_a_delivery_that_moves_no_word_has_an_empty_change_list(spark, tmp_path):
+    def refresh(rows):
+        data = write_tables(tmp_path / f"data{len(rows)}", yearly_ngrams=rows)
+        return deliveries.refresh_top_words(spark, data, str(tmp_path / "out")).select("rank", "new_w3")
+
+    two = yearly(("a b c", 5), ("b c a", 5), delivery=1) + yearly(("a b d", 50), delivery=2)
+    changes = [(1, hebrew("d")), (2, hebrew("c"))]
+    assert_rows(refresh(two), changes)
+    before = files_under(tmp_path / "out")
+    assert_rows(refresh(two), changes)
+    assert files_under(tmp_path / "out") == before
+    assert_rows(refresh(two + yearly(("a b d", 1), delivery=3)), [])
+
+
+def test_expiry_spares_segments_that_another_application_wrote(spark, tmp_path, monkeypatch):
+    rows = frame(spark, [("a", 1, "x")], TALLY.schema)
+    foreign = Snapshot(spark, str(tmp_path)).rewrite(TALLY, rows).publish()
+    monkeypatch.setattr(snapshots, "_own_segments", {})
+    newest = foreign.rewrite(TALLY, rows).publish().rewrite(TALLY, rows).publish()
+    newest.expire(keep_versions=1)
+    left = {f"tally/{path.name}" for path in (tmp_path / "tally").iterdir()}
+    assert left == {snapshot.segments["tally"][0].path for snapshot in (foreign, newest)}

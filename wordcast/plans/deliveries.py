@@ -5,13 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.operators.counting import GramCounts
-from wordcast.operators.model import usable_model
-from wordcast.operators.ranking import top_next_words
 from wordcast.plans.inputs import output_folder
+from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.tables import read_table
 from wordcast.upkeep import top_words
-from wordcast.upkeep.counts import DELIVERED_COUNTS, apply_deliveries, compare_versions, retract_deliveries
+from wordcast.upkeep.counts import apply_deliveries, compare_versions, retract_deliveries
 
 
 def _earlier_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -20,6 +18,7 @@ def _earlier_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return ngrams.where(~is_latest), ngrams.where(is_latest)
 
 
+@frees_scratch
 def merge_delivery_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the latest delivery into the published counts of the earlier ones, and show what it changed."""
     folder = f"{output_folder(spark, out)}/counts"
@@ -27,15 +26,16 @@ def merge_delivery_counts(spark: SparkSession, data_dir: str, out: str | None =
     return compare_versions(before, after).select("gram", "n", F.col("cnt_after").alias("cnt"), "change")
 
 
+@frees_scratch
 def refresh_top_words(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Update the published likeliest words with the latest delivery, and return the places that changed."""
     out = output_folder(spark, out)
     for rows in _earlier_and_latest(spark, data_dir):
-        counts = GramCounts.of(apply_deliveries(f"{out}/counts", rows).read(DELIVERED_COUNTS))
-        published = top_words.refresh_top_words(f"{out}/top_words", top_next_words(usable_model(counts)))
+        published = top_words.refresh_top_words(f"{out}/top_words", apply_deliveries(f"{out}/counts", rows))
     return published.read(top_words.CHANGES)
 
 
+@frees_scratch
 def retract_withdrawn_deliveries(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Take the withdrawn deliveries out of the published counts, and show the grams that they had added to."""
     folder = f"{output_folder(spark, out)}/counts"

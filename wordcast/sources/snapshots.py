@@ -5,13 +5,12 @@
 
 Creating the version file is the only commit, so readers see a change whole or not at all, and a stopped writer
 leaves nothing that they would read. An upsert writes just the changed rows, as a new segment; reading merges the
-segments by key. Old versions are left in place for their readers.
+segments by key. Old versions are left in place for their readers, until the writer lets them `expire`.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import reduce
@@ -20,7 +19,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.sources.files import Files
+from wordcast.sources.files import Files, OwnFolder
 
 # This many segments of one tier are merged into one of the next, so a row is rewritten only log(changes) times.
 SEGMENTS_PER_TIER = 8
@@ -32,12 +31,16 @@ _MERGES = {
     "latest": lambda column: F.max_by(column, "_age"),
 }
 
+# The segments that this application wrote, by folder and path. No others are ever removed.
+_own_segments: dict[str, dict[str, OwnFolder]] = {}
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's columns and how rows with equal `keys` combine: by 'sum', 'min', 'max' or the 'latest'.
 
     Without `keys`, rows are only appended. A combined row that fails the SQL condition `alive` counts as deleted.
+    A table that is only ever rewritten may have its files `divided_by` columns.
     """
 
     name: str
@@ -45,6 +48,7 @@ class Table:
     keys: Sequence[str] = ()
     merge: Mapping[str, str] = field(default_factory=dict)
     alive: str = "true"
+    divided_by: Sequence[str] = ()
 
 
 class Segment(NamedTuple):
@@ -65,11 +69,12 @@ class Snapshot:
     @classmethod
     def latest(cls, spark: SparkSession, folder: str) -> Snapshot:
         """The newest published version; version 0, with empty tables, if there is none."""
-        files = Files(spark, folder)
-        versions = files.names(f"{folder}/versions")
-        if not versions:
-            return cls(spark, folder)
-        saved = json.loads(files.read_note(f"{folder}/versions/{versions[-1]}"))
+        versions = Files(spark, folder).names(f"{folder}/versions")
+        return cls.published(spark, folder, int(versions[-1].removesuffix(".json"))) if versions else cls(spark, folder)
+
+    @classmethod
+    def published(cls, spark: SparkSession, folder: str, version: int) -> Snapshot:
+        saved = json.loads(Files(spark, folder).read_note(_version_file(folder, version)))
         segments = {name: [Segment(*entry) for entry in entries] for name, entries in saved["segments"].items()}
         return cls(spark, folder, saved["version"], segments, saved["notes"])
 
@@ -99,12 +104,26 @@ class Snapshot:
         """Commit this as the next version. Raises FileExistsError if another writer has done so first."""
         version = self.version + 1
         saved = json.dumps({"version": version, "segments": self.segments, "notes": self.notes}, indent=2)
-        Files(self.spark, self.folder).create_note(f"{self.folder}/versions/{version:012d}.json", saved)
+        Files(self.spark, self.folder).create_note(_version_file(self.folder, version), saved)
         return replace(self, version=version)
 
+    def expire(self, keep_versions: int) -> None:
+        """Remove the segments that this application wrote and that none of the newest `keep_versions` needs."""
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        newest = Snapshot.latest(self.spark, self.folder).version
+        kept = (Snapshot.published(self.spark, self.folder, n) for n in range(newest, 0, -1)[:keep_versions])
+        needed = {path for snapshot in kept for segments in snapshot.segments.values() for path, _ in segments}
+        own = _own_segments.get(self.folder, {})
+        for path in own.keys() - needed:
+            own.pop(path).remove()
+
     def _write(self, table: Table, rows: DataFrame, tier: int) -> Segment:
-        segment = Segment(f"{table.name}/{uuid.uuid4().hex}", tier)
-        rows.to(self._scan(table).schema).write.parquet(f"{self.folder}/{segment.path}")
+        files = OwnFolder(self.spark, f"{self.folder}/{table.name}", "segment")
+        files.keep()
+        segment = Segment(files.path.removeprefix(f"{self.folder}/"), tier)
+        _own_segments.setdefault(self.folder, {})[segment.path] = files
+        rows.to(self._scan(table).schema).write.partitionBy(*table.divided_by).parquet(files.path, mode="append")
         return segment
 
     def _scan(self, table: Table, *segments: Segment) -> DataFrame:
@@ -118,3 +137,7 @@ class Snapshot:
         scans = (self._scan(table, segment).withColumn("_age", F.lit(age)) for age, segment in enumerate(segments))
         merges = (_MERGES[how](column).alias(column) for column, how in table.merge.items())
         return reduce(DataFrame.union, scans).groupBy(*table.keys).agg(*merges)
+
+
+def _version_file(folder: str, version: int) -> str:
+    return f"{folder}/versions/{version:012d}.json"

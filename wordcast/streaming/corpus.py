@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordcast.functions.text import HEBREW
-from wordcast.operators.counting import GramCounts, count_records, count_rows
+from wordcast.functions.text import HEBREW, TRIGRAM
+from wordcast.operators.counting import GramCounts, count_records, count_rows, in_columns
 from wordcast.operators.model import usable_model
 from wordcast.operators.ranking import best_next_word
 from wordcast.operators.records import sift_lines, used_rows
 from wordcast.sources.snapshots import Snapshot, Table
 from wordcast.streaming.sink import maintain
-from wordcast.upkeep.counts import COUNTS, add_counts
+from wordcast.upkeep.counts import add_counts
 
 QUARANTINE = Table("quarantine", "file_name string, verdict string, line string, copies bigint")
+GRAMS = Table("grams", "w1 string, w2 string, w3 string, cnt bigint, n int", divided_by=("n",))
 BEST_WORDS = Table("best_words", "w1 string, w2 string, w3 string, p double, continuations bigint")
 
 
@@ -31,16 +33,17 @@ def keep_counts(
 
 
 def keep_best_words(
-    ngrams: DataFrame, folder: str, alphabet: str = HEBREW, every: str | None = None
+    ngrams: DataFrame, folder: str, alphabet: str = HEBREW, every: str | None = None, keep_versions: int = 3
 ) -> StreamingQuery:
-    """Add a stream of corpus rows to COUNTS, and publish each context's likeliest word as BEST_WORDS.
+    """Add a stream of corpus rows to GRAMS, and publish each context's likeliest word as BEST_WORDS.
 
-    Every batch changes the total and with it every `p`, so the served table is computed anew each time, from the
-    stored counts. Earlier corpus rows are never read again.
+    Every batch changes the total and with it every `p`, so the served table is computed anew each time, straight from
+    the published counts. Earlier corpus rows are never read again. Only the newest `keep_versions` stay readable.
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        snapshot = add_counts(snapshot, count_rows(used_rows(batch), alphabet))
-        return snapshot.rewrite(BEST_WORDS, best_next_word(usable_model(GramCounts.of(snapshot.read(COUNTS)))))
+        counts = snapshot.read(GRAMS).unionByName(in_columns(count_rows(used_rows(batch), alphabet)))
+        snapshot = snapshot.rewrite(GRAMS, counts.groupBy("n", *TRIGRAM).agg(F.sum("cnt").alias("cnt")))
+        return snapshot.rewrite(BEST_WORDS, best_next_word(usable_model(GramCounts.over(snapshot.read(GRAMS)))))
 
-    return maintain(ngrams, folder, update, every)
+    return maintain(ngrams, folder, update, every, keep_versions)

@@ -25,12 +25,17 @@ _STATE_ON_DISK = {
 
 
 def maintain(
-    stream: DataFrame, folder: str, update: Callable[[Snapshot, DataFrame], Snapshot], every: str | None = None
+    stream: DataFrame,
+    folder: str,
+    update: Callable[[Snapshot, DataFrame], Snapshot],
+    every: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that publishes `update(snapshot, batch)` in `folder` for each batch.
 
     The batch's number is committed with the tables, so a batch that Spark repeats after a failure is skipped.
     The query stops when it has read what has arrived, unless `every` gives an interval such as '1 minute'.
+    With `keep_versions`, older versions expire after each batch.
     """
     current, checkpoint = Snapshot.latest(stream.sparkSession, folder), f"{folder}/checkpoint"
     if "batch" in current.notes and not Files(stream.sparkSession, folder).exists(checkpoint):
@@ -44,6 +49,8 @@ def maintain(
             return
         with scratch_scope():
             current = update(current, batch).note(batch=batch_no).publish()
+        if keep_versions is not None:
+            current.expire(keep_versions)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

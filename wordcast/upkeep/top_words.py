@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.sources.scratch import store
+from wordcast.operators.counting import GramCounts
+from wordcast.operators.model import usable_model
+from wordcast.operators.ranking import top_next_words
 from wordcast.sources.snapshots import Snapshot, Table
+from wordcast.upkeep.counts import DELIVERED_COUNTS
 
 _PLACE = ["w1", "w2", "rank"]
 
@@ -16,22 +19,31 @@ TOP_WORDS = Table(
 CHANGES = Table("changes", "w1 string, w2 string, rank int, old_w3 string, new_w3 string, new_p double")
 
 
-def refresh_top_words(folder: str, top: DataFrame) -> Snapshot:
-    """Bring the published list in line with a new (w1, w2, rank, w3, p) list.
+def refresh_top_words(folder: str, counts: Snapshot) -> Snapshot:
+    """Bring the published list in line with a version of the published counts.
+
+    Every new version gets its own CHANGES, even if there are none. The same version again publishes nothing.
+    """
+    current = Snapshot.latest(counts.spark, folder)
+    if current.notes.get("counts_version") == counts.version:
+        return current
+    top = top_next_words(usable_model(GramCounts.of(counts.read(DELIVERED_COUNTS))))
+    return with_top_words(current, top).note(counts_version=counts.version).publish()
+
+
+def with_top_words(current: Snapshot, top: DataFrame) -> Snapshot:
+    """The snapshot with a new (w1, w2, rank, w3, p) list.
 
     Only the places whose word changed are written, to the list and as its CHANGES; `new_w3` is null for a place
-    that is gone. The first list has no changes, and a list that changes nothing publishes nothing.
+    that is gone. The first list has no changes.
     """
-    current = Snapshot.latest(top.sparkSession, folder)
-    if not current.version:
-        return current.rewrite(TOP_WORDS, top).publish()
-    changes = store(
+    if TOP_WORDS.name not in current.segments:
+        return current.rewrite(TOP_WORDS, top)
+    changed = current.rewrite(
+        CHANGES,
         current.read(TOP_WORDS)
         .withColumnRenamed("w3", "old_w3")
         .join(top.withColumnsRenamed({"w3": "new_w3", "p": "new_p"}), _PLACE, "full")
-        .where(~F.col("old_w3").eqNullSafe(F.col("new_w3")))
+        .where(~F.col("old_w3").eqNullSafe(F.col("new_w3"))),
     )
-    if not changes.rows:
-        return current
-    updated = current.upsert(TOP_WORDS, changes.df.withColumnRenamed("new_w3", "w3"))
-    return updated.rewrite(CHANGES, changes.df).publish()
+    return changed.upsert(TOP_WORDS, changed.read(CHANGES).withColumnRenamed("new_w3", "w3"))
