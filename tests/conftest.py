@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_rows
-from tests.support import NO_BROADCAST, configured, write_tables
-from wordcast.session import open_session
+from tests.support import NO_BROADCAST, write_tables
+from wordcast.session import configured, open_session
 from wordcast.sources.scratch import scratch_scope
 
 

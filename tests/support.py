@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -119,15 +119,3 @@ def assert_matches_sql(result: DataFrame, data_dir: str, query: str) -> None:
     actual, expected = result.toArrow(), run_sql(data_dir, query)
     assert columns(actual) == columns(expected), f"got {columns(actual)}, expected {columns(expected)}"
     assert_rows(tuples(actual), tuples(expected))
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

@@ -1,5 +1,6 @@
 """Shards, encoded and quantised models, and back-off models."""
 
+import inspect
 import math
 from collections import Counter
 from itertools import pairwise
@@ -75,12 +76,16 @@ def test_the_vocabulary_decodes_the_encoded_model(spark, odd_data, tmp_path):
     assert_rows(decoded, [(*trigram, p) for trigram, p in probabilities(odd_data).items()])
 
 
-def test_a_build_in_the_data_folder_stands_in_for_the_corpus(spark, odd_data, tmp_path):
-    without_corpus, build = write_tables(tmp_path), f"{tmp_path}/{inputs.BUILD_FOLDER}"
+def test_the_counts_of_a_build_are_used_only_on_request(spark, odd_data, tmp_path):
+    other, build = write_tables(tmp_path, yearly_ngrams=yearly(("x y", 2))), f"{tmp_path}/build"
     written = tuples(models.build_model_table(spark, odd_data, build))
     assert_rows(spark.read.parquet(f"{build}/total"), [(brute.Model.of(odd_data).total,)])
-    assert_rows(model_of(inputs.corpus_counts(spark, without_corpus)).select("w1", "w2", "w3", "p"), written)
-    assert_rows(inputs.corpus_pairs(spark, without_corpus), tuples(inputs.corpus_pairs(spark, odd_data)))
+    with inputs.reusing_counts(f"{build}/counts"):
+        assert_rows(model_of(inputs.corpus_counts(spark, other)).select("w1", "w2", "w3", "p"), written)
+        reused = tuples(inputs.corpus_pairs(spark, other))
+    assert_rows(inputs.corpus_pairs(spark, odd_data), reused)
+    assert_rows(inputs.corpus_pairs(spark, other), [(hebrew("x"), hebrew("y"), 2)])
+    assert inputs.corpus_counts(spark, other).total == 2
     with pytest.raises(AnalysisException, match="already exists"):
         models.build_model_table(spark, odd_data, build)
 
@@ -143,3 +148,13 @@ def test_pruning_keeps_the_grams_whose_loss_would_cost_most(spark, tmp_path):
     kept = backoff.prune_by_entropy(model, keep=0.5).where("n > 1")
     assert {row.gram for row in kept.collect()} == set(map(" ".join, expected))
     assert hebrew("f") in full.words
+
+
+def test_pruning_keeps_its_share_unless_capped_and_can_leave_parts(spark, odd_data, tmp_path):
+    assert inspect.signature(exports.prune_backoff_model).parameters["max_grams"].default is None
+    longer = exports.export_backoff_model(spark, odd_data).where("n > 1").count()
+    pruned = exports.prune_backoff_model(spark, odd_data, str(tmp_path), single_file=False)
+    assert pruned.where("n > 1").count() == math.ceil(longer / 4)
+    parts = sorted((tmp_path / "pruned.arpa").glob("part-*"))
+    (tmp_path / "joined").write_bytes(b"".join(part.read_bytes() for part in parts))
+    assert len(Arpa(tmp_path / "joined").listed) == pruned.count()

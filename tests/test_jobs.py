@@ -15,6 +15,18 @@ def statement_of(name):
 
 
 WITH_SQL = [name for name in JOBS if statement_of(name)]
+ONE_OF_EACH_FAMILY = [
+    "build_model_text",
+    "build_model_documents",
+    "export_backoff_model",
+    "refresh_top_words",
+    "context_profile",
+    "collocations",
+    "score_passages",
+    "complete_typed_words",
+    "stream_model_upkeep",
+    "build_model",
+]
 
 
 def check(spark, name, data_dir):
@@ -31,6 +43,11 @@ def test_whole_builds_match_sql_on_sample_tables(spark, name):
     check(spark, name, data_folder("sf0.001"))
 
 
+@pytest.mark.parametrize("name", ONE_OF_EACH_FAMILY)
+def test_the_plans_of_a_cluster_match_sql(spark, like_a_cluster, odd_data, name):
+    check(spark, name, odd_data)
+
+
 @pytest.mark.exhaustive
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_without_broadcasts(spark, like_a_cluster, name):

@@ -138,17 +138,20 @@ def test_the_command_line_runs_a_job_with_parameters(spark, tmp_path, odd_data,
     assert "top_next_words [k=5]" in capsys.readouterr().out
 
 
-def test_validation_separates_sound_lines_or_publishes_nothing(spark, tmp_path):
+def test_validation_separates_sound_lines_or_publishes_nothing(spark, tmp_path, monkeypatch):
     rows = [("a.txt", "a  \t+1\tmore"), ("b.txt", "b\t2"), ("b.txt", "b\tx"), ("b.txt", "b\tx")]
     lines = frame(spark, rows, "file_name string, line string")
     with pytest.raises(MalformedCorpusError):
-        intake.validate(lines, str(tmp_path), strict=True)
+        intake.validate(lines, f"{tmp_path}/checked", strict=True)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(intake, "write_text", lambda *_: 1 / 0)
+        intake.validate(lines, f"{tmp_path}/checked")
     assert not any(tmp_path.iterdir())
 
-    report = intake.validate(lines, str(tmp_path))
+    report = intake.validate(lines, f"{tmp_path}/checked")
     assert_rows(report, [("a.txt", "ok", 1, True), ("b.txt", "ok", 1, False), ("b.txt", "bad_weight", 2, False)])
-    assert_rows(spark.read.text(f"{tmp_path}/sound"), [("a  \t+1\tmore",), ("b\t2",)])
-    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [("b.txt", "bad_weight", "b\tx", 2)])
+    assert_rows(spark.read.text(f"{tmp_path}/checked/sound"), [("a  \t+1\tmore",), ("b\t2",)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/checked/quarantine"), [("b.txt", "bad_weight", "b\tx", 2)])
 
 
 def test_conversion_divides_by_decade_and_a_rerun_adds_nothing(spark, tmp_path):

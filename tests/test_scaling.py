@@ -8,10 +8,11 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, configured, data_folder, final_plan, frame, tuples
+from tests.support import assert_rows, data_folder, final_plan, frame, tuples
 from wordcast.operators.joins import FixedRows, FixedTable, fits_broadcast, lookup, lookup_all
 from wordcast.operators.ordering import number_rows, running_totals, top_k
 from wordcast.plans import inputs, models
+from wordcast.session import configured
 from wordcast.sources.scratch import Stored, store
 
 ROWS = 12_000

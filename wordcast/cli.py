@@ -8,7 +8,7 @@ import json
 import logging
 import sys
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, get_args, get_type_hints
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 from wordcast.functions.text import HEBREW, LETTERS
 from wordcast.operators.ranking import TIES
 from wordcast.plans.catalog import JOBS
+from wordcast.plans.inputs import reusing_counts
 from wordcast.runs import steps
 from wordcast.runs.run import STEPS, Run, Settings
 from wordcast.session import open_session
@@ -71,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run a ready-made job on a data folder")
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--data", required=True, help="the folder of input tables")
+    job.add_argument("--counts", help="the counts of an earlier build_model_table, to use instead of recounting")
     job.add_argument("--result", help="write the result to this new Parquet table instead of showing its start")
     job.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     job.set_defaults(action=_run_job)
@@ -127,7 +129,8 @@ def _list_jobs(_: argparse.Namespace) -> None:
 
 def _run_job(options: argparse.Namespace) -> None:
     settings = dict(_parse_setting(options.name, setting) for setting in options.set)
-    result = JOBS[options.name](open_session(options.master), options.data, **settings)
+    with reusing_counts(options.counts):
+        result = JOBS[options.name](open_session(options.master), options.data, **settings)
     if options.result:
         result.write.parquet(options.result)
     else:
@@ -144,5 +147,6 @@ def _parse_setting(job: str, setting: str) -> tuple[str, Any]:
     defaults = _parameters(job)
     if name not in defaults:
         raise ValueError(f"{job} has no parameter {name!r}; it takes: {', '.join(defaults) or 'none'}")
-    kind = str if defaults[name] is None else type(defaults[name])
+    hint = get_type_hints(JOBS[job])[name]
+    kind, *_ = get_args(hint) or [hint]
     return name, bool(json.loads(text.lower())) if kind is bool else kind(text)

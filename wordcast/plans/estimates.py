@@ -7,25 +7,30 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast.operators import sketches
 from wordcast.operators.evaluation import count_windows
 from wordcast.plans.inputs import corpus_model, corpus_rows, output_folder, text_table
+from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.tables import save_table
 
 
+@frees_scratch
 def approx_distinct_grams(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Size a model in advance: estimate the distinct words, pairs and trigrams in and up to each decade."""
     summaries = sketches.distinct_summaries(corpus_rows(spark, data_dir))
     return sketches.distinct_estimates(save_table(summaries, f"{output_folder(spark, out)}/summaries"))
 
 
+@frees_scratch
 def approx_frequent_trigrams(spark: SparkSession, data_dir: str, one_in: int = 10_000) -> DataFrame:
     """Find the most frequent trigrams without building the full count table."""
     return sketches.frequent_trigrams(corpus_rows(spark, data_dir), one_in)
 
 
+@frees_scratch
 def approx_probability_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of the probabilities of rare and frequent trigrams, for suggestion thresholds."""
     return sketches.probability_quantiles(corpus_model(spark, data_dir))
 
 
+@frees_scratch
 def approx_count_lookup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the trigram counts as a sketch of fixed size, and look up the passages' trigrams in it."""
     sketch = save_table(sketches.count_min_sketch(corpus_rows(spark, data_dir)), f"{output_folder(spark, out)}/sketch")

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.text import TRIGRAM
 from wordcast.operators import backoff, serving
+from wordcast.operators.joins import ready_to_sort
 from wordcast.operators.model import usable_model
 from wordcast.plans.inputs import corpus_counts, corpus_model, output_folder
 from wordcast.sources.arpa import write_arpa
 from wordcast.sources.model_files import read_shards, write_shards
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import frees_scratch, store
 from wordcast.sources.stages import parse_stage
 from wordcast.sources.tables import read_table, save_table
 
 
+@frees_scratch
 def sort_model_into_shards(spark: SparkSession, data_dir: str, out: str | None = None, shards: int = 16) -> DataFrame:
     """Publish saved probabilities as ordered shards with an index, keeping all tied rows."""
     folder = f"{output_folder(spark, out)}/model"
@@ -24,34 +26,47 @@ def sort_model_into_shards(spark: SparkSession, data_dir: str, out: str | None =
     return read_shards(spark, folder)
 
 
+@frees_scratch
 def export_encoded_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a `vocabulary` with dense ids, and the `trigrams` as ordered id triples."""
     out = output_folder(spark, out)
     counts = corpus_counts(spark, data_dir)
     model = store(usable_model(counts).select(*TRIGRAM, "p"))
     vocabulary = store(serving.model_vocabulary(model.df, counts.words.df), at=f"{out}/vocabulary")
-    return save_table(serving.encode_model(model, vocabulary).orderBy("id1", "id2", "id3"), f"{out}/trigrams")
+    encoded = ready_to_sort(serving.encode_model(model, vocabulary), vocabulary)
+    return save_table(encoded.orderBy("id1", "id2", "id3"), f"{out}/trigrams")
 
 
-def export_backoff_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@frees_scratch
+def export_backoff_model(
+    spark: SparkSession, data_dir: str, out: str | None = None, single_file: bool = True
+) -> DataFrame:
     """Write the counts as a normalised Witten-Bell model in the ARPA layout."""
     model = backoff.witten_bell(corpus_counts(spark, data_dir))
-    return write_arpa(backoff.in_logs(model), f"{output_folder(spark, out)}/model.arpa")
+    return write_arpa(backoff.in_logs(model), f"{output_folder(spark, out)}/model.arpa", single_file)
 
 
+@frees_scratch
 def prune_backoff_model(
-    spark: SparkSession, data_dir: str, out: str | None = None, keep: float = 0.25, max_grams: int = 100_000_000
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    keep: float = 0.25,
+    max_grams: int | None = None,
+    single_file: bool = True,
 ) -> DataFrame:
     """Write the ARPA model shrunk by relative entropy to a share of its pairs and trigrams, or to a set number."""
     model = backoff.prune_by_entropy(backoff.witten_bell(corpus_counts(spark, data_dir)), keep, max_grams)
-    return write_arpa(backoff.in_logs(model), f"{output_folder(spark, out)}/pruned.arpa")
+    return write_arpa(backoff.in_logs(model), f"{output_folder(spark, out)}/pruned.arpa", single_file)
 
 
+@frees_scratch
 def prune_model_to_half(spark: SparkSession, data_dir: str, out: str | None = None, keep: float = 0.5) -> DataFrame:
     """Write the share of the model's trigrams that add most over what word and pair counts predict."""
     return save_table(serving.prune_by_gain(corpus_model(spark, data_dir), keep), f"{output_folder(spark, out)}/model")
 
 
+@frees_scratch
 def quantize_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the `model` with one-byte codes in place of probabilities, and its `codebook`."""
     out = output_folder(spark, out)

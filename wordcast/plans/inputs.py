@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,17 +13,27 @@ from wordcast.operators.counting import GramCounts, count_order
 from wordcast.operators.model import usable_model
 from wordcast.operators.records import used_rows
 from wordcast.sources.corpus import write_sequencefile, write_text
-from wordcast.sources.files import Files
 from wordcast.sources.scratch import scratch_folder
 from wordcast.sources.tables import read_table, spread
 
-log = logging.getLogger(__name__)
-
-# Where in a data folder the output of `build_model_table` may be kept.
-BUILD_FOLDER = "build"
 # The file among the archived lines of `calculate_input` that holds the corpus total.
 TOTAL_FILE = "C0"
 
+_counts_path: ContextVar[str | None] = ContextVar("reused_counts", default=None)
+
+
+@contextmanager
+def reusing_counts(counts: str | None) -> Iterator[None]:
+    """Jobs started in this block read the `counts` that `build_model_table` wrote, where they would count the corpus.
+
+    The caller vouches that they are the counts of that corpus. Jobs that need its single rows still read those.
+    """
+    token = _counts_path.set(counts)
+    try:
+        yield
+    finally:
+        _counts_path.reset(token)
+
 
 def output_folder(spark: SparkSession, out: str | None) -> str:
     return out.rstrip("/") if out else scratch_folder(spark).path
@@ -33,7 +45,7 @@ def corpus_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, data_dir: str) -> GramCounts:
-    return _kept_counts(spark, data_dir) or GramCounts.of_corpus(read_table(spark, data_dir, "yearly_ngrams"))
+    return _reused_counts(spark) or GramCounts.of_corpus(read_table(spark, data_dir, "yearly_ngrams"))
 
 
 def corpus_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,17 +69,13 @@ def corpus_trigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_order(spark: SparkSession, data_dir: str, n: int) -> DataFrame:
-    kept = _kept_counts(spark, data_dir)
+    kept = _reused_counts(spark)
     return kept.order(*TRIGRAM[:n]).df if kept else count_order(corpus_rows(spark, data_dir), n)
 
 
-def _kept_counts(spark: SparkSession, data_dir: str) -> GramCounts | None:
-    """The counts of a finished build that the user has put in the data folder, so that jobs need not recount."""
-    path = f"{data_dir.rstrip('/')}/{BUILD_FOLDER}/counts"
-    if not Files(spark, path).exists(f"{path}/_SUCCESS"):
-        return None
-    log.info("using the counts in %s instead of counting the corpus", path)
-    return GramCounts.load(spark, path)
+def _reused_counts(spark: SparkSession) -> GramCounts | None:
+    path = _counts_path.get()
+    return GramCounts.load(spark, path) if path else None
 
 
 def text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

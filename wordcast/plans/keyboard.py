@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast.functions.text import CONTEXT
 from wordcast.operators import completion, generation
 from wordcast.plans.inputs import corpus_counts, corpus_model
+from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.tables import read_table
 
 
@@ -14,21 +15,25 @@ def _requested_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "suggest_requests").select(*CONTEXT).dropna().distinct()
 
 
+@frees_scratch
 def complete_typed_words(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Complete each request's word, backing off to pairs and single words where the context has too few."""
     return completion.complete_words(read_table(spark, data_dir, "suggest_requests"), corpus_counts(spark, data_dir), k)
 
 
+@frees_scratch
 def greedy_continuation(spark: SparkSession, data_dir: str, words: int = 10) -> DataFrame:
     """Continue every requested word pair by taking the likeliest next word again and again."""
     return generation.greedy(_requested_pairs(spark, data_dir), corpus_model(spark, data_dir), words)
 
 
+@frees_scratch
 def beam_continuation(spark: SparkSession, data_dir: str, words: int = 4, width: int = 3) -> DataFrame:
     """Offer the best few continuations of every requested word pair, found by beam search."""
     return generation.beam_search(_requested_pairs(spark, data_dir), corpus_model(spark, data_dir), words, width)
 
 
+@frees_scratch
 def sample_continuation(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Generate ten repeatable random continuations of every requested word pair."""
     return generation.sample(_requested_pairs(spark, data_dir), corpus_model(spark, data_dir), seed)

@@ -20,22 +20,25 @@ from wordcast.operators.evaluation import count_windows
 from wordcast.operators.ranking import top_next_words
 from wordcast.plans.inputs import corpus_counts, corpus_model, corpus_pairs, corpus_rows, output_folder, text_table
 from wordcast.sources.files import Files
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import frees_scratch, store
 from wordcast.sources.tables import read_table, save_table
 
 
+@frees_scratch
 def fit_interpolation_weights(spark: SparkSession, data_dir: str, passes: int = 20) -> DataFrame:
     """Fit the weights of trigram, pair and word estimates on unseen text."""
     seen = count_windows(text_table(spark, data_dir, "passages"))
     return interpolation.fit_weights(seen, corpus_counts(spark, data_dir), passes)
 
 
+@frees_scratch
 def learn_word_classes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a table that groups the vocabulary into 32 classes of words with similar neighbours."""
     classes = word_classes.learn_classes(store(corpus_pairs(spark, data_dir)))
     return save_table(classes, f"{output_folder(spark, out)}/classes")
 
 
+@frees_scratch
 def class_smoothed_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a model over learned word classes, and show what blending it in does to each passage's perplexity."""
     out = output_folder(spark, out)
@@ -45,12 +48,14 @@ def class_smoothed_model(spark: SparkSession, data_dir: str, out: str | None = N
     return class_model.blend_and_score(text_table(spark, data_dir, "passages"), counts, classes, transitions)
 
 
+@frees_scratch
 def learn_word_vectors(spark: SparkSession, data_dir: str, out: str | None = None, size: int = 32) -> DataFrame:
     """Write a dense vector for every word, for similarity search and as features."""
     vectors = word_vectors.learn_vectors(corpus_pairs(spark, data_dir), size)
     return save_table(vectors, f"{output_folder(spark, out)}/vectors")
 
 
+@frees_scratch
 def classify_passage_genre(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn and save the n-gram statistics of each genre, and name the genre of the passages not learned from."""
     passages = text_table(spark, data_dir, "passages")
@@ -59,6 +64,7 @@ def classify_passage_genre(spark: SparkSession, data_dir: str, out: str | None =
     return naive_bayes.predict_genres(passages.where(~training), model)
 
 
+@frees_scratch
 def date_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate when passages were written, learning from the yearly counts and from dated passages."""
     passages = text_table(spark, data_dir, "passages")
@@ -67,6 +73,7 @@ def date_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_bayes.predict_years(passages.where(~training), model)
 
 
+@frees_scratch
 def predict_suggestion_acceptance(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn and save how likely users are to enter a suggested word, and attach that to every suggestion."""
     out = output_folder(spark, out)
@@ -77,6 +84,7 @@ def predict_suggestion_acceptance(spark: SparkSession, data_dir: str, out: str |
     return suggestions.select(*CONTEXT, "rank", "w3", acceptance.chance(weights).alias("chance"))
 
 
+@frees_scratch
 def calibrate_top_suggestion(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn and save a rising curve from the top word's score to the observed chance that it is right."""
     seen = count_windows(text_table(spark, data_dir, "passages"))

@@ -6,57 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.operators import decoding, evaluation, spelling
 from wordcast.plans.inputs import corpus_counts, corpus_trigrams, corpus_words, text_table
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import frees_scratch, store
 from wordcast.sources.tables import read_table
 
 
+@frees_scratch
 def score_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every passage its log score and perplexity under the model."""
     return evaluation.score_passages(text_table(spark, data_dir, "passages"), corpus_counts(spark, data_dir))
 
 
+@frees_scratch
 def perplexity_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the model overall and by genre, against a baseline that knows only word frequencies."""
     return evaluation.perplexity_by_genre(text_table(spark, data_dir, "passages"), corpus_counts(spark, data_dir))
 
 
+@frees_scratch
 def next_word_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often the true next word comes first or in the top five, by how well the context is known."""
     return evaluation.next_word_accuracy(text_table(spark, data_dir, "passages"), corpus_counts(spark, data_dir))
 
 
+@frees_scratch
 def keystroke_savings(spark: SparkSession, data_dir: str, bar: int = 5) -> DataFrame:
     """Measure how many letters a bar of suggestions would save on each passage."""
     return evaluation.keystroke_savings(text_table(spark, data_dir, "passages"), corpus_counts(spark, data_dir), bar)
 
 
+@frees_scratch
 def cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for several count cutoffs how large the model is and how much unseen text it covers."""
     seen = evaluation.count_windows(text_table(spark, data_dir, "passages"))
     return evaluation.cutoff_tradeoff(corpus_trigrams(spark, data_dir), seen)
 
 
+@frees_scratch
 def unknown_word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the words of the passages that the model has no count for."""
     return spelling.unknown_words(text_table(spark, data_dir, "passages"), corpus_words(spark, data_dir))
 
 
+@frees_scratch
 def correct_unknown_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a correction for each unknown word, choosing among near spellings by the words around it."""
     return spelling.correct_unknown_words(text_table(spark, data_dir, "passages"), corpus_counts(spark, data_dir))
 
 
+@frees_scratch
 def split_run_on_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore lost spaces by cutting unknown words into their likeliest sequence of known ones."""
     words = store(corpus_words(spark, data_dir))
     return spelling.split_run_on_words(spelling.unknown_words(text_table(spark, data_dir, "passages"), words.df), words)
 
 
+@frees_scratch
 def decode_scanned_lines(spark: SparkSession, data_dir: str, weight: float = 0.5) -> DataFrame:
     """Pick the best reading of each scanned line from the recogniser's confidences and the model."""
     return decoding.decode(read_table(spark, data_dir, "scan_candidates"), corpus_counts(spark, data_dir), weight)
 
 
+@frees_scratch
 def tune_decoder_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose from the proofread scans how strongly the model should weigh against the recogniser."""
     return decoding.tune_weight(read_table(spark, data_dir, "scan_candidates"), corpus_counts(spark, data_dir))

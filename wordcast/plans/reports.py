@@ -7,36 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast.operators import audits
 from wordcast.operators.model import model_of
 from wordcast.plans.inputs import corpus_counts, corpus_model, corpus_rows
+from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.stages import parse_stage
 from wordcast.sources.tables import read_table
 
 
+@frees_scratch
 def audit_saved_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated and conflicting grams, lost prefixes and impossible sums in a run's saved counts."""
     return audits.audit_counts(parse_stage(read_table(spark, data_dir, "join_input"), "counts"))
 
 
+@frees_scratch
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare an earlier run's saved model with the current one, context by context."""
     saved = parse_stage(read_table(spark, data_dir, "sort_input"), "model")
     return audits.compare_models(saved, corpus_model(spark, data_dir))
 
 
+@frees_scratch
 def tie_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which continuations are lost when only one row is kept for each probability in a context."""
     return audits.tie_losses(model_of(corpus_counts(spark, data_dir)))
 
 
+@frees_scratch
 def alphabet_filter_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the corpus the alphabet rejects, at which token and why."""
     return audits.filter_losses(corpus_rows(spark, data_dir))
 
 
+@frees_scratch
 def missing_lookup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the words that never open an n-gram, and so leave probabilities undefined or too low."""
     return audits.missing_lookups(corpus_counts(spark, data_dir))
 
 
+@frees_scratch
 def context_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each word pair how many continuations it has and how predictable it is."""
     return audits.context_profile(model_of(corpus_counts(spark, data_dir)))

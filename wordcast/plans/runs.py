@@ -11,23 +11,29 @@ from wordcast.operators.records import parse_records
 from wordcast.plans.inputs import TOTAL_FILE, output_folder, sequence_files, text_files, text_table
 from wordcast.runs import intake, steps
 from wordcast.runs.run import Run, Settings
+from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.stages import read_stage
 
 TOTAL_GRAM = "*C0*"
 
 
-def build_model_text(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@frees_scratch
+def build_model_text(spark: SparkSession, data_dir: str, out: str | None = None, single_file: bool = True) -> DataFrame:
     """Run all four steps on the text corpus, and return the lines of the ordered model file."""
     corpus = text_files(spark, data_dir)
-    return steps.result(steps.start(spark, output_folder(spark, out), corpus, "text"))
+    return steps.result(steps.start(spark, output_folder(spark, out), corpus, "text", single_file=single_file))
 
 
-def build_model_sequence(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@frees_scratch
+def build_model_sequence(
+    spark: SparkSession, data_dir: str, out: str | None = None, single_file: bool = True
+) -> DataFrame:
     """Run all four steps on the SequenceFile corpus, keeping one line for each probability in a context."""
-    corpus = sequence_files(spark, data_dir)
-    return steps.result(steps.start(spark, output_folder(spark, out), corpus, "seq", ties="collapse"))
+    root, corpus = output_folder(spark, out), sequence_files(spark, data_dir)
+    return steps.result(steps.start(spark, root, corpus, "seq", ties="collapse", single_file=single_file))
 
 
+@frees_scratch
 def count_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Count the text corpus, and return the saved counts with the saved total as the gram '*C0*'."""
     run = steps.create(spark, output_folder(spark, out), text_files(spark, data_dir), "text")
@@ -36,6 +42,7 @@ def count_step(spark: SparkSession, data_dir: str, out: str | None = None) -> Da
     return steps.saved_counts(run).select("gram", "n", "cnt").union(total)
 
 
+@frees_scratch
 def join_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Attach word and pair counts to the trigrams among saved counts, one row for each lookup."""
     run = Run(spark, output_folder(spark, out))
@@ -43,6 +50,7 @@ def join_step(spark: SparkSession, data_dir: str, out: str | None = None) -> Dat
     return split_partials(steps.join(run))
 
 
+@frees_scratch
 def calculate_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge each trigram's saved lookups and compute its probability under the saved total."""
     run = Run(spark, output_folder(spark, out))
@@ -52,27 +60,32 @@ def calculate_step(spark: SparkSession, data_dir: str, out: str | None = None) -
     return steps.calculate(run)
 
 
-def sort_step(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+@frees_scratch
+def sort_step(spark: SparkSession, data_dir: str, out: str | None = None, single_file: bool = True) -> DataFrame:
     """Sort saved probabilities into one file, keeping one line for each probability in a context."""
-    run = Run(spark, output_folder(spark, out)).configure(Settings(ties="collapse"))
+    run = Run(spark, output_folder(spark, out)).configure(Settings(ties="collapse", single_file=single_file))
     steps.adopt(run, "calculate", text_table(spark, data_dir, "sort_input"))
     steps.sort(run)
     return steps.result(run)
 
 
+@frees_scratch
 def validate_corpus_lines(
     spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Set the malformed lines of the text corpus aside, and report the faults of each file."""
-    return intake.validate(text_table(spark, data_dir, "corpus_lines"), output_folder(spark, out), strict=strict)
+    folder = f"{output_folder(spark, out)}/validated"
+    return intake.validate(text_table(spark, data_dir, "corpus_lines"), folder, strict=strict)
 
 
+@frees_scratch
 def convert_sequence_corpus(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Convert the SequenceFile corpus into a typed table that can be read by column and by decade."""
     corpus = sequence_files(spark, data_dir)
     return intake.convert(spark, corpus, f"{output_folder(spark, out)}/converted")
 
 
+@frees_scratch
 def step_record_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size a run over the SequenceFile corpus: the number of records that each step has to reduce."""
     return audits.record_volumes(parse_records(text_table(spark, data_dir, "sequence_records"), on_malformed="drop"))

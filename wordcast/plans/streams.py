@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wordcast.functions.text import TRIGRAM
 from wordcast.operators.ranking import top_next_words
 from wordcast.plans.inputs import corpus_model, corpus_trigrams, output_folder
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import frees_scratch, store
 from wordcast.sources.snapshots import Snapshot
 from wordcast.sources.tables import read_table
 from wordcast.streaming import corpus, keyboard
@@ -19,6 +19,7 @@ def _replay_requests(spark: SparkSession, data_dir: str, job: Job) -> None:
     replay_table(read_table(spark, data_dir, "suggest_requests"), job)
 
 
+@frees_scratch
 def stream_corpus_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep word, pair and trigram counts current while corpus files arrive in a folder."""
     out = output_folder(spark, out)
@@ -26,6 +27,7 @@ def stream_corpus_counts(spark: SparkSession, data_dir: str, out: str | None = N
     return Snapshot.latest(spark, out).read(COUNTS)
 
 
+@frees_scratch
 def stream_model_upkeep(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep a served table of every word pair's best next word current while corpus rows stream in."""
     out = output_folder(spark, out)
@@ -33,6 +35,7 @@ def stream_model_upkeep(spark: SparkSession, data_dir: str, out: str | None = No
     return Snapshot.latest(spark, out).read(corpus.BEST_WORDS)
 
 
+@frees_scratch
 def stream_suggestions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Answer a stream of keyboard requests from the model, once for each request."""
     out = output_folder(spark, out)
@@ -41,6 +44,7 @@ def stream_suggestions(spark: SparkSession, data_dir: str, out: str | None = Non
     return Snapshot.latest(spark, out).read(keyboard.ANSWERS)
 
 
+@frees_scratch
 def stream_hourly_hit_rate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Monitor by the hour how often the model's five best words hold the word that users entered."""
     out = output_folder(spark, out)
@@ -49,6 +53,7 @@ def stream_hourly_hit_rate(spark: SparkSession, data_dir: str, out: str | None =
     return keyboard.hit_rates(Snapshot.latest(spark, out))
 
 
+@frees_scratch
 def stream_unseen_trigrams(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Collect from live typing the trigrams that the corpus lacks, as candidates for the next model."""
     out = output_folder(spark, out)
@@ -57,6 +62,7 @@ def stream_unseen_trigrams(spark: SparkSession, data_dir: str, out: str | None =
     return keyboard.unseen_trigrams(Snapshot.latest(spark, out))
 
 
+@frees_scratch
 def stream_personal_next_word(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Adapt the model to each user by blending the user's own choices with the corpus probabilities."""
     out = output_folder(spark, out)

@@ -8,61 +8,72 @@ from pyspark.sql import functions as F
 from wordcast.operators import graphs, lexicon, similarity, spelling, trends
 from wordcast.operators.counting import count_rows
 from wordcast.plans.inputs import corpus_counts, corpus_pairs, corpus_rows, corpus_trigrams, corpus_words
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import frees_scratch, store
 from wordcast.sources.tables import read_table
 
 
+@frees_scratch
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the vocabulary by frequency, with the share of the corpus that each vocabulary size covers."""
     return lexicon.vocabulary_coverage(corpus_words(spark, data_dir))
 
 
+@frees_scratch
 def count_of_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate how many grams have each count, with Good-Turing counts for choosing discounts."""
     return lexicon.count_of_counts(count_rows(corpus_rows(spark, data_dir)))
 
 
+@frees_scratch
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the word pairs that occur together far more often than chance predicts."""
     return lexicon.collocations(corpus_pairs(spark, data_dir))
 
 
+@frees_scratch
 def wildcard_fillers(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Find the commonest words before, between and after an analyst's word pairs."""
     return lexicon.wildcard_fillers(corpus_trigrams(spark, data_dir), read_table(spark, data_dir, "word_pairs"), k)
 
 
+@frees_scratch
 def similar_words(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """For each of an analyst's words, find those that are followed by the most similar words."""
     asked = read_table(spark, data_dir, "word_pairs").select(F.explode(F.array("w1", "w2")).alias("word"))
     return similarity.similar_words(store(corpus_pairs(spark, data_dir)), asked, k)
 
 
+@frees_scratch
 def word_frequency_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every word's yearly frequency, raw and smoothed over seven years."""
     return trends.word_frequency_by_year(corpus_rows(spark, data_dir))
 
 
+@frees_scratch
 def context_drift(spark: SparkSession, data_dir: str, turn: int = 1950) -> DataFrame:
     """Find the word pairs whose continuations differ between older and newer books."""
     return trends.context_drift(corpus_rows(spark, data_dir), turn)
 
 
+@frees_scratch
 def rising_trigrams(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """List the phrases that rose most in each decade against the decade before."""
     return trends.rising_trigrams(corpus_rows(spark, data_dir), k)
 
 
+@frees_scratch
 def stationary_word_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank words by where a long random walk along word pairs spends its time."""
     return graphs.stationary_distribution(store(corpus_pairs(spark, data_dir)))
 
 
+@frees_scratch
 def spelling_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map likely misreadings to the common spelling that they come from."""
     return spelling.variant_groups(corpus_words(spark, data_dir))
 
 
+@frees_scratch
 def fixed_phrase_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover set phrases of more than three words by chaining trigrams whose last word is nearly certain."""
     return graphs.phrase_chains(corpus_counts(spark, data_dir))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.fields import OK
-from wordcast.functions.numbers import sum_where
 from wordcast.operators.audits import verdicts_by_file
 from wordcast.operators.records import MalformedCorpusError, check_lines, check_yearly_lines
 from wordcast.sources.corpus import read_sequencefile, write_text
@@ -26,19 +25,23 @@ _CONVERTED = {
 
 
 def validate(lines: DataFrame, folder: str, count_field: int = 1, strict: bool = False) -> DataFrame:
-    """Sort (file_name, line) rows into the text files `sound` and the table `quarantine` in `folder`.
+    """Sort (file_name, line) rows into the text files `sound` and the table `quarantine` of a new folder.
 
-    Returns the number of lines by file and verdict. If `strict`, one bad line is an error and nothing is written.
+    Returns the number of lines by file and verdict. The corpus is read and parsed once. The folder appears only when
+    it is complete, so a stopped job can simply be run again. If `strict`, one bad line is an error.
     """
-    checked = check_lines(lines, {"cnt": count_field})
     bad = F.col("verdict") != OK
-    tally = checked.groupBy("file_name", "verdict", F.when(bad, F.col("line")).alias("line"))
-    tally = store(tally.agg(F.count("*").alias("copies")), bad=sum_where(bad, "copies"))
-    if strict and tally.facts["bad"]:
-        raise MalformedCorpusError(f"{tally.facts['bad']} malformed lines, such as {tally.df.where(bad).first()}")
-    tally.df.where(bad).write.parquet(f"{folder}/quarantine")
-    write_text(checked.where(~bad), f"{folder}/sound")
-    return verdicts_by_file(tally.df)
+    checked = check_lines(lines, {"cnt": count_field}).select("file_name", "verdict", "line")
+    checked = store(checked, bad=F.count_if(bad))
+    if strict and checked.facts["bad"]:
+        raise MalformedCorpusError(f"{checked.facts['bad']} malformed lines, such as {checked.df.where(bad).first()}")
+    with workshop_for(lines.sparkSession, folder) as workshop:
+        result = f"{workshop.path}/result"
+        quarantine = checked.df.where(bad).groupBy(*checked.df.columns).agg(F.count("*").alias("copies"))
+        quarantine.write.parquet(f"{result}/quarantine")
+        write_text(checked.df.where(~bad), f"{result}/sound")
+        workshop.move(result, folder)
+    return verdicts_by_file(checked.df.withColumn("copies", F.lit(1)))
 
 
 def convert(spark: SparkSession, corpus: str, folder: str) -> DataFrame:
