@@ -15,7 +15,7 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that operators use for their results or on the way, and names that need quoting.
 CLASHING = (
     "row key slice host path rule verdict size target taken epoch spans n_removed version start found score doc new "
-    "entities attempts node root count kept component_id n_words offset pool draw _row _hash _salt a.b c`d"
+    "entities attempts node root count kept component_id n_words offset pool draw _row _hash _salt _metadata a.b c`d"
 ).split()
 
 

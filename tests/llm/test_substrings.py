@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import edited, odd_texts, prose, texts_frame, words
 from tests.support import assert_rows, tuples
-from wordcast.llm.arrays import offsets_of
+from wordcast.functions.arrays import offsets_of
 from wordcast.llm.fm_index import UNKNOWN, FmIndex, WaveletTree, suffix_array
 from wordcast.llm.substrings import remove_repeats
 

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.llm.arrays import by_text_size
+from wordcast.llm.batches import by_text_size
 from wordcast.llm.html_lines import read_page
 from wordcast.llm.urls import host_of, path_of, slice_borders, slice_of
 from wordcast.operators.ordering import top_k

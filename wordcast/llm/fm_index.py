@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from wordcast.llm.arrays import offsets_of, owners, ranges, run_offsets
+from wordcast.functions.arrays import offsets_of, owners, ranges, run_offsets
 
 UNKNOWN = -1
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordcast.llm.arrays import offsets_of, owners, ranges, run_offsets
+from wordcast.functions.arrays import offsets_of, owners, ranges, run_offsets
 from wordcast.llm.words import GOLDEN, hash_words, split_words
 
 _HASHES_PER_BATCH = 32

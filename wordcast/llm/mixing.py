@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
-from wordcast.llm.frames import carried, discard, save, tasks_for
+from wordcast.llm.frames import carried, save, tasks_for
 from wordcast.llm.words import SPACE, WORD, word_count
 from wordcast.operators.joins import lookup
 from wordcast.operators.ordering import number_rows
-from wordcast.sources.scratch import Stored
+from wordcast.sources.scratch import Stored, frees_scratch
 
 ADDED = ("size", "source_size", "target", "taken")
 
@@ -28,6 +28,7 @@ _ROWS_PER_TASK = 4_000_000
 _RANGES_PER_TASK = 8
 
 
+@frees_scratch
 def plan_mix(
     docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: float = 2.0, seed: int = 0
 ) -> DataFrame:
@@ -52,7 +53,6 @@ def plan_mix(
     sizes = save(keyed.drop("row"), words=or_zero(F.sum("size")))
     sources = _budgets(sizes.df, weights, share * sizes.facts["words"], max_epochs)
     cuts = save(sources.df.join(_cuts(sizes, sources), "source", "left"))
-    discard(sizes, sources)
 
     last_epoch = (
         F.when(F.col("key") < F.col("cut_key"), F.col("size"))

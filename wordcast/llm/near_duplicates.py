@@ -21,22 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.llm.arrays import (
-    by_text_size,
-    from_binary,
-    offsets_of,
-    owners,
-    portions,
-    ranges,
-    to_binary,
-    whole_groups,
-)
+from wordcast.functions.arrays import offsets_of, owners, ranges, whole_groups
+from wordcast.llm.batches import by_text_size, from_binary, portions, to_binary
 from wordcast.llm.candidates import TILE, block_among, by_tile, into_tiles, neighbourhoods
 from wordcast.llm.components import connected_components
-from wordcast.llm.frames import attach, carried, discard, save
+from wordcast.llm.frames import attach, carried, save
 from wordcast.llm.minhash import Plan, plan_for, shingle_sets, sketch, survivors
 from wordcast.operators.joins import lookup
-from wordcast.sources.scratch import Stored
+from wordcast.sources.scratch import Stored, frees_scratch
 
 # A block is filled by words. A shorter document counts as this many, which bounds the number of pairs too.
 _FEWEST_WORDS = 500
@@ -44,6 +36,7 @@ _PAIRS_AT_ONCE = 200_000
 _TEXT_BYTES_AT_ONCE = 1 << 20
 
 
+@frees_scratch
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
@@ -97,12 +90,12 @@ def near_duplicate_groups(
         return by_tile(with_texts, "place").mapInArrow(confirm, "a long, b long")
 
     components = _components(members, copies, links_in, block_words)
-    discard(distinct, originals, members, texts)
     return attach(sketches.df, components.renamed("root", doc_id="node"), ["doc_id"]).select(
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"), F.isnull("root").alias("kept")
     )
 
 
+@frees_scratch
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """The first document of each group of `near_duplicate_groups`, with all its columns.
 

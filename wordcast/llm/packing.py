@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordcast.llm.arrays import offsets_of, owners
+from wordcast.functions.arrays import offsets_of, owners
 from wordcast.llm.frames import carried, save
 
 _ADDED = ("sequence_id", "offset")
@@ -33,8 +33,8 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) -> DataFra
     or not. A null length counts as 0, and one below 0 or above the capacity is an error. Equally long pieces are
     interchangeable. Other columns travel along, unless they have the name of an added one.
     """
-    length = F.coalesce(F.col("length").cast("long"), F.lit(0))
-    stored = save(pieces, misfits=F.count_if(~length.between(0, capacity)))
+    rows = pieces.select(carried(pieces, _ADDED), F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"))
+    stored = save(rows, misfits=F.count_if(~F.col("length").between(0, capacity)))
     if stored.facts["misfits"]:
         raise ValueError(f"{stored.facts['misfits']} pieces do not have a length from 0 to {capacity}")
     pools = max(math.ceil(stored.rows / pool_pieces), math.ceil(stored.size / _POOL_BYTES), 1)
@@ -51,9 +51,7 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) -> DataFra
     # A row's place in the stored files parts even identical rows, and is the same when a task is retried.
     file_no = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1)
     dealt = (
-        stored.df.select(
-            carried(pieces, _ADDED), length.alias("length"), F.xxhash64(file_no, "_metadata.row_index").alias("draw")
-        )
+        stored.df.withColumn("draw", F.xxhash64(file_no, "_metadata.row_index"))
         .withColumn("pool", F.pmod("draw", F.lit(pools)).cast("int"))
         .repartitionById(pools, F.col("pool"))
         .sortWithinPartitions("draw")

@@ -2,7 +2,8 @@
 
 A first pass lists the distinct entities, and checks their surrogates against each other and against all originals.
 One that collides draws again. A second pass rewrites the texts where they lie: it computes surrogates from the key,
-and needs to be told only about the few entities that had to draw again.
+and needs to be told only about the few entities that had to draw again. It knows them by a keyed digest, so
+the scratch tables that hold the personal data itself are gone before it starts.
 """
 
 from __future__ import annotations
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.llm.entities import find_mentions
-from wordcast.llm.frames import attach, carried, discard, save
+from wordcast.llm.frames import attach, carried, save
 from wordcast.llm.surrogates import ATTEMPTS_PER_LENGTH, entity_value, keyed_digest, surrogate, written_like
 from wordcast.operators.joins import lookup
-from wordcast.sources.scratch import Stored
+from wordcast.sources.scratch import Stored, frees_scratch
 
 _ADDED = ("n_entities", "entities")
 _ENTITY = ("kind", "value")
@@ -27,6 +28,7 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 _MAX_ATTEMPTS = 8 * ATTEMPTS_PER_LENGTH
 
 
+@frees_scratch
 def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace names, e-mail and network addresses, phone, card, bank and social security numbers, and secrets.
 
@@ -49,8 +51,6 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
         .groupBy("doc")
         .agg(F.collect_set(F.struct("entity", "attempt")).alias("attempts"))
     )
-    # These two hold the personal data itself.
-    discard(mentions, redrawn)
 
     @F.arrow_udf("text string, entities array<struct<kind: string, start: long, end: long>>")
     def rewrite(texts: pa.Array, attempts: pa.Array) -> pa.Array:
@@ -94,12 +94,9 @@ def _resolve_collisions(entities: DataFrame, key: bytes) -> Stored:
         draws.append(save(judged, lost=F.count_if(~F.col("won"))))
         winners = reduce(DataFrame.union, (draw.df for draw in draws)).where("won")
         if not draws[-1].facts["lost"]:
-            redrawn = save(winners.where(F.col("attempt") > 0).select(*_ENTITY, "entity", "attempt"))
-            discard(*draws)
-            return redrawn
+            return save(winners.where(F.col("attempt") > 0).select(*_ENTITY, "entity", "attempt"))
         pending = draws[-1].df.where(~F.col("won")).select(*_ENTITY)
         taken = winners.select("kind", "surrogate").union(draws[0].df.select(*_ENTITY))
-    discard(*draws)
     raise RuntimeError(f"some entities still have no surrogate of their own after {_MAX_ATTEMPTS} attempts")
 
 

@@ -20,13 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.functions.arrays import offsets_of, whole_groups
 from wordcast.functions.numbers import or_zero
-from wordcast.llm.arrays import offsets_of, portions, whole_groups
+from wordcast.llm.batches import portions
 from wordcast.llm.candidates import TILE, block_among, by_tile, into_tiles, neighbourhoods
 from wordcast.llm.components import connected_components, smallest_reachable
-from wordcast.llm.frames import attach, discard, save
+from wordcast.llm.frames import attach, save
 from wordcast.operators.joins import lookup
-from wordcast.sources.scratch import Stored
+from wordcast.sources.scratch import Stored, frees_scratch
 
 _DIGEST = ("digest_1", "digest_2")
 # A table has about 2 to this power buckets for each vector.
@@ -34,6 +35,7 @@ _SPARE_BITS = 7
 _PROJECTIONS_AT_ONCE = 2_000_000
 
 
+@frees_scratch
 def similar_vector_groups(
     vectors: DataFrame, threshold: float = 0.95, miss_probability: float = 1e-4, block_vectors: int = 500
 ) -> DataFrame:
@@ -71,7 +73,6 @@ def similar_vector_groups(
     components = connected_components(
         counted.df.select("vec_id", "first_id").union(found.df.select("first_id", "linked_id"))
     )
-    discard(distinct, found)
     return attach(counted.df, components.renamed("root", vec_id="node"), ["vec_id"]).select(
         "vec_id",
         or_zero("n_links").alias("n_links"),
@@ -112,13 +113,11 @@ def _links(distinct: Stored, hasher: _SignHasher, threshold: float, block_vector
     blocks = F.coalesce(F.ceil(F.col("count") / block_vectors), F.lit(1))
     blocked = lookup(members, crowded, ["leader"]).withColumn("block", block_among(blocks))
     with_vectors = attach(blocked, vectors, ["node"], "inner")
-    found = save(
+    return save(
         by_tile(into_tiles(with_vectors, blocks), "block", "node").mapInArrow(
             partial(_verify, hasher, threshold), "node long, first_id long, links long, linked_id long"
         )
     )
-    discard(hashed, members, crowded)
-    return found
 
 
 def _hash(hasher: _SignHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -27,13 +27,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordcast.functions.arrays import owners, ranges, run_offsets
 from wordcast.functions.numbers import or_zero
-from wordcast.llm.arrays import by_text_size, owners, ranges, run_offsets
+from wordcast.llm.batches import by_text_size
 from wordcast.llm.fm_index import UNKNOWN, FmIndex
 from wordcast.llm.frames import attach, carried, discard, let, save, tasks_for
 from wordcast.llm.words import SPACE, WORD, hash_grams, hash_words, join_words, split_words
 from wordcast.operators.joins import lookup
-from wordcast.sources.scratch import Stored
+from wordcast.sources.scratch import Stored, frees_scratch
 
 _ADDED = ("spans", "n_removed")
 # `version` tells apart texts that share a doc_id. `start` and `end` count words from the beginning of the document.
@@ -48,6 +49,7 @@ class _Anchoring(NamedTuple):
     seed: int
 
 
+@frees_scratch
 def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 1_000_000) -> DataFrame:
     """Cut from each (doc_id, text) row the words in any `window` of words that a smaller doc_id has too.
 
@@ -89,9 +91,7 @@ def _find_repeats(passages: DataFrame, window: int, shard_words: int) -> Stored:
 
     intervals = reduce(DataFrame.union, (outcome.df for outcome in outcomes)).where(~unmatched)
     in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-    repeats = save(intervals.groupBy("doc_id", "version").agg(let(in_order, _merged).alias("spans")))
-    discard(*outcomes)
-    return repeats
+    return save(intervals.groupBy("doc_id", "version").agg(let(in_order, _merged).alias("spans")))
 
 
 def _route(passages: DataFrame, anchoring: _Anchoring) -> Stored:

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wordcast.llm.arrays import by_text_size, offsets_of, owners, ranges, to_binary
+from wordcast.functions.arrays import offsets_of, owners, ranges
+from wordcast.llm.batches import by_text_size, to_binary
 from wordcast.llm.words import split_words
 
 _ID = np.dtype("<u4")

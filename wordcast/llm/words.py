@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wordcast.llm.arrays import offsets_of, ranges
+from wordcast.functions.arrays import offsets_of, ranges
 
 WORD = r"[^\x20\x09-\x0D]+"
 SPACE = r"[\x20\x09-\x0D]"
