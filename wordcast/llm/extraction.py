@@ -28,6 +28,7 @@ from wordcast.llm.urls import host_of, path_of, slice_borders, slice_of
 from wordcast.operators.ordering import top_k
 
 _NEIGHBOURS_EACH_WAY = 2
+_VOTES_AGAINST_LINE = 2
 _VOTES_AGAINST_PROSE = 3
 _COPY_SHARE = 0.8
 _LINES = pa.struct({"text": pa.string(), "prose": pa.binary(), "heading": pa.int64()})
@@ -38,12 +39,13 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_shared_lines) for each (page_id, url, html) row.
 
     `text` is the article's blocks in page order, one on each line, and `n_shared_lines` counts what differencing
-    deleted. A line goes if half of the neighbours have it; prose of a marked article only if all do, and at least
-    three. A neighbour with the same article has no say, so copies of a page keep their text.
+    deleted. A line goes if two neighbours have it, or the only one; prose of a marked article only if all do, and
+    at least three. A neighbour with the same article has no say, so copies of a page keep their text.
 
     Every row gives one row. Null html gives an empty text. A page whose URL is null or has no host, or that is alone
-    on its host, is cleaned by its markup only. Pages with one URL are ordered by page_id, and rows that share both
-    are not each other's neighbours. Other columns are ignored.
+    on its host, is cleaned by its markup only. Pages with one URL are ordered by page_id, and rows that share both are
+    not each other's neighbours. Other columns are ignored. A page of any length is taken whole, and an empty table
+    gives an empty one.
     """
     # A space sorts before the signs of a host or path. Pages without a host are scattered by the hash alone.
     order = [host_of("url"), path_of("url"), F.hex(F.xxhash64("url")), F.lpad(F.hex("page_id"), 16, "0")]
@@ -150,7 +152,8 @@ class _Page:
         return shared.all() or (same_heading and sizes[shared].sum() >= _COPY_SHARE * sizes.sum())
 
     def result(self) -> dict:
-        needed = np.where(self.prose, max(self.voters, _VOTES_AGAINST_PROSE), max(self.voters / 2, 1))
+        voters = max(self.voters, 1)
+        needed = np.where(self.prose, max(voters, _VOTES_AGAINST_PROSE), min(voters, _VOTES_AGAINST_LINE))
         kept = [line for line, stays in zip(self.lines, self.votes < needed) if stays]
         return self.row | {"text": "\n".join(kept), "n_shared_lines": len(self.lines) - len(kept)}
 
