@@ -18,6 +18,7 @@ from tests.llm import brute
 from tests.llm.samples import DOCUMENTS, odd_texts, with_clashes, words
 from tests.support import arrow_table, assert_rows, data_folder, frame, tuples
 from wordcast.llm import jobs, jobs_sql
+from wordcast.llm.__main__ import main
 from wordcast.sources.scratch import store
 
 
@@ -58,6 +59,11 @@ def test_extraction_gives_the_articles(spark, data):
     assert_rows(jobs.extract_main_text(spark, data).drop("n_shared_lines"), expected)
 
 
+def test_the_command_line_writes_a_result(spark, data, tmp_path):
+    main(["apply_quality_rules", "--data", data, "--result", f"{tmp_path}/judged.parquet"])
+    assert {row[0] for row in rows_of(str(tmp_path), "judged")} == {row[0] for row in rows_of(data, "documents")}
+
+
 def test_every_stage_takes_effect_on_sample_and_odd_rows(spark, data):
     rows = rows_of(data, "documents") + [(*row, None, None, None) for row in odd_texts()]
     docs, results = with_clashes(frame(spark, rows, DOCUMENTS)), []

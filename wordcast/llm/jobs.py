@@ -110,6 +110,20 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+JOBS = (
+    filter_urls,
+    extract_main_text,
+    predict_languages,
+    apply_quality_rules,
+    group_near_duplicates,
+    group_similar_embeddings,
+    remove_repeated_passages,
+    replace_personal_data,
+    mix_sources,
+    pack_documents,
+)
+
+
 def training_mix(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS), MIX_SHARE, MAX_EPOCHS)
 

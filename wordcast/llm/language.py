@@ -79,7 +79,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     first language by name. It is `rejected` if it is ambiguous or has no letter. A null text or one without a letter
     is `und` with score 0, and so is every text if the model knows no language.
 
-    Every row gives one row, repeated or not. Other columns are kept, unless they have the name of an added one.
+    Every row gives one row, repeated or not. Other columns are kept, unless they have the name of an added one. A text
+    of any length is taken whole, and an empty table gives an empty one.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 

@@ -40,7 +40,8 @@ def plan_mix(
 
     Every row gives one row. A null text has size 0. Null is a source like any other. A source without a positive
     weight gives nothing, and repeated weights add up. Identical rows are treated alike: if the cut falls on them they
-    divide what is left, rounded down. Other columns are kept, unless they have the name of an added one.
+    divide what is left, rounded down. Other columns are kept, unless they have the name of an added one. A text of any
+    length is taken whole, and an empty table gives an empty one.
     """
     if share < 0 or not 0 < max_epochs < math.inf:
         raise ValueError("share must not be negative, and max_epochs must be positive and finite")

@@ -51,9 +51,9 @@ def near_duplicate_groups(
     are linked if their Jaccard similarity is at least `threshold`. No link is false, and a true one is missed with
     at most `miss_probability`. `component_id` is the smallest doc_id that links lead to, and that one is `kept`.
 
-    Every row gives one row. A null text or one without words has no shingles and links with nothing. Rows that share
-    a doc_id are one node, with the links of all their texts. A row without a doc_id links with nothing, has no
-    component and is kept. Other columns are ignored.
+    Every row gives one row. A null text or one without words has no shingles and links with nothing. Rows that share a
+    doc_id are one node, with the links of all their texts. A row without a doc_id links with nothing, has no component
+    and is kept. Other columns are ignored. A text of any length is taken whole, and an empty table gives an empty one.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or not 0 < miss_probability < 1:
         raise ValueError("shingle_words must be positive, threshold in (0, 1], and miss_probability in (0, 1)")

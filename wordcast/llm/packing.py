@@ -31,7 +31,7 @@ def pack(pieces: DataFrame, capacity: int, pool_pieces: int = 50_000) -> DataFra
 
     The pieces of a sequence lie end to end from 0, and hold at most `capacity`. Every row is placed once, repeated
     or not. A null length counts as 0, and one below 0 or above the capacity is an error. Equally long pieces are
-    interchangeable. Other columns travel along, unless they have the name of an added one.
+    interchangeable. Other columns travel along, unless they have the name of an added one. No pieces give no rows.
     """
     rows = pieces.select(carried(pieces, _ADDED), F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"))
     stored = save(rows, misfits=F.count_if(~F.col("length").between(0, capacity)))

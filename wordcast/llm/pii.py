@@ -37,7 +37,8 @@ def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     ones; and no surrogate is an original of the corpus, except that known given names are swapped among themselves.
 
     Every row gives one row, repeated or not, with or without a doc_id. A text without a mention, null included, stays
-    exactly as it is. Other columns are kept, unless they have the name of an added one.
+    exactly as it is. Other columns are kept, unless they have the name of an added one. A text of any length is taken
+    whole, and an empty table gives an empty one.
     """
     if not key:
         raise ValueError("the key must not be empty")

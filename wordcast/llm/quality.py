@@ -44,8 +44,9 @@ def judge_quality(docs: DataFrame, host: str = "source", rules: Rules = Rules())
     - host, host_failure_rate: its host, and the shrunk share of that host's documents that break any rule
     - kept: whether neither it nor its host fails
 
-    Every row gives one row, and counts for its host, repeated or not. A null text is empty, and fails. A row without
-    a host has a null rate and is judged by itself. Other columns are ignored.
+    Every row gives one row, and counts for its host, repeated or not. A null text is empty, and fails. A row without a
+    host has a null rate and is judged by itself. Other columns are ignored. A text of any length is taken whole, and
+    an empty table gives an empty one.
     """
     measured = save(
         docs.select("doc_id", column(host).alias("host"), F.inline(F.array(_measures(F.col("text"), rules))))

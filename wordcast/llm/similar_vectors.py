@@ -47,7 +47,8 @@ def similar_vector_groups(
 
     Every row gives one row. A vector that is null, empty or zero, or holds a null or non-finite number, links with
     nothing, and vectors of different lengths never link. A repeated row links with its twin. Rows that share a vec_id
-    are in one component. A row without one links with nothing, has no component and is kept. Other columns are ignored.
+    are in one component. A row without one links with nothing, has no component and is kept. Other columns are
+    ignored. A vector of any length is taken whole, and an empty table gives an empty one.
     """
     if not 0 < threshold < 1 or not 0 < miss_probability < 1:
         raise ValueError("threshold and miss_probability must lie between 0 and 1")

@@ -58,7 +58,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, shard_words: int = 1_000_0
 
     Every row gives one row. A null or short text is left as it is, and so is a repeat within one document. Rows that
     share a doc_id do not count against each other; a row without one neither loses words nor makes others lose any.
-    Other columns are kept, unless they have the name of an added one.
+    Other columns are kept, unless they have the name of an added one. A text of any length is taken whole, and an
+    empty table gives an empty one.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -32,9 +32,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     rule wins; among equally long ones that with the longer host, and then `block`. Where none fits, `rule` is null
     and the verdict is `default`.
 
-    Every row gives one row, repeated or not. A null URL, or one without `://`, has an empty host and path. A rule
-    with a null path fits every path, and one without a host or a known verdict is ignored. Other columns are kept,
-    unless they have the name of an added one.
+    Every row gives one row, repeated or not. A null URL, or one without `://`, has an empty host and path. A rule with
+    a null path fits every path, and one without a host or a known verdict is ignored. Other columns are kept, unless
+    they have the name of an added one. A URL of any length is taken whole, and an empty table gives an empty one.
     """
     if default not in VERDICTS:
         raise ValueError(f"default must be one of {VERDICTS}")
