@@ -219,3 +219,25 @@ def test_without_training_passages_there_is_no_genre_but_still_a_year(spark, tmp
     data = write_tables(tmp_path, passages=[(1, None, "law", 1900, True)])
     assert_rows(learned.classify_passage_genre(spark, data), [(1, None)])
     assert_rows(learned.date_passages(spark, data), [(1, 1905)])
+
+
+def test_dating_learns_from_trigrams_and_from_passages_of_any_year(spark, tmp_path):
+    corpus = (yearly(("a b c", 1), year=1850) + yearly(("a b d", 1), year=1990)) * 500
+    ancient = hebrew("p q r s t u v w")
+    passages = [(number, ancient, None, 1500, False) for number in range(10, 60)]
+    passages += [(number, hebrew(body), None, None, True) for number, body in enumerate(["a b c", "a b d", ancient])]
+    years = dict(tuples(learned.date_passages(spark, write_tables(tmp_path, yearly_ngrams=corpus, passages=passages))))
+    assert [years[number] // 10 for number in range(3)] == [185, 199, 180]
+
+
+def test_word_vectors_are_iterated_until_they_settle(spark, monkeypatch):
+    rng, best_directions, passes = random.Random(0), word_vectors._best_directions, []
+
+    def counted(*grams):
+        rotation, energies = best_directions(*grams)
+        passes.append(len(passes))
+        return rotation, energies * 2.0 ** min(len(passes), 13)
+
+    monkeypatch.setattr(word_vectors, "_best_directions", counted)
+    pairs = frame(spark, [(a, b, rng.randint(1, 9)) for a in "abc" for b in "xyz"], "w1 string, w2 string, cnt long")
+    assert word_vectors.learn_vectors(pairs, size=1).count() == 3 and len(passes) == 14
