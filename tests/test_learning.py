@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml.regression import IsotonicRegressionModel
 
 from tests import brute
-from tests.support import assert_rows, data_folder, frame, table_rows, tuples, write_tables, yearly
+from tests.support import assert_rows, data_folder, frame, hebrew, table_rows, tuples, write_tables, yearly
 from wordcast.learning import class_model, word_classes, word_vectors
 from wordcast.plans import inputs, learned
 from wordcast.sources.scratch import store
