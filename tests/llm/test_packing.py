@@ -53,7 +53,7 @@ def test_pools_give_gapless_sequences_close_to_the_fewest(spark):
 def test_pieces_hold_the_tokenizers_ids(spark, name, by_word):
     random = Random(1)
     signs = [*"aesSΣİ't1.<≮ \n\t\x0b\x1c\x85\u00a0\u0301\u0338\u200b😀", "<|endoftext|>", "'ll"]
-    rows = [*((n, "".join(random.choices(signs, k=60))) for n in range(300)), *odd_texts()]
+    rows = [*((n, "".join(random.choices(signs, k=60))) for n in range(900)), (900, "a\x01b \x01"), *odd_texts()]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from wordcast.functions.arrays import offsets_of, owners, ranges
 from wordcast.llm.batches import by_text_size, to_binary
@@ -20,6 +20,7 @@ _ID = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 1000
 _REMEMBERED_BYTES = 16 << 20
+_DIVIDER = "\x01"
 _SPACING_PROBE = " It's  1984,\tisn't it?\r\n\nYes "
 
 
@@ -34,21 +35,21 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int,
     only once in a task, which is many times faster.
 
     Every row gives its own pieces, even if it is repeated or its id is null. A null text is empty, and gives the end
-    id alone. Other columns are ignored. The file is read by the application, so executors need no copy of it.
+    id alone. Other columns are ignored. The file is read by the application, so executors need no copy of it. A text
+    of any length is taken whole, and an empty table gives an empty one.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder_type = _WordEncoder if by_word else _TextEncoder
-    probe = pa.array([_SPACING_PROBE])
-    if not np.array_equal(encoder_type(tokenizer).encode(probe)[0], _TextEncoder(tokenizer).encode(probe)[0]):
+    plain, probe = _TextEncoder(tokenizer), pa.array([_SPACING_PROBE])
+    if by_word and not np.array_equal(plain.encode(split_words(probe)[0])[0], plain.encode(probe)[0]):
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied by word")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = docs.sparkSession.sparkContext.broadcast([tokenizer, _with_divider(tokenizer)] if by_word else [tokenizer])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_type(shared.value)
+        encoder = (_WordEncoder if by_word else _TextEncoder)(*shared.value)
         for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
@@ -69,6 +70,12 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int,
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _with_divider(tokenizer: Tokenizer) -> Tokenizer:
+    dividing = Tokenizer.from_str(tokenizer.to_str())
+    dividing.add_tokens([AddedToken(_DIVIDER, normalized=True)])
+    return dividing
+
+
 class _TextEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -82,8 +89,8 @@ class _TextEncoder:
 class _WordEncoder:
     """Remembers the ids of the words that it has met, and starts afresh when they take too much room."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    def __init__(self, tokenizer: Tokenizer, dividing: Tokenizer):
+        self._plain, self._dividing = _TextEncoder(tokenizer), dividing
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -104,11 +111,17 @@ class _WordEncoder:
         self._words, self._ids, self._sizes = pa.array([], pa.string()), np.zeros(0, _ID), np.zeros(0, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self._ids], [self._sizes]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words.slice(start, _WORDS_PER_CALL).to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, _ID))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        encoded = [self._encode_each(words.slice(start, _WORDS_PER_CALL)) for start in starts]
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
+        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
+        self._sizes = np.concatenate([self._sizes, *(np.diff(offsets) for _, offsets in encoded)])
+
+    def _encode_each(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """One call for all words is much faster than one for each. It will not do if a word holds the divider."""
+        text = _DIVIDER.join(words.to_numpy(zero_copy_only=False))
+        ids = np.array(self._dividing.encode_batch_fast([text], add_special_tokens=False)[0].ids, _ID)
+        divides = ids == self._dividing.token_to_id(_DIVIDER)
+        if divides.sum() != len(words) - 1:
+            return self._plain.encode(words)
+        return ids[~divides], offsets_of(np.bincount(np.cumsum(divides)[~divides], minlength=len(words)))
