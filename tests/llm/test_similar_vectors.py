@@ -9,6 +9,8 @@ import numpy as np
 from tests.llm.brute import smallest_reachable
 from tests.llm.samples import with_clashes
 from tests.support import assert_rows, frame
+from wordcast.llm import similar_vectors
+from wordcast.llm.candidates import outsiders_against_all
 from wordcast.llm.similar_vectors import similar_vector_groups
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -39,5 +41,19 @@ def test_crowds_chains_copies_and_odd_vectors_match_brute_force(spark, like_a_cl
     assert_rows(result, brute_force(rows))
 
 
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    random, tiled_rows = np.random.default_rng(1), []
+    crowd = random.standard_normal(16) + 0.001 * random.standard_normal((3000, 16))
+
+    def watched(members):
+        tiled_rows.append(outsiders_against_all(members).count())
+        return outsiders_against_all(members)
+
+    monkeypatch.setattr(similar_vectors, "outsiders_against_all", watched)
+    result = similar_vector_groups(frame(spark, enumerate(crowd.tolist()), SCHEMA), block_vectors=50)
+    assert_rows(result, [(vec_id, 2999, 0, vec_id == 0) for vec_id in range(3000)])
+    assert tiled_rows == [0]
+
+
 def test_no_vectors(spark):
     assert_rows(similar_vector_groups(frame(spark, [], SCHEMA)), [])

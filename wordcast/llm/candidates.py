@@ -43,10 +43,34 @@ def block_among(blocks: Column) -> Column:
     return F.pmod(F.xxhash64("leader", "node"), blocks)
 
 
-def into_tiles(members: DataFrame, meets: Column) -> DataFrame:
-    """A member once for each tile of its `block` with one of the first `meets` blocks."""
+def within_blocks(members: DataFrame, block: Column) -> DataFrame:
+    """Each block as a tile by itself."""
+    return members.withColumn("block", block).withColumns({"low": F.col("block"), "high": F.col("block")})
+
+
+def outsiders_against_all(members: Stored) -> DataFrame:
+    """Tiles for all pairs of a neighbourhood but those within its largest `group`, of which nothing is left to learn.
+
+    A member takes up the share `load` of a block. The outsiders have the first blocks, and these meet every block.
+    """
+    largest = F.max(F.struct("load", "group"))
+    layout = save(
+        members.df.groupBy("leader", "group")
+        .agg(F.sum("load").alias("load"))
+        .groupBy("leader")
+        .agg(
+            largest["group"].alias("main"),
+            F.ceil(largest["load"]).alias("inner"),
+            F.ceil(F.sum("load") - largest["load"]).alias("outer"),
+        )
+        .where(F.col("outer") > 0)
+    )
+    outside, outer, inner = F.col("group") != F.col("main"), F.col("outer"), F.col("inner")
+    block = F.when(outside, block_among(outer)).otherwise(outer + block_among(inner))
+    others = F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1)
     return (
-        members.withColumn("other", F.explode(F.sequence(F.lit(0), meets - 1)))
+        lookup(members, layout, ["leader"], "inner")
+        .select(*members.df.drop("load").columns, block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .drop("other")
     )

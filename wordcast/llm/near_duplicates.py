@@ -1,8 +1,8 @@
 """Groups of nearly equal documents: MinHash banding with sequential Bayesian verification.
 
 Documents that share a band are candidates. Their signatures are compared a batch at a time, and a pair is dropped as
-soon as its posterior similarity is almost surely below the threshold (Satuluri and Parthasarathy, 2012). Only the
-survivors' texts are fetched, and a link is confirmed on the full sets of shingles.
+soon as its posterior similarity is almost surely below the threshold (Satuluri and Parthasarathy, 2012). The
+survivors then get their texts, and a link is confirmed on the full sets of shingles.
 
 Identical texts take part once. Pairs exist only inside tiles of bounded size, which report just enough links to
 connect their members. A large neighbourhood is searched twice: first within its blocks, which connects most of it at
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.arrays import offsets_of, owners, ranges, whole_groups
 from wordcast.llm.batches import by_text_size, from_binary, portions, to_binary
-from wordcast.llm.candidates import TILE, block_among, by_tile, into_tiles, neighbourhoods
+from wordcast.llm.candidates import TILE, block_among, by_tile, neighbourhoods, outsiders_against_all, within_blocks
 from wordcast.llm.components import connected_components
 from wordcast.llm.frames import attach, carried, save
 from wordcast.llm.minhash import Plan, plan_for, shingle_sets, sketch, survivors
@@ -121,47 +121,18 @@ def _components(
     own_blocks = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(
         F.array(block_among(blocks))
     )
-    within_blocks = (
-        lookup(members, crowded, ["leader"])
-        .withColumn("block", F.explode(own_blocks))
-        .withColumns({"low": F.col("block"), "high": F.col("block")})
-    )
-    components = connected_components(links_in(within_blocks).union(copies))
+    blocked = within_blocks(lookup(members, crowded, ["leader"]), F.explode(own_blocks))
+    components = connected_components(links_in(blocked).union(copies))
     if not crowded.rows:
         return components
 
-    in_crowds = lookup(members, crowded, ["leader"], "semi")
-    placed = save(
-        attach(in_crowds, components.renamed("root", doc_id="node"), ["doc_id"])
-        .withColumn("root", F.coalesce("root", "doc_id"))
-        .withColumn("load", load)
-    )
-    more = save(links_in(_outsiders_against_all(placed)))
-    placed.discard()
+    roots = components.renamed("root", doc_id="node")
+    in_crowds = attach(lookup(members, crowded, ["leader"], "semi"), roots, ["doc_id"])
+    grouped = save(in_crowds.withColumns({"group": F.coalesce("root", "doc_id"), "load": load}))
+    more = save(links_in(outsiders_against_all(grouped)))
     return connected_components(components.df.union(more.df)) if more.rows else components
 
 
-def _outsiders_against_all(placed: Stored) -> DataFrame:
-    """Tiles for all pairs of a neighbourhood but those within its largest component. Outsiders' blocks come first."""
-    largest = F.max(F.struct("load", "root"))
-    layout = save(
-        placed.df.groupBy("leader", "root")
-        .agg(F.sum("load").alias("load"))
-        .groupBy("leader")
-        .agg(
-            largest["root"].alias("main"),
-            F.ceil(largest["load"]).alias("inner_blocks"),
-            F.ceil(F.sum("load") - largest["load"]).alias("outer_blocks"),
-        )
-        .where(F.col("outer_blocks") > 0)
-    )
-    outside, outer, inner = F.col("root") != F.col("main"), F.col("outer_blocks"), F.col("inner_blocks")
-    blocked = lookup(placed, layout, ["leader"], "inner").withColumn(
-        "block", F.when(outside, block_among(outer)).otherwise(outer + block_among(inner))
-    )
-    return into_tiles(blocked, F.when(outside, outer + inner).otherwise(outer))
-
-
 def _sketch(shingle_words: int, plan: Plan, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
         n_words, n_shingles, signatures = sketch(batch["text"], shingle_words, plan.hashes)

@@ -6,6 +6,9 @@ as the vectors get more, so that unrelated ones seldom meet, and tables are adde
 Identical vectors take part once, with their number. Only vectors that share a bucket are shuffled. Pairs exist only as
 a matrix product inside a tile of bounded size, which reports a count and one link for each member. A pair is counted
 where the first table that it shares puts it, and so exactly once.
+
+A crowd of near copies would still have quadratically many pairs. But vectors within half the threshold's angle of one
+leader, its *core*, are all linked, by the triangle inequality. So these pairs are counted without being formed.
 """
 
 from __future__ import annotations
@@ -17,15 +20,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.arrays import offsets_of, whole_groups
 from wordcast.functions.numbers import or_zero
 from wordcast.llm.batches import portions
-from wordcast.llm.candidates import TILE, block_among, by_tile, into_tiles, neighbourhoods
+from wordcast.llm.candidates import TILE, by_tile, neighbourhoods, outsiders_against_all, within_blocks
 from wordcast.llm.components import connected_components, smallest_reachable
-from wordcast.llm.frames import attach, save
+from wordcast.llm.frames import attach, let, save
 from wordcast.operators.joins import lookup
 from wordcast.sources.scratch import Stored, frees_scratch
 
@@ -33,6 +36,7 @@ _DIGEST = ("digest_1", "digest_2")
 # A table has about 2 to this power buckets for each vector.
 _SPARE_BITS = 7
 _PROJECTIONS_AT_ONCE = 2_000_000
+_ROUNDING = 1e-9
 
 
 @frees_scratch
@@ -106,18 +110,53 @@ def _scaled(vectors: np.ndarray) -> np.ndarray:
 
 
 def _links(distinct: Stored, hasher: _SignHasher, threshold: float, block_vectors: int) -> Stored:
-    """(node, first_id, links, linked_id) for each tile in which a vector has links."""
+    """(node, first_id, links, linked_id) for each tile or core in which a vector has links."""
     vectors = distinct.select("node", "first_id", "copies", "embedding")
     hashed = save(vectors.df.mapInArrow(partial(_hash, hasher), "node long, keys array<long>"))
     members = save(neighbourhoods(hashed, F.col("keys"), hasher.tables))
-    crowded = save(members.df.groupBy("leader").count().where(F.col("count") > block_vectors))
-    blocks = F.coalesce(F.ceil(F.col("count") / block_vectors), F.lit(1))
-    blocked = lookup(members, crowded, ["leader"]).withColumn("block", block_among(blocks))
-    with_vectors = attach(blocked, vectors, ["node"], "inner")
-    return save(
-        by_tile(into_tiles(with_vectors, blocks), "block", "node").mapInArrow(
+    crowded = save(members.df.groupBy("leader").count().where(F.col("count") > block_vectors).drop("count"))
+    # A vector outside all cores is a group by itself, under a number that no leader has.
+    alone = -1 - F.col("node")
+
+    def verified(tiled: DataFrame) -> DataFrame:
+        return by_tile(attach(tiled, vectors, ["node"], "inner"), "block", "node").mapInArrow(
             partial(_verify, hasher, threshold), "node long, first_id long, links long, linked_id long"
         )
+
+    if not crowded.rows:
+        return save(verified(within_blocks(members.df.withColumn("group", alone), F.lit(0))))
+
+    cores = _cores(lookup(members, crowded, ["leader"], "semi"), crowded, vectors, threshold)
+    grouped = attach(members.df, cores.select("node", "group"), ["node"])
+    grouped = save(grouped.withColumns({"group": F.coalesce("group", alone), "load": F.lit(1 / block_vectors)}))
+    few = within_blocks(lookup(grouped, crowded, ["leader"], "anti").drop("load"), F.lit(0))
+    many = outsiders_against_all(save(lookup(grouped, crowded, ["leader"], "semi")))
+
+    sizes = save(cores.df.groupBy("group").agg(F.sum("copies").alias("size"), F.min("first_id").alias("linked_id")))
+    links = F.col("size") - F.col("copies")
+    in_cores = lookup(cores, sizes, ["group"]).select("node", "first_id", links, "linked_id")
+    return save(verified(few.unionByName(many)).union(in_cores))
+
+
+def _cores(members: DataFrame, leaders: Stored, vectors: Stored, threshold: float) -> Stored:
+    """(node, first_id, copies, group) for the members that are in a core. The first close leader names the group."""
+
+    def dot(a: str, b: str) -> Column:
+        products = F.zip_with(a, b, lambda x, y: x.cast("double") * y)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    def norm(vector: str) -> Column:
+        """Null where the squares are out of the range in which they are precise."""
+        return let(F.sqrt(dot(vector, vector)), lambda length: F.when(length.between(1e-100, 1e100), length))
+
+    centres = attach(vectors.renamed(leader="node", centre="embedding").df, leaders, ["leader"], "semi")
+    centres = save(centres.withColumn("centre_norm", norm("centre")))
+    cosine = dot("embedding", "centre") / (norm("embedding") * F.col("centre_norm"))
+    return save(
+        lookup(attach(members.drop("tables"), vectors, ["node"], "inner"), centres, ["leader"])
+        .where(cosine > math.cos(math.acos(threshold) / 2) + _ROUNDING)
+        .groupBy("node", "first_id", "copies")
+        .agg(F.min("leader").alias("group"))
     )
 
 
@@ -136,15 +175,17 @@ def _hash(hasher: _SignHasher, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 def _verify(hasher: _SignHasher, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, offsets in whole_groups(batches, TILE):
         numbers, starts = rows["embedding"].flatten().to_numpy(), offsets_of(rows["embedding"].value_lengths())
-        block, low, high, copies = (rows[name].to_numpy() for name in ("block", "low", "high", "copies"))
+        block, low, high = (rows[name].to_numpy() for name in ("block", "low", "high"))
+        copies, group = rows["copies"].to_numpy(), rows["group"].to_numpy()
         in_low, in_high = block == low, block == high
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for begin, end in pairwise(offsets.tolist()):
             vectors = _scaled(numbers[starts[begin] : starts[end]].reshape(end - begin, -1))
             a, b = _close_pairs(vectors, in_low[begin:end], in_high[begin:end], threshold)
-            if not len(a):
+            apart = group[begin + a] != group[begin + b]
+            if not apart.any():
                 continue
-            a, b = _first_met_here(a, b, hasher.keys(vectors), rows["tables"][begin:end])
+            a, b = _first_met_here(a[apart], b[apart], hasher.keys(vectors), rows["tables"][begin:end])
             np.add.at(links, begin + a, copies[begin + b])
             np.add.at(links, begin + b, copies[begin + a])
             roots[begin:end] = begin + smallest_reachable(end - begin, a, b)
