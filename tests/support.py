@@ -8,6 +8,7 @@ import os
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
+from itertools import cycle, islice
 from pathlib import Path
 
 import duckdb
@@ -21,6 +22,8 @@ from wordcast.sources.tables import SCHEMAS, table_path
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 
+# Columns that only the export of a corpus reads, and the values that they take in turn.
+_FILLERS = {"yearly_ngrams": {"page_count": [2, None, -1, 7], "volume_count": [1, 0, None]}}
 _TO_HEBREW = {ord("a") + place: 0x05D0 + place for place in range(26)}
 
 
@@ -47,7 +50,10 @@ def write_tables(folder: Path, **rows: Iterable[Sequence]) -> str:
     folder.mkdir(exist_ok=True)
     for name, columns in SCHEMAS.items():
         schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
-        pq.write_table(arrow_table(rows.get(name, []), schema), table_path(str(folder), name))
+        table = arrow_table(rows.get(name, []), schema)
+        for column, values in _FILLERS.get(name, {}).items():
+            table = table.append_column(column, pa.array(islice(cycle(values), len(table)), pa.int64()))
+        pq.write_table(table, table_path(str(folder), name))
     return str(folder)
 
 

@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests import brute
 from tests.support import assert_rows, corpus_frame, frame, hebrew, run_sql, tuples, write_tables, yearly
@@ -14,6 +15,7 @@ from wordcast.operators import backoff, serving
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.model import model_of
 from wordcast.plans import exports, inputs, inputs_sql, models
+from wordcast.runs import export
 from wordcast.sources.arpa import write_arpa
 
 
@@ -158,3 +160,31 @@ def test_pruning_keeps_its_share_unless_capped_and_can_leave_parts(spark, odd_da
     parts = sorted((tmp_path / "pruned.arpa").glob("part-*"))
     (tmp_path / "joined").write_bytes(b"".join(part.read_bytes() for part in parts))
     assert len(Arpa(tmp_path / "joined").listed) == pruned.count()
+
+
+def test_a_byte_range_of_the_index_holds_exactly_its_context(spark, like_a_cluster, odd_data, tmp_path):
+    index = tuples(exports.index_model_file(spark, odd_data, str(tmp_path)))
+    content = (tmp_path / "indexed/model.txt").read_bytes()
+    assert sum(row[3] for row in index) == len(content) > 0
+    for w1, w2, offset, length, count, first in index:
+        *lines, rest = content[offset : offset + length].decode().split("\n")
+        assert not rest and len(lines) == count and lines[0].startswith(f"{w1} {w2} {first}\t")
+        assert all(line.startswith(f"{w1} {w2} ") for line in lines)
+
+
+def test_an_exported_corpus_is_read_in_splits_and_published_only_if_it_reads_back(spark, tmp_path, monkeypatch):
+    counts = (f"id + 1 AS {count}" for count in export.COUNTS)
+    ngrams = spark.range(20_000, numPartitions=1).selectExpr(
+        "sha(string(id)) AS w1", "if(id = 0, ' ', 'b') AS w2", "'c' AS w3", "1999 AS pub_year", *counts
+    )
+    splits = tuples(export.export_sequences(ngrams, f"{tmp_path}/good").groupBy(F.spark_partition_id()).count())
+    files = list((tmp_path / "good/corpus").glob("part-*"))
+    assert sum(records for _, records in splits) == 19_999 and len(splits) > len(files)
+    assert all(b"\x01\x01*org.apache.hadoop.io.compress.DefaultCodec" in file.read_bytes()[:200] for file in files)
+    assert_rows(spark.read.parquet(f"{tmp_path}/good/quarantine").select("w2", "verdict"), [(" ", "bad_token")])
+
+    read = export.read_sequencefile
+    monkeypatch.setattr(export, "read_sequencefile", lambda *arguments: read(*arguments).limit(3))
+    with pytest.raises(OSError, match="but read 3"):
+        export.export_sequences(ngrams.limit(9), f"{tmp_path}/bad")
+    assert not (tmp_path / "bad").exists()

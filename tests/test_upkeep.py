@@ -2,10 +2,22 @@
 
 import pytest
 
-from tests.support import assert_rows, corpus_frame, files_under, frame, hebrew, write_tables, yearly
-from wordcast.plans import deliveries
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    corpus_frame,
+    files_under,
+    frame,
+    hebrew,
+    table_rows,
+    write_tables,
+    yearly,
+)
+from wordcast.operators.influence import leave_one_out
+from wordcast.plans import deliveries, deliveries_sql
 from wordcast.sources import snapshots
 from wordcast.sources.snapshots import Snapshot, Table
+from wordcast.sources.tables import read_table
 from wordcast.upkeep.counts import COUNTS, LEDGER, apply_deliveries, retract_deliveries, total_of
 from wordcast.upkeep.top_words import CHANGES, TOP_WORDS, with_top_words
 
@@ -107,3 +119,10 @@ def test_expiry_spares_segments_that_another_application_wrote(spark, tmp_path,
     newest.expire(keep_versions=1)
     left = {f"tally/{path.name}" for path in (tmp_path / "tally").iterdir()}
     assert left == {snapshot.segments["tally"][0].path for snapshot in (foreign, newest)}
+
+
+def test_deliveries_in_several_blocks_are_each_left_out_exactly(spark, odd_data, tmp_path):
+    corpus = table_rows(odd_data, "yearly_ngrams") + yearly(("a b c", 0), delivery=99)
+    data = write_tables(tmp_path, yearly_ngrams=corpus, passages=table_rows(odd_data, "passages"))
+    result = leave_one_out(read_table(spark, data, "yearly_ngrams"), read_table(spark, data, "passages"), block_size=2)
+    assert_matches_sql(result, data, deliveries_sql.DELIVERY_INFLUENCE)

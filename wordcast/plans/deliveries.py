@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.plans.inputs import output_folder
+from wordcast.operators.influence import leave_one_out
+from wordcast.plans.inputs import output_folder, text_table
 from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.tables import read_table
 from wordcast.upkeep import top_words
@@ -46,3 +47,9 @@ def retract_withdrawn_deliveries(spark: SparkSession, data_dir: str, out: str |
         .where(F.col("change") != "unchanged")
         .select("gram", "n", "cnt_before", "cnt_after", (F.col("change") == "deleted").alias("deleted"))
     )
+
+
+@frees_scratch
+def delivery_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the model on the passages without each delivery in turn, to tell which ones to withdraw."""
+    return leave_one_out(read_table(spark, data_dir, "yearly_ngrams"), text_table(spark, data_dir, "passages"))

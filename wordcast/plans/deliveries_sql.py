@@ -21,3 +21,17 @@ RETRACT_WITHDRAWN_DELIVERIES = f"""
 SELECT gram, n, sum(cnt)::BIGINT AS cnt_before, sum(if(corpus, 0, cnt))::BIGINT AS cnt_after,
        bool_and(corpus) AS deleted
 FROM {sql.column_counts(sql.ROWS, _IS_WITHDRAWN)} GROUP BY gram, n HAVING bool_or(corpus)"""
+
+_DELIVERIES = "(SELECT DISTINCT delivery_id AS left_out FROM yearly_ngrams)"
+_OTHER_ROWS = f"(FROM {sql.ROWS} JOIN {_DELIVERIES} ON delivery_id <> left_out)"
+_WINDOWS_OF_EACH = f"(SELECT left_out AS corpus, w1, w2, w3, n3 AS n3_before FROM {sql.SCORED_WINDOWS}, {_DELIVERIES})"
+
+DELIVERY_INFLUENCE = f"""
+SELECT delivery_id, weight, coalesce(windows_lost, 0) AS windows_lost,
+       (SELECT exp(-avg(ln(q))) FROM {sql.SCORED_WINDOWS}) AS perplexity_all, perplexity_without
+FROM (SELECT delivery_id, sum(if(match_count > 0 AND {sql.words("w1")}, match_count, 0))::BIGINT AS weight
+      FROM yearly_ngrams GROUP BY ALL)
+LEFT JOIN (
+    SELECT corpus AS delivery_id, count(*) FILTER (n3_before > 0 AND n3 = 0) AS windows_lost,
+           exp(-avg(ln(q))) AS perplexity_without
+    FROM {sql.scored(_WINDOWS_OF_EACH, sql.column_counts(_OTHER_ROWS, "left_out"))} GROUP BY ALL) USING (delivery_id)"""

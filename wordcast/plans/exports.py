@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordcast.functions.text import TRIGRAM
+from wordcast.functions.text import HEBREW, TRIGRAM
 from wordcast.operators import backoff, serving
 from wordcast.operators.joins import ready_to_sort
 from wordcast.operators.model import usable_model
 from wordcast.plans.inputs import corpus_counts, corpus_model, output_folder
 from wordcast.sources.arpa import write_arpa
-from wordcast.sources.model_files import read_shards, write_shards
+from wordcast.sources.model_files import read_shards, write_indexed, write_shards
 from wordcast.sources.scratch import frees_scratch, store
-from wordcast.sources.stages import parse_stage
+from wordcast.sources.stages import STAGES, parse_stage
 from wordcast.sources.tables import read_table, save_table
 
 
@@ -26,6 +26,16 @@ def sort_model_into_shards(spark: SparkSession, data_dir: str, out: str | None =
     return read_shards(spark, folder)
 
 
+@frees_scratch
+def index_model_file(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish each trigram's best saved line in one ordered file, and return the index of its contexts' bytes."""
+    lines, form = read_table(spark, data_dir, "sort_input"), STAGES["model"]
+    best = F.min(F.struct(F.isnull("p"), -F.col("p"), "line"))["line"].alias("line")
+    usable = lines.where(form.usable(HEBREW)).select("line", *form.columns())
+    model = usable.groupBy(*TRIGRAM).agg(F.max("p").alias("p"), best)
+    return write_indexed(model, f"{output_folder(spark, out)}/indexed")
+
+
 @frees_scratch
 def export_encoded_model(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write a `vocabulary` with dense ids, and the `trigrams` as ordered id triples."""

@@ -38,3 +38,14 @@ PRUNE_MODEL_TO_HALF = f"""
 SELECT w1, w2, w3, p, n3 * ln(p / (0.5 * k2 * n2 / c1 + 0.5 * (1 - k2) * greatest(n1, 1) / c0)) AS gain
 FROM {sql.MODEL} WHERE p IS NOT NULL
 QUALIFY row_number() OVER (ORDER BY gain DESC, w1, w2, w3) <= ceil(count(*) OVER () / 2)"""
+
+INDEX_MODEL_FILE = f"""
+WITH kept AS (
+    FROM {sql.SAVED_MODEL_LINES}
+    QUALIFY row_number() OVER (PARTITION BY w1, w2, w3 ORDER BY p DESC NULLS LAST, line) = 1),
+contexts AS (
+    SELECT w1, w2, sum(strlen(line) + 1)::BIGINT AS byte_length, count(*) AS line_count,
+           first(w3 ORDER BY p DESC NULLS FIRST, w3) AS first_w3
+    FROM kept GROUP BY ALL)
+SELECT w1, w2, (sum(byte_length) OVER (ORDER BY w1, w2) - byte_length)::BIGINT AS byte_offset, * EXCLUDE (w1, w2)
+FROM contexts"""

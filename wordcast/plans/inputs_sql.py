@@ -128,10 +128,11 @@ MERGED_PARTIALS = rf"""(
           WHERE file_name <> 'C0'
             AND regexp_full_match(line, '{WORD} {WORD} {WORD}\t(-1|[0-9]+)( (-1|[0-9]+)){{4}}'))
     WHERE list_count(slots) = 5 GROUP BY ALL)"""
-SAVED_MODEL = rf"""(
-    SELECT {_THREE_WORDS}, try_cast(nullif(pieces[4], 'NaN') AS DOUBLE) AS p
-    FROM (SELECT {_PIECES} AS pieces FROM sort_input
+SAVED_MODEL_LINES = rf"""(
+    SELECT {_THREE_WORDS}, try_cast(nullif(pieces[4], 'NaN') AS DOUBLE) AS p, line
+    FROM (SELECT line, {_PIECES} AS pieces FROM sort_input
           WHERE regexp_full_match(line, '{WORD} {WORD} {WORD}\t(NaN|[0-9]+[.][0-9]+(E-?[0-9]+)?)')))"""
+SAVED_MODEL = f"(SELECT * EXCLUDE (line) FROM {SAVED_MODEL_LINES})"
 
 TOKENS = r"""(
     SELECT passage_id, genre, unnest(tokens) AS token, generate_subscripts(tokens, 1)::INT AS token_no

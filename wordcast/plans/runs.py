@@ -9,10 +9,11 @@ from wordcast.operators import audits
 from wordcast.operators.model import split_partials
 from wordcast.operators.records import parse_records
 from wordcast.plans.inputs import TOTAL_FILE, output_folder, sequence_files, text_files, text_table
-from wordcast.runs import intake, steps
+from wordcast.runs import export, intake, steps
 from wordcast.runs.run import Run, Settings
 from wordcast.sources.scratch import frees_scratch
 from wordcast.sources.stages import read_stage
+from wordcast.sources.tables import SCHEMAS, read_columns, table_path
 
 TOTAL_GRAM = "*C0*"
 
@@ -85,6 +86,14 @@ def convert_sequence_corpus(spark: SparkSession, data_dir: str, out: str | None
     return intake.convert(spark, corpus, f"{output_folder(spark, out)}/converted")
 
 
+@frees_scratch
+def export_sequence_corpus(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Publish the yearly corpus as block-compressed SequenceFiles, and return the records as they read back."""
+    columns = SCHEMAS["yearly_ngrams"] | dict.fromkeys(export.COUNTS, "bigint")
+    ngrams = read_columns(spark, table_path(data_dir, "yearly_ngrams"), columns)
+    return export.export_sequences(ngrams, f"{output_folder(spark, out)}/sequences")
+
+
 @frees_scratch
 def step_record_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size a run over the SequenceFile corpus: the number of records that each step has to reduce."""

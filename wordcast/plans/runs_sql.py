@@ -51,3 +51,13 @@ WHERE len(string_split(line, chr(9))) = 5 AND {sql.SOUND_NGRAM}
   AND list_count([pub_year, match_count, page_count, volume_count]) = 4"""
 
 STEP_RECORD_VOLUMES = f"SELECT * FROM {sql.volumes(_SEQUENCE_RECORDS)}"
+
+EXPORT_SEQUENCE_CORPUS = r"""
+SELECT ngram, pub_year,
+       concat_ws(chr(9), ngram, pub_year, sum(match_count), sum(greatest(page_count, 0)),
+                 sum(greatest(volume_count, 0))) AS line
+FROM (SELECT *, concat_ws(' ', w1, w2, w3) AS ngram FROM yearly_ngrams)
+WHERE match_count > 0 AND pub_year BETWEEN 0 AND 9999 AND regexp_full_match(w1, '[^ \t\r\n]+')
+  AND (w2 IS NULL AND w3 IS NULL
+       OR regexp_full_match(w2, '[^ \t\r\n]+') AND (w3 IS NULL OR regexp_full_match(w3, '[^ \t\r\n]+')))
+GROUP BY ngram, pub_year"""

@@ -49,8 +49,8 @@ def text_rows(lines: DataFrame, files_per_task: int = 1) -> DataFrame:
     return lines.select(F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line).alias("line"))
 
 
-def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
-    """The (record_key, line) rows of SequenceFiles.
+def read_sequencefile(spark: SparkSession, path: str, splits: int = 0) -> DataFrame:
+    """The (record_key, line) rows of SequenceFiles, read in at least `splits` if they are large enough.
 
     This calls the Scala `SparkContext.sequenceFile`, so the records stay in the JVM. The Python method of that
     name would pickle each of them to a Python worker and back.
@@ -60,7 +60,7 @@ def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     any_class = context._jvm.scala.reflect.ClassTag.AnyRef()
     records = context._jsc.sc().sequenceFile(
         path,
-        context.defaultParallelism,
+        max(splits, context.defaultParallelism),
         any_class,
         any_class,
         converters.longWritableConverterFn(),
@@ -70,23 +70,25 @@ def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
     return DataFrame(table, spark).toDF("record_key", "line")
 
 
-def write_sequencefile(records: DataFrame, path: str) -> None:
+def write_sequencefile(records: DataFrame, path: str, compressed: bool = False) -> None:
     """Write (record_key, line) rows as a new folder of SequenceFiles; a null line becomes an empty one.
 
     This too uses the Scala API, which writes every key as a long; the Python one picks a type for each value.
+    If `compressed`, the records are deflated in blocks, at whose borders a file can still be split.
     """
     spark = records.sparkSession
     jvm = spark.sparkContext._jvm
     rows = records.select(F.col("record_key").cast("long"), F.coalesce("line", F.lit("")))
     factories = jvm.org.apache.spark.WritableFactory
     any_class = jvm.scala.reflect.ClassTag.AnyRef()
+    codec = jvm.org.apache.hadoop.io.compress.DefaultCodec().getClass() if compressed else None
     jvm.org.apache.spark.rdd.RDD.rddToSequenceFileRDDFunctions(
         getattr(rows._jdf, "as")(_record_encoder(spark)).rdd(),
         any_class,
         any_class,
         factories.longWritableFactory(),
         factories.stringWritableFactory(),
-    ).saveAsSequenceFile(path, jvm.scala.Option.empty())
+    ).saveAsSequenceFile(path, jvm.scala.Option.apply(codec))
 
 
 def _record_encoder(spark: SparkSession):

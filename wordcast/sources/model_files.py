@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.functions.text import CONTEXT, TRIGRAM
-from wordcast.operators.ordering import number_blocks
+from wordcast.operators.ordering import number_blocks, running_totals
 from wordcast.operators.ranking import model_order, order_model
 from wordcast.sources.corpus import write_text
 from wordcast.sources.files import workshop_for
+from wordcast.sources.scratch import store
 from wordcast.sources.splicing import splice
 from wordcast.sources.stages import STAGES, print_stage
 
@@ -76,3 +77,29 @@ def write_shards(sharded: DataFrame, path: str) -> None:
         splice(sharded.sparkSession, workshop, files)
         index.write.parquet(f"{result}/index")
         workshop.move(result, path)
+
+
+def write_indexed(model: DataFrame, path: str) -> DataFrame:
+    """Write the `line` of each (w1, w2, w3, p) row to the ordered file `model.txt` of a new folder, with an `index`.
+
+    Returns the index, (w1, w2, byte_offset, byte_length, line_count, first_w3), with which a client can fetch one
+    context by a range request. Nothing is published unless the index ends where the file does.
+    """
+    spark, model = model.sparkSession, store(model).df
+    first = F.min(F.struct(F.isnotnull("p"), -F.col("p"), "w3"))["w3"]
+    contexts = model.groupBy(*CONTEXT).agg(
+        F.sum(F.octet_length("line") + 1).alias("byte_length"),
+        F.count("*").alias("line_count"),
+        first.alias("first_w3"),
+    )
+    offset = (F.col("running") - F.col("byte_length")).alias("byte_offset")
+    index = running_totals(contexts, [], CONTEXT, "byte_length").select(*CONTEXT, offset, *contexts.columns[2:])
+    with workshop_for(spark, path) as workshop:
+        result = f"{workshop.path}/result"
+        write_single_file(order_model(model), f"{result}/model.txt")
+        written = store(index, at=f"{result}/index", end=F.max(F.col("byte_offset") + F.col("byte_length")))
+        end, size = written.facts["end"] or 0, workshop.sizes(result)["model.txt"]
+        if end != size:
+            raise OSError(f"the index ends at byte {end}, but the model file has {size}")
+        workshop.move(result, path)
+    return spark.read.schema(index.schema).parquet(f"{path}/index")
