@@ -51,10 +51,12 @@ def test_the_alignment_is_a_longest_common_subsequence(a, b):
         ('<nav><li>m</nav><p class="topAd">x<p class="lead">a<span class=ad>y</span><div id=comments>c', ["a"]),
         ("<div>site</div><article><header><h1>h</h1></header><p>a</p><aside>s</aside></article>", ["h", "a"]),
         ('<form class="has-sidebar"><main><p>a</p></main></form><form>search</form>', ["a"]),
-        ('<ul><li><a href="/">Home</a> | <a href="/a">About</a></ul><p>see <a>this</a>', ["see this"]),
+        ('<ul><li><a href="/">Home</a> | <a href="/a">About</a></ul><p>see <a href="/">this</a>', ["see this"]),
+        ('<article class="tag-social"><h1>h</h1></article><footer>a much longer footer</footer>', ["h"]),
+        ('<a name="top"><h2 id="social-life">h</h2><pre>x <span class="comment"># y</span></pre>', ["h", "x # y"]),
         ("</div><![bogus <p>a < b</i><div>" + "<b>" * 5000 + "c", ["a < b", "c"]),
     ],
-    ids=["text", "unseen", "furniture", "article", "wrapper", "menu", "broken"],
+    ids=["text", "unseen", "furniture", "article", "wrapper", "menu", "tagged", "misleading names", "broken"],
 )
 def test_lines_of_a_page(html, lines):
     assert read_page(html).lines == lines

@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> S
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = save(ends.select(*(F.col(end).cast("long").alias(end) for end in "ab")))
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> S
 
     while True:
         shares = edges.df.coalesce(max(math.ceil(edges.rows / links_per_task), 1))
-        stars = save(shares.mapInArrow(contract, "node long, neighbour long"))
+        stars = save(shares.mapInArrow(to_stars, "node long, neighbour long"))
         parents = _parents(stars.df)
         if not parents.facts["unsettled"]:
             discard(edges, stars)

@@ -11,7 +11,8 @@ from typing import NamedTuple
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("button canvas iframe noscript object script select style svg template textarea title".split())
 _FURNITURE = set("aside dialog footer form header menu nav".split())
-_PROSE = set("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("blockquote caption dd dt figcaption li p pre td th".split())
 _GROUPING = set(
     "address article body br center details div dl fieldset figure hr main ol section summary table tr ul".split()
 )
@@ -66,12 +67,14 @@ def read_page(html: str) -> Page:
 
 class _Element:
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
         self.tag, self.parent = tag, parent
         self.block = self if tag in _BLOCKS or not parent else parent.block
-        self.in_link = tag == "a" or bool(parent and parent.in_link)
-        self.is_furniture = tag not in ("html", "body") and (tag in _FURNITURE or bool(words & _FURNITURE_WORDS))
+        # The names of these tell of a page's layout, a heading's words or the syntax of code, not of their own role.
+        misleads = tag in ("html", "body") or self.block.tag in (*_HEADINGS, "pre")
+        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop") if not misleads)
+        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
+        self.is_furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
         self.is_header = tag == "header" or "header" in words
         self.unseen = (
             tag in _UNSEEN
@@ -81,7 +84,8 @@ class _Element:
         )
         self.in_furniture_span = tag not in _BLOCKS and (self.is_furniture or bool(parent and parent.in_furniture_span))
         self.marks = {tag, attributes.get("role"), "named" if words & _ARTICLE_WORDS else None} & set(_ARTICLE_MARKS)
-        self.size, self.has_headline, self.has_main, self.dropped = 0, tag == "h1", "main" in self.marks, False
+        self.has_headline, self.has_main, self.has_article = tag == "h1", "main" in self.marks, False
+        self.size, self.dropped = 0, False
 
 
 class _Block(NamedTuple):
@@ -150,9 +154,15 @@ def _settle(elements: list[_Element]) -> None:
         element.parent.size += element.size
         element.parent.has_headline |= element.has_headline
         element.parent.has_main |= element.has_main
+        element.has_article |= element.has_headline and "article" in element.marks
+        element.parent.has_article |= element.has_article
     for element in elements[1:]:
-        wraps_page = element.has_main or (element.has_headline and 2 * element.size > elements[0].size)
-        heads_article = element.is_header and element.has_headline and "article" in element.parent.marks
+        wraps_page = (
+            element.has_main
+            or (element.has_article and element.tag not in _FURNITURE)
+            or (element.has_headline and 2 * element.size > elements[0].size)
+        )
+        heads_article = element.is_header and element.has_headline and bool(element.parent.marks - {"named"})
         element.dropped = element.parent.dropped or (element.is_furniture and not wraps_page and not heads_article)
         element.marks |= element.parent.marks
 

@@ -10,7 +10,7 @@ shard that can match it:
 3. A shard indexes the passages of its homes and streams the others past the index. Where the matching statistics reach
    the window length, it reports an interval. The index of a much-copied home is built in several shards.
 
-A window that its home lacks may still be in two later documents. Those few go round again with the whole window as
+A window that its home lacks may still be in two later documents. Those few are routed again with the whole window as
 the anchor, until none is left. Hashes thus only steer text; what matches is decided by the index, on the words.
 """
 
