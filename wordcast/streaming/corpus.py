@@ -13,7 +13,7 @@ from wordcast.operators.ranking import best_next_word
 from wordcast.operators.records import sift_lines, used_rows
 from wordcast.sources.snapshots import Snapshot, Table
 from wordcast.streaming.sink import maintain
-from wordcast.upkeep.counts import add_counts
+from wordcast.upkeep.counts import COUNTS, add_counts
 
 QUARANTINE = Table("quarantine", "file_name string, verdict string, line string, copies bigint")
 GRAMS = Table("grams", "w1 string, w2 string, w3 string, cnt bigint, n int", divided_by=("n",))
@@ -42,7 +42,9 @@ def keep_best_words(
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        counts = snapshot.read(GRAMS).unionByName(in_columns(count_rows(used_rows(batch), alphabet)))
+        # A folder that was begun with its counts in COUNTS goes on from those.
+        earlier = snapshot.read(GRAMS) if GRAMS.name in snapshot.segments else in_columns(snapshot.read(COUNTS))
+        counts = earlier.unionByName(in_columns(count_rows(used_rows(batch), alphabet)))
         snapshot = snapshot.rewrite(GRAMS, counts.groupBy("n", *TRIGRAM).agg(F.sum("cnt").alias("cnt")))
         return snapshot.rewrite(BEST_WORDS, best_next_word(usable_model(GramCounts.over(snapshot.read(GRAMS)))))
 
