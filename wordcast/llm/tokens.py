@@ -19,7 +19,7 @@ from wordcast.llm.words import split_words
 _ID = np.dtype("<u4")
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _WORDS_PER_CALL = 1000
-_REMEMBERED_BYTES = 16 << 20
+_REMEMBERED_BYTES = 32 << 20
 _DIVIDER = "\x01"
 _SPACING_PROBE = " It's  1984,\tisn't it?\r\n\nYes "
 
@@ -32,7 +32,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int,
     before it, and `ids` holds little-endian unsigned 32-bit integers.
 
     A tokenizer that drops white space gives the same ids word by word. `by_word` then encodes each distinct word
-    only once in a task, which is many times faster.
+    only once in a worker, which is many times faster.
 
     Every row gives its own pieces, even if it is repeated or its id is null. A null text is empty, and gives the end
     id alone. Other columns are ignored. The file is read by the application, so executors need no copy of it. A text
@@ -46,10 +46,13 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int,
     plain, probe = _TextEncoder(tokenizer), pa.array([_SPACING_PROBE])
     if by_word and not np.array_equal(plain.encode(split_words(probe)[0])[0], plain.encode(probe)[0]):
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied by word")
-    shared = docs.sparkSession.sparkContext.broadcast([tokenizer, _with_divider(tokenizer)] if by_word else [tokenizer])
+    tokenizers = [tokenizer, _with_divider(tokenizer)] if by_word else [tokenizer]
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizers": tokenizers})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = (_WordEncoder if by_word else _TextEncoder)(*shared.value)
+        # A worker keeps its copy of a broadcast, so a task that ends well can leave its encoder there for the next.
+        local = shared.value
+        encoder = local.pop("encoder", None) or (_WordEncoder if by_word else _TextEncoder)(*local["tokenizers"])
         for batch in by_text_size(batches, _TEXT_BYTES_AT_ONCE):
             ids, offsets = encoder.encode(batch["text"])
             sizes = np.diff(offsets) + 1
@@ -65,6 +68,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int,
                     "ids": to_binary(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
                 }
             )
+        local["encoder"] = encoder
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
@@ -99,7 +103,9 @@ class _WordEncoder:
             self._forget()
         words, offsets = split_words(texts)
         coded = words.dictionary_encode()
-        entries = pc.index_in(coded.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        places = pc.index_in(self._words, coded.dictionary).fill_null(-1).to_numpy()
+        entries = np.full(len(coded.dictionary), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = entries < 0
         entries[new] = len(self._words) + np.arange(new.sum())
         self._learn(coded.dictionary.filter(new))
