@@ -15,7 +15,7 @@ from wordcast.session import configured
 from wordcast.sources import corpus, model_files, stages
 from wordcast.sources.files import Files
 from wordcast.sources.scratch import checkpoint_root, frees_scratch, scratch_scope, store
-from wordcast.sources.tables import read_table
+from wordcast.sources.tables import read_table, spread
 
 MODEL_SCHEMA = "w1 string, w2 string, w3 string, p double"
 
@@ -181,3 +181,10 @@ def test_a_job_keeps_only_the_scratch_tables_that_its_result_reads(spark):
 
     assert_rows(job(), [(3,), (4,)])
     assert [Path(table.folder.path.removeprefix("file:")).exists() for table in tables] == [False, True, True]
+
+
+def test_a_file_of_one_row_group_is_spread_however_it_is_split(spark, tmp_path):
+    spark.range(50_000, numPartitions=1).write.parquet(f"{tmp_path}/table")
+    with configured(spark, {"spark.sql.files.openCostInBytes": 0}):
+        tasks = spread(spark.read.parquet(f"{tmp_path}/table")).groupBy(F.spark_partition_id()).count()
+        assert 2 * tasks.count() >= spark.sparkContext.defaultParallelism

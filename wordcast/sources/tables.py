@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+_ROW_GROUP_BYTES = 128 << 20
 _LINES = {"file_name": "string", "line": "string"}
 
 # The columns that the jobs need from each table. Further columns are ignored.
@@ -95,6 +96,11 @@ def one_row(spark: SparkSession, *columns: Column) -> DataFrame:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a scanned table that has splits for fewer than half of them."""
+    """Give every core a share of a scanned table that has row groups for fewer than half of them.
+
+    Its splits do not tell: Spark cuts a small file into one for each core, although one gets the whole row group.
+    """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if 2 * table.rdd.getNumPartitions() < cores else table
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    row_groups = max(len(table._jdf.inputFiles()), size // _ROW_GROUP_BYTES)
+    return table.repartition(cores) if 2 * row_groups < cores else table
