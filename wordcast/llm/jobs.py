@@ -47,7 +47,7 @@ SEQUENCE_TOKENS = 4096
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words every document loses in runs of 13 that an earlier one has, and a digest of those it keeps."""
-    cleaned = remove_repeats(spread(_documents(spark, data_dir)), window=13).withColumn("kept", words_of("text"))
+    cleaned = remove_repeats(_documents(spark, data_dir), window=13).withColumn("kept", words_of("text"))
     return cleaned.select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),
@@ -61,7 +61,7 @@ def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
     docs = _documents(spark, data_dir, "lang").withColumn("held_out", held_out)
     model = fit_languages(docs.where(~F.col("held_out")))
-    return identify_languages(spread(docs), model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of every document, where sharing 80% of their word pairs links two."""
-    return near_duplicate_groups(spread(_documents(spark, data_dir)), shingle_words=2, threshold=0.8)
+    return near_duplicate_groups(_documents(spark, data_dir), shingle_words=2, threshold=0.8)
 
 
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where every piece of every document lies in the training sequences, with a checksum of its token ids."""
-    pieces = token_pieces(spread(_documents(spark, data_dir)), tokenizer_dir)
+    pieces = token_pieces(_documents(spark, data_dir), tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
@@ -101,7 +101,7 @@ def replace_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every web page as plain text."""
     size = F.length("text").cast("long").alias("n_chars")
-    return extract_text(_pages(spark, data_dir)).select("page_id", "url", "text", size, "n_shared_lines")
+    return extract_text(spread(_pages(spark, data_dir))).select("page_id", "url", "text", size, "n_shared_lines")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def surrogate_key(spark: SparkSession) -> bytes:
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     columns = {name: DOCUMENTS[name] for name in ("doc_id", "text", *more)}
-    return read_columns(spark, table_path(data_dir, "documents"), columns)
+    return spread(read_columns(spark, table_path(data_dir, "documents"), columns))
 
 
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
