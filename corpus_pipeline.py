@@ -22,7 +22,7 @@ from wordcast.llm.near_duplicates import drop_near_duplicates
 from wordcast.llm.packing import pack
 from wordcast.llm.pii import replace_pii
 from wordcast.session import open_session
-from wordcast.sources.tables import read_columns, table_path
+from wordcast.sources.tables import read_columns, spread, table_path
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the checkpoint folder and read back."""
-    docs, previous = read_columns(spark, table_path(sf_dir, "documents"), DOCUMENTS), None
+    docs, previous = spread(read_columns(spark, table_path(sf_dir, "documents"), DOCUMENTS)), None
     for _, stage in STAGES:
         written = save(stage(spark, docs, sf_dir))
         if previous:
