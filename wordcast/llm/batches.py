@@ -22,6 +22,8 @@ def by_text_size(batches: Iterable[pa.RecordBatch], limit: int = 2 << 20) -> Ite
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).fill_null(0).to_numpy(), limit):
             yield batch[rows]
+    # The worker lives on, and would hold on to what Arrow has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def to_binary(items: np.ndarray, offsets: np.ndarray) -> pa.Array:

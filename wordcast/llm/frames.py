@@ -15,6 +15,8 @@ from wordcast.sources.scratch import Stored, store
 _WHILE_SAVING = {
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the executor's heap and in its Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
