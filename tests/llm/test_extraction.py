@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from functools import cache
 from random import Random
 
@@ -62,6 +63,29 @@ def test_lines_of_a_page(html, lines):
     assert read_page(html).lines == lines
 
 
+@pytest.mark.parametrize(
+    ("html", "lines"),
+    [
+        (f"a &#{'1' * 5000}; &#{'0' * 5000}66; &#x{'f' * 5000};", ["a \ufffd B \ufffd"]),
+        ("""<P TITLE="1 > 0" lang='<p>'>a<p CLASS = ad>b""", ["a"]),
+        ("<script src='s'/>a<svg/>b<br/><a href=/menu/>c</a>", ["ab"]),
+        ("<div>a<textarea></div><!--</TEXTAREA>b<!-->c<?xml?></div>", ["abc"]),
+        ("<p>a <a href='cut", ["a"]),
+        ("<p>a <!-- <p>b", ["a"]),
+    ],
+    ids=["long references", "attributes", "self-closing", "raw text", "cut in a tag", "cut in a comment"],
+)
+def test_odd_markup(html, lines):
+    assert read_page(html).lines == lines
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "</", "<", '<a b="', "<a b='>", "<script>", "&#", "&a", "<a b= "])
+def test_unclosed_markup_takes_no_quadratic_time(unit):
+    started = time.process_time()
+    assert read_page(f"<p>first</p>{unit * 100_000}").lines[0] == "first"
+    assert time.process_time() - started < 10
+
+
 def test_differencing_removes_each_sections_template_on_a_hot_host(spark):
     random = Random(0)
     places = random.choices(["hot/news", "hot/shop", "hot/blog", "other/news"], k=700)

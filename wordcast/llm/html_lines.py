@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from wordcast.llm.html_scan import scan
+
 # Elements of HTML, by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("button canvas iframe noscript object script select style svg template textarea title".split())
@@ -49,8 +50,8 @@ class Page(NamedTuple):
 def read_page(html: str) -> Page:
     """The blocks of a page in order, with references decoded and white space collapsed."""
     parser = _Parser()
-    parser.feed(html)
-    parser.close()
+    scan(html, parser)
+    parser.end_block()
     _settle(parser.elements)
     blocks = [block for block in parser.blocks if not block.element.dropped]
     mark = next((mark for mark in _ARTICLE_MARKS if _holds_article(blocks, mark)), None)
@@ -66,12 +67,12 @@ def read_page(html: str) -> Page:
 
 
 class _Element:
-    def __init__(self, tag: str, attributes: dict[str, str | None], parent: _Element | None):
+    def __init__(self, tag: str, attributes: dict[str, str], parent: _Element | None):
         self.tag, self.parent = tag, parent
         self.block = self if tag in _BLOCKS or not parent else parent.block
         # The names of these tell of a page's layout, a heading's words or the syntax of code, not of their own role.
         misleads = tag in ("html", "body") or self.block.tag in (*_HEADINGS, "pre")
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop") if not misleads)
+        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop") if not misleads)
         words = {word.lower() for word in _NAME_WORD.findall(names)}
         self.in_link = (tag == "a" and "href" in attributes) or bool(parent and parent.in_link)
         self.is_furniture = tag in _FURNITURE or bool(words & _FURNITURE_WORDS)
@@ -80,7 +81,7 @@ class _Element:
             tag in _UNSEEN
             or "hidden" in attributes
             or bool(parent and parent.unseen)
-            or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
+            or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
         )
         self.in_furniture_span = tag not in _BLOCKS and (self.is_furniture or bool(parent and parent.in_furniture_span))
         self.marks = {tag, attributes.get("role"), "named" if words & _ARTICLE_WORDS else None} & set(_ARTICLE_MARKS)
@@ -98,50 +99,41 @@ class _Block(NamedTuple):
         return self.element.tag == "h1"
 
 
-class _Parser(HTMLParser):
+class _Parser:
     """Forgives what browsers forgive: an end tag closes all that is open inside it, and a stray one is ignored."""
 
     def __init__(self) -> None:
-        super().__init__()
         self.elements, self.blocks, self.title = [_Element("html", {}, None)], [], []
         self._here, self._open = self.elements[0], Counter()
         self._texts, self._unlinked = [], False
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS and (not self._here.unseen or self._here.block.unseen):
-            self._end_block()
+            self.end_block()
             while tag not in _VOID and self._here.block.tag in {"p", *_ENDED_BY.get(tag, ())}:
-                self.handle_endtag(self._here.block.tag)
+                self.end_tag(self._here.block.tag)
         if tag not in _VOID:
-            self._here = _Element(tag, dict(attrs), self._here)
+            self._here = _Element(tag, attributes, self._here)
             self._open[tag] += 1
             self.elements.append(self._here)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         closed = None
         while self._open[tag] and closed != tag:
             closed = self._here.tag
             if closed in _BLOCKS and not self._here.unseen:
-                self._end_block()
+                self.end_block()
             self._open[closed] -= 1
             self._here = self._here.parent
 
-    def handle_data(self, data: str) -> None:
+    def text(self, text: str) -> None:
         if self._here.tag == "title":
-            self.title.append(data)
+            self.title.append(text)
         elif not self._here.unseen and not self._here.in_furniture_span:
-            self._texts.append(data)
-            self._unlinked = self._unlinked or (not self._here.in_link and any(map(str.isalnum, data)))
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Older versions of Python raise on a malformed `<![`, which browsers take for a comment."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_block()
+            self._texts.append(text)
+            self._unlinked = self._unlinked or (not self._here.in_link and any(map(str.isalnum, text)))
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             self.blocks.append(_Block(text, self._here.block, not self._unlinked))
             self._here.block.size += len(text)
