@@ -96,6 +96,25 @@ def test_differencing_removes_each_sections_template_on_a_hot_host(spark):
     assert len({task for _, url, *_, task in result if "hot" in url}) >= 4
 
 
+def test_teasers_beside_the_headlined_article_go():
+    assert read_page("<article><h1>h</h1><article>a</article></article><article><h2>more").lines == ["h", "a"]
+    assert read_page("<h1>h</h1><article>a</article><article>b</article>").lines == ["h", "a", "b"]
+
+
+def test_changing_furniture_goes_even_if_no_name_tells_what_it_is(spark):
+    def story(n: int) -> str:
+        parts = f"<div class=x2><h1>Story {n}</h1><p>The long opening of story {n}</div><div class=x2><p>End {n}</div>"
+        return f"<div class=x1>Buy {n}</div>{parts}<div class=x3><div>I agree {n}</div><div>Me too {n}</div></div>"
+
+    def under_a_logo(n: int) -> str:
+        return f"<title>{n}</title><div class=x1><h1>Site</h1><p>A motto longer than any note</div><p>Note {n}"
+
+    pages = [(page, n) for page in (story, under_a_logo) for n in range(3)]
+    rows = [(n, f"x://{page.__name__}/{n}", page(n)) for page, n in pages]
+    stories = [(n, f"Story {n}\nThe long opening of story {n}\nEnd {n}") for n in range(3)]
+    assert_rows(extracted(spark, rows), stories + [(n, f"Note {n}") for n in range(3)])
+
+
 def test_the_result_does_not_depend_on_the_slices(spark):
     random = Random(1)
     rows = [(n % 500, f"x://h/{n % 250}", unmarked("s", prose(random, 6, vocabulary=9))) for n in range(600)]

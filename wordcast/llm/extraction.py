@@ -3,7 +3,8 @@
 Pages of one host that are neighbours in the order of their paths are most likely made from one template. So a page's
 lines are aligned with those of its two neighbours on either side, by longest common subsequence, and the lines that
 they share are deleted. Markup does what differencing cannot: it removes furniture that changes from page to page, such
-as adverts and comments, and it raises the bar for deleting a paragraph of a marked article.
+as adverts and comments, and it raises the bar for deleting a paragraph of a marked article. Where nothing is marked,
+the element around the headline and the longest run of paragraphs is the article, if differencing leaves some of them.
 
 The pages are cut into even slices of that order, in the middle of a hot host if need be. A slice also gets the few
 pages just beyond its ends, so the result does not depend on the cuts. Only extracted text is shuffled, once, and a
@@ -15,6 +16,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import compress
 from zlib import crc32
 
 import numpy as np
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.llm.batches import by_text_size
-from wordcast.llm.html_lines import read_page
+from wordcast.llm.html_lines import Role, read_page
 from wordcast.llm.urls import host_of, path_of, slice_borders, slice_of
 from wordcast.operators.ordering import top_k
 
@@ -31,7 +33,7 @@ _NEIGHBOURS_EACH_WAY = 2
 _VOTES_AGAINST_LINE = 2
 _VOTES_AGAINST_PROSE = 3
 _COPY_SHARE = 0.8
-_LINES = pa.struct({"text": pa.string(), "prose": pa.binary(), "heading": pa.int64()})
+_LINES = pa.struct({"text": pa.string(), "roles": pa.binary(), "heading": pa.int64()})
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_shared_lines": pa.int64()})
 
 
@@ -59,10 +61,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
     borders = slice_borders(rows, F.col("key"))
     starts, ends = _reaches(rows, borders)
 
-    @F.arrow_udf("text string, prose binary, heading long")
+    @F.arrow_udf("text string, roles binary, heading long")
     def lines_of(htmls: pa.Array) -> pa.Array:
         read = (read_page(html.as_py() or "") for html in htmls)
-        return pa.array([("\n".join(lines), bytes(prose), crc32(head.encode())) for lines, prose, head in read], _LINES)
+        return pa.array([("\n".join(lines), bytes(roles), crc32(head.encode())) for lines, roles, head in read], _LINES)
 
     lined = rows.withColumns(
         {
@@ -74,7 +76,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     return (
         lined.select("page_id", "url", "host", "key", "page.*", "own", F.explode("slices").alias("slice"))
         .repartitionById(len(borders) + 1, F.col("slice"))
-        .sortWithinPartitions("key", "heading", "text", "prose")
+        .sortWithinPartitions("key", "heading", "text", "roles")
         .mapInArrow(_difference, "page_id long, url string, text string, n_shared_lines long")
     )
 
@@ -125,7 +127,8 @@ class _Page:
 
     def __init__(self, row: dict):
         self.row, self.lines = row, row["text"].split("\n") if row["text"] else []
-        self.prose = np.frombuffer(row["prose"], bool)
+        roles = np.frombuffer(row["roles"], np.uint8)
+        self.prose, self.outlying = roles == Role.PROSE, roles == Role.OUTLYING
         self.votes, self.voters = np.zeros(len(self.lines), np.int64), 0
 
     def compare(self, other: _Page) -> None:
@@ -154,8 +157,11 @@ class _Page:
     def result(self) -> dict:
         voters = max(self.voters, 1)
         needed = np.where(self.prose, max(voters, _VOTES_AGAINST_PROSE), min(voters, _VOTES_AGAINST_LINE))
-        kept = [line for line, stays in zip(self.lines, self.votes < needed) if stays]
-        return self.row | {"text": "\n".join(kept), "n_shared_lines": len(self.lines) - len(kept)}
+        shared = self.votes >= needed
+        central = ~shared & ~self.outlying
+        # If no more than a headline is left of what seemed to hold the article, that was part of the template.
+        kept = compress(self.lines, central if central.sum() > 1 else ~shared)
+        return self.row | {"text": "\n".join(kept), "n_shared_lines": int(shared.sum())}
 
 
 def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

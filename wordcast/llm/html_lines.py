@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from enum import IntEnum
 from typing import NamedTuple
 
 from wordcast.llm.html_scan import scan
@@ -41,9 +42,17 @@ _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _ARTICLE_MARKS = ("article", "main", "named")
 
 
+class Role(IntEnum):
+    """What a page's own markup suggests about a line."""
+
+    UNKNOWN = 0
+    PROSE = 1  # a paragraph, heading or item of a marked article
+    OUTLYING = 2  # on a page without such marks, outside the element that seems to hold the article
+
+
 class Page(NamedTuple):
     lines: list[str]
-    prose: list[bool]  # whether each line is a paragraph, heading or item of a marked article
+    roles: list[Role]
     heading: str  # the title and the headlines
 
 
@@ -61,14 +70,20 @@ def read_page(html: str) -> Page:
         for block in blocks
         if (mark in block.element.marks if mark else not block.is_link) or (block.is_headline and lacks_headline)
     ]
-    prose = [mark in block.element.marks and block.element.tag in _PROSE and not block.is_link for block in kept]
+    outlying = set() if mark else _outlying(parser.elements, kept)
+
+    def role(block: _Block) -> Role:
+        if mark in block.element.marks and block.element.tag in _PROSE and not block.is_link:
+            return Role.PROSE
+        return Role.OUTLYING if block.element in outlying else Role.UNKNOWN
+
     heading = "".join([*parser.title, *(block.text for block in kept if block.is_headline)])
-    return Page([block.text for block in kept], prose, heading)
+    return Page([block.text for block in kept], list(map(role, kept)), heading)
 
 
 class _Element:
     def __init__(self, tag: str, attributes: dict[str, str], parent: _Element | None):
-        self.tag, self.parent = tag, parent
+        self.tag, self.parent, self.look = tag, parent, (tag, attributes.get("class"))
         self.block = self if tag in _BLOCKS or not parent else parent.block
         # The names of these tell of a page's layout, a heading's words or the syntax of code, not of their own role.
         misleads = tag in ("html", "body") or self.block.tag in (*_HEADINGS, "pre")
@@ -141,7 +156,7 @@ class _Parser:
 
 
 def _settle(elements: list[_Element]) -> None:
-    """Drop furniture, but not a wrapper that is only named like it, nor the article's own header."""
+    """Drop furniture and articles beside the headlined one, but not its header, nor a wrapper named like furniture."""
     for element in reversed(elements[1:]):
         element.parent.size += element.size
         element.parent.has_headline |= element.has_headline
@@ -155,10 +170,30 @@ def _settle(elements: list[_Element]) -> None:
             or (element.has_headline and 2 * element.size > elements[0].size)
         )
         heads_article = element.is_header and element.has_headline and bool(element.parent.marks - {"named"})
-        element.dropped = element.parent.dropped or (element.is_furniture and not wraps_page and not heads_article)
+        is_teaser = elements[0].has_article and "article" in element.marks - element.parent.marks
+        is_furniture = element.is_furniture or is_teaser
+        element.dropped = element.parent.dropped or (is_furniture and not wraps_page and not heads_article)
         element.marks |= element.parent.marks
 
 
+def _outlying(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
+    """All but the smallest element with a headline and the longest run of blocks, and its siblings of the same look."""
+    runs: Counter[_Element | None] = Counter()
+    for block in blocks:
+        if not block.is_headline:
+            runs[block.element.parent] += len(block.text)
+    holder = max(runs, key=runs.get, default=None)
+    while holder and not holder.has_headline:
+        holder = holder.parent
+    if not holder:
+        return set()
+    inside = set()
+    for element in elements:
+        if element.parent in inside or (element.parent is holder.parent and element.look == holder.look):
+            inside.add(element)
+    return set(elements) - inside
+
+
 def _holds_article(blocks: list[_Block], mark: str) -> bool:
     """Whether the blocks with a mark have most of the text, or, if it is a tag, the headline and more."""
     inside = [block for block in blocks if mark in block.element.marks]
