@@ -32,7 +32,7 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta".split()
 
 _KNOWN_NAMES = frozenset(name for names in GIVEN_NAMES.values() for name in names)
-_NAME_WORD = regex.compile(r"(?<![\w'’])(?:\p{Lu}['’])?\p{Lu}\p{Ll}[\p{L}\p{M}]*+(?:-\p{Lu}[\p{L}\p{M}]*+)?(?!\w)")
+_NAME_WORD = regex.compile(r"(?<!\w)(?:\p{Lu}['’])?\p{Lu}[\p{L}\p{M}]++(?:-\p{Lu}[\p{L}\p{M}]*+)?(?!\w)")
 
 # Hints are matched against a whole batch at once, in linear time. A text without one is spared the pattern.
 _NAME_HINT = rf"\p{{Lu}}\p{{Ll}}+ \p{{Lu}}|\b(?:{'|'.join(TITLES)})\. \p{{Lu}}"
@@ -77,10 +77,19 @@ def _is_ipv6(text: str) -> bool:
 
 
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+_BASE64 = "[A-Za-z0-9+/=]"
 _NO_NUMBER_BEFORE, _NO_NUMBER_AFTER = r"(?<!\d[.,-]?)", r"(?![.,-]?\d)"
 
 # Where mentions overlap, the one that comes first here wins.
 _SHAPES = (
+    # The password in a URL, the body of a private key, and a JSON web token.
+    _Shape("secret", "://[^ /]*@", r"://[^\s/:@]*+:\K[^\s/?#@]++(?=@)"),
+    _Shape(
+        "secret",
+        "PRIVATE KEY-",
+        rf"BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----\s*+\K(?:\s*+{_BASE64}{{16,}}+)++(?:\s++{_BASE64}++(?=\s*+-----))?",
+    ),
+    _Shape("secret", "eyJ", r"(?<![\w-])eyJ\K[\w-]{8,}+\.[\w-]{8,}+\.[\w-]{8,}+"),
     _Shape("email", "@", r"(?<![\w.+-])[.+-]*+\K\w[\w.+-]*+@[\w-]++(?:\.[\w-]+)*\.\p{L}{2,}"),
     _Shape("secret", KEY_PREFIX, rf"\b(?:{KEY_PREFIX})[A-Za-z0-9_-]{{16,}}", regex.compile("[0-9A-Z]").search),
     _Shape("secret", _ASSIGNMENT, rf"""{_ASSIGNMENT}\K(?<=["'])[^\s"']{{6,}}"""),
@@ -147,18 +156,19 @@ def _apart(mentions: list[Mention], length: int) -> Iterator[Mention]:
 
 
 def _names(text: str) -> list[Mention]:
-    """The words of full names, and of names after a title, wherever else the text has them too."""
+    """The words of full names, and of names after a title, wherever else the text has them too, even in capitals."""
     words, named = list(_NAME_WORD.finditer(text)), set()
     after_title = False
     for word, following in zip(words, words[1:]):
         gap = text[word.end() : following.start()]
         is_title = word[0] in TITLES and gap in (" ", ". ")
         is_given = (after_title or word[0].lower() in _KNOWN_NAMES) and regex.fullmatch(r" (?:\p{Lu}\. )?", gap)
-        if (is_title or is_given) and following[0] != word[0]:
-            named.update({word[0], following[0]}.difference(TITLES))
+        # In a text that is all capitals, they say nothing about names.
+        if (is_title or is_given) and following[0] != word[0] and not word[0].isupper():
+            named.update(map(str.lower, {word[0], following[0]}.difference(TITLES)))
         after_title = is_title
     return [
         Mention(*word.span(), "given_name" if word[0].lower() in _KNOWN_NAMES else "name")
         for word in words
-        if word[0] in named
+        if word[0].lower() in named
     ]

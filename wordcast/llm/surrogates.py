@@ -27,13 +27,15 @@ _LETTER_CLASSES = (
     "αεηιουω",
     "βγδζθκλμνξπρστφχψ",
 )
-# Endings of surnames that show the bearer's gender.
-_GENDERED_ENDING = r"(?<=..)(?:[oe]va?|sk[aiy]|dóttir|son|[ое]ва?|ина?|ск(?:ая|ий)|[οόηήαά]ς|ο[υύ])$"
+# Endings of given names and surnames that show the bearer's gender, in the Latin, Cyrillic and Greek scripts.
+_GENDERED_ENDING = (
+    r"(?<=..)(?:[oe]va?|sk[aiy]|dóttir|son|ine|ette|[ao]|[ое]ва?|ина?|ск(?:ая|ий)|[ая]|[οόηήαά]ς?|ο[υύ])$"
+)
 
 
 def entity_value(kind: str, mention: str) -> str:
     if kind in _GROUPED_KINDS:
-        return "".join(filter(str.isalnum, mention)).lower()
+        return "".join(filter(str.isalnum, mention)).lower().removeprefix(_optional_prefix(kind, mention))
     return mention if kind == "secret" else mention.lower()
 
 
@@ -42,7 +44,7 @@ def written_like(kind: str, mention: str, value: str) -> str:
     if kind == "secret":
         return value
     if kind in _GROUPED_KINDS:
-        signs = iter(value)
+        signs = iter(_optional_prefix(kind, mention) + value)
         value = "".join(next(signs) if sign.isalnum() else sign for sign in mention) + "".join(signs)
     return "".join(sign.upper() if mention[at : at + 1].isupper() else sign for at, sign in enumerate(value))
 
@@ -96,6 +98,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
             return scrambled(value)
 
 
+def _optional_prefix(kind: str, mention: str) -> str:
+    """A North American phone number is the same with and without its leading 1."""
+    return "1" if kind == "phone" and re.fullmatch(r"\+?1(?:\D*\d){10}", mention) else ""
+
+
 def _sign_like(sign: str, random: Random, classes: tuple[str, ...]) -> str:
     """A digit for a digit and a letter for a letter, of the same script and case. Other signs stay."""
     if sign.isdecimal():
