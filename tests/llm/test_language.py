@@ -42,6 +42,11 @@ def test_an_even_mix_of_two_languages_is_ambiguous(spark):
     assert_rows(found.select("doc_id", "ambiguous", "rejected"), [(1, False, False), (2, True, True)])
 
 
+def test_a_language_is_learned_however_many_of_its_rows_are_copies_or_empty(spark):
+    rows = [("aba baab", "x")] * 5000 + [("cdc dccd", "y"), *[(None, "y"), ("1", "y")] * 2500]
+    assert fit_languages(frame(spark, rows, LABELLED), examples_per_language=5).languages == ["x", "y"]
+
+
 def test_the_whole_text_counts(spark, model):
     text = f"{sentence('l1', Random(2), 12_000)} {sentence('l2', Random(2), 50_000)}"
     assert identify_languages(texts_frame(spark, [(1, text)]), model).first().lang_pred == "l2"

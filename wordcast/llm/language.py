@@ -112,15 +112,15 @@ def decode(margins: np.ndarray, code: np.ndarray, reliability: np.ndarray) -> np
 
 
 def _examples(labelled: DataFrame, limit: int) -> DataFrame:
-    """A threshold on the hash first leaves about twice the limit, so that few texts are shuffled."""
-    rows = labelled.where(F.col("lang").isNotNull()).select("lang", "text")
-    sizes = rows.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect()
+    """A threshold on the hash first leaves about twice the limit of distinct texts, so that few are shuffled."""
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    sizes = rows.groupBy("lang").agg(F.approx_count_distinct("text")).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     shares = F.create_map(*(F.lit(value) for lang, size in sizes for value in (lang, 2 * limit / size)))
     draw = F.xxhash64("text") / 2.0**64 + 0.5
     return top_k(
-        rows.where((draw <= shares.cast("map<string,double>")[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
+        rows.where(draw <= shares.cast("map<string,double>")[F.col("lang")])
         .select("lang", F.make_valid_utf8("text").alias("text"))
         .distinct(),
         ["lang"],
