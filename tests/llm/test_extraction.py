@@ -145,3 +145,22 @@ def test_odd_rows(spark):
 
 def test_no_pages(spark):
     assert not extracted(spark, [])
+
+
+@pytest.mark.parametrize("tasks", [1, 16])
+def test_a_passage_that_a_few_neighbours_quote_stays_and_one_of_the_template_goes(spark, tasks):
+    def article(number: int) -> list[str]:
+        quotes = ["A much-quoted passage."] if number % 15 < 5 else []
+        return [f"Headline {number}", f"Story {number} goes on at some length. " * 4 + "It ends.", *quotes]
+
+    def html_of(number: int) -> str:
+        headline, *paragraphs = [*article(number), "Thank you for reading."]
+        return f"<article><h1>{headline}</h1><p>{'<p>'.join(paragraphs)}</article>"
+
+    rows = [(number, f"https://news.example/{number:03d}", html_of(number)) for number in range(300)]
+    expected = [(number, url, "\n".join(article(number)), 1) for number, url, _ in rows[1:-1]]
+    # The first and the last page have two neighbours, which are too few to delete prose.
+    for number, url, _ in (rows[0], rows[-1]):
+        expected.append((number, url, "\n".join([*article(number), "Thank you for reading."]), 0))
+    with configured(spark, {"spark.sql.shuffle.partitions": tasks}):
+        assert_rows(extract_text(frame(spark, rows, PAGES)), expected)

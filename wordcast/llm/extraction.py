@@ -8,7 +8,7 @@ the element around the headline and the longest run of paragraphs is the article
 
 The pages are cut into even slices of that order, in the middle of a hot host if need be. A slice also gets the few
 pages just beyond its ends, so the result does not depend on the cuts. Only extracted text is shuffled, once, and a
-task holds five pages at a time.
+task holds one batch of pages at a time.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ from wordcast.llm.urls import host_of, path_of, slice_borders, slice_of
 from wordcast.operators.ordering import top_k
 
 _NEIGHBOURS_EACH_WAY = 2
+_PAGES_IN_SIGHT_EACH_WAY = 8
 _VOTES_AGAINST_LINE = 2
 _VOTES_AGAINST_PROSE = 3
+_TEMPLATE_SHARE = 0.75
 _COPY_SHARE = 0.8
 _LINES = pa.struct({"text": pa.string(), "roles": pa.binary(), "heading": pa.int64()})
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.string(), "text": pa.string(), "n_shared_lines": pa.int64()})
@@ -41,8 +43,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_shared_lines) for each (page_id, url, html) row.
 
     `text` is the article's blocks in page order, one on each line, and `n_shared_lines` counts what differencing
-    deleted. A line goes if two neighbours have it, or the only one; prose of a marked article only if all do, and
-    at least three. A neighbour with the same article has no say, so copies of a page keep their text.
+    deleted. A line goes if two neighbours have it, or the only one. Prose of a marked article goes only if all do, at
+    least three, and so do three quarters of the next six pages on either side: a much-quoted passage is in a few
+    neighbours by chance. A neighbour with the same article has no say, so copies of a page keep their text.
 
     Every row gives one row. Null html gives an empty text. A page whose URL is null or has no host, or that is alone
     on its host, is cleaned by its markup only. Pages with one URL are ordered by page_id, and rows that share both are
@@ -115,26 +118,34 @@ def _prefix_scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _reaches(rows: DataFrame, borders: list[str]) -> tuple[list[str], list[str]]:
     """For each border, from which key the slice after it needs pages, and before which key the slice before it does."""
     keys = rows.select("key").distinct().withColumn("slice", slice_of("key", borders))
-    heads, tails = (top_k(keys, ["slice"], [order("key")], _NEIGHBOURS_EACH_WAY) for order in (F.asc, F.desc))
+    heads, tails = (top_k(keys, ["slice"], [order("key")], _PAGES_IN_SIGHT_EACH_WAY) for order in (F.asc, F.desc))
     near = sorted(set(heads.union(tails).toArrow()["key"].to_pylist())) if borders else []
     places = [bisect_left(near, border) for border in borders]
-    starts = [near[max(place - _NEIGHBOURS_EACH_WAY, 0)] for place in places]
-    return starts, [near[min(place + _NEIGHBOURS_EACH_WAY, len(near)) - 1] + "\0" for place in places]
+    starts = [near[max(place - _PAGES_IN_SIGHT_EACH_WAY, 0)] for place in places]
+    return starts, [near[min(place + _PAGES_IN_SIGHT_EACH_WAY, len(near)) - 1] + "\0" for place in places]
 
 
 class _Page:
-    """A page in the window, with the votes against its lines."""
+    """A page in the window, with its neighbours' votes against its lines, and the lines of the `farther` pages."""
 
     def __init__(self, row: dict):
         self.row, self.lines = row, row["text"].split("\n") if row["text"] else []
         roles = np.frombuffer(row["roles"], np.uint8)
         self.prose, self.outlying = roles == Role.PROSE, roles == Role.OUTLYING
         self.votes, self.voters = np.zeros(len(self.lines), np.int64), 0
+        self.line_set, self.farther = set(self.lines), []
 
-    def compare(self, other: _Page) -> None:
+    def meet(self, other: _Page, distance: int) -> None:
         if not self.row["host"] or self.row["host"] != other.row["host"] or self.row["key"] == other.row["key"]:
             return
-        numbers = {line: number for number, line in enumerate(set(self.lines).intersection(other.lines))}
+        if distance <= _NEIGHBOURS_EACH_WAY:
+            self._align(other)
+        elif self.lines and other.lines:
+            self.farther.append(other.line_set)
+            other.farther.append(self.line_set)
+
+    def _align(self, other: _Page) -> None:
+        numbers = {line: number for number, line in enumerate(self.line_set & other.line_set)}
         coded = [np.array([numbers.get(line, -1) for line in page.lines], np.int64) for page in (self, other)]
         shared = [lines >= 0 for lines in coded]
         for mask, aligned in zip(shared, common_subsequence(*(lines[lines >= 0] for lines in coded))):
@@ -158,6 +169,8 @@ class _Page:
         voters = max(self.voters, 1)
         needed = np.where(self.prose, max(voters, _VOTES_AGAINST_PROSE), min(voters, _VOTES_AGAINST_LINE))
         shared = self.votes >= needed
+        for at in np.flatnonzero(shared & self.prose):
+            shared[at] = sum(self.lines[at] in lines for lines in self.farther) >= _TEMPLATE_SHARE * len(self.farther)
         central = ~shared & ~self.outlying
         # If no more than a headline is left of what seemed to hold the article, that was part of the template.
         kept = compress(self.lines, central if central.sum() > 1 else ~shared)
@@ -173,10 +186,10 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in by_text_size(batches):
         done = []
         for page in map(_Page, batch.to_pylist()):
-            for earlier in window:
-                earlier.compare(page)
+            for distance, earlier in enumerate(reversed(window), 1):
+                earlier.meet(page, distance)
             window.append(page)
-            if len(window) > _NEIGHBOURS_EACH_WAY:
+            if len(window) > _PAGES_IN_SIGHT_EACH_WAY:
                 done.append(window.popleft())
         yield results(done)
     yield results(window)
