@@ -1,20 +1,24 @@
 """What jobs shuffle, sort and keep on disk. All words, texts and counts here are made up for the tests."""
 
 import json
+import random
 import time
 from contextlib import contextmanager
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, tuples
+from tests.support import assert_matches_sql, assert_rows, hebrew, tuples, write_tables, yearly
 from wordcast.operators import model
 from wordcast.operators.joins import lookup_words
-from wordcast.plans import models, models_sql
+from wordcast.plans import deliveries, deliveries_sql, models, models_sql
 from wordcast.session import configured
 from wordcast.sources.scratch import store
 
+WORDS = ["".join(letters) for letters in product("abcdefgh", "abcde")]
+
 
 @pytest.fixture
 def large_tables(spark):
@@ -78,3 +82,19 @@ def test_common_rare_unknown_and_repeated_words_give_the_plain_joins(spark, larg
         expected = expected.join(table.df, keys, "left")
     assert joined.columns == expected.columns
     assert_rows(joined, tuples(expected))
+
+
+def random_corpus(rows, delivery=1):
+    chance = random.Random(delivery)
+    weighted = ((" ".join(chance.choices(WORDS, k=3)), chance.randint(1, 500)) for _ in range(rows))
+    return yearly(*weighted, delivery=delivery)
+
+
+def test_leaving_deliveries_out_moves_each_window_only_a_few_times(spark, large_tables, tmp_path):
+    text = random.Random(0).choices([*WORDS, "zz"], k=20_000)
+    corpus = random_corpus(200) + random_corpus(200, delivery=2)
+    passages = [(1, hebrew(" ".join(text)), None, None, True)]
+    data = write_tables(tmp_path / "data", yearly_ngrams=corpus, passages=passages)
+    with recorded(spark, tmp_path) as work:
+        assert_matches_sql(deliveries.delivery_influence(spark, data), data, deliveries_sql.DELIVERY_INFLUENCE)
+    assert 0 < work.shuffled < 6 * len(text)

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero, sum_where
-from wordcast.functions.smoothing import SLOT_WORDS, SLOTS, open_score
-from wordcast.functions.text import HEBREW, ORDERS, TRIGRAM
-from wordcast.operators.counting import GramCounts
+from wordcast.functions.smoothing import LOWER_SLOTS, SLOT_WORDS, SLOTS, open_score
+from wordcast.functions.text import HEBREW, TRIGRAM, is_word
+from wordcast.operators.counting import GramCounts, count_order, count_rows
 from wordcast.operators.evaluation import count_windows, perplexity
-from wordcast.operators.joins import lookup, lookup_all
-from wordcast.operators.model import attach_counts
+from wordcast.operators.joins import lookup, lookup_words
+from wordcast.operators.model import attach_counts, attach_total
 from wordcast.operators.ordering import number_rows
+from wordcast.operators.records import sum_rows, used_rows
 from wordcast.sources.scratch import Stored, store
 
+# A word's shares in one block take up to 700 bytes, so fewer words are broadcast than for plain counts.
+_COMMON_WORDS = 1 << 14
+
 
 def leave_one_out(ngrams: DataFrame, passages: DataFrame, alphabet: str = HEBREW, block_size: int = 64) -> DataFrame:
     """(delivery_id, weight, windows_lost, perplexity_all, perplexity_without) for each delivery of the corpus.
@@ -30,40 +34,34 @@ def leave_one_out(ngrams: DataFrame, passages: DataFrame, alphabet: str = HEBREW
     other delivery has. A delivery harms the model if the perplexity is lower without it. Both perplexities are null
     if the passages have no windows.
     """
-    given = GramCounts.of_corpus(ngrams, alphabet, by=["delivery_id"])
-    counts = GramCounts.of(given.grams.df.groupBy("n", "gram").agg(F.sum("cnt").alias("cnt")))
-    occurrences = F.col("occurrences")
-    windows = store(
-        attach_counts(count_windows(passages, alphabet=alphabet), counts), whole=perplexity(open_score(), occurrences)
-    )
+    given = store(sum_rows(used_rows(ngrams).where(is_word("w1", alphabet)), ["delivery_id"]))
+    numbered = number_rows(given.df.groupBy("delivery_id").agg(F.sum("cnt").alias("weight")), ["delivery_id"], "place")
+    earlier = F.col("place") - 1
+    seats = {"block": F.floor(earlier / block_size), "seat": (earlier % block_size).cast("short")}
+    deliveries = store(numbered.withColumns(seats), total=or_zero(F.sum("weight")))
+    blocks = max(math.ceil(deliveries.rows / block_size), 1)
+    windows = _with_shares(count_windows(passages, alphabet=alphabet), given, deliveries, blocks, alphabet)
 
-    numbered = number_rows(given.totals.df.withColumnRenamed("c0", "weight"), ["delivery_id"], "place")
-    deliveries = store(numbered.withColumn("block", F.floor((F.col("place") - 1) / block_size)))
-    block_numbers = F.sequence(F.lit(0), F.lit(max(math.ceil(deliveries.rows / block_size), 1) - 1).cast("long"))
-    members = deliveries.df.groupBy("block").agg(F.collect_list(F.struct("delivery_id", "weight")).alias("members"))
-    shares = {n: _shares(given, deliveries, n) for n in ORDERS}
-    # The rarest grams, which the fewest deliveries have, are looked up first, so that rows stay narrow for longest.
-    tables = [
-        (shares[len(words)].derived(shares[len(words)].df.toDF("block", *words, f"{slot}_of")), ["block", *words])
-        for slot, words in reversed(SLOT_WORDS.items())
-    ]
-    without = {slot: F.col(slot) - or_zero(F.try_element_at(f"{slot}_of", "delivery_id")) for slot in SLOTS}
-    effects = (
-        lookup_all(windows.df.withColumn("block", F.explode(block_numbers)), [*tables, (store(members), ["block"])])
-        .select("*", F.inline("members"))
+    occurrences = F.col("occurrences")
+    without = {slot: F.col(slot) - or_zero(F.try_element_at(f"{slot}_of", "seat")) for slot in SLOTS}
+    effects = store(
+        windows.withColumn("score_all", open_score())
+        .select("*", F.inline_outer("members"))
         .withColumns({**without, "c0": F.col("c0") - F.col("weight"), "was_counted": F.col("n3") > 0})
         .groupBy("delivery_id")
         .agg(
             sum_where(F.col("was_counted") & (F.col("n3") == 0), occurrences).alias("windows_lost"),
             perplexity(open_score(), occurrences).alias("perplexity"),
-        )
+            perplexity(F.col("score_all"), occurrences).alias("whole"),
+        ),
+        whole=F.max("whole"),
     )
-    whole = F.lit(windows.facts["whole"]).cast("double")
+    whole = F.lit(effects.facts["whole"]).cast("double")
     return (
         ngrams.select("delivery_id")
         .distinct()
         .join(deliveries.df, "delivery_id", "left")
-        .join(effects, "delivery_id", "left")
+        .join(effects.df, "delivery_id", "left")
         .select(
             "delivery_id",
             or_zero("weight").alias("weight"),
@@ -74,9 +72,47 @@ def leave_one_out(ngrams: DataFrame, passages: DataFrame, alphabet: str = HEBREW
     )
 
 
-def _shares(given: GramCounts, deliveries: Stored, n: int) -> Stored:
-    """(block, words, map): what each delivery of a block gave to a gram of `n` words."""
-    words = TRIGRAM[:n]
-    in_blocks = lookup(given.order(*words), deliveries.select("delivery_id", "block"), ["delivery_id"])
-    by_delivery = F.map_from_entries(F.collect_list(F.struct("delivery_id", "cnt")))
-    return store(in_blocks.groupBy("block", *words).agg(by_delivery.alias("given")))
+def _with_shares(windows: DataFrame, given: Stored, deliveries: Stored, blocks: int, alphabet: str) -> DataFrame:
+    """Each window once for each block: its six counts, the block's `members`, and their shares `<slot>_of` by seat.
+
+    The shares of a single block add up to the whole counts, which then need no lookups of their own.
+    """
+    by = ["block"] if blocks > 1 else []
+    if by:
+        windows = attach_counts(windows, GramCounts.of(count_rows(given.df, alphabet)))
+    windows = windows.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long"))))
+    seated = lookup(given, deliveries.select("delivery_id", "block", "seat"), ["delivery_id"])
+
+    def named(slot: str) -> list[Column]:
+        return [F.col("given").alias(f"{slot}_of"), *([] if by else [F.col("cnt").alias(slot)])]
+
+    # No key is hot in this join: a block has each window once, and at most one row of a trigram for each seat.
+    of_trigrams = seated.select(*by, *TRIGRAM, "seat", "cnt").hint("merge")
+    windows = (
+        _by_seat(windows.join(of_trigrams, [*by, *TRIGRAM], "left"), windows.columns)
+        .select(*windows.columns, *named("n3"))
+        # The score of an unseen trigram does not depend on its context's count, so it need not carry those shares.
+        .withColumn("w1", F.when(F.col("n3") > 0, F.col("w1")))
+    )
+    shares = {n: _shares(seated, n, alphabet) for n in (1, 2)}
+    tables = []
+    for slot in LOWER_SLOTS:
+        words = SLOT_WORDS[slot]
+        keys = (F.col(old).alias(new) for old, new in zip(TRIGRAM, words))
+        tables.append((shares[len(words)].select("block", *keys, *named(slot)), ["block", *words]))
+    members = F.collect_list(F.struct("delivery_id", "seat", "weight")).alias("members")
+    tables.append((store(deliveries.df.groupBy("block").agg(members)), ["block"]))
+    joined = lookup_words(windows, tables, shares[1].select("block", "w1", "cnt"), _COMMON_WORDS)
+    return attach_total(joined, deliveries.facts["total"]).fillna(0, list(SLOTS))
+
+
+def _shares(seated: DataFrame, n: int, alphabet: str) -> Stored:
+    """(block, words, cnt, given): what a block, and each of its deliveries, gave to a gram of `n` words."""
+    keys = ["block", *TRIGRAM[:n]]
+    return store(_by_seat(count_order(seated, n, alphabet, ["block", "seat"]).repartition(*keys), keys))
+
+
+def _by_seat(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Fold the rows of a key, one for each seat at most, into their sum `cnt` and the map `given`."""
+    entries = F.sort_array(F.collect_list(F.when(F.isnotnull("seat"), F.struct("seat", "cnt"))))
+    return counts.groupBy(keys).agg(F.sum("cnt").alias("cnt"), F.map_from_entries(entries).alias("given"))
