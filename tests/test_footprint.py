@@ -10,8 +10,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, hebrew, tuples, write_tables, yearly
-from wordcast.operators import model
+from tests.support import assert_matches_sql, assert_rows, frame, hebrew, tuples, write_tables, yearly
+from wordcast.operators import generation, model
 from wordcast.operators.joins import lookup_words
 from wordcast.plans import deliveries, deliveries_sql, models, models_sql
 from wordcast.session import configured
@@ -98,3 +98,24 @@ def test_leaving_deliveries_out_moves_each_window_only_a_few_times(spark, large_
     with recorded(spark, tmp_path) as work:
         assert_matches_sql(deliveries.delivery_influence(spark, data), data, deliveries_sql.DELIVERY_INFLUENCE)
     assert 0 < work.shuffled < 6 * len(text)
+
+
+def drawn_from(spark, rows, **options):
+    starts = frame(spark, [("a", "b")], "w1 string, w2 string")
+    chances = frame(spark, rows, "w1 string, w2 string, w3 string, p double")
+    return sorted(tuples(generation.sample(starts, chances, seed=3, **options)))
+
+
+def test_phrases_that_have_ended_are_not_written_again(spark, large_tables, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        phrases = drawn_from(spark, [("a", "b", "c", 1.0)], samples=2000)
+    assert phrases == [("a", "b", number, "c", 1, 0.0) for number in range(1, 2001)]
+    assert 0 < work.written < 4 * len(phrases)
+
+
+def test_listed_and_banded_contexts_give_the_same_draws(spark, monkeypatch):
+    rows = [(*words, 1 / (place + 3)) for place, words in enumerate(product("abcd", repeat=3)) if place % 5]
+    listed = drawn_from(spark, rows, samples=350, words=2)
+    monkeypatch.setattr(generation, "_MOST_LISTED_WORDS", 3)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert drawn_from(spark, rows, samples=350, words=2) == listed

@@ -6,7 +6,9 @@ and `start2` hold its pair, and w1 and w2 its last two words.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
@@ -21,6 +23,7 @@ _START = ("start1", "start2")
 _SURE_LEAD = 2e-9
 # The scores of a context sum to less than 3, so its tickets fit in 64 bits.
 _TICKETS_PER_UNIT = 2.0**60
+_MOST_LISTED_WORDS = 64
 
 
 def _begin(starts: DataFrame) -> DataFrame:
@@ -79,55 +82,77 @@ def sample(starts: DataFrame, model: DataFrame, seed: int, samples: int = 10, wo
     """`samples` random continuations of each pair that the model knows, each word drawn in proportion to `p`.
 
     A draw is a hash of the seed, the pair, the sample's number and the step, so it does not depend on how the
-    data is ordered or split.
+    data is ordered or split. A phrase that has ended takes no part in later steps.
     """
     contexts, cells = _lottery(model)
-    ticket, total = F.col("ticket"), F.col("total")
+    ticket, band = F.col("ticket"), F.col("band")
+    total = F.coalesce(*(F.element_at(ranges, -1)["end"] for ranges in ("holders", "bands")))
 
     def holding_the_ticket(ranges: str) -> Column:
         return F.filter(ranges, lambda candidate: candidate["end"] > ticket)[0]
 
-    band, winner = holding_the_ticket("bands")["band"], holding_the_ticket("holders")
+    winner = F.inline(F.array(holding_the_ticket("holders")))
     with FixedTable(contexts, CONTEXT) as by_context, FixedTable(cells, [*CONTEXT, "band", "cell"]) as by_cell:
         sample_no = F.explode(F.sequence(F.lit(1), F.lit(samples)))
         numbered = by_context.join(starts, "semi").withColumn("sample_no", sample_no)
-        phrases = _begin(over_all_tasks(numbered, numbered.columns))
-        columns = phrases.columns
+        phrases = store(_begin(over_all_tasks(numbered, numbered.columns)))
+        columns, ended = phrases.df.columns, []
         for step in range(words):
+            if not phrases.rows:
+                break
             chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_START, "sample_no", F.lit(step)), 11) / 2.0**53
-            drawn = (
+            drawn = store(
                 by_context.join(phrases)
                 .withColumn("ticket", F.least(F.floor(chance * total), total - 1))
-                .select(*columns, ticket, band.alias("band"))
-                .withColumn("cell", _cell(ticket))
+                .select(*columns, ticket, holding_the_ticket("bands")["band"].alias("band"), winner)
+                .select(*columns, "w3", "p", band, F.when(band.isNotNull(), ticket).alias("ticket")),
+                listed=F.count("w3"),
+                banded=F.count(band),
             )
-            phrases = _advance(by_cell.join(drawn).select(*columns, F.inline(F.array(winner))), "sample_no")
-    return _finish(phrases, "sample_no", "continuation", "added", "log_score")
+            ended.append(drawn.df.where(F.isnull("w3") & band.isNull()).select(columns))
+            chosen, size = drawn.df.where(F.isnotnull("w3")).select(*columns, "w3", "p"), drawn.size
+            if drawn.facts["banded"]:
+                banded = drawn.df.where(band.isNotNull()).select(*columns, ticket, band, _cell(ticket).alias("cell"))
+                in_cells = by_cell.join(Stored(banded, drawn.facts["banded"], drawn.size))
+                found = store(in_cells.select(*columns, winner).drop("end"))
+                chosen, size = chosen.union(found.df), size + found.size
+            phrases = Stored(_advance(chosen, "sample_no"), drawn.facts["listed"] + drawn.facts["banded"], size)
+    return _finish(reduce(DataFrame.unionByName, ended, phrases.df), "sample_no", "continuation", "added", "log_score")
 
 
 def _lottery(model: DataFrame) -> tuple[Stored, Stored]:
-    """Two tables that turn a weighted draw into two equality lookups, however many words a context has.
+    """Two tables that turn a weighted draw into one or two equality lookups, however many words a context has.
 
-    Each word holds a range of its context's tickets. Words whose ranges are within a factor of two form a band,
-    so a context has at most 62 bands. A band is divided into cells as wide as its longest possible range, so a
-    word lies in at most two cells and a cell holds at most three words.
+    Each word holds a range of its context's tickets. A context with few words lists these `holders` itself. In the
+    others, words whose ranges are within a factor of two form a band, so a context has at most 62 `bands`. A band
+    is divided into cells as wide as its longest possible range, so a word lies in at most two cells and a cell
+    holds at most three words.
     """
+    rows, order, end = store(model.select(*TRIGRAM, "p")), ["p", "w3"], F.col("end")
     tickets = F.ceil(F.col("p") * _TICKETS_PER_UNIT)
-    ranges = running_totals(model.select(*TRIGRAM, "p", tickets.alias("tickets")), CONTEXT, ["p", "w3"], "tickets")
+    holders = F.sort_array(F.collect_list(F.struct("end", "w3", "p"))).alias("holders")
+    so_far = Window.partitionBy(*CONTEXT).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One word more than a list may hold shows that the context needs bands, which are made from all its words.
+    firsts = top_k(rows.df, CONTEXT, order, _MOST_LISTED_WORDS + 1).withColumn("end", F.sum(tickets).over(so_far))
+    lists, is_whole = store(firsts.groupBy(*CONTEXT).agg(holders)), F.size("holders") <= _MOST_LISTED_WORDS
+
+    crowded = lookup(rows, lists.df.where(~is_whole).select(*CONTEXT), CONTEXT, "semi")
+    ranges = running_totals(crowded.withColumn("tickets", tickets), CONTEXT, order, "tickets")
     ranges = ranges.withColumns({"band": F.length(F.bin("tickets")), "end": F.col("running")})
-    contexts = (
+    rows.discard()
+    bands = store(
         ranges.groupBy(*CONTEXT, "band")
         .agg(F.max("end").alias("end"))
         .groupBy(*CONTEXT)
-        .agg(F.sort_array(F.collect_list(F.struct("end", "band"))).alias("bands"), F.max("end").alias("total"))
+        .agg(F.sort_array(F.collect_list(F.struct("end", "band"))).alias("bands"))
     )
-    end = F.col("end")
     cells = (
         ranges.withColumn("cell", F.explode(F.sequence(_cell(end - F.col("tickets")), _cell(end - 1))))
         .groupBy(*CONTEXT, "band", "cell")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "w3", "p"))).alias("holders"))
+        .agg(holders)
     )
-    return store(contexts), store(cells)
+    contexts = lists.df.where(is_whole).unionByName(bands.df, allowMissingColumns=True)
+    return Stored(contexts, lists.rows, lists.size + bands.size), store(cells)
 
 
 def _cell(ticket: Column) -> Column:
