@@ -16,6 +16,9 @@ from wordcast.operators.joins import lookup_words
 from wordcast.plans import deliveries, deliveries_sql, models, models_sql
 from wordcast.session import configured
 from wordcast.sources.scratch import store
+from wordcast.sources.snapshots import Snapshot
+from wordcast.streaming.corpus import GRAMS
+from wordcast.streaming.replay import replay_table
 
 WORDS = ["".join(letters) for letters in product("abcdefgh", "abcde")]
 
@@ -119,3 +122,18 @@ def test_listed_and_banded_contexts_give_the_same_draws(spark, monkeypatch):
     monkeypatch.setattr(generation, "_MOST_LISTED_WORDS", 3)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert drawn_from(spark, rows, samples=350, words=2) == listed
+
+
+def test_no_task_sorts_its_rows_to_divide_them_into_waves_or_orders(spark, tmp_path):
+    grams, arrived = frame(spark, [("a", "b", "c", cnt, cnt % 3 + 1) for cnt in range(300)], GRAMS.schema), []
+
+    def job(stream):
+        writer = stream.writeStream.foreachBatch(lambda batch, _: arrived.extend(tuples(batch)))
+        return writer.option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start()
+
+    with recorded(spark, tmp_path) as work:
+        replay_table(grams, job)
+        snapshot = Snapshot(spark, f"{tmp_path}/tables").rewrite(GRAMS, grams)
+    assert work.plans and not any("Sort (" in plan for plan in work.plans)
+    assert_rows(grams, arrived)
+    assert_rows(snapshot.read(GRAMS).select(grams.columns), arrived)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordcast.sources.files import Files, OwnFolder
+from wordcast.sources.scratch import lean_writes
 
 # This many segments of one tier are merged into one of the next, so a row is rewritten only log(changes) times.
 SEGMENTS_PER_TIER = 8
@@ -123,7 +124,8 @@ class Snapshot:
         files.keep()
         segment = Segment(files.path.removeprefix(f"{self.folder}/"), tier)
         _own_segments.setdefault(self.folder, {})[segment.path] = files
-        rows.to(self._scan(table).schema).write.partitionBy(*table.divided_by).parquet(files.path, mode="append")
+        with lean_writes(rows.sparkSession):
+            rows.to(self._scan(table).schema).write.partitionBy(*table.divided_by).parquet(files.path, mode="append")
         return segment
 
     def _scan(self, table: Table, *segments: Segment) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordcast.sources.corpus import text_rows
-from wordcast.sources.scratch import scratch_folder
+from wordcast.sources.scratch import lean_writes, scratch_folder
 from wordcast.sources.tables import spread
 from wordcast.streaming.inbox import watch_table, watch_text
 
@@ -36,7 +36,8 @@ def _replay(
     folder = scratch_folder(rows.sparkSession)
     waiting, inbox = f"{folder.path}/waiting", f"{folder.path}/inbox"
     dealt = rows.withColumn("wave", F.monotonically_increasing_id() % waves)
-    dealt.write.partitionBy("wave").format(file_format).save(waiting)
+    with lean_writes(rows.sparkSession):
+        dealt.write.partitionBy("wave").format(file_format).save(waiting)
     for wave in folder.names(waiting):
         folder.move(f"{waiting}/{wave}", f"{inbox}/{wave.replace('=', '-')}")
         job(watch(rows.sparkSession, inbox)).awaitTermination()
