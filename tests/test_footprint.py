@@ -11,11 +11,11 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, frame, hebrew, tuples, write_tables, yearly
-from wordcast.operators import generation, model
+from wordcast.operators import completion, generation, model
 from wordcast.operators.joins import lookup_words
 from wordcast.plans import deliveries, deliveries_sql, models, models_sql
 from wordcast.session import configured
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import scratch_scope, store
 from wordcast.sources.snapshots import Snapshot
 from wordcast.streaming.corpus import GRAMS
 from wordcast.streaming.replay import replay_table
@@ -137,3 +137,17 @@ def test_no_task_sorts_its_rows_to_divide_them_into_waves_or_orders(spark, tmp_p
     assert work.plans and not any("Sort (" in plan for plan in work.plans)
     assert_rows(grams, arrived)
     assert_rows(snapshot.read(GRAMS).select(grams.columns), arrived)
+
+
+def test_later_batches_of_requests_do_not_shuffle_the_model(spark, large_tables, tmp_path):
+    rows = [("a", "bc"[number % 2], str(number), 1 / (number + 1)) for number in range(10_000)]
+    asked = [(1, "a", "b", None), (2, "a", "b", "12"), (3, "a", "c", "9999"), (4, "a", "c", "x"), (5, None, "b", "")]
+    requests = frame(spark, asked, "request_id long, w1 string, w2 string, typed string")
+    expected = [(1, "0 2 4 6 8", 1.0), (2, "12 120 122 124 126", 1 / 13), (3, "9999", 1e-4)]
+    expected += [(4, "", None), (5, "", None)]
+    with completion.standing_model(store(frame(spark, rows, "w1 string, w2 string, w3 string, p double"))) as standing:
+        with scratch_scope():
+            assert_rows(completion.suggest(requests, standing), expected)
+        with scratch_scope(), recorded(spark, tmp_path) as work:
+            assert_rows(completion.suggest(requests, standing), expected)
+    assert 0 < work.shuffled < len(rows) / 10

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.text import CONTEXT, gram_of
 from wordcast.operators.counting import GramCounts
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import FixedRows, fits_broadcast, lookup
 from wordcast.operators.model import usable_model
 from wordcast.operators.ordering import top_k
 from wordcast.sources.scratch import Stored, store
@@ -17,22 +17,36 @@ from wordcast.sources.scratch import Stored, store
 QUESTION = (*CONTEXT, "typed")
 
 
-def shortlists(candidates: DataFrame | Stored, questions: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+def shortlists(
+    candidates: DataFrame | Stored | FixedRows, questions: DataFrame, keys: Sequence[str], k: int
+) -> DataFrame:
     """For each distinct (keys, typed) question, the `k` best (keys, word, score) candidates that start with it.
 
     "Starts with" becomes an equality: each candidate is cut to the lengths that were typed under its key. So the
-    questions and the candidates of a hot key are never paired with each other.
+    questions and the candidates of a hot key are never paired with each other. Before any prefix is shuffled, those
+    whose mark no question has are dropped, and each task keeps only the `k` best candidates of the others.
     """
     asked = store(questions.select(*keys, "typed").distinct())
-    lengths = asked.derived(asked.df.groupBy(*keys).agg(F.collect_set(F.length("typed")).alias("lengths")))
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("typed"), F.lit(64)))
+    lengths = asked.derived(
+        asked.df.groupBy(*keys, F.length("typed").alias("length"))
+        .agg(F.bit_or(mark).alias("marks"))
+        .groupBy(*keys)
+        .agg(F.collect_list(F.struct("length", "marks")).alias("lengths"))
+    )
+    is_fixed = isinstance(candidates, FixedRows)
     prefixes = (
-        lookup(candidates, lengths, keys, "inner")
-        .withColumn("length", F.explode("lengths"))
-        .where(F.length("word") >= F.col("length"))
-        .select(*keys, F.left("word", F.col("length")).alias("typed"), "word", "score")
+        (candidates.join(lengths) if is_fixed else lookup(candidates, lengths, keys, "inner"))
+        .select(*keys, "word", "score", F.inline("lengths"))
+        .withColumn("typed", F.left("word", F.col("length")))
+        .where((F.length("word") >= F.col("length")) & (mark.bitwiseAND(F.col("marks")) != 0))
+        .select(*keys, "typed", "word", "score")
     )
-    question = [*keys, "typed"]
-    return top_k(lookup(prefixes, asked, question, "semi"), question, [F.desc("score"), "word"], k)
+    question, best_first = [*keys, "typed"], [F.desc("score"), "word"]
+    if fits_broadcast(asked):
+        return top_k(lookup(prefixes, asked, question, "semi"), question, best_first, k)
+    # Spark would move a semi join below the ranking, where the keys are hot.
+    return top_k(prefixes, question, best_first, k).join(asked.df.hint("merge"), question)
 
 
 def _as_questions(requests: DataFrame) -> DataFrame:
@@ -40,12 +54,21 @@ def _as_questions(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", *QUESTION).fillna("")
 
 
-def suggest(requests: DataFrame, model: Stored, k: int = 5) -> DataFrame:
+def _as_candidates(model: Stored) -> Stored:
+    return model.renamed(*CONTEXT, word="w3", score="p")
+
+
+def standing_model(model: Stored) -> FixedRows:
+    """A model for many calls of `suggest`, which together shuffle it once at most. Use it in a `with` block."""
+    return FixedRows(_as_candidates(model), CONTEXT).find_hot_keys()
+
+
+def suggest(requests: DataFrame, model: Stored | FixedRows, k: int = 5) -> DataFrame:
     """One row for each distinct request: its `k` likeliest fitting words as one text, and the best one's `p`."""
     questions = _as_questions(requests)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
     answers = (
-        shortlists(model.renamed(*CONTEXT, word="w3", score="p"), questions, CONTEXT, k)
+        shortlists(_as_candidates(model) if isinstance(model, Stored) else model, questions, CONTEXT, k)
         .groupBy(*QUESTION)
         .agg(F.array_join(in_order, " ").alias("suggestions"), F.max("score").alias("best_p"))
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordcast.functions.text import TRIGRAM
+from wordcast.operators.completion import standing_model
 from wordcast.operators.ranking import top_next_words
 from wordcast.plans.inputs import corpus_model, corpus_trigrams, output_folder
 from wordcast.sources.scratch import frees_scratch, store
@@ -39,8 +40,8 @@ def stream_model_upkeep(spark: SparkSession, data_dir: str, out: str | None = No
 def stream_suggestions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Answer a stream of keyboard requests from the model, once for each request."""
     out = output_folder(spark, out)
-    model = store(corpus_model(spark, data_dir).select(*TRIGRAM, "p"))
-    _replay_requests(spark, data_dir, lambda requests: keyboard.answer_requests(requests, model, out))
+    with standing_model(store(corpus_model(spark, data_dir).select(*TRIGRAM, "p"))) as model:
+        _replay_requests(spark, data_dir, lambda requests: keyboard.answer_requests(requests, model, out))
     return Snapshot.latest(spark, out).read(keyboard.ANSWERS)
 
 

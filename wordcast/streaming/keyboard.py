@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM
 from wordcast.operators.completion import QUESTION, suggest
-from wordcast.operators.joins import lookup
+from wordcast.operators.joins import FixedRows, lookup
 from wordcast.operators.ranking import top_next_words
 from wordcast.operators.records import all_words
 from wordcast.sources.scratch import Stored, store
@@ -45,8 +45,13 @@ PERSONAL = Table(
 )
 
 
-def answer_requests(requests: DataFrame, model: Stored, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append one row to ANSWERS for each request: the five likeliest words that start with what was typed."""
+def answer_requests(
+    requests: DataFrame, model: Stored | FixedRows, folder: str, every: str | None = None
+) -> StreamingQuery:
+    """Append one row to ANSWERS for each request: the five likeliest words that start with what was typed.
+
+    With a `standing_model`, large batches do not shuffle the model again.
+    """
 
     def update(snapshot: Snapshot, batch: Stored) -> Snapshot:
         return snapshot.upsert(ANSWERS, suggest(batch.df, model))
