@@ -10,8 +10,9 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, frame, hebrew, tuples, write_tables, yearly
-from wordcast.operators import completion, generation, model
+from tests.support import assert_matches_sql, assert_rows, corpus_frame, frame, hebrew, tuples, write_tables, yearly
+from wordcast.operators import backoff, completion, generation, model, ordering
+from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup_words
 from wordcast.plans import deliveries, deliveries_sql, models, models_sql
 from wordcast.session import configured
@@ -151,3 +152,23 @@ def test_later_batches_of_requests_do_not_shuffle_the_model(spark, large_tables,
         with scratch_scope(), recorded(spark, tmp_path) as work:
             assert_rows(completion.suggest(requests, standing), expected)
     assert 0 < work.shuffled < len(rows) / 10
+
+
+@pytest.mark.parametrize("n", [0, 333, 950, 2000])
+def test_the_highest_rows_are_exact_among_ties_and_nulls(spark, n):
+    rows = [(float(number * 7 % 31) if number % 10 else None, number) for number in range(1000)]
+    expected = sorted(rows, key=lambda row: (row[0] is None, -(row[0] or 0), row[1]))[:n]
+    assert_rows(ordering.highest_rows(store(frame(spark, rows, "score float, id int")), "score", ["id"], n), expected)
+
+
+def test_pruning_ranks_only_the_grams_near_the_border(spark, monkeypatch):
+    ranked, number_blocks = [], ordering.number_blocks
+
+    def counted(rows, *arguments):
+        ranked.append(rows.count())
+        return number_blocks(rows, *arguments)
+
+    monkeypatch.setattr(ordering, "number_blocks", counted)
+    whole = backoff.witten_bell(GramCounts.of_corpus(corpus_frame(spark, random_corpus(2000))))
+    assert backoff.prune_by_entropy(whole, max_grams=500).where("n > 1").count() == 500
+    assert 0 < sum(ranked) < 100

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from wordcast.functions.numbers import or_zero
 from wordcast.functions.text import CONTEXT, TRIGRAM, gram_of, gram_words, without_last_word
 from wordcast.operators.counting import GramCounts
-from wordcast.operators.joins import lookup, lookup_all
-from wordcast.operators.ordering import number_rows
+from wordcast.operators.joins import lookup, lookup_words
+from wordcast.operators.ordering import highest_rows
 from wordcast.sources.scratch import Stored, store
 
 # Left-over probability below this is lost in the error of subtracting a sum from 1.
@@ -60,11 +60,12 @@ def witten_bell(counts: GramCounts) -> DataFrame:
     p3 = blend("cnt", "2", p2)
     backoff = (F.col("t") / (F.col("s").cast("double") + F.col("t"))).alias("backoff")
     endings = pairs.renamed("t", "s", w2="w1", w3="w2", n2="cnt")
+    vocabulary = words.select("word", "cnt")
     return _stack(
         [
             rows(words.df, ("word",), word_prob("cnt"), backoff),
-            rows(lookup_all(endings, of_words), ("w2", "w3"), p2, backoff, p1.alias("lower")),
-            rows(lookup_all(trigrams, of_words + of_pairs), TRIGRAM, p3, p2.alias("lower")),
+            rows(lookup_words(endings, of_words, vocabulary), ("w2", "w3"), p2, backoff, p1.alias("lower")),
+            rows(lookup_words(trigrams, of_words + of_pairs, vocabulary), TRIGRAM, p3, p2.alias("lower")),
         ]
     )
 
@@ -80,11 +81,12 @@ def prune_by_entropy(model: DataFrame, keep: float = 0.25, max_grams: int | None
     budget = math.ceil(keep * model.facts["longer"])
     budget = budget if max_grams is None else min(budget, max_grams)
 
-    losses = store(_removal_losses(model, words)).df
-    needed = losses.groupBy(F.col("history").alias("gram")).agg(F.max("loss").alias("needed"))
-    worth = losses.join(needed, "gram", "left").withColumn("worth", F.greatest("loss", "needed"))
-    ranked = number_rows(worth.drop("loss", "needed"), [F.desc("worth"), "n", "gram"], "place")
-    return _renormalise(words, ranked.where(F.col("place") <= budget))
+    losses = store(_removal_losses(model, words))
+    pairs, trigrams = (losses.df.where(F.col("n") == n) for n in (2, 3))
+    needed = trigrams.groupBy(F.col("history").alias("gram")).agg(F.max("loss").alias("needed"))
+    pairs = store(pairs.join(needed, "gram", "left").withColumn("loss", F.greatest("loss", "needed")).drop("needed"))
+    kept = highest_rows(losses.derived(trigrams.unionByName(pairs.df)), "loss", ["n", "gram"], budget)
+    return _renormalise(words, kept)
 
 
 def _removal_losses(model: Stored, words: Stored) -> DataFrame:
@@ -92,8 +94,9 @@ def _removal_losses(model: Stored, words: Stored) -> DataFrame:
     longer = model.where(F.col("n") > 1).select("n", "gram", "history", "prob", "lower")
     unlisted = longer.df.groupBy("history").agg(F.greatest(1.0 - F.sum("lower"), F.lit(0.0)).alias("unlisted"))
     shorter = model.where(F.col("n") < 3).renamed("prob", "backoff", history="gram", opener="history")
+    openers = words.renamed(opener="gram", opener_prob="prob")
     histories = (
-        lookup(shorter, words.renamed(opener="gram", opener_prob="prob"), ["opener"])
+        lookup_words(shorter, [(openers, ["opener"])], openers)
         .select("history", "backoff", (F.col("prob") * F.coalesce("opener_prob", F.lit(1.0))).alias("reach"))
         .join(unlisted, "history")
     )
@@ -116,13 +119,14 @@ def _renormalise(words: Stored, kept: DataFrame) -> DataFrame:
     pairs = store(kept.where(F.col("n") == 2))
     trigrams = kept.where(F.col("n") == 3)
     words = store(with_backoffs(words.df, pairs.df))
-    after_pruning = lookup_all(
+    after_pruning = lookup_words(
         trigrams.select("history", "prob", *gram_words("gram", TRIGRAM)),
         [
             (pairs.select(*gram_words("gram", ("w2", "w3")), F.col("prob").alias("p2")), ["w2", "w3"]),
             (words.renamed("backoff", w2="gram"), ["w2"]),
             (words.renamed(w3="gram", p1="prob"), ["w3"]),
         ],
+        words.select("gram", "prob"),
     ).withColumn("lower", F.coalesce("p2", F.col("backoff") * F.col("p1"), "p1"))
     return _stack([words.df, with_backoffs(pairs.df, after_pruning), trigrams.select("n", "gram", "prob")])
 
