@@ -11,6 +11,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_matches_sql, assert_rows, corpus_frame, frame, hebrew, tuples, write_tables, yearly
+from wordcast.learning.class_model import fit_transitions
 from wordcast.operators import backoff, completion, generation, model, ordering
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup_words
@@ -172,3 +173,15 @@ def test_pruning_ranks_only_the_grams_near_the_border(spark, monkeypatch):
     whole = backoff.witten_bell(GramCounts.of_corpus(corpus_frame(spark, random_corpus(2000))))
     assert backoff.prune_by_entropy(whole, max_grams=500).where("n > 1").count() == 500
     assert 0 < sum(ranked) < 100
+
+
+def test_trigrams_of_common_words_get_their_classes_without_a_shuffle(spark, large_tables, tmp_path):
+    rows = [(*trigram, 1 + place % 7) for place, trigram in enumerate(product(WORDS, repeat=3))]
+    trigrams = store(frame(spark, rows, "w1 string, w2 string, w3 string, cnt long"))
+    classes = [(word, place + 1, place % 2) for place, word in enumerate(WORDS[1:])]
+    words = store(frame(spark, classes, "word string, weight long, class_id int"))
+    with recorded(spark, tmp_path) as work:
+        transitions = tuples(fit_transitions(trigrams, words, classes=2))
+    assert 0 < work.shuffled < len(rows) / 2
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        assert_rows(fit_transitions(trigrams, words, classes=2), transitions)

@@ -17,7 +17,7 @@ from wordcast.functions.text import HEBREW, TRIGRAM
 from wordcast.learning.word_classes import CLASSES
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.evaluation import perplexity, windows
-from wordcast.operators.joins import lookup, lookup_all
+from wordcast.operators.joins import lookup, lookup_words
 from wordcast.operators.model import attach_counts
 from wordcast.sources.scratch import Stored, store
 
@@ -85,7 +85,8 @@ def _with_classes(rows: DataFrame | Stored, words: Stored, classes: int) -> Data
     """Add the class of each word, and the `weight` of the third."""
     first, second = words.renamed(w1="word", class1="class_id"), words.renamed(w2="word", class2="class_id")
     third = words.renamed("weight", w3="word", class3="class_id")
-    return lookup_all(rows, [(first, ["w1"]), (second, ["w2"]), (third, ["w3"])]).fillna(classes, _LABELS)
+    tables = [(first, ["w1"]), (second, ["w2"]), (third, ["w3"])]
+    return lookup_words(rows, tables, words.select("word", "weight")).fillna(classes, _LABELS)
 
 
 def _with_class_score(rows: DataFrame, words: Stored, transitions: DataFrame, classes: int) -> DataFrame:
