@@ -14,13 +14,14 @@ from tests.support import assert_matches_sql, assert_rows, corpus_frame, frame,
 from wordcast.learning.class_model import fit_transitions
 from wordcast.operators import backoff, completion, generation, model, ordering
 from wordcast.operators.counting import GramCounts
-from wordcast.operators.joins import lookup_words
-from wordcast.plans import deliveries, deliveries_sql, models, models_sql
+from wordcast.operators.joins import lookup_words, split_off_hot_keys
+from wordcast.plans import deliveries, deliveries_sql, models, models_sql, streams, streams_sql
 from wordcast.session import configured
 from wordcast.sources.scratch import scratch_scope, store
 from wordcast.sources.snapshots import Snapshot
-from wordcast.streaming.corpus import GRAMS
+from wordcast.streaming.corpus import BEST_WORDS, GRAMS, keep_best_words
 from wordcast.streaming.replay import replay_table
+from wordcast.upkeep.counts import apply_deliveries
 
 WORDS = ["".join(letters) for letters in product("abcdefgh", "abcde")]
 
@@ -185,3 +186,38 @@ def test_trigrams_of_common_words_get_their_classes_without_a_shuffle(spark, lar
     assert 0 < work.shuffled < len(rows) / 2
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
         assert_rows(fit_transitions(trigrams, words, classes=2), transitions)
+
+
+def uneven_corpus(delivery=1):
+    """Many even middle words and a hot one, with repeated rows, short n-grams, nulls and tokens that are no words."""
+    rows = random_corpus(2000, delivery)
+    rows += yearly(*((f"{w1} hot {w3}", 3) for w1, w3 in product(WORDS[:6], WORDS)), delivery=delivery)
+    odd = [("hot", 9), ("hot aa", 2), ("aa ab ,", 4), ("( aa ab", 4), ("aa lone ab", 1), ("aa ab lone", 1)]
+    rows += yearly(*odd, ("aa ab ac", 0), ("aa ab ad", -2), ("aa ab ae", None), delivery=delivery)
+    word = hebrew("aa")
+    return rows + rows[:50] + [(*tokens, None, 5, delivery) for tokens in product([word, None, ""], repeat=3)]
+
+
+def test_a_key_that_is_hot_in_any_table_is_not_placed_in_one_task(spark):
+    rows = store(spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key"))
+    table = store(spark.range(3000).selectExpr("if(id % 5 = 0, 10, id) AS key"))
+    even, hot = split_off_hot_keys([rows, table], ["key"])
+    assert_rows(even.placed(rows).df, [(key,) for key in range(1, 3000, 3) if key not in (7, 10)])
+    assert_rows(hot.placed(rows).df, [(7,), (None,)] * 1000 + [(7,), (10,)])
+    assert not hot.partitioned_by
+
+
+def test_serving_the_best_words_moves_each_trigram_only_a_few_times(spark, tmp_path):
+    corpus = uneven_corpus()
+    data = write_tables(tmp_path / "data", yearly_ngrams=corpus)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), recorded(spark, tmp_path) as work:
+        assert_matches_sql(streams.stream_model_upkeep(spark, data), data, streams_sql.STREAM_MODEL_UPKEEP)
+    assert 0 < work.shuffled < 14 * len(corpus)
+
+
+def test_the_served_words_go_on_from_delivered_counts(spark, large_tables, tmp_path):
+    delivered, streamed, folder = uneven_corpus(), uneven_corpus(delivery=2), f"{tmp_path}/tables"
+    apply_deliveries(folder, corpus_frame(spark, delivered))
+    replay_table(corpus_frame(spark, streamed), lambda rows: keep_best_words(rows, folder), waves=1)
+    data = write_tables(tmp_path / "data", yearly_ngrams=delivered + streamed)
+    assert_matches_sql(Snapshot.latest(spark, folder).read(BEST_WORDS), data, streams_sql.STREAM_MODEL_UPKEEP)

@@ -7,6 +7,7 @@ tested for each prefix, so `a b ,` still counts for `a` and `a b`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,6 +141,12 @@ class GramCounts:
         n, facts = len(names), self._parts.facts
         return Stored(_named(self._parts.df.where(F.col("part") == n), names), facts[f"rows{n}"], facts[f"size{n}"])
 
+    def with_trigrams(self, trigrams: Stored) -> GramCounts:
+        """The counts for a model of only these `trigrams`, which may carry counts that are already looked up."""
+        chosen = copy(self)
+        chosen.trigrams = trigrams
+        return chosen
+
     @cached_property
     def grams(self) -> Stored:
         """All orders, as (n, gram, cnt)."""

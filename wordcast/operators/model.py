@@ -12,7 +12,15 @@ from wordcast.functions.numbers import or_zero
 from wordcast.functions.smoothing import LOWER_SLOTS, SLOT_WORDS, SLOTS, probability, trust
 from wordcast.functions.text import HEBREW, TRIGRAM, gram_of
 from wordcast.operators.counting import GramCounts, count_records
-from wordcast.operators.joins import Keys, fits_broadcast, lookup, lookup_all, lookup_words, ready_to_sort
+from wordcast.operators.joins import (
+    Keys,
+    fits_broadcast,
+    lookup,
+    lookup_all,
+    lookup_words,
+    ready_to_sort,
+    split_off_hot_keys,
+)
 from wordcast.operators.ranking import order_model, settle_ties
 from wordcast.sources.scratch import Stored, store
 
@@ -96,7 +104,8 @@ def trigram_features(
     trigrams = trigrams.select(*columns)
     if contexts is not None:
         trigrams = lookup(trigrams, contexts, ("w1", "w2"), "semi")
-    return attach_counts(trigrams, counts, LOWER_SLOTS, middles)
+    missing = [slot for slot in LOWER_SLOTS if slot not in counts.trigrams.df.columns]
+    return attach_counts(trigrams, counts, missing, middles)
 
 
 def interpolation_weights(features: DataFrame) -> DataFrame:
@@ -136,6 +145,24 @@ def usable_model(counts: GramCounts, contexts: DataFrame | Stored | None = None)
     return model_of(counts, contexts).where(F.least("c0", "c1", "c2") > 0)
 
 
+def usable_model_in_parts(counts: GramCounts) -> list[DataFrame]:
+    """`usable_model` in up to two parts, with all rows of a context in the same one. Run them under `joins_in_place`.
+
+    Both pairs of a trigram hold its middle word. So one shuffle by that word takes a trigram to both of them and to
+    the rest of its context. Hot middle words would overload a task; they form a second part, with salted lookups.
+    """
+    if fits_broadcast(counts.pairs):
+        return [usable_model(counts)]
+    trigrams = store(attach_counts(counts.trigrams, counts, ["n1"]).drop("c0"))
+    slots = ["c1", "n2", "c2"]
+    tables = [_slot_table(counts, slot) for slot in slots]
+    parts = []
+    for portion in split_off_hot_keys([trigrams, *(table for table, _ in tables)], ["w2"]):
+        joined = portion.lookup(trigrams, [(portion.placed(table), keys) for table, keys in tables])
+        parts.append(usable_model(counts.with_trigrams(trigrams.derived(joined.fillna(0, slots)))))
+    return parts
+
+
 def build_model(
     records: DataFrame, alphabet: str = HEBREW, undefined: str = "null", ties: str = "keep"
 ) -> DataFrame:

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordcast.functions.text import HEBREW, TRIGRAM
-from wordcast.operators.counting import GramCounts, count_records, count_rows, in_columns
-from wordcast.operators.model import usable_model
+from wordcast.functions.text import HEBREW, TRIGRAM, gram_of
+from wordcast.operators.counting import GramCounts, count_records, count_rows, in_columns, ngram_counts
+from wordcast.operators.joins import joins_in_place
+from wordcast.operators.model import usable_model_in_parts
 from wordcast.operators.ranking import best_next_word
 from wordcast.operators.records import sift_lines, used_rows
 from wordcast.sources.snapshots import Snapshot, Table
@@ -42,10 +44,21 @@ def keep_best_words(
     """
 
     def update(snapshot: Snapshot, batch: DataFrame) -> Snapshot:
-        # A folder that was begun with its counts in COUNTS goes on from those.
-        earlier = snapshot.read(GRAMS) if GRAMS.name in snapshot.segments else in_columns(snapshot.read(COUNTS))
-        counts = earlier.unionByName(in_columns(count_rows(used_rows(batch), alphabet)))
-        snapshot = snapshot.rewrite(GRAMS, counts.groupBy("n", *TRIGRAM).agg(F.sum("cnt").alias("cnt")))
-        return snapshot.rewrite(BEST_WORDS, best_next_word(usable_model(GramCounts.over(snapshot.read(GRAMS)))))
+        snapshot = snapshot.rewrite(GRAMS, in_columns(_with_earlier(count_rows(used_rows(batch), alphabet), snapshot)))
+        parts = usable_model_in_parts(GramCounts.over(snapshot.read(GRAMS)))
+        with joins_in_place(snapshot.spark):
+            return snapshot.rewrite(BEST_WORDS, reduce(DataFrame.unionByName, map(best_next_word, parts)))
 
     return maintain(ngrams, folder, update, every, keep_versions)
+
+
+def _with_earlier(counts: DataFrame, snapshot: Snapshot) -> DataFrame:
+    """Add the published counts to (n, gram, cnt) rows. As one text a gram is less to shuffle than in columns."""
+    if GRAMS.name in snapshot.segments:
+        earlier = snapshot.read(GRAMS).select("n", gram_of(*TRIGRAM).alias("gram"), "cnt")
+    elif COUNTS.name in snapshot.segments:
+        # A folder that was begun with its counts in COUNTS goes on from those.
+        earlier = snapshot.read(COUNTS)
+    else:
+        return counts
+    return ngram_counts(earlier.unionByName(counts))
