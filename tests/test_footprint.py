@@ -10,7 +10,17 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, corpus_frame, frame, hebrew, tuples, write_tables, yearly
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    corpus_frame,
+    frame,
+    hebrew,
+    run_sql,
+    tuples,
+    write_tables,
+    yearly,
+)
 from wordcast.learning.class_model import fit_transitions
 from wordcast.operators import backoff, completion, generation, model, ordering
 from wordcast.operators.counting import GramCounts
@@ -221,3 +231,20 @@ def test_the_served_words_go_on_from_delivered_counts(spark, large_tables, tmp_p
     replay_table(corpus_frame(spark, streamed), lambda rows: keep_best_words(rows, folder), waves=1)
     data = write_tables(tmp_path / "data", yearly_ngrams=delivered + streamed)
     assert_matches_sql(Snapshot.latest(spark, folder).read(BEST_WORDS), data, streams_sql.STREAM_MODEL_UPKEEP)
+
+
+def uneven_passages(*more):
+    """Passages with a hot context and unknown words, among them null, empty and short ones."""
+    text = " ".join(random.Random(0).choices([*WORDS, "hot", "lone", "zz", ","], k=20_000))
+    bodies = [text, " ".join(f"aa hot {word}" for word in WORDS * 30), "aa lone ab lone", *more, "aa ab", "", None]
+    return [(number, hebrew(body), None, None, True) for number, body in enumerate(bodies)]
+
+
+def test_windows_meet_the_shares_of_both_their_pairs_in_one_move(spark, tmp_path):
+    corpus, text = uneven_corpus() + uneven_corpus(delivery=2), uneven_passages()
+    once, twice = (write_tables(tmp_path / str(n), yearly_ngrams=corpus, passages=text * n) for n in (1, 2))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}), recorded(spark, tmp_path) as work:
+        found = tuples(deliveries.delivery_influence(spark, twice))
+    expected = tuples(run_sql(once, deliveries_sql.DELIVERY_INFLUENCE))
+    assert_rows(found, [(number, weight, 2 * lost, *rest) for number, weight, lost, *rest in expected])
+    assert 0 < work.shuffled < 80_000

@@ -8,6 +8,7 @@ five grams, for a bounded block of deliveries at a time, and is scored without e
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from wordcast.functions.smoothing import LOWER_SLOTS, SLOT_WORDS, SLOTS, open_sc
 from wordcast.functions.text import HEBREW, TRIGRAM, is_word
 from wordcast.operators.counting import GramCounts, count_order, count_rows
 from wordcast.operators.evaluation import count_windows, perplexity
-from wordcast.operators.joins import lookup, lookup_words
+from wordcast.operators.joins import Keys, fits_broadcast, joins_in_place, lookup, lookup_words, split_off_hot_keys
 from wordcast.operators.model import attach_counts, attach_total
 from wordcast.operators.ordering import number_rows
 from wordcast.operators.records import sum_rows, used_rows
@@ -44,7 +45,7 @@ def leave_one_out(ngrams: DataFrame, passages: DataFrame, alphabet: str = HEBREW
 
     occurrences = F.col("occurrences")
     without = {slot: F.col(slot) - or_zero(F.try_element_at(f"{slot}_of", "seat")) for slot in SLOTS}
-    effects = store(
+    scored = (
         windows.withColumn("score_all", open_score())
         .select("*", F.inline_outer("members"))
         .withColumns({**without, "c0": F.col("c0") - F.col("weight"), "was_counted": F.col("n3") > 0})
@@ -53,9 +54,10 @@ def leave_one_out(ngrams: DataFrame, passages: DataFrame, alphabet: str = HEBREW
             sum_where(F.col("was_counted") & (F.col("n3") == 0), occurrences).alias("windows_lost"),
             perplexity(open_score(), occurrences).alias("perplexity"),
             perplexity(F.col("score_all"), occurrences).alias("whole"),
-        ),
-        whole=F.max("whole"),
+        )
     )
+    with joins_in_place(scored.sparkSession):
+        effects = store(scored, whole=F.max("whole"))
     whole = F.lit(effects.facts["whole"]).cast("double")
     return (
         ngrams.select("delivery_id")
@@ -95,17 +97,37 @@ def _with_shares(windows: DataFrame, given: Stored, deliveries: Stored, blocks:
         .withColumn("w1", F.when(F.col("n3") > 0, F.col("w1")))
     )
     shares = {n: _shares(seated, n, alphabet) for n in (1, 2)}
-    tables = []
+    tables = {}
     for slot in LOWER_SLOTS:
         words = SLOT_WORDS[slot]
         keys = (F.col(old).alias(new) for old, new in zip(TRIGRAM, words))
-        tables.append((shares[len(words)].select("block", *keys, *named(slot)), ["block", *words]))
+        tables[slot] = (shares[len(words)].select("block", *keys, *named(slot)), ["block", *words])
     members = F.collect_list(F.struct("delivery_id", "seat", "weight")).alias("members")
-    tables.append((store(deliveries.df.groupBy("block").agg(members)), ["block"]))
-    joined = lookup_words(windows, tables, shares[1].select("block", "w1", "cnt"), _COMMON_WORDS)
+    tables["members"] = (store(deliveries.df.groupBy("block").agg(members)), ["block"])
+    joined = _lookup_by_middle_word(windows, tables, shares[1].select("block", "w1", "cnt"))
     return attach_total(joined, deliveries.facts["total"]).fillna(0, list(SLOTS))
 
 
+def _lookup_by_middle_word(windows: DataFrame, tables: dict[str, tuple[Stored, Keys]], vocabulary: Stored) -> DataFrame:
+    """Join the windows to the tables of their slots and to the `members`. Run the result under `joins_in_place`.
+
+    Shares are wide, so a window should not carry them from one shuffle to the next. A single shuffle by its middle
+    word takes it to the shares of that word and of both its pairs. Windows of hot middle words are salted instead.
+    """
+    if fits_broadcast(tables["c2"][0]):
+        return lookup_words(windows, list(tables.values()), vocabulary, _COMMON_WORDS)
+    stored, parts = store(windows), []
+    of_middle = {slot: tables[slot] for slot in ("c1", "c2", "n2")}
+    for portion in split_off_hot_keys([stored, *(table for table, _ in of_middle.values())], ["block", "w2"]):
+        middle, *pairs = ((portion.placed(table), keys) for table, keys in of_middle.values())
+        rows, others = portion.of(stored), [tables["n1"], *pairs, tables["members"]]
+        if portion.partitioned_by:
+            parts.append(portion.lookup(lookup_words(rows, others, vocabulary, _COMMON_WORDS), [middle]))
+        else:
+            parts.append(lookup_words(rows, [middle, *others], vocabulary, _COMMON_WORDS))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _shares(seated: DataFrame, n: int, alphabet: str) -> Stored:
     """(block, words, cnt, given): what a block, and each of its deliveries, gave to a gram of `n` words."""
     keys = ["block", *TRIGRAM[:n]]
