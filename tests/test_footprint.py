@@ -25,7 +25,8 @@ from wordcast.learning.class_model import fit_transitions
 from wordcast.operators import backoff, completion, generation, model, ordering
 from wordcast.operators.counting import GramCounts
 from wordcast.operators.joins import lookup_words, split_off_hot_keys
-from wordcast.plans import deliveries, deliveries_sql, models, models_sql, streams, streams_sql
+from wordcast.plans import deliveries, deliveries_sql, models, models_sql, passages_sql, streams, streams_sql
+from wordcast.plans.passages import keystroke_savings
 from wordcast.session import configured
 from wordcast.sources.scratch import scratch_scope, store
 from wordcast.sources.snapshots import Snapshot
@@ -248,3 +249,16 @@ def test_windows_meet_the_shares_of_both_their_pairs_in_one_move(spark, tmp_path
     expected = tuples(run_sql(once, deliveries_sql.DELIVERY_INFLUENCE))
     assert_rows(found, [(number, weight, 2 * lost, *rest) for number, weight, lost, *rest in expected])
     assert 0 < work.shuffled < 80_000
+
+
+def test_prefixes_are_ranked_without_being_shuffled(spark, tmp_path):
+    alike = [stem + word for stem in ("", "aa", "aaa", "a" * 14, "a" * 20) for word in WORDS[:12]]
+    phrases = [f"{context} {word}" for context in ("aa hot", "ab ac") for word in alike]
+    corpus = uneven_corpus() + yearly(*((phrase, 1 + place % 3) for place, phrase in enumerate(phrases)))
+    corpus, text = corpus + random_corpus(20_000), uneven_passages(*phrases, "ab ac aaaaaaaaabsent")
+    once, twice = (write_tables(tmp_path / str(n), yearly_ngrams=corpus, passages=text * n) for n in (1, 2))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}), recorded(spark, tmp_path) as work:
+        found = tuples(keystroke_savings(spark, twice))
+    expected = tuples(run_sql(once, passages_sql.KEYSTROKE_SAVINGS))
+    assert_rows(found, [(number, 2 * letters, 2 * typed, saving) for number, letters, typed, saving in expected])
+    assert 0 < work.shuffled < 8 * len(corpus)

keystroke_savings: rank prefixes where their context already is

Symptom: The job shuffled 977 MB for 0.05 GB of input.
Evidence: Every word's prefixes were shuffled to be ranked and again to be reduced (293 MB), the windows moved twice (126 MB) and the trigrams three times (188 MB).
Fix: The model is joined in one shuffle by middle word. Words and windows then move once, by context, and are ranked and joined there. Hot keys keep the salted lookups and the cut before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 1157 s, shuffle 7.51 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 2.19 -> 3.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5144 -> 4519 s, shuffle 35.84 -> 20.83 GB, spill 2.21 -> 0.00 GB, read 14.52 -> 21.34 GB, longest task 51 -> 21 s, peak JVM execution memory of a task 1208 -> 705 MB; with hot keys, at 1 GB of input CPU 1304 -> 1162 s, shuffle 6.54 -> 3.80 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 3.01 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -15,12 +15,18 @@ from wordcast.functions.numbers import digit_count, or_zero, sum_where
 from wordcast.functions.smoothing import open_score, word_frequency
 from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, sliding, spaced_tokens
 from wordcast.operators.counting import GramCounts
-from wordcast.operators.joins import lookup
-from wordcast.operators.model import attach_counts, attach_counts_to_text, join_context_bigram, usable_model
+from wordcast.operators.joins import joins_in_place, lookup, split_off_hot_keys
+from wordcast.operators.model import (
+    attach_counts,
+    attach_counts_to_text,
+    join_context_bigram,
+    usable_model,
+    usable_model_in_parts,
+)
 from wordcast.operators.ordering import running_totals, top_k
 from wordcast.operators.ranking import likeliest_first
 from wordcast.operators.records import all_words
-from wordcast.sources.scratch import store
+from wordcast.sources.scratch import Stored, store
 
 CUTOFFS = (1, 2, 3, 5, 10, 20, 40)
 
@@ -101,12 +107,13 @@ def next_word_accuracy(passages: DataFrame, counts: GramCounts, alphabet: str =
 def keystroke_savings(passages: DataFrame, counts: GramCounts, bar: int = 5, alphabet: str = HEBREW) -> DataFrame:
     """How many letters of each passage's third words must be typed before a bar of suggestions shows them."""
     typed = store(windows(passages, ["passage_id"], alphabet))
-    model = usable_model(counts, typed.df.select(*CONTEXT).distinct())
-    costs = _letters_until_shown(typed.df.select(*TRIGRAM).distinct(), model, bar)
+    parts = usable_model_in_parts(counts, store(typed.df.select(*CONTEXT).distinct()))
+    with joins_in_place(typed.df.sparkSession):
+        rivals = store(reduce(DataFrame.union, (part.select(*TRIGRAM, "p") for part in parts)))
+        costs = _letters_until_shown(typed, rivals, bar)
     letters, letters_typed = F.sum(F.length("w3")), F.sum(F.coalesce("cost", F.length("w3")))
     return (
-        lookup(typed, costs, TRIGRAM)
-        .groupBy("passage_id")
+        costs.groupBy("passage_id")
         .agg(
             letters.alias("letters"),
             letters_typed.alias("letters_typed"),
@@ -115,35 +122,47 @@ def keystroke_savings(passages: DataFrame, counts: GramCounts, bar: int = 5, alp
     )
 
 
-def _letters_until_shown(targets: DataFrame, model: DataFrame, bar: int) -> DataFrame:
-    """The `cost` of the target trigrams that the bar shows before their word is typed out.
+def _letters_until_shown(targets: Stored, rivals: Stored, bar: int) -> DataFrame:
+    """The target windows with their `cost`, which is null or the word's length if the bar never shows it.
 
     Nearly all are shown within a few letters. So the prefix lengths are tried in growing ranges, and each range
     ranks only the words that still compete with an open target. Very long words then cost no more than others.
     """
-    rivals = store(model.select(*TRIGRAM, "p")).df
-    targets = targets.join(rivals, list(TRIGRAM), "semi")
     found = []
     shortest, beyond = 0, _FIRST_PREFIX_LENGTHS
     while True:
-        lengths = F.sequence(F.lit(shortest), F.least(F.length("w3"), F.lit(beyond - 1)))
-        prefixes = rivals.withColumn("cost", F.explode(lengths)).withColumn("prefix", F.left("w3", F.col("cost")))
-        shown = top_k(prefixes, [*CONTEXT, "prefix"], likeliest_first(), bar)
-        still_open = F.isnull("cost") & (F.length("w3") > beyond)
-        tried = store(
-            targets.join(shown.groupBy(*TRIGRAM).agg(F.min("cost").alias("cost")), list(TRIGRAM), "left"),
-            still_open=F.count_if(still_open),
-        )
-        found.append(tried.df.where(F.isnotnull("cost")))
+        length = F.length("w3")
+        in_range = F.sequence(F.lit(shortest), F.least(length, F.lit(beyond - 1)))
+        # A longer word is also tried in full, where it has no rival. That tells an open target from an unknown one.
+        lengths = F.when(length > beyond, F.array_append(in_range, length)).otherwise(in_range)
+        still_open = or_zero("cost") > beyond
+        tried = store(_first_shown(targets, rivals, lengths, bar), still_open=F.count_if(still_open))
+        found.append(tried.df.where(~still_open))
         if not tried.facts["still_open"]:
             return reduce(DataFrame.unionByName, found)
-        targets = tried.df.where(still_open).drop("cost")
+        targets = store(tried.df.where(still_open).drop("cost"))
         stem = F.left("w3", F.lit(beyond)).alias("stem")
-        contested = targets.select(*CONTEXT, stem).distinct()
-        rivals = store(lookup(rivals.select("*", stem), contested, [*CONTEXT, "stem"], "semi").drop("stem")).df
+        contested = targets.df.select(*CONTEXT, stem).distinct()
+        rivals = store(lookup(rivals.df.select("*", stem), contested, [*CONTEXT, "stem"], "semi").drop("stem"))
         shortest, beyond = beyond, beyond * 4
 
 
+def _first_shown(targets: Stored, rivals: Stored, lengths: Column, bar: int) -> DataFrame:
+    """Add `cost` to the targets: the first of their word's prefix `lengths` at which the bar shows it, or null.
+
+    A word competes only within its context. So under `joins_in_place` words and targets are shuffled once, by
+    context, and the prefixes never leave their task. Those of hot contexts are cut in every task and then shuffled.
+    """
+    parts = []
+    for portion in split_off_hot_keys([targets, rivals], CONTEXT):
+        words = portion.placed(rivals).df
+        prefixes = words.withColumn("cost", F.explode(lengths)).withColumn("prefix", F.left("w3", F.col("cost")))
+        shown = top_k(prefixes, [*CONTEXT, "prefix"], likeliest_first(), bar)
+        costs = rivals.derived(shown.groupBy(*TRIGRAM).agg(F.min("cost").alias("cost")))
+        parts.append(portion.lookup(targets, [(costs, TRIGRAM)]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def cutoff_tradeoff(trigrams: DataFrame, seen: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> DataFrame:
     """For each count cutoff, the size of the model that remains and how many of the counted windows it covers."""
     cnt = F.col("cnt")

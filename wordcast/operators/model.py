@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordcast.functions.numbers import or_zero
 from wordcast.functions.smoothing import LOWER_SLOTS, SLOT_WORDS, SLOTS, probability, trust
-from wordcast.functions.text import HEBREW, TRIGRAM, gram_of
+from wordcast.functions.text import CONTEXT, HEBREW, TRIGRAM, gram_of
 from wordcast.operators.counting import GramCounts, count_records
 from wordcast.operators.joins import (
     Keys,
@@ -145,20 +145,22 @@ def usable_model(counts: GramCounts, contexts: DataFrame | Stored | None = None)
     return model_of(counts, contexts).where(F.least("c0", "c1", "c2") > 0)
 
 
-def usable_model_in_parts(counts: GramCounts) -> list[DataFrame]:
+def usable_model_in_parts(counts: GramCounts, contexts: Stored | None = None) -> list[DataFrame]:
     """`usable_model` in up to two parts, with all rows of a context in the same one. Run them under `joins_in_place`.
 
     Both pairs of a trigram hold its middle word. So one shuffle by that word takes a trigram to both of them and to
     the rest of its context. Hot middle words would overload a task; they form a second part, with salted lookups.
     """
-    if fits_broadcast(counts.pairs):
-        return [usable_model(counts)]
+    if fits_broadcast(counts.pairs) or (contexts and fits_broadcast(contexts)):
+        return [usable_model(counts, contexts)]
     trigrams = store(attach_counts(counts.trigrams, counts, ["n1"]).drop("c0"))
     slots = ["c1", "n2", "c2"]
     tables = [_slot_table(counts, slot) for slot in slots]
+    moved = [trigrams, *(table for table, _ in tables), *([contexts] if contexts else [])]
     parts = []
-    for portion in split_off_hot_keys([trigrams, *(table for table, _ in tables)], ["w2"]):
-        joined = portion.lookup(trigrams, [(portion.placed(table), keys) for table, keys in tables])
+    for portion in split_off_hot_keys(moved, ["w2"]):
+        chosen = portion.lookup(trigrams, [(portion.placed(contexts), CONTEXT)], "semi") if contexts else trigrams
+        joined = portion.lookup(chosen, [(portion.placed(table), keys) for table, keys in tables])
         parts.append(usable_model(counts.with_trigrams(trigrams.derived(joined.fillna(0, slots)))))
     return parts
 
